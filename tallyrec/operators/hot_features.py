@@ -1,0 +1,104 @@
+"""Exact nearest neighbours when a few features are shared by very many vectors.
+
+If a third of all users rate one item, comparing its raters pair by pair is hopeless. It is also needless. Call a
+vector's values on the hot features its *signature*. To a given probe, all vectors of one signature offer the same
+dot product on those features, so only their norms and ids tell them apart, and all probes of one signature agree on
+their order. Hence:
+
+1. One shortlist per signature holds the best partners by hot features alone.
+2. Each probe is compared with its signature's shortlist and with all vectors that share an ordinary feature with it.
+   Signatures ride along, so every cosine found is complete.
+3. A vector that was not compared ranks behind the shortlist's last member. The rare probe whose list does not beat
+   that bar, because negative values cancelled its shortlist, is searched again in full.
+
+The work for hot features then grows with the number of probes rather than with its square.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyrec.functions.numeric import rank_value
+from tallyrec.limits import HOT_FEATURE_RATINGS
+from tallyrec.operators.ranking import top_k
+from tallyrec.operators.skew import skew_join
+from tallyrec.operators.sparse_cosine import DENSE, cosines, list_lengths
+from tallyrec.scratch import materialize
+
+# The length of a signature. Further popular features are searched like ordinary ones: exactly, at their full cost.
+MAX_HOT_FEATURES = 8
+
+_RESULT = ["id", "other", "cosine", "rank"]
+
+
+def nearest_by_shortlists(probes: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """``id``, ``other``, ``cosine`` and ``rank`` of each probe's ``k`` nearest vectors. The index holds the probes."""
+    popular = list_lengths(index).where(F.col("length") > HOT_FEATURE_RATINGS.of(index.sparkSession))
+    hot = [row.feature for row in popular.orderBy(F.desc("length"), "feature").take(MAX_HOT_FEATURES)]
+    is_hot = F.col("feature").isin(hot)
+
+    signature = F.array(*[F.max(F.when(F.col("feature") == feature, F.col("value"))) for feature in hot])
+    members = materialize(index.where(is_hot).groupBy("id", "norm").agg(signature.alias("signature")))
+    depth = 2 * k + 2
+    shortlists = materialize(_shortlists(members, depth))
+
+    # Sharing a shortlist is one more feature, of value 0: it makes a pair meet, and the signatures supply the product.
+    def entries(vectors: DataFrame, listed: DataFrame) -> DataFrame:
+        ordinary = skew_join(vectors.where(~is_hot), members.drop("norm"), "id", "left")
+        return materialize(
+            ordinary.unionByName(listed.withColumn("value", F.lit(0.0)), allowMissingColumns=True).select(
+                "id",
+                F.struct("feature", "shortlist").alias("feature"),
+                "value",
+                "norm",
+                F.array(*[F.zeroifnull(F.col("signature")[i]) for i in range(len(hot))]).alias(DENSE),
+            )
+        )
+
+    asking = members.join(probes.where(is_hot), "id", "left_semi").withColumn("shortlist", F.col("signature"))
+    offered = shortlists.select("shortlist", "id").join(members, "id")
+    found = materialize(cosines(entries(probes, asking), entries(index, offered), k).select(*_RESULT))
+
+    unsure = materialize(_below_the_bar(found.where(F.col("rank") == k), asking, shortlists.where(F.col("is_last"))))
+    if unsure.isEmpty():
+        return found
+    searched_again = cosines(skew_join(probes, unsure, "id", "left_semi"), index, k)
+    return found.join(unsure, "id", "left_anti").unionByName(searched_again.select(*_RESULT))
+
+
+def _shortlists(members: DataFrame, depth: int) -> DataFrame:
+    """Per signature (``shortlist``), its leading member and that member's ``depth`` best partners on hot features.
+
+    ``pull`` divided by a probe's norm is the partner's cosine with that probe on the hot features alone.
+    """
+
+    def hot_entries(vectors: DataFrame) -> DataFrame:
+        entries = vectors.select("id", "norm", F.posexplode("signature").alias("feature", "value"))
+        return entries.where(F.col("value").isNotNull())
+
+    # Within a signature, small norms win a positive dot product, large norms a negative one, and small ids a zero.
+    orders = (["norm", "id"], [F.desc("norm"), "id"], ["id"])
+    contenders = reduce(DataFrame.unionByName, (top_k(members, "signature", order, depth + 1) for order in orders))
+    contenders = materialize(contenders.drop("rank").distinct())
+    leaders = top_k(contenders, "signature", orders[0], 1).drop("rank")
+
+    partners = cosines(hot_entries(leaders), hot_entries(contenders), depth).join(leaders, "id")
+    shortlist = F.col("signature").alias("shortlist")
+    return partners.select(
+        shortlist,
+        F.col("other").alias("id"),
+        (F.col("cosine") * F.col("norm")).alias("pull"),
+        (F.col("rank") == depth).alias("is_last"),
+    ).unionByName(leaders.select(shortlist, "id"), allowMissingColumns=True)
+
+
+def _below_the_bar(kth: DataFrame, asking: DataFrame, last_listed: DataFrame) -> DataFrame:
+    """The probes whose ``k``-th neighbour ranks behind the last member of their shortlist."""
+
+    def place(cosine: Column, partner: str) -> Column:
+        return F.struct((-rank_value(cosine)).alias("distance"), F.col(partner).alias("id"))
+
+    bars = skew_join(asking, last_listed.select("shortlist", "pull", F.col("id").alias("last")), "shortlist")
+    behind = place(F.col("cosine"), "other") > place(F.col("pull") / F.col("norm"), "last")
+    return kth.join(bars, "id").where(behind).select("id")

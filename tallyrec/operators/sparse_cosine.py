@@ -1,0 +1,239 @@
+"""Cosines between sparse vectors, computed as a tiled sparse matrix product.
+
+A table of vectors has one row per entry: ``id``, ``feature``, ``value`` and the vector's ``norm``. *Probes* are the
+vectors to find partners for, and the *index* holds the possible partners.
+
+Joining the two on ``feature`` would shuffle one row for every pair of entries. Instead, the probes are dealt into
+tiles of equal work, each tile receives the packed index lists of the features that it needs, and the products are
+summed inside the task. Only wanted pairs, such as each probe's ten best, become rows.
+
+No tile grows with the data. Long index lists are cut into chunks, and a probe with too many products for one tile is
+spread over all tiles, with Spark adding up its partial sums.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyrec.functions.arrays import best_of_each, encode, run_starts
+from tallyrec.functions.numeric import RANK_SCALE, bucket_of
+from tallyrec.limits import TILE_PRODUCTS
+from tallyrec.operators.ranking import best_first, top_k
+from tallyrec.operators.skew import skew_join
+from tallyrec.scratch import materialize
+from tallyrec.session import partitions_for, task_slots
+
+# An optional array column, equal on all rows of a vector: further components that add to the dot product of every
+# pair found, but find no pairs themselves.
+DENSE = "dense"
+
+_PROBES_PER_TILE = 4
+_CHUNKS_PER_TILE = 1_000
+_SMALLEST_TILE = 200_000
+_PRODUCTS_PER_STEP = 100_000
+
+
+@dataclass(frozen=True)
+class Workload:
+    """The number of products in a search, the most for one probe, and the longest index list that it meets."""
+
+    products: int
+    heaviest_probe: int
+    longest_list: int
+
+
+def list_lengths(index: DataFrame) -> DataFrame:
+    """How many vectors have each feature."""
+    return index.groupBy("feature").agg(F.count("*").alias("length"))
+
+
+def _products_per_probe(probes: DataFrame, index: DataFrame) -> DataFrame:
+    lengths = skew_join(probes.select("id", "feature"), list_lengths(index), "feature")
+    return lengths.groupBy("id").agg(F.sum("length").alias("products"), F.max("length").alias("length"))
+
+
+def workload(probes: DataFrame, index: DataFrame) -> Workload:
+    """Measure a search without running it."""
+    totals = _products_per_probe(probes, index).agg(F.sum("products"), F.max("products"), F.max("length")).first()
+    return Workload(*(total or 0 for total in totals))
+
+
+def cosines(
+    probes: DataFrame,
+    index: DataFrame,
+    k: int | None = None,
+    at_least: float | None = None,
+    load: Workload | None = None,
+) -> DataFrame:
+    """``id``, ``other``, ``n_common``, ``dot`` and ``cosine`` of each probe and other vector that share a feature.
+
+    :param k: keep only each probe's ``k`` best partners, and add their ``rank``.
+    :param at_least: keep only cosines of at least this much.
+    :param load: the search's workload, if the caller has measured it already.
+    """
+    spark = probes.sparkSession
+    load = load or workload(probes, index)
+    budget = TILE_PRODUCTS.of(spark)
+    tiles = max(load.products // budget + 1, min(task_slots(spark), load.products // _SMALLEST_TILE))
+    chunked_probes, chunked_index = _cut_long_lists(probes, index, budget // _CHUNKS_PER_TILE + 1, load)
+    lists = _pack(chunked_index, ["feature", "chunk"], "index")
+
+    probe_budget = budget // _PROBES_PER_TILE
+    if load.heaviest_probe <= probe_budget:
+        return _score_whole(chunked_probes, lists, tiles, k, at_least)
+    heavy = materialize(_products_per_probe(probes, index).where(F.col("products") > probe_budget).select("id"))
+    whole = _score_whole(skew_join(chunked_probes, heavy, "id", "left_anti"), lists, tiles, k, at_least)
+    spread = _score_spread(skew_join(chunked_probes, heavy, "id", "left_semi"), lists, tiles, k, at_least)
+    return whole.unionByName(spread)
+
+
+def _cut_long_lists(probes: DataFrame, index: DataFrame, size: int, load: Workload) -> tuple[DataFrame, DataFrame]:
+    """Put each index entry in one ``chunk`` of its feature's list, and each probe entry in all of them."""
+    if load.longest_list <= size:
+        return probes.withColumn("chunk", F.lit(0)), index.withColumn("chunk", F.lit(0))
+    long_lists = list_lengths(index).where(F.col("length") > size)
+    long_lists = materialize(long_lists.select("feature", F.ceil(F.col("length") / size).cast("int").alias("chunks")))
+    chunks = F.coalesce("chunks", F.lit(1))
+    every_chunk = F.explode(F.sequence(F.lit(0), chunks - 1))
+    return (
+        skew_join(probes, long_lists, "feature", "left").withColumn("chunk", every_chunk),
+        skew_join(index, long_lists, "feature", "left").withColumn("chunk", bucket_of(chunks, "id")),
+    )
+
+
+def _pack(entries: DataFrame, keys: list[str], side: str) -> DataFrame:
+    """One row per key, holding its entries as parallel arrays."""
+    fields = [name for name in ("id", "value", "norm", DENSE) if name in entries.columns]
+    arrays = {name: F.col("entries")[name] for name in fields}
+    if DENSE in arrays:
+        arrays[DENSE] = F.flatten(arrays[DENSE])
+    packed = entries.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("entries"))
+    return packed.select(*keys, *[array.alias(f"{side}_{name}") for name, array in arrays.items()])
+
+
+def _score_tiles(probes: DataFrame, lists: DataFrame, tiles: int, score, columns: str) -> DataFrame:
+    id_type = probes.schema["id"].dataType.simpleString()
+    return (
+        _pack(probes, ["tile", "feature", "chunk"], "probe")
+        .join(lists, ["feature", "chunk"])
+        .drop("feature", "chunk")
+        .repartitionById(partitions_for(probes.sparkSession, tiles), "tile")
+        .groupBy("tile")
+        .applyInArrow(score, f"id {id_type}, other {id_type}, n_common bigint, dot double, {columns}")
+    )
+
+
+def _score_whole(probes: DataFrame, lists: DataFrame, tiles: int, k: int | None, at_least: float | None) -> DataFrame:
+    """Each probe lies in one tile, which finishes its cosines and cuts its list."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _Tile(batches)
+        for left, right, n_common, dot in tile.sums():
+            dot = dot + tile.dense_dot(left, right)
+            cosine = dot / tile.norms(left, right)
+            keep, ranks = np.arange(len(cosine)) if at_least is None else np.flatnonzero(cosine >= at_least), {}
+            if k is not None:
+                best, ranks["rank"] = _best_cosines(left[keep], cosine[keep], k)
+                keep = keep[best]
+            yield tile.rows(left[keep], right[keep], n_common[keep], dot[keep], cosine=cosine[keep], **ranks)
+
+    columns = "cosine double" if k is None else "cosine double, rank int"
+    return _score_tiles(probes.withColumn("tile", bucket_of(tiles, "id")), lists, tiles, score, columns)
+
+
+def _score_spread(probes: DataFrame, lists: DataFrame, tiles: int, k: int | None, at_least: float | None) -> DataFrame:
+    """Each probe's entries lie in many tiles, which return partial sums."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _Tile(batches)
+        for left, right, n_common, dot in tile.sums():
+            extra = {"dense_dot": tile.dense_dot(left, right), "norms": tile.norms(left, right)}
+            yield tile.rows(left, right, n_common, dot, **extra)
+
+    dealt = probes.withColumn("tile", bucket_of(tiles, "id", "feature", "chunk"))
+    dot = F.sum("dot") + F.max("dense_dot")
+    pairs = (
+        _score_tiles(dealt, lists, tiles, score, "dense_dot double, norms double")
+        .groupBy("id", "other")
+        .agg(F.sum("n_common").alias("n_common"), dot.alias("dot"), (dot / F.max("norms")).alias("cosine"))
+    )
+    if at_least is not None:
+        pairs = pairs.where(F.col("cosine") >= at_least)
+    return pairs if k is None else top_k(pairs, "id", best_first("cosine", "other"), k)
+
+
+class _Side:
+    """The unpacked probe or index entries of a tile. Vectors are numbered in id order; ``code`` is that number."""
+
+    def __init__(self, tile: pa.Table, side: str):
+        def flat(name: str) -> pa.Array:
+            return tile[f"{side}_{name}"].combine_chunks().flatten()
+
+        self.lengths = tile[f"{side}_id"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+        self.ids, self.code = encode(flat("id"))
+        self.value = flat("value").to_numpy()
+        an_entry = np.empty(len(self.ids), dtype=np.int64)
+        an_entry[self.code] = np.arange(len(self.code))
+        self.norm = flat("norm").to_numpy()[an_entry]
+        has_dense = f"{side}_{DENSE}" in tile.column_names
+        self.dense = flat(DENSE).to_numpy().reshape(len(self.code), -1)[an_entry].T if has_dense else []
+
+
+class _Tile:
+    """One tile inside its task. Every row pairs the probe entries of a feature with a chunk of its index list."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        table = pa.Table.from_batches(batches).combine_chunks()
+        self.probes, self.index = _Side(table, "probe"), _Side(table, "index")
+
+    def sums(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Probe, partner, number and sum of products for each pair, in id order and a few whole probes at a time."""
+        probes, index = self.probes, self.index
+        itself = pc.index_in(probes.ids, index.ids).fill_null(-1).to_numpy()
+        order = np.argsort(probes.code, kind="stable")
+        code, value = probes.code[order], probes.value[order]
+        list_length = np.repeat(index.lengths, probes.lengths)[order]
+        list_start = np.repeat(np.cumsum(index.lengths) - index.lengths, probes.lengths)[order]
+        products_before = np.cumsum(list_length) - list_length
+
+        probe_starts = run_starts(code)
+        steps = probe_starts[run_starts(products_before[probe_starts] // _PRODUCTS_PER_STEP)]
+        for step in map(slice, steps, [*steps[1:], len(code)]):
+            repeats = list_length[step]
+            entry = np.repeat(list_start[step] - products_before[step] + products_before[step.start], repeats)
+            entry += np.arange(len(entry))
+            pair = np.repeat(code[step] << 32, repeats) | index.code[entry]
+            product = np.repeat(value[step], repeats) * index.value[entry]
+            by_pair = np.argsort(pair)
+            firsts = run_starts(pair[by_pair])
+            pair = pair[by_pair[firsts]]
+            left, right = pair >> 32, pair & 0xFFFFFFFF
+            n_common, dot = np.diff(firsts, append=len(product)), np.add.reduceat(product[by_pair], firsts)
+            different = right != itself[left]
+            yield left[different], right[different], n_common[different], dot[different]
+
+    def dense_dot(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return sum((a[left] * b[right] for a, b in zip(self.probes.dense, self.index.dense)), np.zeros(len(left)))
+
+    def norms(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.probes.norm[left] * self.index.norm[right]
+
+    def rows(self, left: np.ndarray, right: np.ndarray, n_common: np.ndarray, dot: np.ndarray, **columns):
+        ids = {"id": self.probes.ids.take(left), "other": self.index.ids.take(right)}
+        return pa.record_batch({**ids, "n_common": n_common, "dot": dot, **columns})
+
+
+def _best_cosines(probe: np.ndarray, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """``best_of_each`` for sorted probes, after one fast integer sort has found each probe's ``k``-th cosine."""
+    key = (probe << 32) - np.rint(cosine * RANK_SCALE).astype(np.int64)
+    starts = run_starts(probe)
+    sizes = np.diff(starts, append=len(probe))
+    kth = np.sort(key)[starts + np.minimum(sizes, k) - 1]
+    close = np.flatnonzero(key <= np.repeat(kth, sizes))
+    best, rank = best_of_each(probe[close], -key[close], k)
+    return close[best], rank
