@@ -14,6 +14,17 @@ def encode(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary.take(order), places[encoded.indices.to_numpy()]
 
 
+def number_keys(keys: pa.Table) -> np.ndarray:
+    """A small number per row that is equal exactly where all columns are equal."""
+    numbers = np.zeros(keys.num_rows, dtype=np.int64)
+    for column in keys.columns:
+        encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+        if len(encoded.dictionary) > 1:
+            combined = pa.array(numbers * len(encoded.dictionary) + encoded.indices.to_numpy())
+            numbers = (combined.dictionary_encode().indices if numbers.any() else combined).to_numpy().astype(np.int64)
+    return numbers
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     """A column of arrays of ``size`` numbers as the rows of a matrix."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(-1, size)

@@ -1,8 +1,5 @@
 """Arithmetic shared by the operators."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +33,6 @@ def bucket_of(buckets: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
-def dot(left: Column, right: Column, size: int) -> Column:
-    """The dot product of two arrays of ``size`` numbers, written out term by term so that it is compiled."""
-    return reduce(add, (left[i].cast("double") * right[i] for i in range(size)))
+def dot(left: str, right: str, size: int) -> Column:
+    """The dot product of two array columns of ``size`` numbers, written out term by term so that it is compiled."""
+    return F.expr(" + ".join(f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(size)))

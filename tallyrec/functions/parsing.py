@@ -34,3 +34,11 @@ def plain_decimal(text: Column) -> Column:
 def calendar_date(text: Column) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``."""
     return _read(text, DATE, "date")
+
+
+def evaluated_once(**columns: Column) -> Column:
+    """The named columns, for a ``select``, computed once per row however often later filters use them.
+
+    The optimizer copies a plain projection into every filter above it, but moves no filter through a generator.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))

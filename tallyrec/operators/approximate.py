@@ -7,7 +7,7 @@ from tallyrec.functions.numeric import rank_value
 from tallyrec.operators.ranking import best_first, top_k
 from tallyrec.operators.similarity import Axis, rating_vectors
 from tallyrec.operators.skew import skew_join
-from tallyrec.operators.sparse_cosine import cosines, list_lengths
+from tallyrec.operators.sparse_product import list_lengths, multiply
 from tallyrec.scratch import materialize
 
 
@@ -47,8 +47,8 @@ def similar_pairs(
     lists = F.when(looks_at_faint, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     probes = marked.withColumn("faint", F.explode(lists))
     listed = F.struct("feature", "faint")
-    pairs = cosines(probes.withColumn("feature", listed), marked.withColumn("feature", listed), at_least=at_least)
-    return axis.named(pairs.where(F.col("id") < F.col("other")).select("id", "other", "cosine"))
+    pairs = multiply(probes.withColumn("feature", listed), marked.withColumn("feature", listed), at_least=at_least)
+    return axis.named(pairs.where(F.col("id") < F.col("other")).select("id", "other", "score"))
 
 
 def near_neighbours(ratings: DataFrame, axis: Axis, k: int = 10, champions: int = 300) -> DataFrame:
@@ -70,15 +70,15 @@ def near_neighbours(ratings: DataFrame, axis: Axis, k: int = 10, champions: int
         )
     )
 
-    proposals = materialize(cosines(marked, marked.where("proposes"), 2 * k).select("id", "other", "cosine"))
+    proposals = materialize(multiply(marked, marked.where("proposes"), 2 * k).select("id", "other", "score"))
     weight = F.col("value") / F.col("norm")
     own = marked.where("is_common").select("id", "feature", weight.alias("own"))
     left_out = marked.where(~F.col("proposes")).select(F.col("id").alias("other"), "feature", weight.alias("theirs"))
     missed = skew_join(skew_join(own, proposals, "id"), left_out, ["other", "feature"])
     complete = (
-        proposals.unionByName(missed.select("id", "other", (F.col("own") * F.col("theirs")).alias("cosine")))
+        proposals.unionByName(missed.select("id", "other", (F.col("own") * F.col("theirs")).alias("score")))
         .groupBy("id", "other")
-        .agg(F.sum("cosine").alias("cosine"))
+        .agg(F.sum("score").alias("score"))
     )
-    positive = complete.where(rank_value(F.col("cosine")) > 0)
-    return axis.named(top_k(positive, "id", best_first("cosine", "other"), k))
+    positive = complete.where(rank_value(F.col("score")) > 0)
+    return axis.named(top_k(positive, "id", best_first("score", "other"), k))

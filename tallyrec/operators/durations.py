@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrec.functions.parsing import calendar_date
+from tallyrec.functions.parsing import calendar_date, evaluated_once
 from tallyrec.operators.ranking import top_k
 
 CODE_AND_DAY = ["pcode", "event_day"]
@@ -11,7 +11,7 @@ CODE_AND_DAY = ["pcode", "event_day"]
 
 def with_event_day(reports: DataFrame) -> DataFrame:
     """Add ``event_day``: the date that ``event_date`` spells, or null if it is no real ``yyyy-MM-dd`` date."""
-    return reports.withColumn("event_day", calendar_date(F.col("event_date")))
+    return reports.drop("event_day").select("*", evaluated_once(event_day=calendar_date(F.col("event_date"))))
 
 
 def is_complete() -> Column:

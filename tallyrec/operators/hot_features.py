@@ -20,20 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.functions.numeric import rank_value
+from tallyrec.functions.tiles import DENSE
 from tallyrec.limits import HOT_FEATURE_RATINGS
 from tallyrec.operators.ranking import top_k
 from tallyrec.operators.skew import skew_join
-from tallyrec.operators.sparse_cosine import DENSE, cosines, list_lengths
+from tallyrec.operators.sparse_product import list_lengths, multiply
 from tallyrec.scratch import materialize
 
 # The length of a signature. Further popular features are searched like ordinary ones: exactly, at their full cost.
 MAX_HOT_FEATURES = 8
 
-_RESULT = ["id", "other", "cosine", "rank"]
+_RESULT = ["id", "other", "score", "rank"]
 
 
 def nearest_by_shortlists(probes: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """``id``, ``other``, ``cosine`` and ``rank`` of each probe's ``k`` nearest vectors. The index holds the probes."""
+    """``id``, ``other``, the cosine as ``score``, and ``rank`` of each probe's ``k`` nearest vectors. The index holds the probes."""
     popular = list_lengths(index).where(F.col("length") > HOT_FEATURE_RATINGS.of(index.sparkSession))
     hot = [row.feature for row in popular.orderBy(F.desc("length"), "feature").take(MAX_HOT_FEATURES)]
     is_hot = F.col("feature").isin(hot)
@@ -56,17 +57,21 @@ def nearest_by_shortlists(probes: DataFrame, index: DataFrame, k: int) -> DataFr
             )
         )
 
-    asking = members.join(probes.where(is_hot), "id", "left_semi").withColumn("shortlist", F.col("signature"))
+    asking = members.join(probes.where(is_hot), "id", "left_semi").withColumn("shortlist", _shortlist_name())
     offered = shortlists.select("shortlist", "id").join(members, "id")
-    found = materialize(cosines(entries(probes, asking), entries(index, offered), k).select(*_RESULT))
+    found = materialize(multiply(entries(probes, asking), entries(index, offered), k).select(*_RESULT))
 
     unsure = materialize(_below_the_bar(found.where(F.col("rank") == k), asking, shortlists.where(F.col("is_last"))))
     if unsure.isEmpty():
         return found
-    searched_again = cosines(skew_join(probes, unsure, "id", "left_semi"), index, k)
+    searched_again = multiply(skew_join(probes, unsure, "id", "left_semi"), index, k)
     return found.join(unsure, "id", "left_anti").unionByName(searched_again.select(*_RESULT))
 
 
+def _shortlist_name() -> Column:
+    return F.col("signature").cast("string")
+
+
 def _shortlists(members: DataFrame, depth: int) -> DataFrame:
     """Per signature (``shortlist``), its leading member and that member's ``depth`` best partners on hot features.
 
@@ -83,12 +88,12 @@ def _shortlists(members: DataFrame, depth: int) -> DataFrame:
     contenders = materialize(contenders.drop("rank").distinct())
     leaders = top_k(contenders, "signature", orders[0], 1).drop("rank")
 
-    partners = cosines(hot_entries(leaders), hot_entries(contenders), depth).join(leaders, "id")
-    shortlist = F.col("signature").alias("shortlist")
+    partners = multiply(hot_entries(leaders), hot_entries(contenders), depth).join(leaders, "id")
+    shortlist = _shortlist_name().alias("shortlist")
     return partners.select(
         shortlist,
         F.col("other").alias("id"),
-        (F.col("cosine") * F.col("norm")).alias("pull"),
+        (F.col("score") * F.col("norm")).alias("pull"),
         (F.col("rank") == depth).alias("is_last"),
     ).unionByName(leaders.select(shortlist, "id"), allowMissingColumns=True)
 
@@ -100,5 +105,5 @@ def _below_the_bar(kth: DataFrame, asking: DataFrame, last_listed: DataFrame) ->
         return F.struct((-rank_value(cosine)).alias("distance"), F.col(partner).alias("id"))
 
     bars = skew_join(asking, last_listed.select("shortlist", "pull", F.col("id").alias("last")), "shortlist")
-    behind = place(F.col("cosine"), "other") > place(F.col("pull") / F.col("norm"), "last")
+    behind = place(F.col("score"), "other") > place(F.col("pull") / F.col("norm"), "last")
     return kth.join(bars, "id").where(behind).select("id")

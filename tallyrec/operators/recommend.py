@@ -8,69 +8,68 @@ Neighbours are chosen before rated items are removed, so a list can be short or
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrec.functions.numeric import rank_value
+from tallyrec.functions.numeric import is_finite, rank_value
 from tallyrec.operators.metrics import hit_report
 from tallyrec.operators.ranking import best_first, top_k
 from tallyrec.operators.ratings import PAIR
 from tallyrec.operators.similarity import ITEMS, USERS, Axis, nearest_neighbours
 from tallyrec.operators.skew import skew_join
+from tallyrec.operators.sparse_product import VETO, multiply
 from tallyrec.operators.windows import number_rows
 from tallyrec.scratch import materialize
 
 _PLACES_PER_PAGE = 10_000
 
 
-def contributions(ratings: DataFrame, neighbours: DataFrame, axis: Axis) -> DataFrame:
-    """``user_id``, ``item_id``, ``contribution`` and its ``source``, which is a rated item or a neighbouring user."""
-    rated, near = ratings.select(*PAIR, "rating"), neighbours.select(axis.id, axis.other, "cosine")
-    if axis.id == "item_id":
-        rated = rated.withColumnRenamed("item_id", "source")
-        near = near.withColumnRenamed("item_id", "source").withColumnRenamed(axis.other, "item_id")
-    else:
-        rated = rated.withColumnRenamed("user_id", "source")
-        near = near.withColumnRenamed(axis.other, "source")
-    # An item has only a few neighbours, but one user can be the neighbour of any number of others.
-    joined = skew_join(rated, near, "source", both_sides=axis.id == "user_id")
-    return joined.select(*PAIR, (F.col("rating") * F.col("cosine")).alias("contribution"), "source")
-
+def _factors(ratings: DataFrame, neighbours: DataFrame, axis: Axis) -> tuple[DataFrame, DataFrame]:
+    """Scores as a sparse product: users by sources, and items by sources. A source is a rated item or a near user.
 
-def exclude_seen(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The candidates whose user has not rated their item. Any rating counts, also 0 or a negative one."""
-    return candidates.join(ratings.select(*PAIR), PAIR, "left_anti")
+    Everything is also its own neighbour, with a veto for a cosine, which rules out exactly the rated pairs.
+    """
+    itself = ratings.select(axis.id).distinct().withColumns({axis.other: F.col(axis.id), "cosine": F.lit(VETO)})
+    near = materialize(neighbours.select(*itself.columns).unionByName(itself))
 
+    def vectors(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(*columns).toDF("id", "feature", "value")
 
-def score_unseen(contributed: DataFrame, ratings: DataFrame, *figures: Column) -> DataFrame:
-    """Sum the contributions to each user's unrated items into a ``score``, with any further aggregate ``figures``."""
-    # Rated pairs go through the same aggregation as markers, which saves sorting both sides for an anti join.
-    seen = ratings.select(*PAIR, F.lit(True).alias("seen"))
-    return (
-        contributed.unionByName(seen, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.sum("contribution").alias("score"), *figures, F.max("seen").alias("seen"))
-        .where(F.col("seen").isNull())
-        .drop("seen")
-    )
+    if axis.id == "item_id":
+        return vectors(ratings, "user_id", "item_id", "rating"), vectors(near, axis.other, axis.id, "cosine")
+    return vectors(near, axis.id, axis.other, "cosine"), vectors(ratings, "item_id", "user_id", "rating")
 
 
 def recommend_from(ratings: DataFrame, neighbours: DataFrame, axis: Axis, n: int = 10) -> DataFrame:
     """``user_id``, ``item_id``, ``score`` and ``rank`` of each user's ``n`` best items, given the neighbours."""
-    scores = score_unseen(contributions(ratings, neighbours, axis), ratings)
-    return top_k(scores, "user_id", best_first("score", "item_id"), n)
+    best = multiply(*_factors(ratings, neighbours, axis), k=n, same_ids=False)
+    return best.select(F.col("id").alias("user_id"), F.col("other").alias("item_id"), "score", "rank")
 
 
 def recommend(ratings: DataFrame, axis: Axis, k: int = 10, n: int = 10) -> DataFrame:
     """Each user's ``n`` best items, from the ``k`` nearest neighbours among ``ITEMS`` or among ``USERS``."""
-    return recommend_from(ratings, materialize(nearest_neighbours(ratings, axis, k)), axis, n)
+    return recommend_from(ratings, nearest_neighbours(ratings, axis, k), axis, n)
 
 
 def explained_candidates(ratings: DataFrame, neighbours: DataFrame, axis: Axis) -> DataFrame:
-    """Every scored item with ``n_sources`` and the ``best_source``, the one that contributed most."""
-    strongest = F.min(F.struct(-rank_value(F.col("contribution")), "source"))["source"]
-    figures = (F.count("contribution").alias("n_sources"), strongest.alias("best_source"))
-    return score_unseen(contributions(ratings, neighbours, axis), ratings, *figures)
+    """Every scored item, without any cut, with ``n_sources`` and the ``best_source``, which contributed most."""
+    users, items = _factors(ratings, neighbours, axis)
+    joined = skew_join(users.toDF("user_id", "source", "a"), items.toDF("item_id", "source", "b"), "source", both_sides=True)
+    contribution = F.col("a") * F.col("b")
+    return (
+        joined.groupBy(*PAIR)
+        .agg(
+            F.sum(contribution).alias("score"),
+            F.count("*").alias("n_sources"),
+            F.min(F.struct(-rank_value(contribution), "source"))["source"].alias("best_source"),
+        )
+        .where(is_finite(F.col("score")))
+    )
+
+
+def exclude_seen(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The candidates whose user has not rated their item. Any rating counts, also 0 or a negative one."""
+    return candidates.join(ratings.select(*PAIR), PAIR, "left_anti")
 
 
 def unseen_items_of_neighbours(ratings: DataFrame, neighbours: DataFrame) -> DataFrame:

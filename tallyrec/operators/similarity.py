@@ -14,7 +14,7 @@ from tallyrec.limits import HOT_FEATURE_RATINGS
 from tallyrec.operators.hot_features import nearest_by_shortlists
 from tallyrec.operators.ratings import norms
 from tallyrec.operators.skew import skew_join
-from tallyrec.operators.sparse_cosine import cosines, workload
+from tallyrec.operators.sparse_product import multiply, workload
 from tallyrec.scratch import materialize
 
 
@@ -31,7 +31,7 @@ class Axis:
     whole_points: bool = False
 
     def named(self, pairs: DataFrame) -> DataFrame:
-        return pairs.withColumnsRenamed({"id": self.id, "other": self.other})
+        return pairs.withColumnsRenamed({"id": self.id, "other": self.other, "score": "cosine"})
 
 
 ITEMS = Axis("item_id", "item_v", "user_id")
@@ -52,7 +52,7 @@ def similarity(ratings: DataFrame, axis: Axis) -> DataFrame:
     The result itself grows with the square of the most shared feature. Use ``nearest_neighbours`` if the best few do.
     """
     vectors = rating_vectors(ratings, axis)
-    return axis.named(cosines(vectors, vectors))
+    return axis.named(multiply(vectors, vectors))
 
 
 def nearest_neighbours(ratings: DataFrame, axis: Axis, k: int = 10, of: DataFrame | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def nearest_neighbours(ratings: DataFrame, axis: Axis, k: int = 10, of: DataFram
     load = workload(probes, index)
     if load.longest_list > HOT_FEATURE_RATINGS.of(ratings.sparkSession):
         return axis.named(nearest_by_shortlists(probes, index, k))
-    return axis.named(cosines(probes, index, k, load=load).drop("n_common", "dot"))
+    return axis.named(multiply(probes, index, k, load=load).drop("n_common", "dot"))
 
 
 def neighbour_lists(neighbours: DataFrame, axis: Axis) -> DataFrame:

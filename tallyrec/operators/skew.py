@@ -23,7 +23,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _spark_will_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
 
@@ -70,7 +70,7 @@ def skew_join(
 ) -> DataFrame:
     """``left.join(right, on, how)``, with the rows of each hot key of ``left`` shared among several tasks.
 
-    Nothing is salted when no key is hot, when ``right`` is small enough for Spark to broadcast it, or when ``left``
+    Nothing is salted when no key is hot, when ``right`` is within Spark's broadcast threshold, or when ``left``
     is a stream, whose keys can only be measured delivery by delivery.
 
     :param both_sides: also split the hot keys of ``right``. Inner joins only.
@@ -79,7 +79,9 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (both_sides and how != "inner"):
         raise ValueError(f"a {how} join cannot be split this way")
     keys = [on] if isinstance(on, str) else list(on)
-    if left.isStreaming or _spark_will_broadcast(right):
+    if _fits_broadcast(right):
+        return left.join(F.broadcast(right), keys, how)
+    if left.isStreaming:
         return left.join(right, keys, how)
 
     hot_left = hot_keys(left if keys_like is None else keys_like, keys)

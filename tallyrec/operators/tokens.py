@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.functions.text import Splitter
@@ -29,6 +29,6 @@ def drop_blacklisted(tokens: DataFrame, blacklist: Collection[str] | DataFrame =
     return skew_join(tokens, blacklist.select("word"), "word", "left_anti").select(*tokens.columns)
 
 
-def count_words(tokens: DataFrame, *by: str) -> DataFrame:
+def count_words(tokens: DataFrame, *by: Column | str) -> DataFrame:
     """``n``, the occurrences of each word, separately for each value of the columns ``by``."""
     return tokens.groupBy(*by, "word").agg(F.count("*").alias("n"))

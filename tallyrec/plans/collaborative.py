@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyrec.jobs.recommendations import publish_recommendations
 from tallyrec.jobs.refresh import ItemNeighbours
-from tallyrec.operators import approximate, metrics, recommend, splits
+from tallyrec.operators import approximate, metrics, recommend
 from tallyrec.operators.components import connected_groups
-from tallyrec.operators.ratings import PAIR, purchases_as_ratings
+from tallyrec.operators.ratings import purchases_as_ratings
 from tallyrec.operators.similarity import (
     ITEMS,
     USERS,
@@ -17,7 +17,7 @@ from tallyrec.operators.similarity import (
     neighbour_lists,
     similarity,
 )
-from tallyrec.plans.ratings import kept_ratings, ratings_in_catalog, ratings_time_split
+from tallyrec.plans.inputs import kept_ratings, known_and_held_out, ratings_in_catalog, stored_ratings
 from tallyrec.scratch import materialize, scratch_path
 from tallyrec.sources.tables import read_table
 
@@ -25,22 +25,6 @@ from tallyrec.sources.tables import read_table
 LATEST_WEEK = 1_735_084_800
 
 
-def stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept ratings, computed once for the several steps that read them."""
-    return materialize(kept_ratings(spark, data_dir).drop("rated_at"))
-
-
-def stored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept ratings with their time split, computed once for the several steps that read them."""
-    return materialize(ratings_time_split(spark, data_dir).select(*PAIR, "rating", "split"))
-
-
-def known_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Train and validation together, and test."""
-    ratings = stored_splits(spark, data_dir)
-    return splits.only(ratings, splits.TRAIN, splits.VALIDATION), splits.only(ratings, splits.TEST)
-
-
 def _published(spark: SparkSession, data_dir: str, axis: Axis) -> DataFrame:
     location = scratch_path(spark, "recommendations")
     with ratings_in_catalog(spark, data_dir) as source:

@@ -1,9 +1,5 @@
 """Loading, cleaning, profiling and splitting ratings."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +10,7 @@ from tallyrec.operators import ratings, splits
 from tallyrec.operators.metrics import mean_baseline
 from tallyrec.operators.ratings import PAIR
 from tallyrec.operators.sketches import distinct_sketch, distinct_to_date
+from tallyrec.plans.inputs import kept_ratings, ratings_in_catalog, stored_splits
 from tallyrec.scratch import materialize, scratch_path
 from tallyrec.sources.lines import parse_rating_lines
 from tallyrec.sources.tables import read_ratings_table, read_table
@@ -21,22 +18,6 @@ from tallyrec.sources.tables import read_ratings_table, read_table
 SECONDS_PER_WEEK = 7 * 24 * 60 * 60
 
 
-def kept_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one usable rating per user and item that the models learn from."""
-    return ratings.current_ratings(read_table(spark, data_dir, "ratings"))
-
-
-@contextmanager
-def ratings_in_catalog(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """List the ratings in the session's catalog for the length of a ``with`` block, and give their name there."""
-    name = f"ratings_{uuid.uuid4().hex}"
-    read_table(spark, data_dir, "ratings").createTempView(name)
-    try:
-        yield name
-    finally:
-        spark.catalog.dropTempView(name)
-
-
 def rating_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw rating lines into a typed table with a time bucket, and quarantine the bad ones."""
     return load_lines(parse_rating_lines(read_table(spark, data_dir, "rating_lines")), scratch_path(spark, "load"))
@@ -84,7 +65,7 @@ def ratings_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each time split, and how much of it a model fitted on train could score."""
-    return splits.split_sizes(materialize(ratings_time_split(spark, data_dir).select("split", *PAIR)))
+    return splits.split_sizes(stored_splits(spark, data_dir))
 
 
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

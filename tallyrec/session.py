@@ -5,6 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings that suit these jobs on any cluster: split skewed join partitions even at the price of a shuffle, and keep
+# the fixed cost of a short step low. Class isolation would recompile a stream's code at every start.
+RECOMMENDED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with the recommended settings. Master, memory and folders are left to the deployment."""
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrec.functions.parsing import int32, int64, plain_decimal
+from tallyrec.functions.parsing import evaluated_once, int32, int64, plain_decimal
 from tallyrec.operators.durations import with_event_day
 from tallyrec.operators.windows import running_total_by_row
 from tallyrec.scratch import materialize
@@ -35,8 +35,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _parse(lines: DataFrame, separator: str, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     fields = F.col("fields")
-    split = lines.select("line_id", "line", F.split("line", separator, len(readers) + 1).alias("fields"))
-    typed = split.withColumns({name: read(F.get(fields, place)) for place, (name, read) in enumerate(readers.items())})
+    split = lines.select("line_id", "line", evaluated_once(fields=F.split("line", separator, len(readers) + 1)))
+    readings = {name: read(F.get(fields, place)) for place, (name, read) in enumerate(readers.items())}
+    typed = split.select("*", evaluated_once(**readings))
     unreadable = F.greatest(*[F.col(name).isNull() for name in readers])
     status = F.when(F.size(fields) < len(readers), SHORT).when(unreadable, BAD_NUMBER).otherwise(OK)
     values = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in readers]

@@ -56,6 +56,10 @@ class StoredTable:
         """The table's rows: now, or just before the commit labelled ``before`` if there is one."""
         return self._scan(self._visible(before))
 
+    def written_by(self, label: Label) -> DataFrame:
+        """The rows that one commit wrote."""
+        return self._scan([self._commits[str(label)]] if self.has(label) else [])
+
     def append(self, rows: DataFrame, label: Label) -> None:
         self._commit(rows, label, is_full=False)
 
@@ -93,6 +97,33 @@ class StoredTable:
                     del self._commits[commit.label]
 
 
+class SummedTable(StoredTable):
+    """A table of sums per key. A commit holds only the amounts that it adds, so adding never reads the table.
+
+    Every ``compact_after`` commits the whole table is written anew, which keeps reading cheap.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 32):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self._compact_after = compact_after
+
+    def read(self, before: Label | None = None) -> DataFrame:
+        return self._summed(super().read(before))
+
+    def add(self, amounts: DataFrame, label: Label) -> None:
+        """Add ``amounts``, which may hold a key many times, to the sums."""
+        amounts, commits = amounts.select(*self._schema.names), self._visible(None)
+        if len(commits) < self._compact_after:
+            self.append(self._summed(amounts), label)
+        else:
+            self.replace(self._summed(amounts.unionByName(self._scan(commits))), label)
+
+    def _summed(self, amounts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self.keys]
+        return amounts.groupBy(*self.keys).agg(*sums).select(*self._schema.names)
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key. A commit holds only the changed rows, and reading takes each key's latest.
 
@@ -114,6 +145,9 @@ class KeyedTable(StoredTable):
         commits = self._visible(before)
         return self._latest(self._scan(commits).join(wanted, wanted.columns, "left_semi"), len(commits))
 
+    def written_by(self, label: Label) -> DataFrame:
+        return self._latest(super().written_by(label), 1)
+
     def append(self, rows: DataFrame, label: Label) -> None:
         self.upsert(rows, label)
 

@@ -4,12 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrec.sources.tables import SCHEMAS
+
+SOCKET, KAFKA = LIVE_SOURCES = ("socket://", "kafka://")
+
 
 def folder_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear in a folder or below it."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
+def open_lines(spark: SparkSession, source: str, topics: str | None = None) -> DataFrame:
+    """A stream with ``line_id``, ``received_at`` and ``line`` from any kind of feed.
+
+    :param source: ``socket://host:port``, ``kafka://broker,...``, or a folder in which Parquet files appear.
+    :param topics: a comma-separated subscription. With it, a folder is taken to hold messages rather than lines.
+    """
+    if source.startswith(SOCKET):
+        host, _, port = source.removeprefix(SOCKET).rpartition(":")
+        return socket_lines(spark, host, int(port))
+    if topics is None and source.startswith(KAFKA):
+        raise ValueError("a Kafka source needs a list of topics")
+    if topics is None:
+        return folder_stream(spark, source, SCHEMAS["tab_lines"])
+    if source.startswith(KAFKA):
+        messages = kafka_messages(spark, source.removeprefix(KAFKA), topics)
+    else:
+        messages = subscribe(folder_stream(spark, source, SCHEMAS["topic_messages"]), topics)
+    return message_lines(messages).withColumn("line_id", F.col("message_id"))
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket, timed by the machine's clock. A socket cannot resend what a failed run had read."""
     reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)

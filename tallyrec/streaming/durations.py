@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrec.operators.durations import CODE_AND_DAY, is_complete, with_event_day
-from tallyrec.sources.stored import KeyedTable
+from tallyrec.sources.stored import SummedTable
 from tallyrec.streaming.job import StreamJob
 
 
@@ -14,28 +14,23 @@ class TrailingDurations(StreamJob):
     A report is added to its own day and to each day whose span it falls in, so no report is ever too late.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, days: int = 3):
         super().__init__(spark, folder)
         self.days = days
         schema = "pcode bigint, event_day date, day_duration bigint, trailing_duration bigint"
-        self.totals = KeyedTable(spark, f"{folder}/totals", schema, CODE_AND_DAY)
+        self.totals = SummedTable(spark, f"{folder}/totals", schema, CODE_AND_DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_event_day(stream)
-            .where(is_complete())
-            .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.lit(self.days))))
-            .groupBy("pcode", F.date_add("event_day", "days_on").alias("event_day"))
-            .agg(
-                F.sum(F.when(F.col("days_on") == 0, F.col("duration"))).alias("day_duration"),
-                F.sum("duration").alias("trailing_duration"),
-            )
+        reports = with_event_day(stream).where(is_complete())
+        return reports.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.lit(self.days)))).select(
+            "pcode",
+            F.date_add("event_day", "days_on").alias("event_day"),
+            F.when(F.col("days_on") == 0, F.col("duration")).alias("day_duration"),
+            F.col("duration").alias("trailing_duration"),
         )
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        self.totals.upsert(rows.dropna(subset="day_duration"), delivery)
+        self.totals.add(rows, delivery)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().dropna(subset="day_duration")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrec.scratch import materialize, scratch_scope
 from tallyrec.session import session_settings
+from tallyrec.sources.stored import KeyedTable
 
 # Used where the session doesn't choose otherwise: state lives off the heap and only its changes are uploaded, and a
 # frequent key's session windows are merged in each task before the shuffle.
@@ -16,6 +17,7 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -52,9 +54,21 @@ class StreamJob(ABC):
         self.spark = spark
         self.checkpoint = f"{folder}/checkpoint"
 
-    def start(self, stream: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
-        """Run the job on ``stream``: from its saved state if there is any, else afresh."""
-        return write_deliveries(self.transform(stream), self.deliver, self.checkpoint, every_seconds, self.output_mode)
+    def start(
+        self, stream: DataFrame, every_seconds: float | None = None, after: Callable[[int], None] | None = None
+    ) -> StreamingQuery:
+        """Run the job on ``stream``: from its saved state if there is any, else afresh.
+
+        :param every_seconds: the time between deliveries. Without it, the job takes what has arrived and ends.
+        :param after: called with each delivery's number once it is stored.
+        """
+
+        def sink(rows: DataFrame, delivery: int) -> None:
+            self.deliver(rows, delivery)
+            if after:
+                after(delivery)
+
+        return write_deliveries(self.transform(stream), sink, self.checkpoint, every_seconds, self.output_mode)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -71,3 +85,20 @@ class StreamJob(ABC):
     def _computed_once(self, rows: DataFrame) -> DataFrame:
         # Reading them back through the job's session also restores adaptive execution, which stateful streams turn off.
         return materialize(rows, self.spark)
+
+
+class AggregationJob(StreamJob, ABC):
+    """A streaming aggregation whose changed rows are upserted into ``table`` after each delivery."""
+
+    output_mode = "update"
+    table: KeyedTable
+
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        if self.table.has(delivery):
+            # The rows are stored already, but Spark saves a delivery's state only when they are computed.
+            rows.write.save(format="noop", mode="append")
+        else:
+            self.table.upsert(rows, delivery)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -12,18 +12,13 @@ from tallyrec.operators.ratings import PAIR, current_ratings, is_usable, winning
 from tallyrec.operators.similarity import ITEMS, nearest_neighbours
 from tallyrec.operators.skew import skew_join
 from tallyrec.scratch import materialize
-from tallyrec.sources.stored import KeyedTable, StoredTable
+from tallyrec.sources.stored import KeyedTable, StoredTable, SummedTable
 from tallyrec.sources.tables import SCHEMAS
 from tallyrec.streaming.job import StreamJob
 
 SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def _add_up(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in stored.columns if name != key]
-    return stored.unionByName(added).groupBy(key).agg(*sums)
-
-
 class RatingsUpsert(StreamJob):
     """Keeps the current rating of each user and item, and each item's rater count, mean and norm.
 
@@ -34,7 +29,7 @@ class RatingsUpsert(StreamJob):
         super().__init__(spark, folder)
         self.ratings = KeyedTable(spark, f"{folder}/ratings", SCHEMAS["ratings"], PAIR)
         schema = "item_id bigint, n_raters bigint, points double, squares double"
-        self.items = KeyedTable(spark, f"{folder}/items", schema, ["item_id"])
+        self.items = SummedTable(spark, f"{folder}/items", schema, ["item_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_usable())
@@ -49,9 +44,8 @@ class RatingsUpsert(StreamJob):
             (new - old).alias("points"),
             (new * new - old * old).alias("squares"),
         )
-        touched = self.items.lookup(changes.select("item_id").distinct(), before=delivery)
         self.ratings.upsert(changes, delivery)
-        self.items.upsert(_add_up(touched, moves, "item_id"), delivery)
+        self.items.add(moves, delivery)
 
     def result(self) -> DataFrame:
         """``item_id``, ``n_raters``, ``mean_rating`` and ``norm``."""
@@ -97,7 +91,7 @@ class ModelMonitor(StreamJob):
         days = "day_number bigint, n_ratings bigint, n_scored bigint, model_error double, baseline_error double"
         self.vectors = StoredTable(spark, f"{folder}/model", vectors)
         self.baseline = StoredTable(spark, f"{folder}/baseline", "mean_rating double")
-        self.days = StoredTable(spark, f"{folder}/days", days)
+        self.days = SummedTable(spark, f"{folder}/days", days, ["day_number"])
 
     def start_from(self, history: DataFrame, settings: als.Settings = als.Settings()) -> None:
         """Fit and save the model and the mean that it is compared with, unless the job has them already."""
@@ -125,7 +119,7 @@ class ModelMonitor(StreamJob):
             F.pow(F.col("prediction") - F.col("rating"), 2).alias("model_error"),
             F.when(is_scored, F.pow(F.lit(mean) - F.col("rating"), 2)).alias("baseline_error"),
         )
-        self.days.replace(_add_up(self.days.read(before=delivery), errors, "day_number"), delivery)
+        self.days.add(errors, delivery)
 
     def result(self) -> DataFrame:
         """Per ``day_number``: ``n_ratings``, ``n_scored``, and over the latter ``rmse`` and ``baseline_rmse``."""

@@ -9,7 +9,7 @@ from tallyrec.operators.sketches import distinct_sketch, distinct_to_date
 from tallyrec.operators.tokens import count_words, tokenize
 from tallyrec.operators.windows import running_total_by_row
 from tallyrec.sources.stored import KeyedTable, StoredTable
-from tallyrec.streaming.job import StreamJob
+from tallyrec.streaming.job import AggregationJob, StreamJob
 
 
 def _names(lines: DataFrame) -> DataFrame:
@@ -126,25 +126,20 @@ class VisitorTotals(StreamJob):
         return self.totals.read().withColumn("label", label)
 
 
-class DistinctVisitors(StreamJob):
+class DistinctVisitors(AggregationJob):
     """Estimates the distinct names per minute and so far. The state is one small sketch per minute, and no names."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "minute bigint, n_tokens bigint, visitors binary"
-        self.minutes = KeyedTable(spark, f"{folder}/minutes", schema, ["minute"])
+        self.table = KeyedTable(spark, f"{folder}/minutes", schema, ["minute"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         minutes = _names(stream).groupBy(batch_number(F.col("received_at"), 60).alias("minute"))
         return minutes.agg(F.count("*").alias("n_tokens"), distinct_sketch("word").alias("visitors"))
 
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        self.minutes.upsert(rows, delivery)
-
     def result(self) -> DataFrame:
         """``minute_start``, the exact ``n_tokens``, ``visitors`` and ``visitors_to_date``."""
-        estimates = distinct_to_date(self.minutes.read(), "minute", {"visitors": "visitors_to_date"})
+        estimates = distinct_to_date(self.table.read(), "minute", {"visitors": "visitors_to_date"})
         start = batch_start(F.col("minute"), 60).alias("minute_start")
         return estimates.select(start, "n_tokens", "visitors", "visitors_to_date")

@@ -11,24 +11,15 @@ from tallyrec.operators.ranking import top_k
 from tallyrec.operators.sketches import shrink_counters
 from tallyrec.operators.tokens import PUNCTUATION, count_words, drop_blacklisted, tokenize
 from tallyrec.sources.stored import KeyedTable, StoredTable
-from tallyrec.streaming.job import StreamJob
+from tallyrec.streaming.job import AggregationJob, StreamJob
 
 
-def _counts_per_batch(tokens: DataFrame, seconds: int, disorder_seconds: int) -> DataFrame:
-    """``n`` per numbered ``batch`` and ``word``. A batch leaves the state once the stream has moved past it."""
-    timed = tokens.withWatermark("received_at", f"{disorder_seconds} seconds")
-    counts = count_words(timed.withColumn("window", F.window("received_at", f"{seconds} seconds")), "window")
-    return counts.select(batch_number(F.col("window.start"), seconds).alias("batch"), "word", "n")
-
-
-class BatchWordCounts(StreamJob):
-    """Counts the words of each batch on its own, leaving out a blacklist.
+class BatchWordCounts(AggregationJob):
+    """Counts the words of each batch on its own, leaving out a blacklist. Past batches leave the state.
 
     :param disorder_seconds: how far a line's time may lie behind that of an earlier delivery. Arrival times never do.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -41,19 +32,14 @@ class BatchWordCounts(StreamJob):
         super().__init__(spark, folder)
         self.batch_seconds, self.blacklist, self.split = batch_seconds, blacklist, split
         self.disorder_seconds = disorder_seconds
-        self.counts = KeyedTable(spark, f"{folder}/counts", "batch bigint, word string, n bigint", ["batch", "word"])
+        schema = "batch_start timestamp, word string, n bigint"
+        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["batch_start", "word"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        words = drop_blacklisted(tokenize(stream, self.split), self.blacklist)
-        return _counts_per_batch(words, self.batch_seconds, self.disorder_seconds)
-
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        self.counts.upsert(rows, delivery)
-
-    def result(self) -> DataFrame:
-        """``batch_start``, ``word`` and ``n``."""
-        start = batch_start(F.col("batch"), self.batch_seconds)
-        return self.counts.read().select(start.alias("batch_start"), "word", "n")
+        lines = stream.withWatermark("received_at", f"{self.disorder_seconds} seconds")
+        words = drop_blacklisted(tokenize(lines, self.split), self.blacklist)
+        counts = count_words(words, F.window("received_at", f"{self.batch_seconds} seconds"))
+        return counts.select(F.col("window.start").alias("batch_start"), "word", "n")
 
 
 class TrendingWords(StreamJob):
@@ -96,26 +82,18 @@ class TrendingWords(StreamJob):
         return self.rankings.read()
 
 
-class WordTotals(StreamJob):
+class WordTotals(AggregationJob):
     """Keeps a table of each word's all-time ``total`` and the time at which it was ``last_seen``."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, split: Splitter = split_at_spaces):
         super().__init__(spark, folder)
         self.split = split
-        self.totals = KeyedTable(spark, f"{folder}/totals", "word string, total bigint, last_seen timestamp", ["word"])
+        self.table = KeyedTable(spark, f"{folder}/totals", "word string, total bigint, last_seen timestamp", ["word"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         words = tokenize(stream, self.split).groupBy("word")
         return words.agg(F.count("*").alias("total"), F.max("received_at").alias("last_seen"))
 
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        self.totals.upsert(rows, delivery)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
-
 
 class HeavyWords(StreamJob):
     """Finds the words that make up at least one in ``one_in`` tokens, with a fixed number of counters.

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -23,6 +24,20 @@ CRAMPED = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
+RATINGS = "user_id bigint, item_id bigint, rating double"
+
+
+def odd_ratings() -> list[tuple]:
+    """One rating per pair, with hot items, a heavy rater, copies, zero vectors, an island and 64-bit ids."""
+    draw = random.Random(7)
+    values = [-1.0, 0.0, 0.5, 1.0, 2.5, 3.0, 4.0, 4.5, 5.0]
+    pairs = {(user, item) for user in range(60) for item in draw.sample(range(2, 50), draw.randint(1, 5))}
+    pairs |= {(user, item) for user in range(60) for item in (0, 1) if draw.random() < 0.6}
+    pairs |= {(7_000_000_000, item) for item in range(55)}
+    ratings = [(user, item, draw.choice(values)) for user, item in sorted(pairs)]
+    copies = [(user, 0, 4.0) for user in range(100, 120)]
+    return ratings + copies + [(200, 5, 0.5), (201, 90, 0.0), (202, 91, 3.0), (203, 8_000_000_000, -1.0), (203, 4, 2.0)]
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -42,6 +57,10 @@ def table(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def numbered(spark: SparkSession, lines: list[str]) -> DataFrame:
+    return table(spark, list(enumerate(lines, start=1)), "line_id bigint, line string")
+
+
 def duck(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
