@@ -101,7 +101,7 @@ def _refresh_neighbours(spark: SparkSession, options: Options) -> DataFrame:
 def _word_counts(spark: SparkSession, options: Options) -> None:
     """Count the words of a tab-separated line stream per batch, without the blacklisted ones."""
     job = BatchWordCounts(spark, options.folder, options.batch_seconds, options.blacklist)
-    _follow(job, open_lines(spark, options.source, options.topics), job.table, options.batch_seconds, options)
+    _follow(job, open_lines(spark, options.source, options.topics), job.counts, options.batch_seconds, options)
 
 
 def _visitors(spark: SparkSession, options: Options) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrec.jobs.loads import write_folder
 from tallyrec.operators import als
+from tallyrec.operators.factors import FactorModel
 from tallyrec.operators.metrics import improvement_pct, rmse, rmse_of_mean
 from tallyrec.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, only, random_split
 from tallyrec.sources.lines import accepted, parse_rating_lines, rejected
@@ -28,7 +29,8 @@ def select_model(
     best, test_rmse = als.best_trial(trials), None
     if best:
         best.model.save(f"{output}/model")
-        test_rmse = best.model.predict(only(ratings, TEST)).agg(rmse(F.col("prediction"), F.col("rating"))).first()[0]
+        predicted = FactorModel.load(lines.sparkSession, f"{output}/model").predict(only(ratings, TEST))
+        test_rmse = predicted.agg(rmse(F.col("prediction"), F.col("rating"))).first()[0]
 
     rating, is_test = F.col("rating"), F.col("split") == TEST
     report = ratings.agg(

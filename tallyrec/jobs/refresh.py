@@ -72,7 +72,8 @@ class DurationTotals:
         """Add duration lines to the totals. Returns the changed rows, with ``outcome`` 'inserted' or 'updated'."""
         label = label or fingerprint(lines.select("line"))
         undated = (F.col("status") == OK) & F.col("event_day").isNull()
-        parsed = parse_duration_lines(lines).withColumn("status", F.when(undated, "bad_date").otherwise(F.col("status")))
+        status = F.when(undated, "bad_date").otherwise(F.col("status"))
+        parsed = parse_duration_lines(lines).withColumn("status", status)
         changes = materialize(changed_totals(self.table.read(before=label), daily_totals(accepted(parsed))))
         self.rejected.append(rejected(parsed), label)
         self.table.upsert(changes, label)

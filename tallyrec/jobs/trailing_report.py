@@ -36,7 +36,9 @@ def trailing_sum_in_sql(
     return run_sql(reports.sparkSession, text, **views)
 
 
-def publish_trailing_report(lines: DataFrame, output: str, view: str = "duration_reports", preceding: int = 3) -> DataFrame:
+def publish_trailing_report(
+    lines: DataFrame, output: str, view: str = "duration_reports", preceding: int = 3
+) -> DataFrame:
     """Parse duration lines, offer them as the SQL view ``view``, and write and return the report.
 
     The report goes to ``<output>/report`` and unreadable lines to ``<output>/rejected``.
@@ -45,5 +47,6 @@ def publish_trailing_report(lines: DataFrame, output: str, view: str = "duration
     write_folder(rejected(parsed), f"{output}/rejected")
     reports = accepted(parsed).drop("event_day")
     reports.createOrReplaceTempView(view)
-    report = trailing_sum(reports, "pcode", ["event_date", "duration", "line_id"], "duration", "sum_duration", preceding)
+    order = ["event_date", "duration", "line_id"]
+    report = trailing_sum(reports, "pcode", order, "duration", "sum_duration", preceding)
     return write_folder(report, f"{output}/report")

@@ -34,8 +34,8 @@ HOT_FEATURE_RATINGS = Limit("spark.tallyrec.hotFeatureRatings", 10_000)
 # A user or item with more ratings than this is fitted in shares. Unlike the others, this can move the factors a little.
 FIT_KEY_RATINGS = Limit("spark.tallyrec.fitKeyRatings", 2_000_000)
 
-# Factor vectors in one cell of a nearest-vector search.
-CELL_VECTORS = Limit("spark.tallyrec.cellVectors", 4_096)
+# The most factor vectors that one task holds in a nearest-vector search.
+CELL_VECTORS = Limit("spark.tallyrec.cellVectors", 32_768)
 
 # A graph is contracted until it has at most this many links; one task then finishes it.
 TASK_LINKS = Limit("spark.tallyrec.taskLinks", 250_000)

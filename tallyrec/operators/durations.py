@@ -49,7 +49,7 @@ def changed_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     merged = (
         touched.unionByName(added, allowMissingColumns=True)
         .groupBy(*CODE_AND_DAY)
-        .agg(F.sum("day_duration").alias("day_duration"), *[F.max(old).alias(old) for old in ("old_day", "old_running")])
+        .agg(*[F.sum(name).alias(name) for name in ("day_duration", "old_day", "old_running")])
     )
     moved = (F.col("day_duration") != F.col("old_day")) | (F.col("running_duration") != F.col("old_running"))
     outcome = F.when(F.col("old_day").isNull(), "inserted").when(moved, "updated")
@@ -70,6 +70,6 @@ def rollup(reports: DataFrame) -> DataFrame:
 def top_codes_per_day(reports: DataFrame, days: int = 3, n: int = 10) -> DataFrame:
     """Each day's ``n`` reporting codes with the highest duration over that day and the ``days`` before it."""
     recent = Window.partitionBy("pcode").orderBy(F.unix_date("event_day")).rangeBetween(-days, Window.currentRow)
-    trailing = daily_totals(reports).select(*CODE_AND_DAY, F.sum("day_duration").over(recent).alias("trailing_duration"))
+    trailing = daily_totals(reports).withColumn("trailing_duration", F.sum("day_duration").over(recent))
     ranked = top_k(trailing, "event_day", [F.desc("trailing_duration"), "pcode"], n)
     return ranked.select("event_day", "rank", "pcode", "trailing_duration")

@@ -34,7 +34,10 @@ _RESULT = ["id", "other", "score", "rank"]
 
 
 def nearest_by_shortlists(probes: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """``id``, ``other``, the cosine as ``score``, and ``rank`` of each probe's ``k`` nearest vectors. The index holds the probes."""
+    """``id``, ``other``, the cosine as ``score``, and ``rank`` of each probe's ``k`` nearest vectors.
+
+    Every probe must also be in the index.
+    """
     popular = list_lengths(index).where(F.col("length") > HOT_FEATURE_RATINGS.of(index.sparkSession))
     hot = [row.feature for row in popular.orderBy(F.desc("length"), "feature").take(MAX_HOT_FEATURES)]
     is_hot = F.col("feature").isin(hot)

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from tallyrec.functions.numeric import rank_value
 
 
+def with_rank(rows: DataFrame, group: str | Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 1. One task sorts a whole group, so groups must be small."""
+    ranking = Window.partitionBy(*([group] if isinstance(group, str) else group)).orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(ranking))
+
+
 def top_k(rows: DataFrame, group: str | Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     Spark applies the cut in each task before the shuffle too, so a huge group sends only ``k`` rows per task. For
     ``k`` above 1,000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep that.
     """
-    ranking = Window.partitionBy(*([group] if isinstance(group, str) else group)).orderBy(*order)
-    return rows.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
+    return with_rank(rows, group, order).where(F.col("rank") <= k)
 
 
 def best_first(score: str, tie_break: str) -> list[Column]:

@@ -6,20 +6,21 @@ Neighbours are chosen before rated items are removed, so a list can be short or
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.functions.numeric import is_finite, rank_value
 from tallyrec.operators.metrics import hit_report
-from tallyrec.operators.ranking import best_first, top_k
+from tallyrec.operators.ranking import top_k, with_rank
 from tallyrec.operators.ratings import PAIR
-from tallyrec.operators.similarity import ITEMS, USERS, Axis, nearest_neighbours
+from tallyrec.operators.similarity import USERS, Axis, nearest_neighbours
 from tallyrec.operators.skew import skew_join
 from tallyrec.operators.sparse_product import VETO, multiply
 from tallyrec.operators.windows import number_rows
 from tallyrec.scratch import materialize
+from tallyrec.session import side_by_side
 
 _PLACES_PER_PAGE = 10_000
 
@@ -54,10 +55,11 @@ def recommend(ratings: DataFrame, axis: Axis, k: int = 10, n: int = 10) -> DataF
 def explained_candidates(ratings: DataFrame, neighbours: DataFrame, axis: Axis) -> DataFrame:
     """Every scored item, without any cut, with ``n_sources`` and the ``best_source``, which contributed most."""
     users, items = _factors(ratings, neighbours, axis)
-    joined = skew_join(users.toDF("user_id", "source", "a"), items.toDF("item_id", "source", "b"), "source", both_sides=True)
+    users, items = users.toDF("user_id", "source", "a"), items.toDF("item_id", "source", "b")
     contribution = F.col("a") * F.col("b")
     return (
-        joined.groupBy(*PAIR)
+        skew_join(users, items, "source", both_sides=True)
+        .groupBy(*PAIR)
         .agg(
             F.sum(contribution).alias("score"),
             F.count("*").alias("n_sources"),
@@ -78,15 +80,16 @@ def unseen_items_of_neighbours(ratings: DataFrame, neighbours: DataFrame) -> Dat
     theirs = ratings.select(F.col("user_id").alias(USERS.other), "item_id", "rating")
     offered = exclude_seen(skew_join(theirs, neighbours.select(*link), USERS.other, both_sides=True), ratings)
     listed = offered.groupBy(*link).agg(F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("unseen"))
-    return neighbours.join(listed, link, "left").select(*link, "cosine", F.coalesce("unseen", F.array()).alias("unseen"))
+    unseen = F.coalesce("unseen", F.array()).alias("unseen")
+    return neighbours.join(listed, link, "left").select(*link, "cosine", unseen)
 
 
 def predict_from_neighbours(pairs: DataFrame, ratings: DataFrame, neighbours: DataFrame, axis: Axis) -> DataFrame:
-    """A ``prediction`` per pair: the cosine-weighted mean of the matching ratings of its positive neighbours, if any."""
+    """A ``prediction`` per pair: the cosine-weighted mean of its positive neighbours' ratings, if there are any."""
     near = skew_join(pairs.select(*PAIR), neighbours.where(F.col("cosine") > 0), axis.id)
     known = ratings.select(F.col(axis.id).alias(axis.other), axis.feature, "rating")
     mean = F.sum(F.col("cosine") * F.col("rating")) / F.sum("cosine")
-    return near.join(known, [axis.other, axis.feature]).groupBy(*PAIR).agg(mean.alias("prediction"))
+    return skew_join(near, known, [axis.other, axis.feature]).groupBy(*PAIR).agg(mean.alias("prediction"))
 
 
 def accuracy_by_neighbour_count(
@@ -99,7 +102,7 @@ def accuracy_by_neighbour_count(
         recommendations = recommend_from(ratings, neighbours.where(F.col("rank") <= k), axis, n)
         return hit_report(recommendations, held_out).select(F.lit(k).alias("k"), "*")
 
-    return reduce(DataFrame.unionByName, map(report, counts))
+    return reduce(DataFrame.unionByName, side_by_side(ratings.sparkSession, *[partial(report, k) for k in counts]))
 
 
 def blend(item_based: DataFrame, user_based: DataFrame, n: int = 10) -> DataFrame:
@@ -108,7 +111,7 @@ def blend(item_based: DataFrame, user_based: DataFrame, n: int = 10) -> DataFram
         user_based.select(*PAIR, F.col("rank").alias("user_rank")), PAIR, "full"
     )
     rank_sum = F.coalesce("item_rank", F.lit(n + 1)) + F.coalesce("user_rank", F.lit(n + 1))
-    return both.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(rank_sum, "item_id")))
+    return with_rank(both, "user_id", [rank_sum, "item_id"])
 
 
 def fill_with_popular(recommendations: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyrec.limits import HOT_KEY_ROWS
 from tallyrec.operators.skew import MAX_WAYS, hot_keys, skew_join
 from tallyrec.scratch import materialize
+from tallyrec.session import task_slots
 
 SEGMENT = "segment"
 LEAD_IN = "lead_in"
@@ -33,7 +34,8 @@ def _cool_and_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | Non
 def _cut_into_segments(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     # The row id lets a cut fall between identical rows. It is stored first, so a retried task sees the same ids.
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    segments = min(MAX_WAYS, numbered.count() // HOT_KEY_ROWS.of(rows.sparkSession) + 1)
+    needed = numbered.count() // HOT_KEY_ROWS.of(rows.sparkSession) + 1
+    segments = min(MAX_WAYS, max(needed, 2 * task_slots(rows.sparkSession)))
     ranged = numbered.repartitionByRange(segments, key, *order, "_row")
     return materialize(ranged.withColumn(SEGMENT, F.spark_partition_id()).drop("_row"))
 

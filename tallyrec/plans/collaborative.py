@@ -1,5 +1,7 @@
 """Similarities, neighbours and recommendations by collaborative filtering, and how good they are."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +21,20 @@ from tallyrec.operators.similarity import (
 )
 from tallyrec.plans.inputs import kept_ratings, known_and_held_out, ratings_in_catalog, stored_ratings
 from tallyrec.scratch import materialize, scratch_path
-from tallyrec.sources.tables import read_table
+from tallyrec.session import side_by_side
+from tallyrec.sources.tables import drop_table, read_table
 
 # The start of the last week of 2024, in epoch seconds.
 LATEST_WEEK = 1_735_084_800
 
 
 def _published(spark: SparkSession, data_dir: str, axis: Axis) -> DataFrame:
-    location = scratch_path(spark, "recommendations")
+    """Run the publishing job between two passing catalog entries. The result's files outlive their entry."""
     with ratings_in_catalog(spark, data_dir) as source:
-        target = f"recommended_from_{source}"
-        schema = publish_recommendations(spark, source, target, axis, location=location).schema
-        spark.sql(f"DROP TABLE {target}")
-    return spark.read.schema(schema).parquet(location)
+        target, location = f"recommended_from_{source}", scratch_path(spark, "recommendations")
+        published = publish_recommendations(spark, source, target, axis, location=location)
+        drop_table(spark, target)
+    return published
 
 
 def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +107,8 @@ def item_neighbours_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_neighbour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelves of related items: the groups that chains of mutual nearest-neighbour links connect."""
     ratings = stored_ratings(spark, data_dir)
-    return connected_groups(ratings.select("item_id").distinct(), mutual_links(nearest_neighbours(ratings, ITEMS), ITEMS))
+    links = mutual_links(nearest_neighbours(ratings, ITEMS), ITEMS)
+    return connected_groups(ratings.select("item_id").distinct(), links)
 
 
 def item_cf_neighbour_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +141,8 @@ def user_cf_rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def cf_blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's item-based and user-based recommendations as one list, ordered by the sum of their ranks."""
     ratings = stored_ratings(spark, data_dir)
-    return recommend.blend(recommend.recommend(ratings, ITEMS), recommend.recommend(ratings, USERS))
+    lists = side_by_side(spark, *[partial(recommend.recommend, ratings, axis) for axis in (ITEMS, USERS)])
+    return recommend.blend(*lists)
 
 
 def item_cf_popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,8 @@ FROM reached GROUP BY item_id
 CF_BLENDED_RECOMMENDATIONS = f"""
 WITH {kept()}, {_recommended("item")}, {_recommended("user")}
 SELECT user_id, item_id, i.rank AS item_rank, u.rank AS user_rank,
-    (row_number() OVER (PARTITION BY user_id ORDER BY coalesce(i.rank, 11) + coalesce(u.rank, 11), item_id))::INT AS rank
+    (row_number() OVER (PARTITION BY user_id ORDER BY coalesce(i.rank, 11) + coalesce(u.rank, 11), item_id))::INT
+        AS rank
 FROM item_based i FULL JOIN user_based u USING (user_id, item_id)
 """
 

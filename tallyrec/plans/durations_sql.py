@@ -12,7 +12,8 @@ _FOUR_DAYS = "PARTITION BY pcode ORDER BY event_day RANGE INTERVAL 3 DAYS PRECED
 _PARSED = f"""
 parsed AS (
     SELECT line_id, {integer("f[1]")} AS pcode, f[2] AS event_date, {integer("f[3]")} AS duration,
-        CASE WHEN len(f) < 3 THEN 'short' WHEN pcode IS NULL OR duration IS NULL THEN 'bad_number' ELSE 'ok' END AS status
+        CASE WHEN len(f) < 3 THEN 'short' WHEN pcode IS NULL OR duration IS NULL THEN 'bad_number' ELSE 'ok' END
+            AS status
     FROM (SELECT line_id, string_split(line, ',') AS f FROM duration_lines)
 )"""
 

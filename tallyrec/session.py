@@ -1,8 +1,11 @@
 """Spark session helpers. Library functions take the caller's session; only the command line builds one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs on any cluster: split skewed join partitions even at the price of a shuffle, and keep
@@ -15,6 +18,8 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+STEPS_AT_ONCE = 8
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and folders are left to the deployment."""
@@ -46,3 +51,10 @@ def partitions_for(spark: SparkSession, units: int) -> int:
     """A partition count for ``units`` equal pieces of work: one each, up to the width the session is set up for."""
     widest = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * task_slots(spark))
     return max(1, min(units, widest))
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that the stages of one fill the gaps of another, and return their results."""
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

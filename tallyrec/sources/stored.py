@@ -100,10 +100,13 @@ class StoredTable:
 class SummedTable(StoredTable):
     """A table of sums per key. A commit holds only the amounts that it adds, so adding never reads the table.
 
-    Every ``compact_after`` commits the whole table is written anew, which keeps reading cheap.
+    Every ``compact_after`` commits the whole table is written anew, which keeps reading cheap. Pass None where commits
+    rarely share a key, so that there is nothing to gain.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int | None = 32
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._compact_after = compact_after
@@ -114,7 +117,7 @@ class SummedTable(StoredTable):
     def add(self, amounts: DataFrame, label: Label) -> None:
         """Add ``amounts``, which may hold a key many times, to the sums."""
         amounts, commits = amounts.select(*self._schema.names), self._visible(None)
-        if len(commits) < self._compact_after:
+        if self._compact_after is None or len(commits) < self._compact_after:
             self.append(self._summed(amounts), label)
         else:
             self.replace(self._summed(amounts.unionByName(self._scan(commits))), label)
@@ -143,7 +146,7 @@ class KeyedTable(StoredTable):
     def lookup(self, wanted: DataFrame, before: Label | None = None) -> DataFrame:
         """The rows that match ``wanted``, a table of some key columns. Other rows are dropped straight off the scan."""
         commits = self._visible(before)
-        return self._latest(self._scan(commits).join(wanted, wanted.columns, "left_semi"), len(commits))
+        return self._latest(self._scan(commits).join(wanted.distinct(), wanted.columns, "left_semi"), len(commits))
 
     def written_by(self, label: Label) -> DataFrame:
         return self._latest(super().written_by(label), 1)

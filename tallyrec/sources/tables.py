@@ -1,8 +1,11 @@
 """The Parquet tables of the media service, catalog tables, and SQL views."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrec.operators.ratings import as_ratings
+from tallyrec.scratch import materialize
 
 # Fixed schemas spare every job a look at the files. Orders and their lines list only the columns that are used.
 SCHEMAS = {
@@ -34,9 +37,24 @@ def read_ratings_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def publish_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Make ``rows`` the content of catalog table ``name``, in place of what it held, and return that table."""
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": location} if location else {}))
-    return rows.sparkSession.table(name)
+    """Make ``rows`` the content of catalog table ``name``, and return that table.
+
+    The old content gives way only once the rows have been computed, so a failed job leaves it in place.
+
+    :param location: a folder in which each run adds a subfolder for its files. The default is a managed table.
+    """
+    spark = rows.sparkSession
+    if location is None:
+        materialize(rows).write.saveAsTable(name, format="parquet", mode="overwrite")
+        return spark.table(name)
+    path = f"{location}/run-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    drop_table(spark, name)
+    return spark.catalog.createTable(name, path, "parquet", rows.schema)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
 def run_sql(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:

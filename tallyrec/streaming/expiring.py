@@ -1,26 +1,42 @@
 """Word totals that are forgotten after an idle time, by the feed's clock or by the senders' clocks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrec.functions.clock import batch_number
 from tallyrec.functions.text import Splitter, split_at_spaces
 from tallyrec.operators.expiry import TIMELINE, Expiry
 from tallyrec.operators.tokens import tokenize
+from tallyrec.session import side_by_side
 from tallyrec.sources.stored import StoredTable
 from tallyrec.streaming.job import StreamJob
 
-# What the counter can deliver: each report's operator and the columns of its table.
+
+class Report(NamedTuple):
+    """Something that the counter can deliver: its operator and the columns of its table."""
+
+    rows: Callable[[Expiry, DataFrame, int, int], DataFrame]
+    schema: str
+
+
 REPORTS = {
-    "snapshots": (Expiry.snapshots, "batch_start timestamp, word string, total bigint, live_words bigint"),
-    "updates": (Expiry.updates, "batch_start timestamp, word string, n bigint, total bigint"),
-    "expiries": (Expiry.expiries, "word string, expired_at timestamp, total bigint"),
-    "live_counts": (Expiry.live_counts, "batch_start timestamp, n_live bigint, n_entered bigint, n_expired bigint"),
+    "snapshots": Report(Expiry.snapshots, "batch_start timestamp, word string, total bigint, live_words bigint"),
+    "updates": Report(Expiry.updates, "batch_start timestamp, word string, n bigint, total bigint"),
+    "expiries": Report(Expiry.expiries, "word string, expired_at timestamp, total bigint"),
+    "live_counts": Report(
+        Expiry.live_counts, "batch_start timestamp, n_live bigint, n_entered bigint, n_expired bigint"
+    ),
 }
 
+# Spark's watermark starts at 1970 and drops whatever lies before. Runs are formed on a clock that is ahead by the
+# seconds from year 1 to 1970, so no valid time is lost.
+_CLOCK_SHIFT = 62_135_596_800
+
 
 class ExpiringWordCounter(StreamJob):
     """Keeps word totals over lines that come in ``received_at`` order, and forgets words idle for ``idle_seconds``.
@@ -41,7 +57,7 @@ class ExpiringWordCounter(StreamJob):
         super().__init__(spark, folder)
         self.expiry, self.split = Expiry(batch_seconds, math.ceil(idle_seconds / batch_seconds)), split
         self.state = StoredTable(spark, f"{folder}/state", TIMELINE)
-        self.outputs = {name: StoredTable(spark, f"{folder}/{name}", REPORTS[name][1]) for name in reports}
+        self.outputs = {name: StoredTable(spark, f"{folder}/{name}", REPORTS[name].schema) for name in reports}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(batch_number(F.col("received_at"), self.expiry.batch_seconds).alias("batch"), "line")
@@ -55,17 +71,23 @@ class ExpiringWordCounter(StreamJob):
         # Should the feed's clock ever step back, such lines count in the open batch rather than being lost.
         lines = rows.withColumn("batch", F.greatest("batch", F.lit(first)))
         timeline = self._computed_once(self.expiry.extend(carried, tokenize(lines, self.split, keep_wordless=True)))
-        for name, table in self.outputs.items():
-            table.append(REPORTS[name][0](self.expiry, timeline, first, latest - 1), delivery)
-        self.state.replace(self.expiry.to_carry(timeline, latest), delivery)
+
+        def report_closed_batches(name: str) -> None:
+            self.outputs[name].append(REPORTS[name].rows(self.expiry, timeline, first, latest - 1), delivery)
+
+        side_by_side(
+            self.spark,
+            partial(self.state.replace, self.expiry.to_carry(timeline, latest), delivery),
+            *[partial(report_closed_batches, name) for name in self.outputs],
+        )
 
     def report(self, name: str) -> DataFrame:
         """All that was delivered of a report, and its rows for the open batch as if time stopped after that."""
         state, latest = self._open_batch()
-        return self.outputs[name].read().unionByName(REPORTS[name][0](self.expiry, state, latest, latest))
+        return self.outputs[name].read().unionByName(REPORTS[name].rows(self.expiry, state, latest, latest))
 
     def live_words(self) -> DataFrame:
-        """From the saved state: each live ``word``, its ``total``, and that total's ``first_batch`` and ``last_batch``."""
+        """From the saved state: each live ``word`` with its ``total``, ``first_batch`` and ``last_batch``."""
         return self.expiry.live_words(*self._open_batch())
 
     def result(self) -> DataFrame:
@@ -103,17 +125,20 @@ class EventTimeRuns(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = stream.withColumn("time", F.least("created_at", "received_at"))
         is_late = F.unix_micros("received_at") - F.unix_micros("time") > self.lateness_seconds * 1_000_000
+        on_time = timed.where(~is_late).select(_later("time", _CLOCK_SHIFT).alias("time"), "line")
         # The extra second keeps the watermark strictly behind every message that isn't late.
-        on_time = timed.where(~is_late).withWatermark("time", f"{self.lateness_seconds + 1} seconds")
-        words = tokenize(on_time.select("time", "line"), self.split)
+        words = tokenize(on_time.withWatermark("time", f"{self.lateness_seconds + 1} seconds"), self.split)
         sessions = words.groupBy("word", F.session_window("time", f"{self.gap_seconds} seconds")).count()
         late = timed.where(is_late).select("message_id", "created_at", "received_at", "line")
         return self._runs(sessions).unionByName(late, allowMissingColumns=True)
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         rows = self._computed_once(rows)
-        self.late.append(rows.where(F.col("word").isNull()), delivery)
-        self.finished.append(rows.where(F.col("word").isNotNull()), delivery)
+        side_by_side(
+            self.spark,
+            lambda: self.late.append(rows.where(F.col("word").isNull()), delivery),
+            lambda: self.finished.append(rows.where(F.col("word").isNotNull()), delivery),
+        )
 
     def result(self) -> DataFrame:
         """``word``, ``first_at``, ``last_at`` and ``total`` of the finished runs and of those open in the state."""
@@ -123,7 +148,13 @@ class EventTimeRuns(StreamJob):
         return self.finished.read().unionByName(self._runs(still_open))
 
     def _runs(self, sessions: DataFrame) -> DataFrame:
-        last_at = F.timestamp_micros(F.unix_micros("session_window.end") - self.gap_seconds * 1_000_000)
         return sessions.select(
-            "word", F.col("session_window.start").alias("first_at"), last_at.alias("last_at"), F.col("count").alias("total")
+            "word",
+            _later("session_window.start", -_CLOCK_SHIFT).alias("first_at"),
+            _later("session_window.end", -_CLOCK_SHIFT - self.gap_seconds).alias("last_at"),
+            F.col("count").alias("total"),
         )
+
+
+def _later(time: str, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)

@@ -12,6 +12,7 @@ from tallyrec.operators.ratings import PAIR, current_ratings, is_usable, winning
 from tallyrec.operators.similarity import ITEMS, nearest_neighbours
 from tallyrec.operators.skew import skew_join
 from tallyrec.scratch import materialize
+from tallyrec.session import side_by_side
 from tallyrec.sources.stored import KeyedTable, StoredTable, SummedTable
 from tallyrec.sources.tables import SCHEMAS
 from tallyrec.streaming.job import StreamJob
@@ -44,8 +45,9 @@ class RatingsUpsert(StreamJob):
             (new - old).alias("points"),
             (new * new - old * old).alias("squares"),
         )
-        self.ratings.upsert(changes, delivery)
-        self.items.add(moves, delivery)
+        side_by_side(
+            self.spark, lambda: self.ratings.upsert(changes, delivery), lambda: self.items.add(moves, delivery)
+        )
 
     def result(self) -> DataFrame:
         """``item_id``, ``n_raters``, ``mean_rating`` and ``norm``."""

@@ -73,7 +73,8 @@ class AudiencePerBatch(StreamJob):
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         rows = self._computed_once(rows)
         # A name is new if this delivery holds all of its total. Its first occurrence then isn't a returning one.
-        names = rows.groupBy("word").agg((F.max("n") == F.count("batch")).alias("is_new"), F.min("batch").alias("batch"))
+        is_new = F.max("n") == F.count("batch")
+        names = rows.groupBy("word").agg(is_new.alias("is_new"), F.min("batch").alias("batch"))
         firsts = names.where("is_new").select("batch", F.lit(1).alias("n_new"), F.lit(-1).alias("n_returning"))
         visits = rows.dropna(subset="batch").select("batch", F.lit(0).alias("n_new"), F.lit(1).alias("n_returning"))
         batches = (

@@ -9,15 +9,16 @@ from tallyrec.functions.clock import batch_number, batch_start
 from tallyrec.functions.text import Splitter, split_at_spaces, split_at_tabs
 from tallyrec.operators.ranking import top_k
 from tallyrec.operators.sketches import shrink_counters
-from tallyrec.operators.tokens import PUNCTUATION, count_words, drop_blacklisted, tokenize
-from tallyrec.sources.stored import KeyedTable, StoredTable
+from tallyrec.operators.tokens import PUNCTUATION, drop_blacklisted, tokenize
+from tallyrec.session import side_by_side
+from tallyrec.sources.stored import KeyedTable, StoredTable, SummedTable
 from tallyrec.streaming.job import AggregationJob, StreamJob
 
 
-class BatchWordCounts(AggregationJob):
-    """Counts the words of each batch on its own, leaving out a blacklist. Past batches leave the state.
+class BatchWordCounts(StreamJob):
+    """Counts the words of each batch on its own, leaving out a blacklist.
 
-    :param disorder_seconds: how far a line's time may lie behind that of an earlier delivery. Arrival times never do.
+    Each delivery adds its counts to the table, so the job needs no state and no line can come too late.
     """
 
     def __init__(
@@ -27,23 +28,28 @@ class BatchWordCounts(AggregationJob):
         batch_seconds: int = 5,
         blacklist: Collection[str] = PUNCTUATION,
         split: Splitter = split_at_tabs,
-        disorder_seconds: int = 60,
     ):
         super().__init__(spark, folder)
         self.batch_seconds, self.blacklist, self.split = batch_seconds, blacklist, split
-        self.disorder_seconds = disorder_seconds
         schema = "batch_start timestamp, word string, n bigint"
-        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["batch_start", "word"])
+        self.counts = SummedTable(spark, f"{folder}/counts", schema, ["batch_start", "word"], compact_after=None)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lines = stream.withWatermark("received_at", f"{self.disorder_seconds} seconds")
-        words = drop_blacklisted(tokenize(lines, self.split), self.blacklist)
-        counts = count_words(words, F.window("received_at", f"{self.batch_seconds} seconds"))
-        return counts.select(F.col("window.start").alias("batch_start"), "word", "n")
+        start = batch_start(batch_number(F.col("received_at"), self.batch_seconds), self.batch_seconds)
+        return drop_blacklisted(tokenize(stream.select(start.alias("batch_start"), "line"), self.split), self.blacklist)
+
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        self.counts.add(rows.withColumn("n", F.lit(1)), delivery)
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
 
 
 class TrendingWords(StreamJob):
-    """For each batch that holds a line, ranks the ``top`` words of the last ``span`` batches."""
+    """For each batch that holds a line, ranks the ``top`` words of the last ``span`` batches.
+
+    Lines come in ``received_at`` order. The state is the counts of the latest ``span`` batches.
+    """
 
     def __init__(
         self,
@@ -74,8 +80,12 @@ class TrendingWords(StreamJob):
         in_span = counts.withColumn("batch", F.explode(F.sequence(batch, batch + self.span - 1)))
         sums = in_span.groupBy(batch, "word").agg(F.sum("n").alias("n"))
         ranked = top_k(sums, "batch", [F.desc("n"), "word"], self.top).join(rows.select(batch).distinct(), "batch")
-        self.rankings.upsert(ranked.withColumn("batch_start", batch_start(batch, self.batch_seconds)), delivery)
-        self.recent.replace(counts.where(batch > latest - self.span), delivery)
+        ranked = ranked.withColumn("batch_start", batch_start(batch, self.batch_seconds))
+        side_by_side(
+            self.spark,
+            lambda: self.rankings.upsert(ranked, delivery),
+            lambda: self.recent.replace(counts.where(batch > latest - self.span), delivery),
+        )
 
     def result(self) -> DataFrame:
         """``batch_start``, ``rank``, ``word`` and ``n``."""

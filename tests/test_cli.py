@@ -37,7 +37,8 @@ def test_the_trailing_report_reads_text_and_never_overwrites_a_folder(spark, run
     run(command)
     with pytest.raises(AnalysisException, match="already exists"):
         run(command)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/report").select("line_id", "sum_duration"), [(2, 21), (3, 1), (4, 5)])
+    report = spark.read.parquet(f"{tmp_path}/out/report")
+    assert_rows(report.select("line_id", "sum_duration"), [(2, 21), (3, 1), (4, 5)])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/rejected"), [(1, "bad_number", "pcode,date,duration")])
     assert spark.sql("SELECT * FROM duration_reports").count() == 3
 

@@ -85,7 +85,8 @@ def test_estimated_item_pairs_include_all_strong_ones(run):
 
 
 def test_near_users_are_nearly_the_nearest(run):
-    found, best = run(collaborative.user_neighbours_approx), exact(collaborative_sql.USER_NEIGHBOURS).query("cosine > 0")
+    found = run(collaborative.user_neighbours_approx)
+    best = exact(collaborative_sql.USER_NEIGHBOURS).query("cosine > 0")
     true = found.merge(exact(collaborative_sql.USER_SIMILARITY), how="left", on=["user_id", "user_v"]).cosine_y
     assert found.cosine.tolist() == pytest.approx(true.tolist()) and found.cosine.min() > 0
     assert found.cosine.sum() >= 0.9 * best.cosine.sum() and found.user_id.nunique() >= 0.95 * best.user_id.nunique()
@@ -128,7 +129,8 @@ def test_exported_factors_reproduce_the_ratings(run, kept):
 
 def test_held_out_predictions_cover_known_pairs_and_beat_the_mean(run, kept):
     train, test = kept.query("split == 'train'"), kept.query("split == 'test'")
-    known, found = test[test.user_id.isin(train.user_id) & test.item_id.isin(train.item_id)], run(factors.als_held_out_predictions)
+    known = test[test.user_id.isin(train.user_id) & test.item_id.isin(train.item_id)]
+    found = run(factors.als_held_out_predictions)
     assert len(found.merge(known, on=[*PAIR, "rating"])) == len(found) == len(known)
     assert rmse(found.prediction - found.rating) < 0.9 * rmse(train.rating.mean() - found.rating)
 

@@ -35,7 +35,8 @@ class Feed:
         def crash(_):
             raise ConnectionError("lost before the checkpoint was written")
 
-        open_job, stream = partial(job, self.spark, self.folder, **options), folder_stream(self.spark, str(self.inbox), schema)
+        open_job = partial(job, self.spark, self.folder, **options)
+        stream = folder_stream(self.spark, str(self.inbox), schema)
         for number, rows in enumerate(deliveries):
             pq.write_table(arrow_table(rows, schema), self.inbox / f"{number}.parquet")
             if number == 1:
@@ -58,7 +59,11 @@ def test_batch_counts_join_a_batch_cut_in_two_and_carry_nothing_over(feed):
 
 
 def test_trending_words_are_ranked_for_every_batch_with_a_line(feed):
-    deliveries = [[(1, at(0), "b\tb\ta\tc")], [(2, at(1), "c\tc"), (3, at(15), "?")], [(4, at(20), "z"), (5, at(99), "\t")]]
+    deliveries = [
+        [(1, at(0), "b\tb\ta\tc")],
+        [(2, at(1), "c\tc"), (3, at(15), "?")],
+        [(4, at(20), "z"), (5, at(99), "\t")],
+    ]
     ranked = [(at(start), rank, word, n) for start in (0, 15) for rank, word, n in ((1, "c", 3), (2, "b", 2))]
     assert_rows(feed.run(TrendingWords, deliveries, top=2).result(), ranked + [(at(20), 1, "z", 1)])
 
@@ -166,12 +171,19 @@ def test_runs_follow_the_senders_clocks(feed):
         [(6, at(60.001), at(120.001), "b"), (7, at(400), at(400), "a")],
     ]
     job = feed.run(EventTimeRuns, deliveries, schema)
-    finished = [("a", at(0), at(120), 4), ("b", at(0), at(0), 1), ("b", at(60.001), at(60.001), 1), ("c", at(121), at(121), 1)]
+    runs = [("a", 0, 120, 4), ("b", 0, 0, 1), ("b", 60.001, 60.001, 1), ("c", 121, 121, 1)]
+    finished = [(word, at(first), at(last), total) for word, first, last, total in runs]
     assert_rows(job.finished.read(), finished)
     assert_rows(job.result(), finished + [("a", at(400), at(400), 1)])
     assert_rows(job.late.read(), [deliveries[1][1]])
 
 
+def test_runs_before_1970_are_not_dropped_as_late(feed):
+    schema = "message_id bigint, created_at timestamp, received_at timestamp, line string"
+    long_ago = at(-2e9)
+    assert_rows(feed.run(EventTimeRuns, [[(1, None, long_ago, "a")]], schema).result(), [("a", long_ago, long_ago, 1)])
+
+
 def test_a_late_report_corrects_the_following_days(feed):
     deliveries = [[(1, "2024-03-01", 10), (1, "2024-03-03", 1)], [(1, "2024-02-28", 100), (1, "2024-03-02", None)]]
     expected = [(1, date(2024, 2, 28), 100, 100), (1, date(2024, 3, 1), 10, 110), (1, date(2024, 3, 3), 1, 11)]
@@ -179,7 +191,10 @@ def test_a_late_report_corrects_the_following_days(feed):
 
 
 def test_a_newer_rating_replaces_the_old_one_in_every_figure(feed):
-    deliveries = [[(1, 9, 5.0, 10), (2, 9, 4.0, 10)], [(1, 9, 3.0, 11), (2, 9, 1.0, 9), (2, 9, 4.0, 10), (3, 9, None, 1)]]
+    deliveries = [
+        [(1, 9, 5.0, 10), (2, 9, 4.0, 10)],
+        [(1, 9, 3.0, 11), (2, 9, 1.0, 9), (2, 9, 4.0, 10), (3, 9, None, 1)],
+    ]
     job = feed.run(RatingsUpsert, deliveries, SCHEMAS["ratings"])
     assert_rows(job.ratings.read(), [(1, 9, 3.0, 11), (2, 9, 4.0, 10)])
     assert_rows(job.result(), [(9, 2, 3.5, 5.0)])

@@ -22,7 +22,8 @@ def skewed_reports() -> list[tuple]:
     """Two hot codes, one of them null. A third of all rows are copies of one row, and many durations are null."""
     draw = random.Random(1)
     durations = [None, None, -5, 0, 1, 7, 2**31 - 1]
-    rows = [(draw.choice([1, 1, 1, None, None, n]), day(draw.randrange(20)), draw.choice(durations)) for n in range(150)]
+    codes = [draw.choice([1, 1, 1, None, None, number]) for number in range(150)]
+    rows = [(code, day(draw.randrange(20)), draw.choice(durations)) for code in codes]
     return rows + [(1, day(9), 7)] * 90 + [(None, day(-9), None)] * 30
 
 
