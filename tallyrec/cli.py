@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrec.jobs.loads import load_lines, write_folder
 from tallyrec.jobs.model_selection import select_model
@@ -14,21 +13,40 @@ from tallyrec.jobs.recommendations import publish_recommendations
 from tallyrec.jobs.refresh import CurrentRatings, DurationTotals, ItemNeighbours
 from tallyrec.jobs.trailing_report import publish_trailing_report
 from tallyrec.operators import als
+from tallyrec.operators.ratings import rated_since
 from tallyrec.operators.similarity import ITEMS, USERS
 from tallyrec.operators.tokens import PUNCTUATION
 from tallyrec.plans import collaborative, durations, factors, feeds, rating_streams, ratings
 from tallyrec.session import session_builder
 from tallyrec.sources.lines import parse_duration_lines, parse_rating_lines, read_text_lines
 from tallyrec.sources.stored import StoredTable
-from tallyrec.sources.streams import LIVE_SOURCES, open_lines, with_heartbeat
-from tallyrec.sources.tables import read_ratings_table
-from tallyrec.streaming.expiring import REPORTS, ExpiringWordCounter
+from tallyrec.sources.streams import LIVE_SOURCES, folder_stream, open_lines, open_messages, with_heartbeat
+from tallyrec.sources.tables import SCHEMAS, read_ratings_table
+from tallyrec.streaming.durations import TrailingDurations
+from tallyrec.streaming.expiring import REPORTS, EventTimeRuns, ExpiringWordCounter
 from tallyrec.streaming.job import StreamJob
-from tallyrec.streaming.visitors import VisitorLabels
-from tallyrec.streaming.words import BatchWordCounts
+from tallyrec.streaming.landing import BlockedWordFilter, TopicLines
+from tallyrec.streaming.ratings import ItemSuggestions, ModelMonitor, RatingsUpsert
+from tallyrec.streaming.visitors import AudiencePerBatch, DistinctVisitors, VisitorLabels, VisitorTotals
+from tallyrec.streaming.words import BatchWordCounts, HeavyWords, TrendingWords, WordTotals
 
 Options = argparse.Namespace
 
+# The jobs of the "stream" command, each with the table whose rows it takes, or None if it takes a text feed.
+STREAM_JOBS = {
+    "trending-words": (TrendingWords, None),
+    "word-totals": (WordTotals, None),
+    "heavy-words": (HeavyWords, None),
+    "event-time-runs": (EventTimeRuns, None),
+    "audience": (AudiencePerBatch, None),
+    "visitor-totals": (VisitorTotals, None),
+    "distinct-visitors": (DistinctVisitors, None),
+    "trailing-durations": (TrailingDurations, "durations"),
+    "ratings-upsert": (RatingsUpsert, "ratings"),
+    "item-suggestions": (ItemSuggestions, "ratings"),
+    "model-monitor": (ModelMonitor, "ratings"),
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries: every public function of the query modules."""
@@ -93,7 +111,7 @@ def _merge(spark: SparkSession, options: Options) -> DataFrame:
 def _refresh_neighbours(spark: SparkSession, options: Options) -> DataFrame:
     """Bring the stored item neighbours up to date with the ratings given since some time."""
     stored, rated = ItemNeighbours(spark, options.folder, options.neighbours), read_ratings_table(spark, options.source)
-    is_recent = F.coalesce(F.col("rated_at") >= options.since, F.lit(False))
+    is_recent = rated_since(options.since)
     stored.start_from(rated.where(~is_recent))
     return stored.refresh(rated, rated.where(is_recent))
 
@@ -118,6 +136,34 @@ def _expiring_counts(spark: SparkSession, options: Options) -> None:
     _follow(job, stream, job.outputs[options.reports[0]], options.batch_seconds, options)
 
 
+def _stream(spark: SparkSession, options: Options) -> DataFrame:
+    """Run any other stream job with its default settings."""
+    job_type, table = STREAM_JOBS[options.job]
+    if (options.start_from is not None) != hasattr(job_type, "start_from"):
+        raise SystemExit(f"{options.job} {'takes no' if options.start_from else 'needs'} --start-from")
+    job = job_type(spark, options.folder)
+    if options.start_from:
+        job.start_from(spark.read.parquet(options.start_from))
+    if table is None:
+        stream = open_lines(spark, options.source, options.topics)
+    else:
+        stream = folder_stream(spark, options.source, SCHEMAS[table])
+    job.start(stream, None if options.once else options.every_seconds).awaitTermination()
+    return job.result()
+
+
+def _land_topics(spark: SparkSession, options: Options) -> None:
+    """Land the message values of some topics as lines, exactly once."""
+    job = TopicLines(spark, options.folder, options.topics)
+    _follow(job, open_messages(spark, options.source, options.topics), job.lines, options.every_seconds, options)
+
+
+def _filter_words(spark: SparkSession, options: Options) -> None:
+    """Pass on the words of a tab-separated line stream, except those in a table."""
+    job = BlockedWordFilter(spark, options.folder, spark.read.parquet(options.blocked))
+    _follow(job, open_lines(spark, options.source, options.topics), job.words, options.every_seconds, options)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyrec")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -133,10 +179,10 @@ def _parser() -> argparse.ArgumentParser:
         option("--input", required=True, help="text files, or a *.parquet table of line_id and line")
         return option
 
-    def stream_command(name: str, run: Callable) -> Callable:
+    def stream_command(name: str, run: Callable, needs_topics: bool = False) -> Callable:
         option = command(name, run)
         option("--source", required=True, help="socket://HOST:PORT, kafka://BROKERS or a folder of Parquet files")
-        option("--topics", help="comma-separated topics to subscribe to")
+        option("--topics", required=needs_topics, help="comma-separated topics to subscribe to")
         option("--folder", required=True, help="where the job keeps its state and output, and resumes from")
         option("--once", action="store_true", help="take what has arrived, then stop")
         return option
@@ -193,6 +239,18 @@ def _parser() -> argparse.ArgumentParser:
     option("--batch-seconds", type=int, default=10)
     option("--idle-seconds", type=int, default=60)
     option("--reports", nargs="+", choices=list(REPORTS), default=("snapshots", "expiries"))
+
+    option = stream_command("land-topics", _land_topics, needs_topics=True)
+    option("--every-seconds", type=float, default=10, help="the time between deliveries")
+
+    option = stream_command("filter-words", _filter_words)
+    option("--blocked", required=True, help="a Parquet table with a word column")
+    option("--every-seconds", type=float, default=5, help="the time between deliveries")
+
+    option = stream_command("stream", _stream)
+    option("job", choices=list(STREAM_JOBS))
+    option("--start-from", help="a Parquet table of history, for the jobs that continue from one")
+    option("--every-seconds", type=float, default=10, help="the time between deliveries")
     return parser
 
 

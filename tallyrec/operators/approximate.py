@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrec.functions.numeric import rank_value
 from tallyrec.operators.ranking import best_first, top_k
-from tallyrec.operators.similarity import Axis, rating_vectors
+from tallyrec.operators.similarity import Axis, nearest_neighbours, rating_vectors
 from tallyrec.operators.skew import skew_join
 from tallyrec.operators.sparse_product import list_lengths, multiply
 from tallyrec.scratch import materialize
@@ -51,34 +51,64 @@ def similar_pairs(
     return axis.named(pairs.where(F.col("id") < F.col("other")).select("id", "other", "score"))
 
 
-def near_neighbours(ratings: DataFrame, axis: Axis, k: int = 10, champions: int = 300) -> DataFrame:
-    """Up to ``k`` partners with a positive ``cosine`` and their ``rank``: nearly the best, at a linear cost.
+def near_neighbours(
+    ratings: DataFrame, axis: Axis, k: int = 10, quality: float = 0.9, champions: int = 300
+) -> DataFrame:
+    """Up to ``k`` partners with a positive ``cosine``, and their ``rank``. Every cosine is the pair's true one.
 
-    A common feature proposes only its ``champions``, the vectors in which it weighs most, once for each sign. The best
-    ``2 * k`` proposals get the products that this left out added back, so every cosine returned is the true one.
-    Unlike the exact search, this stays linear however many features are popular.
+    A common feature proposes only its ``champions``, the vectors in which it weighs most, once for each sign. That
+    costs linear work however many features are popular. What it could have missed is then bounded. If the cosines
+    found may add up to less than ``quality`` times the best possible, or a list may be empty for no reason, the exact
+    search replaces the weak lists, so the promised quality holds on any data.
     """
-    vectors = rating_vectors(ratings, axis).where(F.col("value") != 0)
-    entries = _with_long_list_length(vectors, champions).withColumn("is_positive", F.col("value") > 0)
-    common = entries.where(F.col("length").isNotNull())
-    strongest = top_k(common, ["feature", "is_positive"], [F.desc(F.abs("value") / F.col("norm")), "id"], champions)
-    marked = materialize(
-        entries.join(strongest.select("id", "feature", "rank"), ["id", "feature"], "left").select(
-            *vectors.columns,
-            F.col("length").isNotNull().alias("is_common"),
-            (F.col("length").isNull() | F.col("rank").isNotNull()).alias("proposes"),
-        )
-    )
+    entries = materialize(_mark_champions(rating_vectors(ratings, axis), champions))
+    proposals = materialize(multiply(entries, entries.where("proposes"), 2 * k).select("id", "other", "score", "rank"))
+    positive = _with_missed_products(proposals, entries).where(rank_value(F.col("score")) > 0)
+    found = materialize(top_k(positive, "id", best_first("score", "other"), k))
+
+    sums = _found_and_possible(found, _ceilings(proposals.where(F.col("rank") == 2 * k), entries), k)
+    shortfall = quality * F.col("possible") - F.col("found")
+    if not sums.agg((F.sum(shortfall) > 0) | F.bool_or((F.col("found") == 0) & (shortfall > 0))).first()[0]:
+        return axis.named(found)
+    weak = materialize(sums.where(shortfall > 0).select("id"))
+    exact = nearest_neighbours(ratings, axis, k, of=axis.named(weak)).where(F.col("cosine") > 0)
+    return axis.named(found.join(weak, "id", "left_anti")).unionByName(exact)
 
-    proposals = materialize(multiply(marked, marked.where("proposes"), 2 * k).select("id", "other", "score"))
-    weight = F.col("value") / F.col("norm")
-    own = marked.where("is_common").select("id", "feature", weight.alias("own"))
-    left_out = marked.where(~F.col("proposes")).select(F.col("id").alias("other"), "feature", weight.alias("theirs"))
-    missed = skew_join(skew_join(own, proposals, "id"), left_out, ["other", "feature"])
-    complete = (
-        proposals.unionByName(missed.select("id", "other", (F.col("own") * F.col("theirs")).alias("score")))
-        .groupBy("id", "other")
-        .agg(F.sum("score").alias("score"))
+
+def _mark_champions(vectors: DataFrame, champions: int) -> DataFrame:
+    """The non-zero entries, with their ``weight``, whether their feature ``is_common``, and whether it ``proposes``."""
+    entries = _with_long_list_length(vectors.where(F.col("value") != 0), champions).withColumns(
+        {"weight": F.col("value") / F.col("norm"), "sign": F.signum("value"), "is_common": F.col("length").isNotNull()}
     )
-    positive = complete.where(rank_value(F.col("score")) > 0)
-    return axis.named(top_k(positive, "id", best_first("score", "other"), k))
+    strongest = top_k(entries.where("is_common"), ["feature", "sign"], [F.desc(F.abs("weight")), "id"], champions)
+    ranked = entries.join(strongest.select("id", "feature", "rank"), ["id", "feature"], "left")
+    return ranked.withColumn("proposes", ~F.col("is_common") | F.col("rank").isNotNull()).drop("length", "rank")
+
+
+def _with_missed_products(proposals: DataFrame, entries: DataFrame) -> DataFrame:
+    """Complete each proposed pair's ``score`` by the features on which the partner is no champion."""
+    own = entries.where("is_common").select("id", "feature", "weight")
+    theirs = entries.where(~F.col("proposes")).select("id", "feature", "weight").toDF("other", "feature", "theirs")
+    missed = skew_join(skew_join(own, proposals.select("id", "other"), "id"), theirs, ["other", "feature"])
+    products = missed.select("id", "other", (F.col("weight") * F.col("theirs")).alias("score"))
+    return proposals.drop("rank").unionByName(products).groupBy("id", "other").agg(F.sum("score").alias("score"))
+
+
+def _ceilings(last_proposals: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per vector, the highest cosine that a partner outside its proposals could have.
+
+    That is its last proposal's partial score, plus on each common feature the strongest entry left out.
+    """
+    left_out = entries.where(~F.col("proposes")).groupBy("feature", "sign").agg(F.max(F.abs("weight")).alias("most"))
+    unseen = skew_join(entries.where("is_common"), left_out, ["feature", "sign"])
+    parts = unseen.select("id", (F.abs("weight") * F.col("most")).alias("score"))
+    parts = parts.unionByName(last_proposals.where(F.col("score") > 0).select("id", "score"))
+    return parts.groupBy("id").agg(F.least(F.sum("score"), F.lit(1.0)).alias("ceiling"))
+
+
+def _found_and_possible(found: DataFrame, ceilings: DataFrame, k: int) -> DataFrame:
+    """Per vector, the sum of the cosines ``found``, and the most that is ``possible`` for its true ``k`` best."""
+    ceiling = F.zeroifnull("ceiling")
+    possible = k * F.max(ceiling) + F.sum(F.greatest("score", ceiling) - ceiling)
+    lists = found.join(ceilings, "id", "full").groupBy("id")
+    return lists.agg(F.zeroifnull(F.sum("score")).alias("found"), possible.alias("possible"))

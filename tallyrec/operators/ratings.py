@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrec.functions.numeric import is_finite
+from tallyrec.functions.numeric import floor_div, is_finite
 from tallyrec.operators.skew import skew_join
+from tallyrec.operators.windows import number_rows
 
 PAIR = ["user_id", "item_id"]
 
@@ -27,6 +28,11 @@ def is_usable() -> Column:
     return F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & is_finite(F.col("rating"))
 
 
+def rated_since(epoch_seconds: int) -> Column:
+    """Whether a rating was given at or after a time. One without a time counts as old, so the answer is never null."""
+    return F.col("rated_at").isNotNull() & (F.col("rated_at") >= epoch_seconds)
+
+
 def version() -> Column:
     """What decides between two ratings of one pair: the later time (null is earliest), then the higher rating."""
     return F.struct("rated_at", "rating")
@@ -90,10 +96,20 @@ def by_kind(users: DataFrame, items: DataFrame) -> DataFrame:
 def user_histories(ratings: DataFrame) -> DataFrame:
     """Each user's whole history in one row, in item order.
 
-    The row grows with the user. It is a serving format: the recommenders keep histories as rows and never build it.
+    The row grows with the user, so prefer ``history_pages`` where one may have millions of ratings. Both are formats
+    for serving: the recommenders keep histories as rows.
     """
-    history = F.sort_array(F.collect_list(F.struct("item_id", "rating")))
-    return ratings.groupBy("user_id").agg(F.count("*").alias("n_items"), history.alias("history"))
+    return ratings.groupBy("user_id").agg(*_as_history())
+
+
+def history_pages(ratings: DataFrame, size: int = 50) -> DataFrame:
+    """Each user's history in numbered pages of ``size`` items, so that no row and no task grows with a heavy user."""
+    placed = number_rows(ratings.select(*PAIR, "rating"), "user_id", ["item_id"], "place")
+    return placed.groupBy("user_id", floor_div(F.col("place") + size - 1, size).alias("page")).agg(*_as_history())
+
+
+def _as_history() -> tuple[Column, Column]:
+    return F.count("*").alias("n_items"), F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("history")
 
 
 def with_history(rows: DataFrame, histories: DataFrame, user: str = "user_id", name: str = "history") -> DataFrame:

@@ -3,13 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrec.jobs.recommendations import publish_recommendations
 from tallyrec.jobs.refresh import ItemNeighbours
 from tallyrec.operators import approximate, metrics, recommend
 from tallyrec.operators.components import connected_groups
-from tallyrec.operators.ratings import purchases_as_ratings
+from tallyrec.operators.ratings import purchases_as_ratings, rated_since
 from tallyrec.operators.similarity import (
     ITEMS,
     USERS,
@@ -19,7 +18,7 @@ from tallyrec.operators.similarity import (
     neighbour_lists,
     similarity,
 )
-from tallyrec.plans.inputs import kept_ratings, known_and_held_out, ratings_in_catalog, stored_ratings
+from tallyrec.plans.inputs import known_and_held_out, ratings_in_catalog, stored_ratings
 from tallyrec.scratch import materialize, scratch_path
 from tallyrec.session import side_by_side
 from tallyrec.sources.tables import drop_table, read_table
@@ -55,32 +54,32 @@ def purchase_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every two items that share a rater."""
-    return similarity(kept_ratings(spark, data_dir), ITEMS)
+    return similarity(stored_ratings(spark, data_dir), ITEMS)
 
 
 def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every two users who rated a common item."""
-    return similarity(kept_ratings(spark, data_dir), USERS)
+    return similarity(stored_ratings(spark, data_dir), USERS)
 
 
 def item_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item pairs with an estimated cosine of 0.3 or more, found without most of the heavy raters' pairs."""
-    return approximate.similar_pairs(kept_ratings(spark, data_dir), ITEMS)
+    return approximate.similar_pairs(stored_ratings(spark, data_dir), ITEMS)
 
 
 def item_neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list per item of its ten most similar items, for serving related-item suggestions."""
-    return neighbour_lists(nearest_neighbours(kept_ratings(spark, data_dir), ITEMS), ITEMS)
+    return neighbour_lists(nearest_neighbours(stored_ratings(spark, data_dir), ITEMS), ITEMS)
 
 
 def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten most similar users."""
-    return nearest_neighbours(kept_ratings(spark, data_dir), USERS)
+    return nearest_neighbours(stored_ratings(spark, data_dir), USERS)
 
 
 def user_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near users per user, at a cost that doesn't depend on how popular their items are."""
-    return approximate.near_neighbours(kept_ratings(spark, data_dir), USERS)
+    return approximate.near_neighbours(stored_ratings(spark, data_dir), USERS)
 
 
 def user_neighbour_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def item_cf_explained_candidates(spark: SparkSession, data_dir: str) -> DataFram
 def item_neighbours_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the item neighbours as of before the latest week, bring them up to date, and show how they moved."""
     ratings = read_table(spark, data_dir, "ratings")
-    is_recent = F.coalesce(F.col("rated_at") >= LATEST_WEEK, F.lit(False))
+    is_recent = rated_since(LATEST_WEEK)
     neighbours = ItemNeighbours(spark, scratch_path(spark, "neighbours"))
     neighbours.start_from(ratings.where(~is_recent))
     return neighbours.refresh(ratings, ratings.where(is_recent))

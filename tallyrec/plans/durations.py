@@ -28,6 +28,12 @@ def duration_trailing_sum_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_sum_in_sql(read_table(spark, data_dir, "durations"), "duration_history")
 
 
+def duration_trailing_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as ``duration_trailing_sum_sql``, through the DataFrame operator and without any view."""
+    reports = read_table(spark, data_dir, "durations")
+    return windows.trailing_sum(reports, "pcode", ["event_date", "duration"], "duration", "sum_duration")
+
+
 def duration_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report with its code's total up to and including its date."""
     reports = read_table(spark, data_dir, "durations")

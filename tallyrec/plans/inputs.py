@@ -11,6 +11,9 @@ from tallyrec.operators.splits import TEST, TRAIN, VALIDATION, only, time_split
 from tallyrec.scratch import materialize
 from tallyrec.sources.tables import read_table
 
+# 1 July 2024 in epoch seconds. Queries that try a model on later ratings learn only from those before it.
+END_OF_HISTORY = 1_719_792_000
+
 
 def kept_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one usable rating per user and item that the models learn from."""

@@ -1,21 +1,18 @@
 """The ratings table replayed as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyrec.operators.ratings import rated_since
+from tallyrec.plans.inputs import END_OF_HISTORY
 from tallyrec.sources.tables import read_table
 from tallyrec.streaming.ratings import ItemSuggestions, ModelMonitor, RatingsUpsert
 from tallyrec.streaming.replay import in_scratch, replay
 
-# Ratings without a time or from before 1 July 2024, here in epoch seconds, are history. The rest are streamed.
-STREAM_START = 1_719_792_000
-
 
 def _after_history(spark: SparkSession, data_dir: str, job: type[ItemSuggestions | ModelMonitor]) -> DataFrame:
     ratings, open_job = read_table(spark, data_dir, "ratings"), in_scratch(spark, job)
-    is_streamed = F.col("rated_at") >= STREAM_START
-    open_job().start_from(ratings.where(F.col("rated_at").isNull() | ~is_streamed))
-    return replay(open_job, ratings.where(is_streamed))
+    open_job().start_from(ratings.where(~rated_since(END_OF_HISTORY)))
+    return replay(open_job, ratings.where(rated_since(END_OF_HISTORY)))
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyrec.operators import ratings, splits
 from tallyrec.operators.metrics import mean_baseline
 from tallyrec.operators.ratings import PAIR
 from tallyrec.operators.sketches import distinct_sketch, distinct_to_date
-from tallyrec.plans.inputs import kept_ratings, ratings_in_catalog, stored_splits
+from tallyrec.plans.inputs import kept_ratings, ratings_in_catalog, stored_ratings, stored_splits
 from tallyrec.scratch import materialize, scratch_path
 from tallyrec.sources.lines import parse_rating_lines
 from tallyrec.sources.tables import read_ratings_table, read_table
@@ -78,6 +78,11 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.user_histories(kept_ratings(spark, data_dir))
 
 
+def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's whole rating history in pages of fifty items, which stay small however much one user has rated."""
+    return ratings.history_pages(stored_ratings(spark, data_dir))
+
+
 def rating_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every user's and every item's rating vector."""
     kept = kept_ratings(spark, data_dir)

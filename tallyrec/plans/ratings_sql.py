@@ -98,6 +98,13 @@ SELECT user_id, count(*) AS n_items, list(struct_pack(item_id, rating) ORDER BY
 FROM kept GROUP BY user_id
 """
 
+USER_HISTORY_PAGES = f"""
+WITH {kept()}
+SELECT user_id, page, count(*) AS n_items, list(struct_pack(item_id, rating) ORDER BY item_id) AS history
+FROM (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY item_id) + 49) // 50 AS page FROM kept)
+GROUP BY user_id, page
+"""
+
 RATING_NORMS = f"""
 WITH {kept()}
 SELECT 'user' AS kind, user_id AS id, count(*) AS n_ratings, sqrt(sum(rating * rating)) AS norm FROM kept GROUP BY ALL

@@ -54,7 +54,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables of a ``with`` block as it ends, so that a long-running stream doesn't pile them up."""
+    """Remove the scratch tables of a ``with`` block as it ends, so that a long run doesn't pile them up."""
     owner = files.OwnFolders(spark)
     token = _scope.set(owner)
     try:

@@ -27,11 +27,14 @@ def open_lines(spark: SparkSession, source: str, topics: str | None = None) -> D
         raise ValueError("a Kafka source needs a list of topics")
     if topics is None:
         return folder_stream(spark, source, SCHEMAS["tab_lines"])
+    return message_lines(open_messages(spark, source, topics)).withColumn("line_id", F.col("message_id"))
+
+
+def open_messages(spark: SparkSession, source: str, topics: str) -> DataFrame:
+    """The messages of a comma-separated list of topics, from ``kafka://broker,...`` or from a folder."""
     if source.startswith(KAFKA):
-        messages = kafka_messages(spark, source.removeprefix(KAFKA), topics)
-    else:
-        messages = subscribe(folder_stream(spark, source, SCHEMAS["topic_messages"]), topics)
-    return message_lines(messages).withColumn("line_id", F.col("message_id"))
+        return kafka_messages(spark, source.removeprefix(KAFKA), topics)
+    return subscribe(folder_stream(spark, source, SCHEMAS["topic_messages"]), topics)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

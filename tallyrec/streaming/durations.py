@@ -15,7 +15,7 @@ class TrailingDurations(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 3):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, days=days)
         self.days = days
         schema = "pcode bigint, event_day date, day_duration bigint, trailing_duration bigint"
         self.totals = SummedTable(spark, f"{folder}/totals", schema, CODE_AND_DAY)

@@ -54,7 +54,7 @@ class ExpiringWordCounter(StreamJob):
         idle_seconds: int = 60,
         split: Splitter = split_at_spaces,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, batch_seconds=batch_seconds, idle_seconds=idle_seconds)
         self.expiry, self.split = Expiry(batch_seconds, math.ceil(idle_seconds / batch_seconds)), split
         self.state = StoredTable(spark, f"{folder}/state", TIMELINE)
         self.outputs = {name: StoredTable(spark, f"{folder}/{name}", REPORTS[name].schema) for name in reports}
@@ -115,7 +115,7 @@ class EventTimeRuns(StreamJob):
         lateness_seconds: int = 60,
         split: Splitter = split_at_spaces,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, gap_seconds=gap_seconds, lateness_seconds=lateness_seconds)
         self.gap_seconds, self.lateness_seconds, self.split = gap_seconds, lateness_seconds, split
         runs = "word string, first_at timestamp, last_at timestamp, total bigint"
         late = "message_id bigint, created_at timestamp, received_at timestamp, line string"

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyrec import files
 from tallyrec.scratch import materialize, scratch_scope
 from tallyrec.session import session_settings
 from tallyrec.sources.stored import KeyedTable
@@ -50,9 +51,16 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **fixed: int):
+        """Open the job in ``folder``. The ``fixed`` settings give its saved state its meaning, and may never change."""
         self.spark = spark
         self.checkpoint = f"{folder}/checkpoint"
+        identity = ",".join([type(self).__name__, *(f"{name}={value}" for name, value in fixed.items())])
+        saved = [path.rpartition("/")[2] for path in files.glob(spark, f"{folder}/job/*")]
+        if not saved:
+            files.make_folder(spark, f"{folder}/job/{identity}")
+        elif saved != [identity]:
+            raise ValueError(f"{folder} belongs to {saved[0]} and cannot be resumed as {identity}")
 
     def start(
         self, stream: DataFrame, every_seconds: float | None = None, after: Callable[[int], None] | None = None

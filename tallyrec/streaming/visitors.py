@@ -61,7 +61,7 @@ class AudiencePerBatch(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, batch_seconds: int = 2):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, batch_seconds=batch_seconds)
         self.batch_seconds = batch_seconds
         schema = "batch_start timestamp, n_new bigint, n_returning bigint, n_known bigint"
         self.batches = KeyedTable(spark, f"{folder}/batches", schema, ["batch_start"])

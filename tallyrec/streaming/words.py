@@ -29,7 +29,7 @@ class BatchWordCounts(StreamJob):
         blacklist: Collection[str] = PUNCTUATION,
         split: Splitter = split_at_tabs,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, batch_seconds=batch_seconds)
         self.batch_seconds, self.blacklist, self.split = batch_seconds, blacklist, split
         schema = "batch_start timestamp, word string, n bigint"
         self.counts = SummedTable(spark, f"{folder}/counts", schema, ["batch_start", "word"], compact_after=None)
@@ -61,7 +61,7 @@ class TrendingWords(StreamJob):
         blacklist: Collection[str] = PUNCTUATION,
         split: Splitter = split_at_tabs,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, batch_seconds=batch_seconds, span=span)
         self.batch_seconds, self.span, self.top, self.blacklist, self.split = batch_seconds, span, top, blacklist, split
         self.recent = StoredTable(spark, f"{folder}/recent", "batch bigint, word string, n bigint")
         schema = "batch_start timestamp, rank int, word string, n bigint"
@@ -113,7 +113,7 @@ class HeavyWords(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, one_in: int = 1_000, split: Splitter = split_at_spaces):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, one_in=one_in)
         self.one_in, self.split = one_in, split
         # The row with a null word counts all tokens.
         self.counters = StoredTable(spark, f"{folder}/counters", "word string, n bigint")

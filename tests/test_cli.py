@@ -63,7 +63,8 @@ def test_line_streams_run_from_a_folder(spark, run, tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table([(1, at(4), "a\tb\t!\ta")], SCHEMAS["tab_lines"]), tmp_path / "in" / "0.parquet")
     run(f"word-counts --source {tmp_path}/in --folder {tmp_path}/words --batch-seconds 3 --blacklist b --once")
-    assert_rows(BatchWordCounts(spark, f"{tmp_path}/words").result(), [(at(3), "a", 2), (at(3), "!", 1)])
+    counts = BatchWordCounts(spark, f"{tmp_path}/words", batch_seconds=3)
+    assert_rows(counts.result(), [(at(3), "a", 2), (at(3), "!", 1)])
     run(f"visitors --source {tmp_path}/in --folder {tmp_path}/visitors --once")
     assert VisitorLabels(spark, f"{tmp_path}/visitors").result().where("label = 'returning'").first().position == 4
 
@@ -74,3 +75,21 @@ def test_the_expiring_counter_subscribes_to_topics(spark, run, tmp_path):
     pq.write_table(arrow_table(messages, SCHEMAS["topic_messages"]), tmp_path / "in" / "0.parquet")
     run(f"expiring-counts --source {tmp_path}/in --topics news --folder {tmp_path}/job --once")
     assert_rows(ExpiringWordCounter(spark, f"{tmp_path}/job").result(), [(at(0), "a", 2, 1)])
+
+
+@pytest.mark.parametrize(
+    "command, name, row, printed",
+    [
+        ("stream trailing-durations", "durations", (7, "2024-01-02", 5), "|    7|2024-01-02|"),
+        ("stream visitor-totals --start-from {inbox}", "visitor_lines", (1, at(0), "ann"), "2|returning|"),
+        ("stream event-time-runs --topics a", "topic_messages", (1, "a", None, "hello", None, at(0)), "|hello|2025"),
+        ("land-topics --topics a,b", "topic_messages", (1, "b", "key", "hello", None, at(0)), "00|hello|"),
+        ("filter-words --blocked {data}/blocked_words.parquet", "tab_lines", (1, at(0), "hello"), "1|hello|"),
+    ],
+)
+def test_the_other_stream_jobs_have_a_command(run, tmp_path, capsys, command, name, row, printed):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    pq.write_table(arrow_table([row], SCHEMAS[name]), inbox / "0.parquet")
+    run(f"{command.format(inbox=inbox, data=data_dir('sf0.001'))} --source {inbox} --folder {tmp_path}/job --once")
+    assert printed in capsys.readouterr().out

@@ -43,12 +43,14 @@ QUERIES = {
     ratings.ratings_split_sizes: ratings_sql.RATINGS_SPLIT_SIZES,
     ratings.mean_baseline_rmse: ratings_sql.MEAN_BASELINE_RMSE,
     ratings.user_histories: ratings_sql.USER_HISTORIES,
+    ratings.user_history_pages: ratings_sql.USER_HISTORY_PAGES,
     ratings.rating_norms: ratings_sql.RATING_NORMS,
     rating_streams.stream_ratings_upsert: rating_streams_sql.ITEM_FIGURES,
     rating_streams.stream_item_cf_suggestions: rating_streams_sql.ITEM_SUGGESTIONS,
     durations.duration_lines_load: durations_sql.DURATION_LINES_LOAD,
     durations.duration_trailing_sum_report: durations_sql.DURATION_TRAILING_SUM_REPORT,
     durations.duration_trailing_sum_sql: durations_sql.DURATION_TRAILING_SUM,
+    durations.duration_trailing_sum: durations_sql.DURATION_TRAILING_SUM,
     durations.duration_running_total: durations_sql.DURATION_RUNNING_TOTAL,
     durations.duration_running_total_by_row: durations_sql.DURATION_RUNNING_TOTAL_BY_ROW,
     durations.duration_trailing_days_sum: durations_sql.DURATION_TRAILING_DAYS_SUM,

@@ -17,6 +17,7 @@ from tallyrec.plans import (
     ratings,
     ratings_sql,
 )
+from tallyrec.plans.inputs import END_OF_HISTORY
 from tests.support import assert_matches_sql, assert_rows, data_dir, duck
 
 PAIR = ["user_id", "item_id"]
@@ -142,6 +143,13 @@ def test_model_recommendations_are_unrated_and_well_liked(run, kept):
     assert_ranked(found, "score")
 
 
+def test_newcomers_get_well_liked_items_that_they_have_not_rated(run, kept):
+    history, found = kept[~(kept.rated_at >= END_OF_HISTORY)], run(factors.als_newcomer_recommendations)
+    newcomers = set(kept[kept.item_id.isin(history.item_id)].user_id) - set(history.user_id)
+    assert Counter(found.user_id) == dict.fromkeys(newcomers, 10) and found.merge(kept, on=PAIR).empty
+    assert kept.groupby("item_id").rating.mean()[found.item_id].mean() >= kept.rating.mean() + 0.4
+
+
 def test_model_accuracy_counts_ten_recommendations_per_judged_user(run, kept):
     held, known = kept.query("split == 'test'"), kept.query("split != 'test'")
     (report,) = run(factors.als_holdout_accuracy).itertuples()

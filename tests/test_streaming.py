@@ -58,6 +58,14 @@ def test_batch_counts_join_a_batch_cut_in_two_and_carry_nothing_over(feed):
     assert_rows(feed.run(BatchWordCounts, deliveries).result(), counts)
 
 
+def test_a_folder_cannot_be_resumed_with_other_settings_or_by_another_job(spark, tmp_path):
+    BatchWordCounts(spark, str(tmp_path))
+    BatchWordCounts(spark, str(tmp_path), blacklist=["free to change"])
+    for reopen in (partial(BatchWordCounts, batch_seconds=6), WordTotals):
+        with pytest.raises(ValueError, match="batch_seconds=5"):
+            reopen(spark, str(tmp_path))
+
+
 def test_trending_words_are_ranked_for_every_batch_with_a_line(feed):
     deliveries = [
         [(1, at(0), "b\tb\ta\tc")],
