@@ -33,6 +33,11 @@ def bucket_of(buckets: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
+def each_below(buckets: Column | int) -> Column:
+    """One row for each number from 0 to ``buckets - 1``: the counterpart of ``bucket_of`` on a join's other side."""
+    return F.explode(F.sequence(F.lit(0), F.lit(buckets) - 1))
+
+
 def dot(left: str, right: str, size: int) -> Column:
     """The dot product of two array columns of ``size`` numbers, written out term by term so that it is compiled."""
     return F.expr(" + ".join(f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(size)))

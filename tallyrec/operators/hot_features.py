@@ -42,7 +42,8 @@ def nearest_by_shortlists(probes: DataFrame, index: DataFrame, k: int) -> DataFr
     hot = [row.feature for row in popular.orderBy(F.desc("length"), "feature").take(MAX_HOT_FEATURES)]
     is_hot = F.col("feature").isin(hot)
 
-    signature = F.array(*[F.max(F.when(F.col("feature") == feature, F.col("value"))) for feature in hot])
+    # Adding 0.0 turns -0.0 into 0.0, so that equal signatures are also spelt alike.
+    signature = F.array(*[F.max(F.when(F.col("feature") == feature, F.col("value") + 0.0)) for feature in hot])
     members = materialize(index.where(is_hot).groupBy("id", "norm").agg(signature.alias("signature")))
     depth = 2 * k + 2
     shortlists = materialize(_shortlists(members, depth))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrec.functions.numeric import bucket_of
+from tallyrec.functions.numeric import bucket_of, each_below
 from tallyrec.limits import HOT_KEY_ROWS, Limit
 
 WAYS = "_ways"
@@ -56,7 +56,7 @@ def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str],
     """Give each hot row of ``split`` one salt, and its partners in ``copied`` every salt."""
     ways = F.coalesce(WAYS, F.lit(1))
     one = split.join(hot, keys, "left").withColumn(name, bucket_of(ways, *split.columns))
-    every = copied.join(hot, keys, "left").withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1)))
+    every = copied.join(hot, keys, "left").withColumn(name, each_below(ways))
     return one.drop(WAYS), every.drop(WAYS)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyrec.functions.numeric import bucket_of, is_finite
+from tallyrec.functions.numeric import bucket_of, each_below, is_finite
 from tallyrec.functions.tiles import DENSE, Tile, best_scores
 from tallyrec.limits import TILE_PRODUCTS
 from tallyrec.operators.ranking import best_first, top_k
@@ -112,9 +112,8 @@ def _cut_long_lists(probes: DataFrame, index: DataFrame, size: int, load: Worklo
     long_lists = list_lengths(index).where(F.col("length") > size)
     long_lists = materialize(long_lists.select("feature", F.ceil(F.col("length") / size).cast("int").alias("chunks")))
     chunks = F.coalesce("chunks", F.lit(1))
-    every_chunk = F.explode(F.sequence(F.lit(0), chunks - 1))
     return (
-        skew_join(probes, long_lists, "feature", "left").withColumn("chunk", every_chunk).drop("chunks"),
+        skew_join(probes, long_lists, "feature", "left").withColumn("chunk", each_below(chunks)).drop("chunks"),
         skew_join(index, long_lists, "feature", "left").withColumn("chunk", bucket_of(chunks, "id")),
     )
 

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,18 +32,22 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if configured is None and context.master.split("[")[0] != "local":
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyrec-"))
+            context.setCheckpointDir(configured or _passing_folder(spark, Path(tempfile.gettempdir()).as_uri()))
         return configured or context.getCheckpointDir()
 
 
+def _passing_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/tallyrec-{uuid.uuid4().hex}"
+    files.make_folder(spark, folder, temporary=True)
+    return folder
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = checkpoint_folder(spark).rstrip("/")
     key = (spark.sparkContext.applicationId, shared)
     with _lock:
         if key not in _application_folders:
-            folder = f"{shared}/tallyrec-{uuid.uuid4().hex}"
-            files.make_folder(spark, folder, temporary=True)
-            _application_folders[key] = folder
+            _application_folders[key] = _passing_folder(spark, shared)
         return _application_folders[key]
 
 

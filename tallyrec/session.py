@@ -18,7 +18,7 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-STEPS_AT_ONCE = 8
+_STEPS_AT_ONCE = 8
 
 
 def session_builder(name: str) -> SparkSession.Builder:
@@ -55,6 +55,6 @@ def partitions_for(spark: SparkSession, units: int) -> int:
 
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that the stages of one fill the gaps of another, and return their results."""
-    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]
