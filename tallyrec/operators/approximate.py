@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrec.functions.numeric import rank_value
+from tallyrec.functions.numeric import RANK_SCALE, rank_value
 from tallyrec.operators.ranking import best_first, top_k
-from tallyrec.operators.similarity import Axis, nearest_neighbours, rating_vectors
+from tallyrec.operators.similarity import Axis, rating_vectors
 from tallyrec.operators.skew import skew_join
 from tallyrec.operators.sparse_product import list_lengths, multiply
+from tallyrec.operators.windows import number_rows
 from tallyrec.scratch import materialize
 
-
-def _with_long_list_length(vectors: DataFrame, longer_than: int) -> DataFrame:
-    """Add the ``length`` of each entry's feature list where it is long, and null elsewhere."""
-    return skew_join(vectors, list_lengths(vectors).where(F.col("length") > longer_than), "feature", "left")
+_PANEL_SIZE = 400
 
 
 def similar_pairs(
@@ -28,7 +26,8 @@ def similar_pairs(
 
     :param heavy_above: features with up to this many ratings are cheap, and never faint.
     """
-    entries = _with_long_list_length(rating_vectors(ratings, axis), heavy_above)
+    vectors = rating_vectors(ratings, axis)
+    entries = skew_join(vectors, list_lengths(vectors).where(F.col("length") > heavy_above), "feature", "left")
     entries = entries.withColumn("weight_class", F.floor(2 * F.log2("length")))
     heaviest_first = Window.partitionBy("id").orderBy(F.desc("weight_class"))
     faint_from = (
@@ -56,59 +55,48 @@ def near_neighbours(
 ) -> DataFrame:
     """Up to ``k`` partners with a positive ``cosine``, and their ``rank``. Every cosine is the pair's true one.
 
-    A common feature proposes only its ``champions``, the vectors in which it weighs most, once for each sign. That
-    costs linear work however many features are popular. What it could have missed is then bounded. If the cosines
-    found may add up to less than ``quality`` times the best possible, or a list may be empty for no reason, the exact
-    search replaces the weak lists, so the promised quality holds on any data.
-    """
-    entries = materialize(_mark_champions(rating_vectors(ratings, axis), champions))
-    proposals = materialize(multiply(entries, entries.where("proposes"), 2 * k).select("id", "other", "score", "rank"))
-    positive = _with_missed_products(proposals, entries).where(rank_value(F.col("score")) > 0)
-    found = materialize(top_k(positive, "id", best_first("score", "other"), k))
-
-    sums = _found_and_possible(found, _ceilings(proposals.where(F.col("rank") == 2 * k), entries), k)
-    shortfall = quality * F.col("possible") - F.col("found")
-    if not sums.agg((F.sum(shortfall) > 0) | F.bool_or((F.col("found") == 0) & (shortfall > 0))).first()[0]:
-        return axis.named(found)
-    weak = materialize(sums.where(shortfall > 0).select("id"))
-    exact = nearest_neighbours(ratings, axis, k, of=axis.named(weak)).where(F.col("cosine") > 0)
-    return axis.named(found.join(weak, "id", "left_anti")).unionByName(exact)
-
-
-def _mark_champions(vectors: DataFrame, champions: int) -> DataFrame:
-    """The non-zero entries, with their ``weight``, whether their feature ``is_common``, and whether it ``proposes``."""
-    entries = _with_long_list_length(vectors.where(F.col("value") != 0), champions).withColumns(
-        {"weight": F.col("value") / F.col("norm"), "sign": F.signum("value"), "is_common": F.col("length").isNotNull()}
-    )
-    strongest = top_k(entries.where("is_common"), ["feature", "sign"], [F.desc(F.abs("weight")), "id"], champions)
-    ranked = entries.join(strongest.select("id", "feature", "rank"), ["id", "feature"], "left")
-    return ranked.withColumn("proposes", ~F.col("is_common") | F.col("rank").isNotNull()).drop("length", "rank")
-
+    A feature proposes only its ``champions``, the vectors in which it weighs most, once for each sign. That costs
+    linear work however many features are popular.
 
-def _with_missed_products(proposals: DataFrame, entries: DataFrame) -> DataFrame:
-    """Complete each proposed pair's ``score`` by the features on which the partner is no champion."""
-    own = entries.where("is_common").select("id", "feature", "weight")
-    theirs = entries.where(~F.col("proposes")).select("id", "feature", "weight").toDF("other", "feature", "theirs")
-    missed = skew_join(skew_join(own, proposals.select("id", "other"), "id"), theirs, ["other", "feature"])
+    How many champions are enough depends on the data, so it is measured first, against an exact search for a random
+    panel of vectors. The search is widened until the panel's cosines clearly add up to ``quality`` times the best
+    possible. If nothing less will do, it ends up leaving nothing out, and is exact.
+    """
+    vectors = rating_vectors(ratings, axis).where(F.col("value") != 0)
+    weight = F.col("value") / F.col("norm")
+    contests = {"weight": weight, "contest": F.struct("feature", weight > 0), "weakness": -F.abs(weight)}
+    placed = number_rows(vectors.withColumns(contests), "contest", ["weakness", "id"], "place")
+    entries = materialize(placed.drop("contest", "weakness"))
+
+    proposals, last_place = 2 * k, entries.agg(F.max("place")).first()[0] or 0
+    if champions < last_place:
+        drawn = entries.select("id").distinct().orderBy(F.xxhash64("id")).limit(_PANEL_SIZE)
+        panel = materialize(entries.join(F.broadcast(drawn), "id"))
+        best = materialize(multiply(panel, entries, k, at_least=1 / RANK_SCALE))
+        while champions < last_place:
+            if _is_good_enough(_search_champions(panel, entries, k, champions, proposals), best, quality):
+                break
+            champions, proposals = 3 * champions, 2 * proposals
+    return axis.named(_search_champions(entries, entries, k, champions, proposals))
+
+
+def _search_champions(probes: DataFrame, entries: DataFrame, k: int, champions: int, proposals: int) -> DataFrame:
+    """Take the best ``proposals`` by the champions' products, add the products left out, and keep the best ``k``."""
+    is_champion = F.col("place") <= champions
+    proposed = materialize(multiply(probes, entries.where(is_champion), proposals).select("id", "other", "score"))
+    crowded = entries.where(F.col("place") == champions + 1).select("feature")
+    own = skew_join(probes.select("id", "feature", "weight"), crowded, "feature", "left_semi")
+    theirs = entries.where(~is_champion).select("id", "feature", "weight").toDF("other", "feature", "theirs")
+    missed = skew_join(skew_join(own, proposed.drop("score"), "id"), theirs, ["other", "feature"])
     products = missed.select("id", "other", (F.col("weight") * F.col("theirs")).alias("score"))
-    return proposals.drop("rank").unionByName(products).groupBy("id", "other").agg(F.sum("score").alias("score"))
-
+    cosines = proposed.unionByName(products).groupBy("id", "other").agg(F.sum("score").alias("score"))
+    return top_k(cosines.where(rank_value(F.col("score")) > 0), "id", best_first("score", "other"), k)
 
-def _ceilings(last_proposals: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per vector, the highest cosine that a partner outside its proposals could have.
 
-    That is its last proposal's partial score, plus on each common feature the strongest entry left out.
-    """
-    left_out = entries.where(~F.col("proposes")).groupBy("feature", "sign").agg(F.max(F.abs("weight")).alias("most"))
-    unseen = skew_join(entries.where("is_common"), left_out, ["feature", "sign"])
-    parts = unseen.select("id", (F.abs("weight") * F.col("most")).alias("score"))
-    parts = parts.unionByName(last_proposals.where(F.col("score") > 0).select("id", "score"))
-    return parts.groupBy("id").agg(F.least(F.sum("score"), F.lit(1.0)).alias("ceiling"))
-
-
-def _found_and_possible(found: DataFrame, ceilings: DataFrame, k: int) -> DataFrame:
-    """Per vector, the sum of the cosines ``found``, and the most that is ``possible`` for its true ``k`` best."""
-    ceiling = F.zeroifnull("ceiling")
-    possible = k * F.max(ceiling) + F.sum(F.greatest("score", ceiling) - ceiling)
-    lists = found.join(ceilings, "id", "full").groupBy("id")
-    return lists.agg(F.zeroifnull(F.sum("score")).alias("found"), possible.alias("possible"))
+def _is_good_enough(found: DataFrame, best: DataFrame, quality: float) -> bool:
+    """Whether no list is needlessly empty, and the lists beat ``quality`` on average by three standard errors."""
+    found_sums, best_sums = (lists.groupBy("id").agg(F.sum("score")) for lists in (found, best))
+    sums = best_sums.toDF("id", "best").join(found_sums.toDF("id", "found"), "id", "left")
+    surplus = F.col("found") - quality * F.col("best")
+    is_clear = F.sum(surplus) >= 3 * F.stddev_pop(surplus) * F.sqrt(F.count("*"))
+    return bool(sums.agg(is_clear & (F.count("found") == F.count("*"))).first()[0])

@@ -8,7 +8,7 @@ tiles of equal work, each tile receives the packed index lists of the features t
 summed inside the task. Only wanted pairs, such as each probe's ten best, become rows.
 
 No tile grows with the data. Long index lists are cut into chunks, and a probe with too many products for one tile is
-spread over all tiles, with Spark adding up its partial sums.
+cut into shares, with Spark adding up their partial sums.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,12 +97,13 @@ def multiply(
 
     chunked_probes, chunked_index = _cut_long_lists(probes, index, budget // _CHUNKS_PER_TILE + 1, load)
     product = _TiledProduct(_pack(chunked_index), k, at_least, same_ids)
-    probe_budget = budget // _PROBES_PER_TILE
+    probe_budget = budget // _PROBES_PER_TILE + 1
     if load.heaviest_probe <= probe_budget:
         return product.of_light(chunked_probes, light_tiles)
-    heavy = materialize(_work_per_probe(probes, index).where(F.col("products") > probe_budget).select("id"))
+    shares = _work_per_probe(probes, index).select("id", F.ceil(F.col("products") / probe_budget).alias("shares"))
+    heavy = materialize(shares.where(F.col("shares") > 1))
     light_pairs = product.of_light(skew_join(chunked_probes, heavy, "id", "left_anti"), light_tiles)
-    return light_pairs.unionByName(product.of_heavy(skew_join(chunked_probes, heavy, "id", "left_semi"), tiles))
+    return light_pairs.unionByName(product.of_heavy(skew_join(chunked_probes, heavy, "id"), tiles))
 
 
 def _cut_long_lists(probes: DataFrame, index: DataFrame, size: int, load: Workload) -> tuple[DataFrame, DataFrame]:
@@ -144,34 +145,36 @@ class _TiledProduct:
             for pairs in tile.sums():
                 pairs = pairs._replace(dot=pairs.dot + tile.dense_dot(pairs))
                 score = pairs.dot / tile.norms(pairs)
-                keep, ranks = np.flatnonzero(tile.are_different(pairs) & np.isfinite(score) & (score >= at_least)), {}
-                if k is not None:
-                    best, ranks["rank"] = best_scores(pairs.probe[keep], score[keep], k)
-                    keep = keep[best]
-                yield tile.rows(pairs, keep, score=score[keep], **ranks)
+                keep = np.flatnonzero(tile.are_different(pairs) & np.isfinite(score) & (score >= at_least))
+                if k is None:
+                    yield tile.rows(pairs, keep, score=score[keep])
+                else:
+                    best, rank = best_scores(pairs.probe[keep], score[keep], k)
+                    yield tile.rows(pairs, keep[best], score=score[keep[best]], rank=rank)
 
         columns = "score double" if k is None else "score double, rank int"
         return self._run(probes, tiles, ["id"], finish, columns)
 
     def of_heavy(self, probes: DataFrame, tiles: int) -> DataFrame:
-        """Each probe's entries lie in many tiles, which return partial sums."""
+        """Each probe is cut into its number of ``shares``, whose tiles return partial sums."""
 
         def partial_sums(tile: Tile) -> Iterator[pa.RecordBatch]:
             for pairs in tile.sums():
                 keep = np.flatnonzero(tile.are_different(pairs))
                 yield tile.rows(pairs, keep, dense_dot=tile.dense_dot(pairs)[keep], norms=tile.norms(pairs)[keep])
 
+        share = bucket_of(F.col("shares"), *_LIST)
         dot = F.sum("dot") + F.max("dense_dot")
         pairs = (
-            self._run(probes, tiles, ["id", *_LIST], partial_sums, "dense_dot double, norms double")
+            self._run(probes, tiles, ["id", share], partial_sums, "dense_dot double, norms double")
             .groupBy("id", "other")
             .agg(F.sum("n_common").alias("n_common"), dot.alias("dot"), (dot / F.max("norms")).alias("score"))
             .where(is_finite(F.col("score")) & (F.col("score") >= self.at_least))
         )
         return pairs if self.k is None else top_k(pairs, "id", best_first("score", "other"), self.k)
 
-    def _run(self, probes: DataFrame, tiles: int, dealt_by: list[str], work: _TileWork, columns: str) -> DataFrame:
-        """Bring each tile's probe entries and the lists that they need to one task."""
+    def _run(self, probes: DataFrame, tiles: int, unit: list[Column | str], work: _TileWork, columns: str) -> DataFrame:
+        """Deal the probes into tiles by ``unit``, and bring each tile and the lists that it needs to one task."""
         id_type, other_type = probes.schema["id"].dataType, self.lists.schema["id"].dataType.elementType
         ids = f"id {id_type.simpleString()}, other {other_type.simpleString()}"
         schema, same_ids = StructType.fromDDL(f"{ids}, n_common bigint, dot double, {columns}"), self.same_ids
@@ -184,6 +187,6 @@ class _TiledProduct:
             renamed = rows.toDF(*rows.columns)
             return renamed.repartitionById(partitions_for(rows.sparkSession, tiles), "tile").groupBy("tile")
 
-        entries = probes.select(bucket_of(tiles, *dealt_by).alias("tile"), *_LIST, *_fields(probes))
-        needed = probes.select(bucket_of(tiles, *dealt_by).alias("tile"), *_LIST).distinct()
+        entries = probes.select(bucket_of(tiles, *unit).alias("tile"), *_LIST, *_fields(probes))
+        needed = probes.select(bucket_of(tiles, *unit).alias("tile"), *_LIST).distinct()
         return by_tile(entries).cogroup(by_tile(self.lists.join(needed, _LIST))).applyInArrow(run_tile, schema)
