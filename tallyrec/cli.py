@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrec.jobs.loads import load_lines, write_folder
 from tallyrec.jobs.model_selection import select_model
-from tallyrec.jobs.recommendations import publish_recommendations
+from tallyrec.jobs.recommendations import fit_model, publish_model_recommendations, publish_recommendations
 from tallyrec.jobs.refresh import CurrentRatings, DurationTotals, ItemNeighbours
 from tallyrec.jobs.trailing_report import publish_trailing_report
 from tallyrec.operators import als
@@ -76,13 +76,23 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _recommend(spark: SparkSession, options: Options) -> DataFrame:
-    """Publish collaborative-filtering recommendations from one catalog table to another."""
+    """Publish recommendations from one catalog table to another."""
+    if options.model:
+        return publish_model_recommendations(
+            spark, options.source, options.target, options.model, options.length, options.location
+        )
     axis = ITEMS if options.by == "items" else replace(USERS, whole_points=not options.keep_fractions)
     return publish_recommendations(
         spark, options.source, options.target, axis, options.neighbours, options.length, options.location
     )
 
 
+def _fit_model(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit a factor model on a catalog table of ratings, and save it."""
+    settings = als.Settings(options.rank, options.reg, options.iterations)
+    return fit_model(spark, options.source, options.output, settings, options.seed).vectors()
+
+
 def _select_model(spark: SparkSession, options: Options) -> DataFrame:
     """Choose the best factor model for a file of rating lines."""
     all_settings = als.grid(options.ranks, options.regs, options.iterations)
@@ -193,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", help="a new folder for the result")
 
     option = command("recommend", _recommend)
-    option("--by", choices=("items", "users"), default="items")
+    option("--by", choices=("items", "users"), default="items", help="whose neighbours to go by")
+    option("--model", help="the folder of a saved factor model, to go by instead of neighbours")
     option("--source", required=True, help="the catalog table of ratings")
     option("--target", required=True, help="the catalog table to replace")
     option("--location", help="where the target keeps its files")
@@ -201,6 +212,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--length", type=int, default=10, help="recommendations per user")
     option("--keep-fractions", action="store_true", help="compare users on exact ratings instead of whole points")
 
+    option = command("fit-model", _fit_model)
+    option("--source", required=True, help="the catalog table of ratings")
+    option("--output", required=True, help="a new folder for the model")
+    option("--seed", type=int, default=als.SEED)
+    option("--rank", type=int, default=als.Settings.rank)
+    option("--reg", type=float, default=als.Settings.reg)
+    option("--iterations", type=int, default=als.Settings.iterations)
+
     option = command("refresh-neighbours", _refresh_neighbours)
     option("--source", required=True, help="the catalog table of ratings")
     option("--folder", required=True, help="where the neighbours are stored")

@@ -1,7 +1,9 @@
-"""Publishing collaborative-filtering recommendations from one catalog table to another."""
+"""Publishing recommendations from one catalog table to another."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrec.operators import als
+from tallyrec.operators.factors import FactorModel
 from tallyrec.operators.ratings import current_ratings
 from tallyrec.operators.recommend import recommend
 from tallyrec.operators.similarity import Axis
@@ -9,6 +11,10 @@ from tallyrec.scratch import materialize, scratch_scope
 from tallyrec.sources.tables import publish_table, read_ratings_table
 
 
+def _current(spark: SparkSession, source: str) -> DataFrame:
+    return materialize(current_ratings(read_ratings_table(spark, source)).drop("rated_at"))
+
+
 def publish_recommendations(
     spark: SparkSession, source: str, target: str, axis: Axis, k: int = 10, n: int = 10, location: str | None = None
 ) -> DataFrame:
@@ -17,5 +23,19 @@ def publish_recommendations(
     :param location: where ``target`` keeps its files. The default is the catalog's own place for it.
     """
     with scratch_scope(spark):
-        ratings = materialize(current_ratings(read_ratings_table(spark, source)).drop("rated_at"))
-        return publish_table(recommend(ratings, axis, k, n), target, location)
+        return publish_table(recommend(_current(spark, source), axis, k, n), target, location)
+
+
+def fit_model(spark: SparkSession, source: str, path: str, settings: als.Settings, seed: int = als.SEED) -> FactorModel:
+    """Fit a factor model on table ``source`` and save it in the new folder ``path``."""
+    with scratch_scope(spark):
+        return als.fit(_current(spark, source), settings, seed, path)
+
+
+def publish_model_recommendations(
+    spark: SparkSession, source: str, target: str, model_path: str, n: int = 10, location: str | None = None
+) -> DataFrame:
+    """Give each user of a saved model ``n`` items that they haven't rated in ``source``, replacing table ``target``."""
+    with scratch_scope(spark):
+        best = FactorModel.load(spark, model_path).recommend(_current(spark, source), n)
+        return publish_table(best, target, location)

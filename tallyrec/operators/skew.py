@@ -35,6 +35,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], above: Limit = HOT_KEY_ROWS)
     """
     spark = rows.sparkSession
     limit = above.of(spark)
+    # With no more bytes than a hot key has rows, a table isn't worth a look.
     if estimated_bytes(rows) <= limit:
         return None
     fraction = min(1.0, _SIGHTINGS / limit)

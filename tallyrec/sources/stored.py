@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyrec import files
 
+# A stream's delivery number, of which only the latest can come again, or the name of a load, which always can.
 Label = int | str
 
 _FOLDER = re.compile(r"(?P<number>\d+)\.(?P<label>[\w-]+)\.(?P<kind>full|part)\.\w+")
@@ -26,6 +27,7 @@ class _Commit:
     label: str
     is_full: bool
     path: str
+    is_delivery: bool = False
 
 
 class StoredTable:
@@ -89,12 +91,15 @@ class StoredTable:
         rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema]).write.parquet(path)
         if not files.exists(self.spark, f"{path}/_SUCCESS"):
             raise OSError("stored tables need mapreduce.fileoutputcommitter.marksuccessfuljobs to be on")
-        self._commits[str(label)] = _Commit(number, str(label), is_full, path)
+        self._commits[str(label)] = _Commit(number, str(label), is_full, path, isinstance(label, int))
         if is_full and previous:
-            # The version just replaced stays for retries and slow readers. Older ones that this run wrote can go.
-            for commit in list(self._commits.values()):
-                if commit.number < previous[0].number and self._own.remove(commit.path):
-                    del self._commits[commit.label]
+            self._forget_deliveries_before(previous[0].number)
+
+    def _forget_deliveries_before(self, number: int) -> None:
+        """Remove old deliveries that this instance wrote. The version just replaced stays, for retries and readers."""
+        for commit in list(self._commits.values()):
+            if commit.is_delivery and commit.number < number and self._own.remove(commit.path):
+                del self._commits[commit.label]
 
 
 class SummedTable(StoredTable):

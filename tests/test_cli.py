@@ -3,6 +3,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyrec.cli import main
+from tallyrec.jobs.refresh import ItemNeighbours
 from tallyrec.operators.factors import FactorModel
 from tallyrec.sources.tables import SCHEMAS
 from tallyrec.streaming.expiring import ExpiringWordCounter
@@ -31,6 +32,20 @@ def test_recommendations_replace_those_of_the_last_run(spark, run):
     assert_rows(spark.table("films_offered"), [(1, 20, 2.4, 1)])
 
 
+def test_a_saved_model_and_stored_neighbours_come_from_a_catalog_table(spark, run, tmp_path):
+    ratings = [(1, 10, 3.0, 5), (2, 10, 4.0, 5), (2, 20, 1.0, 9)]
+    table(spark, ratings, "user_id int, item_id int, rating double, rated_at int").createTempView("songs_rated")
+    run(f"fit-model --source songs_rated --output {tmp_path}/model --rank 2 --iterations 2")
+    (tmp_path / "offers").mkdir()
+    (tmp_path / "offers" / "notes.txt").write_text("not ours to remove")
+    run(f"recommend --source songs_rated --target songs_offered --model {tmp_path}/model --location {tmp_path}/offers")
+    assert_rows(spark.table("songs_offered").drop("score"), [(1, 20, 1)])
+    assert (tmp_path / "offers" / "notes.txt").exists()
+
+    run(f"refresh-neighbours --source songs_rated --folder {tmp_path}/near --since 9")
+    assert_rows(ItemNeighbours(spark, f"{tmp_path}/near").table.read(), [(10, 20, 0.8, 1), (20, 10, 0.8, 1)])
+
+
 def test_the_trailing_report_reads_text_and_never_overwrites_a_folder(spark, run, tmp_path):
     (tmp_path / "usage.txt").write_bytes(b"pcode,date,duration\r\n8,2016-05-14,20\r\n8,2016-05-13,1\r\n9,2016-05-13,5")
     command = f"trailing-report --input {tmp_path}/usage.txt --output {tmp_path}/out"

@@ -52,12 +52,13 @@ def test_a_summed_table_adds_up_across_compactions(spark, tmp_path):
     assert_rows(words.read(), [("a", 44), ("b", None)])
 
 
-def test_a_run_removes_only_superseded_versions_that_it_wrote_itself(spark, tmp_path):
-    StoredTable(spark, str(tmp_path), SCHEMA).replace(table(spark, [("a", 0)], SCHEMA), "earlier")
+def test_a_run_removes_only_superseded_deliveries_that_it_wrote_itself(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), SCHEMA).replace(table(spark, [("a", 0)], SCHEMA), 0)
     state = StoredTable(spark, str(tmp_path), SCHEMA)
+    state.replace(table(spark, [("a", 0)], SCHEMA), "named-load")
     for label in range(1, 5):
         state.replace(table(spark, [("a", label)], SCHEMA), label)
-    assert sorted(folder.name.split(".")[1] for folder in tmp_path.iterdir()) == ["3", "4", "earlier"]
+    assert sorted(folder.name.split(".")[1] for folder in tmp_path.iterdir()) == ["0", "3", "4", "named-load"]
     assert_rows(StoredTable(spark, str(tmp_path), SCHEMA).read(), [("a", 4)])
 
 
