@@ -47,12 +47,12 @@ class Tile:
     """Probe entries, one per row, and the index lists that they meet, one per ``feature`` and ``chunk``."""
 
     def __init__(self, entries: pa.Table, lists: pa.Table, same_ids: bool):
-        self.probes, self.index = _Side(entries), _Side(lists)
+        self.probes, self.index = _Side(entries), _Side(pa.Table.from_struct_array(pc.list_flatten(lists["entries"])))
         self._itself = pc.index_in(self.probes.ids, self.index.ids).fill_null(-1).to_numpy() if same_ids else None
 
         keys = [side.select(["feature", "chunk"]).flatten() for side in (entries, lists)]
         key = number_keys(pa.concat_tables(keys, promote_options="permissive"))
-        length = pc.list_value_length(lists["id"]).to_numpy()
+        length = pc.list_value_length(lists["entries"]).to_numpy()
         spans = np.zeros((2, key.max() + 1), dtype=np.int64)
         spans[:, key[len(entries) :]] = np.cumsum(length) - length, length
         self._list_start, self._list_length = spans[:, key[: len(entries)]]

@@ -124,10 +124,8 @@ def _fields(entries: DataFrame) -> list[str]:
 
 
 def _pack(index: DataFrame) -> DataFrame:
-    """One row per chunk of a feature's list, holding its entries as parallel arrays."""
-    packed = index.groupBy(*_LIST).agg(F.collect_list(F.struct(*_fields(index))).alias("entries"))
-    lists = packed.select(*_LIST, *[F.col("entries")[name].alias(name) for name in _fields(index)])
-    return lists.withColumn(DENSE, F.flatten(DENSE)) if DENSE in lists.columns else lists
+    """One row per chunk of a feature's list, holding its ``entries``."""
+    return index.groupBy(*_LIST).agg(F.collect_list(F.struct(*_fields(index))).alias("entries"))
 
 
 @dataclass(frozen=True)
@@ -175,7 +173,8 @@ class _TiledProduct:
 
     def _run(self, probes: DataFrame, tiles: int, unit: list[Column | str], work: _TileWork, columns: str) -> DataFrame:
         """Deal the probes into tiles by ``unit``, and bring each tile and the lists that it needs to one task."""
-        id_type, other_type = probes.schema["id"].dataType, self.lists.schema["id"].dataType.elementType
+        entry = self.lists.schema["entries"].dataType.elementType
+        id_type, other_type = probes.schema["id"].dataType, entry["id"].dataType
         ids = f"id {id_type.simpleString()}, other {other_type.simpleString()}"
         schema, same_ids = StructType.fromDDL(f"{ids}, n_common bigint, dot double, {columns}"), self.same_ids
 
