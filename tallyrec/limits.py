@@ -37,9 +37,6 @@ FIT_KEY_RATINGS = Limit("spark.tallyrec.fitKeyRatings", 2_000_000)
 # The most factor vectors that one task holds in a nearest-vector search.
 CELL_VECTORS = Limit("spark.tallyrec.cellVectors", 32_768)
 
-# A graph is contracted until it has at most this many links; one task then finishes it.
-TASK_LINKS = Limit("spark.tallyrec.taskLinks", 250_000)
-
 # Rows in one delivery when a recorded table is replayed as a stream.
 DELIVERY_ROWS = Limit("spark.tallyrec.deliveryRows", 200_000_000)
 

@@ -1,75 +1,59 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node merges into whichever of itself and its neighbours has the smallest hash. That shrinks the
-graph by a constant factor whatever its shape, so even one long chain takes only logarithmically many passes.
+In each pass every node merges into whichever of itself and its neighbours comes first, until no link is left. Every
+other pass orders the nodes by a hash, which shrinks the graph by a constant factor whatever its shape, so even one
+long chain takes only logarithmically many passes. The passes in between order them by id, which finishes cliques and
+stars around their smallest id at once.
 """
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrec.functions.arrays import encode
-from tallyrec.limits import TASK_LINKS
 from tallyrec.operators.skew import skew_join
 from tallyrec.scratch import materialize
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each node the smallest id of its component as ``group_id``, and the component's ``group_size``.
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``target``: one node of its component, the same for all of them.
 
-    :param nodes: one column of distinct ids. A node without links is a group of one.
     :param links: the undirected links, as columns ``a`` and ``b``.
     """
-    (name,) = nodes.columns
     merges = []
     links = materialize(links.select("a", "b"))
-    for attempt in count():
-        if links.count() <= TASK_LINKS.of(nodes.sparkSession):
-            break
-        merges.append(materialize(_merge_targets(links, attempt)))
-        moved = _follow(_follow(links, "a", merges[-1]), "b", merges[-1], keys_like=links)
+    while not links.isEmpty():
+        merges.append(materialize(_merge_targets(links, len(merges))))
+        moved = follow(follow(links, "a", merges[-1]), "b", merges[-1], keys_like=links)
         moved = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links = materialize(moved.where(F.col("a") != F.col("b")).distinct())
 
     # Going back from the smallest graph to the largest joins each pass's nodes only once.
-    roots = materialize(_roots_of_small_graph(links))
+    roots = merges.pop() if merges else links.toDF("node", "target")
     for merged in reversed(merges):
-        roots = materialize(_follow(merged, "target", roots))
-    members = _follow(nodes.withColumn("root", F.col(name)), "root", roots)
-    groups = members.groupBy("root").agg(F.min(name).alias("group_id"), F.count("*").alias("group_size"))
-    return skew_join(members, groups, "root").drop("root")
+        roots = materialize(follow(merged, "target", roots))
+    return roots
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
+def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each node the smallest id of its component as ``group_id``, and the component's ``group_size``.
 
+    :param nodes: one column of distinct ids. A node without links is a group of one.
+    :param links: the undirected links, as columns ``a`` and ``b``.
+    """
+    (name,) = nodes.columns
+    members = follow(nodes.withColumn("root", F.col(name)), "root", component_roots(links))
+    groups = members.groupBy("root").agg(F.min(name).alias("group_id"), F.count("*").alias("group_size"))
+    return skew_join(members, groups, "root").drop("root")
 
-def _follow(rows: DataFrame, column: str, merged: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-    """Replace the nodes in ``column`` by those that they were merged into."""
+
+def follow(rows: DataFrame, column: str, merged: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Replace each value of ``column`` that is a ``node`` of ``merged`` by its ``target``."""
     moves = merged.select(F.col("node").alias(column), F.col("target").alias("_moved"))
     joined = skew_join(rows, moves, column, "left", keys_like=keys_like)
     return joined.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 
-def _roots_of_small_graph(links: DataFrame) -> DataFrame:
-    """Finish a graph whose size has been checked: hook roots onto smaller ones until no link joins two roots."""
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph = pa.Table.from_batches(batches)
-        ids, codes = encode(pa.concat_arrays([*graph["a"].chunks, *graph["b"].chunks]))
-        a, b = np.split(codes, 2)
-        root = np.arange(len(ids))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": ids, "target": ids.take(root)})
-
-    id_type = links.schema["a"].dataType.simpleString()
-    return links.groupBy().applyInArrow(finish, f"node {id_type}, target {id_type}")
+def _merge_targets(links: DataFrame, number: int) -> DataFrame:
+    draws = {end: F.xxhash64(F.lit(number), end) if number % 2 else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(draw.alias("draw"), F.col(end).alias("id")) for end, draw in draws.items()]
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.functions.numeric import bucket_of, each_below
@@ -23,6 +23,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """The columns that Spark can hash, which are all but those with maps or variants in them."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
@@ -35,9 +41,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], above: Limit = HOT_KEY_ROWS)
     """
     spark = rows.sparkSession
     limit = above.of(spark)
-    # With no more bytes than a hot key has rows, a table isn't worth a look.
-    if estimated_bytes(rows) <= limit:
-        return None
     fraction = min(1.0, _SIGHTINGS / limit)
     found = (
         rows.select(*keys)
@@ -54,9 +57,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], above: Limit = HOT_KEY_ROWS)
 
 
 def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], name: str):
-    """Give each hot row of ``split`` one salt, and its partners in ``copied`` every salt."""
+    """Give each hot row of ``split`` one salt, and its partners in ``copied`` every salt.
+
+    The salt depends on the row and on its partition, which parts identical rows and is the same when a task is repeated.
+    """
     ways = F.coalesce(WAYS, F.lit(1))
-    one = split.join(hot, keys, "left").withColumn(name, bucket_of(ways, *split.columns))
+    salt = bucket_of(ways, F.spark_partition_id(), *hashable_columns(split))
+    one = split.join(hot, keys, "left").withColumn(name, salt)
     every = copied.join(hot, keys, "left").withColumn(name, each_below(ways))
     return one.drop(WAYS), every.drop(WAYS)
 

@@ -20,7 +20,6 @@ CRAMPED = {
     limits.TILE_PRODUCTS.key: 3_000,
     limits.HOT_FEATURE_RATINGS.key: 25,
     limits.CELL_VECTORS.key: 8,
-    limits.TASK_LINKS.key: 10,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
