@@ -17,6 +17,10 @@ def is_finite(value: Column) -> Column:
     return (value > float("-inf")) & (value < float("inf"))
 
 
+def finite_or_null(value: Column) -> Column:
+    return F.when(is_finite(value), value)
+
+
 def truncate(value: Column) -> Column:
     """A double without its fraction, cut toward zero."""
     return value - value % 1

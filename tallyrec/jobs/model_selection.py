@@ -19,13 +19,14 @@ def select_model(
     """Split the ratings at random, fit every setting on train, and test the one that validates best, as it is.
 
     Writes the folders ``ratings`` (with their split), ``rejected``, ``model`` and ``report`` under ``output``, and
-    returns the one-row report. Without any rating to validate on there is no winner, and its figures are null.
+    returns the one-row report. Without a finite validation error there is no winner, and its figures are null.
     """
     parsed = parse_rating_lines(lines)
     n_rejected = write_folder(rejected(parsed), f"{output}/rejected").count()
     ratings = write_folder(random_split(accepted(parsed), ["line_id"], seed=seed), f"{output}/ratings")
 
-    trials = als.run_trials(only(ratings, TRAIN), only(ratings, VALIDATION), all_settings or als.grid(), seed)
+    train, validation = only(ratings, TRAIN), only(ratings, VALIDATION)
+    trials = als.run_trials(train, validation, all_settings or als.grid(), seed, on_train=False)
     best, test_rmse = als.best_trial(trials), None
     if best:
         best.model.save(f"{output}/model")

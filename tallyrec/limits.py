@@ -31,9 +31,6 @@ TILE_PRODUCTS = Limit("spark.tallyrec.tileProducts", 8_000_000)
 # An item (or user) with more ratings than this is searched through shortlists instead of pair by pair.
 HOT_FEATURE_RATINGS = Limit("spark.tallyrec.hotFeatureRatings", 10_000)
 
-# A user or item with more ratings than this is fitted in shares. Unlike the others, this can move the factors a little.
-FIT_KEY_RATINGS = Limit("spark.tallyrec.fitKeyRatings", 2_000_000)
-
 # The most factor vectors that one task holds in a nearest-vector search.
 CELL_VECTORS = Limit("spark.tallyrec.cellVectors", 32_768)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.functions.numeric import bucket_of, each_below
-from tallyrec.limits import HOT_KEY_ROWS, Limit
+from tallyrec.limits import HOT_KEY_ROWS
 
 WAYS = "_ways"
 
@@ -34,13 +34,13 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], above: Limit = HOT_KEY_ROWS) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys too large for one task, each with the number of ``WAYS`` to split it; None if there are none.
 
     Sizes are estimated from a random draw. A wrong estimate changes how evenly work is shared, not its result.
     """
     spark = rows.sparkSession
-    limit = above.of(spark)
+    limit = HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, _SIGHTINGS / limit)
     found = (
         rows.select(*keys)
@@ -59,7 +59,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], above: Limit = HOT_KEY_ROWS)
 def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], name: str):
     """Give each hot row of ``split`` one salt, and its partners in ``copied`` every salt.
 
-    The salt depends on the row and on its partition, which parts identical rows and is the same when a task is repeated.
+    The salt depends on the row and on its partition, which parts identical rows and is the same in a repeated task.
     """
     ways = F.coalesce(WAYS, F.lit(1))
     salt = bucket_of(ways, F.spark_partition_id(), *hashable_columns(split))

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrec.limits import HOT_KEY_ROWS
 from tallyrec.operators.skew import hot_keys, skew_join
 from tallyrec.session import session_settings
-from tests.support import assert_rows, table
+from tests.support import CRAMPED, assert_rows, table
 
 
 @pytest.fixture
@@ -36,3 +37,11 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, facts, cramped):
 def test_joins_that_would_repeat_unmatched_rows_are_refused(facts):
     with pytest.raises(ValueError):
         skew_join(facts, facts, "key", "full")
+
+
+def test_identical_rows_of_a_tiny_file_are_found_hot_and_shared_out(spark, tmp_path):
+    spark.range(0, 40_000, numPartitions=8).select(F.lit(1).alias("key")).write.parquet(f"{tmp_path}/same")
+    rows, names = spark.read.parquet(f"{tmp_path}/same"), table(spark, [(1, "one")], "key int, name string")
+    settings = CRAMPED | {HOT_KEY_ROWS.key: 5_000, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, settings):
+        assert skew_join(rows, names, "key").select(F.spark_partition_id()).distinct().count() >= 3
