@@ -1,6 +1,7 @@
 """Summing one tile of a sparse matrix product inside its task."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from tallyrec.functions.arrays import best_of_each, encode, number_keys, run_starts
 from tallyrec.functions.numeric import RANK_SCALE
 
-DENSE = "dense"
+CARRIED = "carried"
 
 # Few enough products for the working arrays to stay in the processor's cache.
 _PRODUCTS_PER_STEP = 50_000
@@ -29,18 +30,16 @@ class _Side:
     """The probe or index entries of a tile. Vectors are numbered in id order, and ``vector`` is each entry's number."""
 
     def __init__(self, rows: pa.Table):
-        def flat(name: str) -> pa.Array:
-            column = rows[name].combine_chunks()
-            return column.flatten() if pa.types.is_list(column.type) else column
-
-        self.ids, self.vector = encode(flat("id"))
-        self.value = flat("value").to_numpy()
+        self.ids, self.vector = encode(rows["id"].combine_chunks())
+        self.value = rows["value"].to_numpy()
         an_entry = np.empty(len(self.ids), dtype=np.int64)
         an_entry[self.vector] = np.arange(len(self.vector))
-        self.norm = flat("norm").to_numpy()[an_entry] if "norm" in rows.column_names else np.ones(len(self.ids))
-        self.dense = []
-        if DENSE in rows.column_names:
-            self.dense = flat(DENSE).to_numpy().reshape(len(self.vector), -1)[an_entry].T.copy()
+        self.norm = rows["norm"].to_numpy()[an_entry] if "norm" in rows.column_names else np.ones(len(self.ids))
+        self.carried = None
+        if CARRIED in rows.column_names:
+            lists = rows[CARRIED].take(an_entry).combine_chunks()
+            owners = pc.list_parent_indices(lists)
+            self.carried = pa.RecordBatch.from_struct_array(lists.flatten()).append_column("vector", owners)
 
 
 class Tile:
@@ -82,9 +81,27 @@ class Tile:
     def are_different(self, pairs: Pairs) -> np.ndarray:
         return np.full(len(pairs.dot), True) if self._itself is None else pairs.partner != self._itself[pairs.probe]
 
-    def dense_dot(self, pairs: Pairs) -> np.ndarray:
-        components = zip(self.probes.dense, self.index.dense)
-        return sum((a[pairs.probe] * b[pairs.partner] for a, b in components), np.zeros(len(pairs.dot)))
+    def carried_dot(self, pairs: Pairs) -> np.ndarray:
+        """Each pair's sum of products over the features that both of its vectors carry."""
+        if not self.probes.carried or not self.index.carried:
+            return np.zeros(len(pairs.dot))
+        starts, feature, value, their_keys, their_values = self._carried
+        counts = starts[pairs.probe + 1] - starts[pairs.probe]
+        pair = np.repeat(np.arange(len(counts)), counts)
+        entry = np.arange(len(pair)) + (starts[pairs.probe] - np.cumsum(counts) + counts)[pair]
+        key = pairs.partner[pair] << 32 | feature[entry]
+        place = np.searchsorted(their_keys, key) % len(their_keys)
+        return np.bincount(pair, value[entry] * their_values[place] * (their_keys[place] == key), len(counts)) + 0.0
+
+    @cached_property
+    def _carried(self) -> tuple[np.ndarray, ...]:
+        """Where each probe's carried entries start, their features and values, and the index's in searchable order."""
+        own, theirs = self.probes.carried, self.index.carried
+        feature, their_feature = np.split(encode(pa.concat_arrays([own["feature"], theirs["feature"]]))[1], [len(own)])
+        keys = theirs["vector"].to_numpy() << 32 | their_feature
+        order = np.argsort(keys)
+        starts = np.searchsorted(own["vector"].to_numpy(), np.arange(len(self.probes.ids) + 1))
+        return starts, feature, own["value"].to_numpy(), keys[order], theirs["value"].to_numpy()[order]
 
     def norms(self, pairs: Pairs) -> np.ndarray:
         return self.probes.norm[pairs.probe] * self.index.norm[pairs.partner]

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrec.operators.durations import CODE_AND_DAY, changed_totals, daily_totals, with_running_duration
 from tallyrec.operators.ratings import PAIR, current_ratings, is_usable, winning_changes
-from tallyrec.operators.similarity import ITEMS, nearest_neighbours
-from tallyrec.operators.skew import skew_join
+from tallyrec.operators.similarity import ITEMS, nearest_neighbours, updated_neighbours
 from tallyrec.scratch import materialize
 from tallyrec.sources.lines import OK, accepted, parse_duration_lines, parse_rating_lines, rejected
 from tallyrec.sources.stored import KeyedTable, StoredTable
@@ -97,20 +96,15 @@ class ItemNeighbours:
     def refresh(self, ratings: DataFrame, recent: DataFrame, label: str | None = None) -> DataFrame:
         """Make the table equal to a rebuild from ``ratings``, of which only the rows ``recent`` are new to it.
 
-        A new rating changes its item's vector, and so only the lists of the items that share a rater with that item.
-        Only those are searched again. Returns every old or new link with ``old_rank``, ``new_rank`` and new ``cosine``.
+        Returns every old or new link with ``old_rank``, ``new_rank`` and new ``cosine``.
         """
         label = label or fingerprint(recent)
         old = self.table.read(before=label)
         if not self.table.has(label):
             kept = materialize(current_ratings(ratings))
-            raters = skew_join(kept, recent.where(is_usable()).select("item_id").distinct(), "item_id", "left_semi")
-            affected = skew_join(kept, raters.select("user_id").distinct(), "user_id", "left_semi")
-            affected = materialize(affected.select("item_id").distinct())
-            fresh = materialize(nearest_neighbours(kept, ITEMS, self.k, of=affected))
-            stale = self.table.lookup(affected)
-            changed = fresh.join(stale, self.table.columns, "left_anti")
-            self.table.upsert(changed, label, delete=stale.join(fresh, self._LINK, "left_anti"))
+            fresh = materialize(updated_neighbours(kept, ITEMS, self.k, old, recent.where(is_usable())))
+            changed = fresh.join(old, self.table.columns, "left_anti")
+            self.table.upsert(changed, label, delete=old.join(fresh, self._LINK, "left_anti"))
         new = self.table.read().withColumnRenamed("rank", "new_rank")
         moves = old.select(*self._LINK, F.col("rank").alias("old_rank")).join(new, self._LINK, "full")
         return moves.select(*self._LINK, "old_rank", "new_rank", "cosine")

@@ -1,102 +1,47 @@
-"""Similarity searches that give up a little accuracy to avoid the cost of very common features."""
+"""Similarity searches that give up a bounded part of their result to avoid the cost of very common features."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrec.functions.numeric import RANK_SCALE, rank_value
-from tallyrec.operators.ranking import best_first, top_k
-from tallyrec.operators.similarity import Axis, rating_vectors
+from tallyrec.functions.numeric import rank_value
+from tallyrec.functions.tiles import CARRIED
+from tallyrec.operators.ranking import top_k
+from tallyrec.operators.similarity import Axis, nearest_vectors, rating_vectors
 from tallyrec.operators.skew import skew_join
-from tallyrec.operators.sparse_product import list_lengths, multiply
-from tallyrec.operators.windows import number_rows
+from tallyrec.operators.sparse_product import MAX_CARRIED, carrying, list_lengths, multiply
 from tallyrec.scratch import materialize
 
-_PANEL_SIZE = 400
-
 
 def similar_pairs(
-    ratings: DataFrame, axis: Axis, at_least: float = 0.3, tolerance: float = 0.09, heavy_above: int = 64
+    ratings: DataFrame, axis: Axis, at_least: float = 0.3, tolerance: float = 0.09, heavy_above: int = 256
 ) -> DataFrame:
-    """The pairs, smaller id first, whose estimated ``cosine`` is at least ``at_least``.
+    """Pairs, smaller id first, with a true ``cosine`` from ``at_least``. None ``tolerance`` above that is missed.
 
-    Every estimate is within ``tolerance`` of the true cosine. Each vector marks as *faint* its entries on the most
-    common features, as long as they hold no more than ``tolerance`` of its squared norm. Products of two faint entries
-    are skipped, which by the Cauchy-Schwarz inequality moves a cosine by at most ``tolerance``. A heavy rater is faint
-    to most items, so most of that rater's pairs are never formed.
+    Each vector carries along its entries on the most common features, as long as they hold less than
+    ``at_least + tolerance`` of its squared norm. By the Cauchy-Schwarz inequality, two vectors with only such entries
+    in common have a cosine below that, and they never meet. Most of a heavy rater's pairs are of this kind.
 
-    :param heavy_above: features with up to this many ratings are cheap, and never faint.
+    :param heavy_above: features with up to this many ratings are cheap, and are searched in full.
     """
-    vectors = rating_vectors(ratings, axis)
-    entries = skew_join(vectors, list_lengths(vectors).where(F.col("length") > heavy_above), "feature", "left")
-    entries = entries.withColumn("weight_class", F.floor(2 * F.log2("length")))
-    heaviest_first = Window.partitionBy("id").orderBy(F.desc("weight_class"))
-    faint_from = (
-        entries.where(F.col("length").isNotNull())
-        .groupBy("id", "weight_class")
-        .agg(F.sum(F.sum(F.pow(F.col("value") / F.col("norm"), 2))).over(heaviest_first).alias("share"))
-        .where(F.col("share") <= tolerance)
-        .groupBy("id")
-        .agg(F.min("weight_class").alias("faint_from"))
-    )
-    faint = F.coalesce(F.col("weight_class") >= F.col("faint_from"), F.lit(False)).alias("faint")
-    marked = materialize(skew_join(entries, faint_from, "id", "left").select("*", faint))
-
-    # A feature's faint entries get a list of their own, which only entries that are not faint look into.
-    looks_at_faint = ~F.col("faint") & F.col("length").isNotNull()
-    lists = F.when(looks_at_faint, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    probes = marked.withColumn("faint", F.explode(lists))
-    listed = F.struct("feature", "faint")
-    pairs = multiply(probes.withColumn("feature", listed), marked.withColumn("feature", listed), at_least=at_least)
+    probes = index = vectors = rating_vectors(ratings, axis)
+    heavy = materialize(list_lengths(vectors).where(F.col("length") > heavy_above))
+    if not heavy.isEmpty():
+        heaviest = top_k(skew_join(vectors, heavy, "feature"), "id", [F.desc("length"), "feature"], MAX_CARRIED)
+        share = F.sum(F.pow(F.col("value") / F.col("norm"), 2)).over(Window.partitionBy("id").orderBy("rank"))
+        faint = heaviest.withColumn("share", share).where(F.col("share") < at_least + tolerance)
+        carried = faint.groupBy("id").agg(F.collect_list(F.struct("feature", "value")).alias(CARRIED))
+        probes, index = carrying(vectors, vectors, materialize(carried))
+    pairs = multiply(probes, index, at_least=at_least)
     return axis.named(pairs.where(F.col("id") < F.col("other")).select("id", "other", "score"))
 
 
-def near_neighbours(
-    ratings: DataFrame, axis: Axis, k: int = 10, quality: float = 0.9, champions: int = 300
-) -> DataFrame:
+def near_neighbours(ratings: DataFrame, axis: Axis, k: int = 10, quality: float = 0.9) -> DataFrame:
     """Up to ``k`` partners with a positive ``cosine``, and their ``rank``. Every cosine is the pair's true one.
 
-    A feature proposes only its ``champions``, the vectors in which it weighs most, once for each sign. That costs
-    linear work however many features are popular.
-
-    How many champions are enough depends on the data, so it is measured first, against an exact search for a random
-    panel of vectors. The search is widened until the panel's cosines clearly add up to ``quality`` times the best
-    possible. If nothing less will do, it ends up leaving nothing out, and is exact.
+    This is the exact search with shorter shortlists, and with the bounds on what they leave out loosened. For every
+    vector and rank, the cosine is at least ``quality`` times that of the true neighbour of that rank.
     """
+    if not 0 < quality <= 1:
+        raise ValueError("quality must be above 0 and at most 1")
     vectors = rating_vectors(ratings, axis).where(F.col("value") != 0)
-    weight = F.col("value") / F.col("norm")
-    contests = {"weight": weight, "contest": F.struct("feature", weight > 0), "weakness": -F.abs(weight)}
-    placed = number_rows(vectors.withColumns(contests), "contest", ["weakness", "id"], "place")
-    entries = materialize(placed.drop("contest", "weakness"))
-
-    proposals, last_place = 2 * k, entries.agg(F.max("place")).first()[0] or 0
-    if champions < last_place:
-        drawn = entries.select("id").distinct().orderBy(F.xxhash64("id")).limit(_PANEL_SIZE)
-        panel = materialize(entries.join(F.broadcast(drawn), "id"))
-        best = materialize(multiply(panel, entries, k, at_least=1 / RANK_SCALE))
-        while champions < last_place:
-            if _is_good_enough(_search_champions(panel, entries, k, champions, proposals), best, quality):
-                break
-            champions, proposals = 3 * champions, 2 * proposals
-    return axis.named(_search_champions(entries, entries, k, champions, proposals))
-
-
-def _search_champions(probes: DataFrame, entries: DataFrame, k: int, champions: int, proposals: int) -> DataFrame:
-    """Take the best ``proposals`` by the champions' products, add the products left out, and keep the best ``k``."""
-    is_champion = F.col("place") <= champions
-    proposed = materialize(multiply(probes, entries.where(is_champion), proposals).select("id", "other", "score"))
-    crowded = entries.where(F.col("place") == champions + 1).select("feature")
-    own = skew_join(probes.select("id", "feature", "weight"), crowded, "feature", "left_semi")
-    theirs = entries.where(~is_champion).select("id", "feature", "weight").toDF("other", "feature", "theirs")
-    missed = skew_join(skew_join(own, proposed.drop("score"), "id"), theirs, ["other", "feature"])
-    products = missed.select("id", "other", (F.col("weight") * F.col("theirs")).alias("score"))
-    cosines = proposed.unionByName(products).groupBy("id", "other").agg(F.sum("score").alias("score"))
-    return top_k(cosines.where(rank_value(F.col("score")) > 0), "id", best_first("score", "other"), k)
-
-
-def _is_good_enough(found: DataFrame, best: DataFrame, quality: float) -> bool:
-    """Whether no list is needlessly empty, and the lists beat ``quality`` on average by three standard errors."""
-    found_sums, best_sums = (lists.groupBy("id").agg(F.sum("score")) for lists in (found, best))
-    sums = best_sums.toDF("id", "best").join(found_sums.toDF("id", "found"), "id", "left")
-    surplus = F.col("found") - quality * F.col("best")
-    is_clear = F.sum(surplus) >= 3 * F.stddev_pop(surplus) * F.sqrt(F.count("*"))
-    return bool(sums.agg(is_clear & (F.count("found") == F.count("*"))).first()[0])
+    return axis.named(nearest_vectors(vectors, vectors, k, quality).where(rank_value(F.col("score")) > 0))

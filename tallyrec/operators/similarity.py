@@ -1,7 +1,8 @@
 """Cosine similarity and nearest neighbours among items or among users.
 
 Inputs hold one rating per user and item. Norms cover all of a vector's ratings, no mean is subtracted, and vectors of
-only zeros have no cosine. Two vectors are compared only if they share a rating, even a rating of 0.
+only zeros have no cosine. Two vectors are compared only if they share a rating, even a rating of 0. A vector whose
+squared norm overflows a double, which takes a rating beyond 1e154, has no cosine either.
 """
 
 from dataclasses import dataclass
@@ -9,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrec.functions.numeric import is_finite, truncate
+from tallyrec.functions.numeric import is_finite, rank_value, truncate
 from tallyrec.limits import HOT_FEATURE_RATINGS
-from tallyrec.operators.hot_features import nearest_by_shortlists
+from tallyrec.operators.popular_features import nearest_by_shortlists
+from tallyrec.operators.ranking import best_first, top_k
 from tallyrec.operators.ratings import norms
 from tallyrec.operators.skew import skew_join
 from tallyrec.operators.sparse_product import multiply, workload
@@ -60,15 +62,45 @@ def nearest_neighbours(ratings: DataFrame, axis: Axis, k: int = 10, of: DataFram
 
     :param of: a table of the ids whose neighbours are wanted. The default is all.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
     index = probes = rating_vectors(ratings, axis)
     if of is not None:
         probes = skew_join(index, materialize(of.select(F.col(axis.id).alias("id")).distinct()), "id", "left_semi")
+    return axis.named(nearest_vectors(probes, index, k))
+
+
+def nearest_vectors(probes: DataFrame, index: DataFrame, k: int, quality: float = 1.0) -> DataFrame:
+    """``id``, ``other``, ``score`` and ``rank`` of the ``k`` nearest vectors to each probe, itself one of the index."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
     load = workload(probes, index)
-    if load.longest_list > HOT_FEATURE_RATINGS.of(ratings.sparkSession):
-        return axis.named(nearest_by_shortlists(probes, index, k))
-    return axis.named(multiply(probes, index, k, load=load).drop("n_common", "dot"))
+    if load.longest_list > HOT_FEATURE_RATINGS.of(index.sparkSession):
+        return nearest_by_shortlists(probes, index, k, quality)
+    return multiply(probes, index, k, load=load).drop("n_common", "dot")
+
+
+def updated_neighbours(ratings: DataFrame, axis: Axis, k: int, old: DataFrame, changed: DataFrame) -> DataFrame:
+    """What ``nearest_neighbours`` gives now, from what it gave before the vectors of the ids in ``changed`` changed.
+
+    A cosine between two unchanged vectors stands. So an unchanged vector is compared with the changed ones only, and is
+    searched in full only if its list then ends behind where it did, as then a vector that it never listed may move up.
+    """
+    vectors = rating_vectors(ratings, axis)
+    changed = materialize(changed.select(F.col(axis.id).alias("id")).distinct())
+    old = old.select(axis.id, axis.other, "cosine", "rank").toDF("id", "other", "score", "rank")
+    old = materialize(old.join(changed, "id", "left_anti"))
+
+    with_changed = multiply(*(skew_join(vectors, changed, "id", how) for how in ("left_anti", "left_semi")), k)
+    standing = skew_join(old, changed.toDF("other"), "other", "left_anti")
+    offers = standing.unionByName(with_changed.select(old.columns)).drop("rank")
+    merged = materialize(top_k(offers, "id", best_first("score", "other"), k))
+
+    def last_place(lists: DataFrame, name: str) -> DataFrame:
+        return lists.where(F.col("rank") == k).select("id", F.struct(-rank_value(F.col("score")), "other").alias(name))
+
+    ends = last_place(old, "was").join(last_place(merged, "now"), "id", "left")
+    again = materialize(ends.where("now IS NULL OR now > was").select("id").union(changed))
+    searched = nearest_vectors(skew_join(vectors, again, "id", "left_semi"), vectors, k)
+    return axis.named(searched.unionByName(merged.join(again, "id", "left_anti")))
 
 
 def neighbour_lists(neighbours: DataFrame, axis: Axis) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyrec.functions.numeric import bucket_of, each_below, is_finite
-from tallyrec.functions.tiles import DENSE, Tile, best_scores
+from tallyrec.functions.tiles import CARRIED, Tile, best_scores
 from tallyrec.limits import TILE_PRODUCTS
 from tallyrec.operators.ranking import best_first, top_k
 from tallyrec.operators.skew import skew_join
@@ -32,6 +32,9 @@ from tallyrec.session import partitions_for, task_slots
 # A value that rules out every pair to which it contributes.
 VETO = float("nan")
 
+# The most entries that a vector may carry, as they are copied onto each of its rows.
+MAX_CARRIED = 16
+
 _PROBES_PER_TILE = 4
 _CHUNKS_PER_TILE = 1_000
 _SMALLEST_TILE = 200_000
@@ -79,8 +82,8 @@ def multiply(
 ) -> DataFrame:
     """``id``, ``other``, ``n_common``, ``dot`` and ``score`` of each probe and index vector that share a feature.
 
-    If both tables carry each vector's ``norm``, the score is the cosine; otherwise it is the dot product. If both have
-    a ``dense`` array per vector, its components add to every pair found, but find no pairs themselves.
+    If both tables hold each vector's ``norm``, the score is the cosine; otherwise it is the dot product. Entries in a
+    vector's ``carried`` array add to every pair found, but find no pairs themselves; see :func:`carrying`.
 
     :param k: keep only each probe's ``k`` best partners, and add their ``rank``.
     :param at_least: keep only scores of at least this much.
@@ -106,6 +109,30 @@ def multiply(
     return light_pairs.unionByName(product.of_heavy(skew_join(chunked_probes, heavy, "id"), tiles))
 
 
+def carrying(probes: DataFrame, index: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probes and index in which two carried entries don't make a pair meet, yet every pair that meets scores in full.
+
+    A feature's carried entries get a list of their own, which only the entries that aren't carried look into.
+
+    :param carried: per ``id``, some of its entries as the array ``carried`` of ``feature`` and ``value``.
+    """
+    is_carried = F.coalesce(F.array_contains(F.col(CARRIED)["feature"], F.col("feature")), F.lit(False))
+
+    def entries(vectors: DataFrame, lists: Column) -> DataFrame:
+        listed = skew_join(vectors, carried.select("id", CARRIED), "id", "left").withColumn("list", lists)
+        feature = F.struct("feature", F.col("list").cast("bigint").alias("list")).alias("feature")
+        return listed.select(feature, *_fields(listed))
+
+    looks_into = F.explode(F.when(is_carried, F.lit([0])).otherwise(F.lit([0, 1])))
+    return entries(probes, looks_into), entries(index, is_carried)
+
+
+def meeting(vectors: DataFrame, place: Column) -> DataFrame:
+    """One entry of value 0 per row, which makes its vector meet those with an equal ``place`` on the other side."""
+    entries = vectors.withColumns({"feature": F.struct(F.xxhash64(place).alias("list")), "value": F.lit(0.0)})
+    return entries.select("feature", *_fields(entries))
+
+
 def _cut_long_lists(probes: DataFrame, index: DataFrame, size: int, load: Workload) -> tuple[DataFrame, DataFrame]:
     """Put each index entry in one ``chunk`` of its feature's list, and each probe entry in all of them."""
     if load.longest_list <= size:
@@ -120,7 +147,7 @@ def _cut_long_lists(probes: DataFrame, index: DataFrame, size: int, load: Worklo
 
 
 def _fields(entries: DataFrame) -> list[str]:
-    return [name for name in ("id", "value", "norm", DENSE) if name in entries.columns]
+    return [name for name in ("id", "value", "norm", CARRIED) if name in entries.columns]
 
 
 def _pack(index: DataFrame) -> DataFrame:
@@ -141,7 +168,7 @@ class _TiledProduct:
 
         def finish(tile: Tile) -> Iterator[pa.RecordBatch]:
             for pairs in tile.sums():
-                pairs = pairs._replace(dot=pairs.dot + tile.dense_dot(pairs))
+                pairs = pairs._replace(dot=pairs.dot + tile.carried_dot(pairs))
                 score = pairs.dot / tile.norms(pairs)
                 keep = np.flatnonzero(tile.are_different(pairs) & np.isfinite(score) & (score >= at_least))
                 if k is None:
@@ -159,12 +186,13 @@ class _TiledProduct:
         def partial_sums(tile: Tile) -> Iterator[pa.RecordBatch]:
             for pairs in tile.sums():
                 keep = np.flatnonzero(tile.are_different(pairs))
-                yield tile.rows(pairs, keep, dense_dot=tile.dense_dot(pairs)[keep], norms=tile.norms(pairs)[keep])
+                carried_dot, norms = tile.carried_dot(pairs)[keep], tile.norms(pairs)[keep]
+                yield tile.rows(pairs, keep, carried_dot=carried_dot, norms=norms)
 
         share = bucket_of(F.col("shares"), *_LIST)
-        dot = F.sum("dot") + F.max("dense_dot")
+        dot = F.sum("dot") + F.max("carried_dot")
         pairs = (
-            self._run(probes, tiles, ["id", share], partial_sums, "dense_dot double, norms double")
+            self._run(probes, tiles, ["id", share], partial_sums, "carried_dot double, norms double")
             .groupBy("id", "other")
             .agg(F.sum("n_common").alias("n_common"), dot.alias("dot"), (dot / F.max("norms")).alias("score"))
             .where(is_finite(F.col("score")) & (F.col("score") >= self.at_least))
