@@ -3,48 +3,60 @@
 A commit is one new subfolder, and counts once Spark has marked it ``_SUCCESS``. Nothing is overwritten. A commit
 whose label is already there is skipped, and ``read(before=label)`` shows the table as that step first found it, which
 together make a retried load or stream delivery take effect exactly once. A table has one writer at a time.
+
+Commits of like size are merged as they pile up, so a table is read from logarithmically many folders, and a row is
+rewritten logarithmically often. A run removes the folders that it wrote and then superseded. Those of earlier runs are
+never removed; ``superseded`` lists them for whoever tidies the storage.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyrec import files
+from tallyrec.functions.numeric import bucket_of
 
 # A stream's delivery number, of which only the latest can come again, or the name of a load, which always can.
 Label = int | str
 
-_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<label>[\w-]+)\.(?P<kind>full|part)\.\w+")
+KEY_BUCKETS = 16
+
+_MERGED = "_merged"
+_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<label>[\w-]+)\.(?:(?P<part>part)|full|from(?P<first>\d+))\.\w+")
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """A folder that stands for all commits from ``first`` to ``number``."""
+
+    first: int
     number: int
     label: str
-    is_full: bool
     path: str
-    is_delivery: bool = False
+
+    @property
+    def is_load(self) -> bool:
+        return not (self.label.isdigit() or self.label == _MERGED)
 
 
 class StoredTable:
-    """A table that is appended to or replaced. An instance sees the commits made before it was opened, and its own."""
+    """A table that is appended to or replaced. An instance sees the commits made before it was opened, and its own.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self._schema = StructType.fromDDL(schema)
+    :param compact_after: how many commits of like size are merged into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int = 8):
+        if compact_after < 2:
+            raise ValueError("it takes at least two commits to merge any")
+        self.spark, self.path = spark, path
+        self._schema, self._compact_after = StructType.fromDDL(schema), compact_after
         self._own = files.OwnFolders(spark)
-        found = {}
-        for marker in files.glob(spark, f"{path}/*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            if parts := _FOLDER.fullmatch(name):
-                number = int(parts["number"])
-                found[number] = _Commit(number, parts["label"], parts["kind"] == "full", f"{path}/{name}")
-        self._commits = {found[number].label: found[number] for number in sorted(found)}
+        self._commits = self._on_storage()
+        self._forget_superseded()
 
     @property
     def is_new(self) -> bool:
@@ -52,15 +64,15 @@ class StoredTable:
         return not self._commits
 
     def has(self, label: Label) -> bool:
-        return str(label) in self._commits
+        return bool(self._labelled(label))
 
     def read(self, before: Label | None = None) -> DataFrame:
         """The table's rows: now, or just before the commit labelled ``before`` if there is one."""
-        return self._scan(self._visible(before))
+        return self._scan([commit.path for commit in self._visible(before)])
 
     def written_by(self, label: Label) -> DataFrame:
-        """The rows that one commit wrote."""
-        return self._scan([self._commits[str(label)]] if self.has(label) else [])
+        """The rows that a load or the latest delivery wrote."""
+        return self._scan([commit.path for commit in self._labelled(label)])
 
     def append(self, rows: DataFrame, label: Label) -> None:
         self._commit(rows, label, is_full=False)
@@ -68,93 +80,133 @@ class StoredTable:
     def replace(self, rows: DataFrame, label: Label) -> None:
         self._commit(rows, label, is_full=True)
 
-    def _visible(self, before: Label | None) -> list[_Commit]:
-        commits = list(self._commits.values())
-        if before is not None and self.has(before):
-            commits = commits[: commits.index(self._commits[str(before)])]
-        return commits[max((place for place, commit in enumerate(commits) if commit.is_full), default=0) :]
+    def superseded(self) -> list[str]:
+        """The folders that earlier runs left behind and that nothing will read again."""
+        return [old.path for old in self._on_storage() if old not in self._commits and old.number < self._next_number()]
+
+    def _on_storage(self) -> list[_Commit]:
+        names = (marker.split("/")[-2] for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS"))
+        return [self._commit_at(f"{self.path}/{name}") for name in names if _FOLDER.fullmatch(name)]
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(*[commit.path for commit in commits])
-        return rows if commits else rows.limit(0)
+    def _commit_at(self, path: str) -> _Commit:
+        parts = _FOLDER.fullmatch(path.rpartition("/")[2])
+        number = int(parts["number"])
+        return _Commit(number if parts["part"] else int(parts["first"] or 0), number, parts["label"], path)
+
+    def _labelled(self, label: Label | None) -> list[_Commit]:
+        return [commit for commit in self._commits if label is not None and commit.label == str(label)][:1]
 
     def _next_number(self) -> int:
-        return next(reversed(self._commits.values())).number + 1 if self._commits else 0
+        return max((commit.number + 1 for commit in self._commits), default=0)
+
+    def _visible(self, before: Label | None = None) -> list[_Commit]:
+        """The fewest folders that make up the table, oldest first."""
+        end = next((commit.number for commit in self._labelled(before)), self._next_number())
+        widest = {commit.number: commit for commit in sorted(self._commits, key=lambda commit: -commit.first)}
+        chain = []
+        while end - 1 in widest:
+            chain.append(widest[end - 1])
+            end = chain[-1].first
+        return chain[::-1]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)
+
+    def _combined(self, rows: DataFrame, is_full: bool) -> DataFrame:
+        """The rows of several commits in as few rows as stand for them."""
+        return rows
+
+    def _writer(self, rows: DataFrame, is_single: bool) -> DataFrameWriter:
+        return rows.write
 
     def _commit(self, rows: DataFrame, label: Label, is_full: bool) -> None:
-        if not re.fullmatch(r"[\w-]+", str(label)):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
+        if not re.fullmatch(r"[^\W_][\w-]*", str(label)) or isinstance(label, str) and label.isdigit():
+            raise ValueError(f"a load's label is a name of letters, digits, '_' and '-', and no bare number: {label!r}")
         if self.has(label):
             return
-        number, previous = self._next_number(), self._visible(None)
-        path = self._own.new(f"{self.path}/{number:010d}.{label}.{'full' if is_full else 'part'}.")
-        rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema]).write.parquet(path)
+        while not is_full and (run := self._due_for_merging()):
+            merged = self._combined(self._scan([commit.path for commit in run]), run[0].first == 0)
+            self._write(merged, run[-1].number, _MERGED, f"from{run[0].first}")
+        self._write(rows, self._next_number(), str(label), "full" if is_full else "part")
+        self._forget_superseded()
+
+    def _due_for_merging(self) -> list[_Commit]:
+        run = self._visible()[-self._compact_after :]
+        spans = [commit.number - commit.first for commit in run]
+        return run if len(run) == self._compact_after and spans[0] <= spans[-1] else []
+
+    def _write(self, rows: DataFrame, number: int, label: str, kind: str) -> None:
+        path = self._own.new(f"{self.path}/{number:010d}.{label}.{kind}.")
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
+        self._writer(typed, kind == "part").parquet(path)
         if not files.exists(self.spark, f"{path}/_SUCCESS"):
             raise OSError("stored tables need mapreduce.fileoutputcommitter.marksuccessfuljobs to be on")
-        self._commits[str(label)] = _Commit(number, str(label), is_full, path, isinstance(label, int))
-        if is_full and previous:
-            self._forget_deliveries_before(previous[0].number)
+        self._commits.append(self._commit_at(path))
 
-    def _forget_deliveries_before(self, number: int) -> None:
-        """Remove old deliveries that this instance wrote. The version just replaced stays, for retries and readers."""
-        for commit in list(self._commits.values()):
-            if commit.is_delivery and commit.number < number and self._own.remove(commit.path):
-                del self._commits[commit.label]
+    def _forget_superseded(self) -> None:
+        """Keep the loads, the latest commit, and all that a reader from just before it may still be scanning."""
+        latest, covered_from = self._next_number() - 1, float("inf")
+        for commit in sorted(self._commits, key=lambda commit: (-commit.number, commit.first)):
+            if commit.number >= covered_from and not commit.is_load:
+                self._commits.remove(commit)
+                self._own.remove(commit.path)
+            elif commit.number + (commit.label == _MERGED) < latest:
+                covered_from = min(covered_from, commit.first)
 
 
 class SummedTable(StoredTable):
-    """A table of sums per key. A commit holds only the amounts that it adds, so adding never reads the table.
-
-    Every ``compact_after`` commits the whole table is written anew, which keeps reading cheap. Pass None where commits
-    rarely share a key, so that there is nothing to gain.
-    """
+    """A table of sums per key. A commit holds only the amounts that it adds, so adding never reads the table."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int | None = 32
-    ):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 8):
+        super().__init__(spark, path, schema, compact_after)
         self.keys = list(keys)
-        self._compact_after = compact_after
 
     def read(self, before: Label | None = None) -> DataFrame:
-        return self._summed(super().read(before))
+        return self._combined(super().read(before))
 
     def add(self, amounts: DataFrame, label: Label) -> None:
         """Add ``amounts``, which may hold a key many times, to the sums."""
-        amounts, commits = amounts.select(*self._schema.names), self._visible(None)
-        if self._compact_after is None or len(commits) < self._compact_after:
-            self.append(self._summed(amounts), label)
-        else:
-            self.replace(self._summed(amounts.unionByName(self._scan(commits))), label)
+        self.append(self._combined(amounts), label)
 
-    def _summed(self, amounts: DataFrame) -> DataFrame:
+    def _combined(self, rows: DataFrame, is_full: bool = False) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self.keys]
-        return amounts.groupBy(*self.keys).agg(*sums).select(*self._schema.names)
+        return rows.groupBy(*self.keys).agg(*sums).select(*self._schema.names)
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key. A commit holds only the changed rows, and reading takes each key's latest.
 
-    Every ``compact_after`` commits the whole table is written anew, which keeps reading cheap.
+    Merged and full commits are partitioned by ``bucket``, so that a lookup reads only the buckets that it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 32):
-        super().__init__(spark, path, f"{schema}, _commit bigint, _deleted boolean")
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 8):
+        super().__init__(spark, path, f"{schema}, _commit bigint, _deleted boolean", compact_after)
         self.keys = list(keys)
         self.columns = self._schema.names[:-2]
-        self._compact_after = compact_after
+
+    @property
+    def bucket(self) -> Column:
+        """A row's bucket, which follows from its first key column."""
+        return bucket_of(KEY_BUCKETS, F.col(self.keys[0]).cast(self._schema[self.keys[0]].dataType))
 
     def read(self, before: Label | None = None) -> DataFrame:
-        commits = self._visible(before)
-        return self._latest(self._scan(commits), len(commits))
+        return self._current(super().read(before), len(self._visible(before)))
 
     def lookup(self, wanted: DataFrame, before: Label | None = None) -> DataFrame:
-        """The rows that match ``wanted``, a table of some key columns. Other rows are dropped straight off the scan."""
+        """The rows that match ``wanted``: the first key column or its ``bucket``, and any further key columns."""
         commits = self._visible(before)
-        return self._latest(self._scan(commits).join(wanted.distinct(), wanted.columns, "left_semi"), len(commits))
+        folders = [files.glob(self.spark, f"{commit.path}/bucket=*") for commit in commits]
+        paths = [commit.path for commit, buckets in zip(commits, folders) if not buckets]
+        if any(folders):
+            touched = wanted.select("bucket" if "bucket" in wanted.columns else self.bucket).distinct().collect()
+            endings = tuple(f"/bucket={number}" for (number,) in touched)
+            paths += [folder for buckets in folders for folder in buckets if folder.endswith(endings)]
+        versions = self._scan(paths).withColumn("bucket", self.bucket)
+        return self._current(versions.join(wanted.distinct(), wanted.columns, "left_semi"), len(commits))
 
     def written_by(self, label: Label) -> DataFrame:
-        return self._latest(super().written_by(label), 1)
+        return self._current(super().written_by(label), 1)
 
     def append(self, rows: DataFrame, label: Label) -> None:
         self.upsert(rows, label)
@@ -168,17 +220,21 @@ class KeyedTable(StoredTable):
         if delete is not None:
             removals = self._stamped(delete.select(*self.keys), deleted=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        commits = self._visible(None)
-        if len(commits) < self._compact_after:
-            super().append(changes, label)
-        else:
-            self.replace(self._latest(changes.unionByName(self._scan(commits)), len(commits) + 1), label)
+        super().append(changes, label)
 
     def _stamped(self, rows: DataFrame, deleted: bool) -> DataFrame:
         return rows.withColumns({"_commit": F.lit(self._next_number()), "_deleted": F.lit(deleted)})
 
-    def _latest(self, versions: DataFrame, commits: int) -> DataFrame:
-        if commits > 1:
-            values = [F.max_by(name, "_commit").alias(name) for name in self._schema.names if name not in self.keys]
-            versions = versions.groupBy(*self.keys).agg(*values)
-        return versions.where(~F.col("_deleted")).select(*self.columns)
+    def _current(self, versions: DataFrame, commits: int) -> DataFrame:
+        latest = self._combined(versions, is_full=False) if commits > 1 else versions
+        return latest.where(~F.col("_deleted")).select(*self.columns)
+
+    def _combined(self, rows: DataFrame, is_full: bool) -> DataFrame:
+        values = [F.max_by(name, "_commit").alias(name) for name in self._schema.names if name not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(*values)
+        return latest.where(~F.col("_deleted")) if is_full else latest
+
+    def _writer(self, rows: DataFrame, is_single: bool) -> DataFrameWriter:
+        if is_single:
+            return rows.write
+        return rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket").write.partitionBy("bucket")

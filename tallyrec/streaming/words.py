@@ -32,7 +32,7 @@ class BatchWordCounts(StreamJob):
         super().__init__(spark, folder, batch_seconds=batch_seconds)
         self.batch_seconds, self.blacklist, self.split = batch_seconds, blacklist, split
         schema = "batch_start timestamp, word string, n bigint"
-        self.counts = SummedTable(spark, f"{folder}/counts", schema, ["batch_start", "word"], compact_after=None)
+        self.counts = SummedTable(spark, f"{folder}/counts", schema, ["batch_start", "word"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         start = batch_start(batch_number(F.col("received_at"), self.batch_seconds), self.batch_seconds)

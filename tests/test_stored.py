@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyrec.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
-from tallyrec.sources.stored import KeyedTable, StoredTable, SummedTable
+from tallyrec.sources.stored import KEY_BUCKETS, KeyedTable, StoredTable, SummedTable
 from tests.support import assert_rows, table
 
 SCHEMA = "word string, n bigint"
@@ -62,6 +62,37 @@ def test_a_run_removes_only_superseded_deliveries_that_it_wrote_itself(spark, tm
     assert_rows(StoredTable(spark, str(tmp_path), SCHEMA).read(), [("a", 4)])
 
 
+def test_what_earlier_runs_superseded_is_listed_but_neither_read_nor_removed(spark, tmp_path):
+    for label in range(6):
+        StoredTable(spark, str(tmp_path), SCHEMA).replace(table(spark, [("a", label)], SCHEMA), label)
+    state = StoredTable(spark, str(tmp_path), SCHEMA)
+    assert [Path(path).name.split(".")[1] for path in state.superseded()] == ["0", "1", "2", "3"]
+    assert len(state._commits) == 2 and len(list(tmp_path.iterdir())) == 6
+    assert_rows(state.read(before=5), [("a", 4)])
+
+
+def test_a_hundred_deliveries_with_restarts_leave_few_folders(spark, tmp_path):
+    for label in range(100):
+        if label % 30 == 0:
+            lines = StoredTable(spark, str(tmp_path), "id bigint")
+        lines.append(spark.range(label, label + 1, numPartitions=1), label)
+        assert len(lines._commits) <= 25
+        if label in (8, 64):
+            retried = StoredTable(spark, str(tmp_path), "id bigint")
+            assert retried.has(label) and retried.read(before=label).count() == label
+    assert_rows(lines.read(), [(number,) for number in range(100)])
+    assert len(list(tmp_path.iterdir())) - len(lines.superseded()) == 9
+    assert len(lines.superseded()) < 20
+
+
+def test_a_lookup_of_one_key_reads_one_bucket(spark, tmp_path):
+    words = KeyedTable(spark, str(tmp_path), SCHEMA, ["word"])
+    words.replace(table(spark, [(f"w{n}", n) for n in range(200)], SCHEMA), "history")
+    found = words.lookup(table(spark, [("w7",)], "word string"))
+    assert_rows(found, [("w7", 7)])
+    assert len(found.inputFiles()) == 1 and len(words.read().inputFiles()) == KEY_BUCKETS
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
