@@ -1,5 +1,9 @@
 """Streaming sources, shaped like the recorded feeds so that a job runs unchanged on either."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,60 +12,85 @@ from tallyrec.sources.tables import SCHEMAS
 
 SOCKET, KAFKA = LIVE_SOURCES = ("socket://", "kafka://")
 
+# How a message id is shared out: the topic's place in the subscription, then the partition, then the offset.
+_TOPIC_BITS, _PARTITION_BITS, _OFFSET_BITS = 7, 13, 43
+
+_SOCKET_IDS_PER_MILLISECOND = 1_000_000
+
 
-def folder_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def folder_stream(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """The rows of the Parquet files that appear in a folder or below it."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
 
-def open_lines(spark: SparkSession, source: str, topics: str | None = None) -> DataFrame:
+def open_lines(spark: SparkSession, source: str, topics: str | None = None, **options: str) -> DataFrame:
     """A stream with ``line_id``, ``received_at`` and ``line`` from any kind of feed.
 
     :param source: ``socket://host:port``, ``kafka://broker,...``, or a folder in which Parquet files appear.
     :param topics: a comma-separated subscription. With it, a folder is taken to hold messages rather than lines.
+    :param options: for Spark's reader: start offsets, credentials, or a limit on deliveries such as
+        ``maxOffsetsPerTrigger`` and ``maxBytesPerTrigger``, which defer rows and drop none.
     """
     if source.startswith(SOCKET):
         host, _, port = source.removeprefix(SOCKET).rpartition(":")
-        return socket_lines(spark, host, int(port))
+        return socket_lines(spark, host, int(port), **options)
     if topics is None and source.startswith(KAFKA):
         raise ValueError("a Kafka source needs a list of topics")
     if topics is None:
-        return folder_stream(spark, source, SCHEMAS["tab_lines"])
-    return message_lines(open_messages(spark, source, topics)).withColumn("line_id", F.col("message_id"))
+        return folder_stream(spark, source, SCHEMAS["tab_lines"], **options)
+    return message_lines(open_messages(spark, source, topics, **options)).withColumn("line_id", F.col("message_id"))
 
 
-def open_messages(spark: SparkSession, source: str, topics: str) -> DataFrame:
+def open_messages(spark: SparkSession, source: str, topics: str, **options: str) -> DataFrame:
     """The messages of a comma-separated list of topics, from ``kafka://broker,...`` or from a folder."""
     if source.startswith(KAFKA):
-        return kafka_messages(spark, source.removeprefix(KAFKA), topics)
-    return subscribe(folder_stream(spark, source, SCHEMAS["topic_messages"]), topics)
+        return kafka_messages(spark, source.removeprefix(KAFKA), topics, **options)
+    return subscribe(folder_stream(spark, source, SCHEMAS["topic_messages"], **options), topics)
 
 
-def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+def socket_lines(spark: SparkSession, host: str, port: int, **options: str) -> DataFrame:
     """Lines from a TCP socket, timed by the machine's clock. A socket cannot resend what a failed run had read."""
-    reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
-    return lines_from_socket(reader.load())
+    reader = spark.readStream.format("socket").options(**options)
+    return lines_from_socket(reader.options(host=host, port=port, includeTimestamp=True, numPartitions=1).load())
 
 
 def lines_from_socket(records: DataFrame) -> DataFrame:
-    """``line_id``, ``received_at`` and ``line``. A socket numbers nothing, so the id is a hash of time and text."""
-    return records.select(
-        F.xxhash64("timestamp", "value").alias("line_id"),
-        F.col("timestamp").alias("received_at"),
-        F.col("value").alias("line"),
-    )
+    """``line_id``, ``received_at`` and ``line``. Ids count on from each delivery's time, so they follow arrival.
+
+    A socket is one connection that Spark buffers on one machine, so numbering its lines in one task loses nothing.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for batch in batches:
+            ids = batch["line_id"].to_numpy() + np.arange(done, done + len(batch))
+            yield batch.set_column(0, "line_id", pa.array(ids))
+            done += len(batch)
+
+    first_id = F.unix_millis(F.current_timestamp()) * _SOCKET_IDS_PER_MILLISECOND
+    lines = records.select(first_id, "timestamp", "value").toDF("line_id", "received_at", "line")
+    return lines.coalesce(1).mapInArrow(number, SCHEMAS["tab_lines"])
 
 
 def kafka_messages(spark: SparkSession, brokers: str, topics: str, **options: str) -> DataFrame:
     """Messages from a comma-separated list of Kafka topics. Needs Spark's ``spark-sql-kafka-0-10`` package."""
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers).option("subscribe", topics)
-    return messages_from_kafka(reader.options(**options).load())
+    options |= {"kafka.bootstrap.servers": brokers, "subscribe": topics}
+    return messages_from_kafka(spark.readStream.load(format="kafka", **options), topics)
 
 
-def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """Decode Kafka records. ``received_at`` is the time of the delivery, which Spark keeps for a retry."""
+def messages_from_kafka(records: DataFrame, topics: str) -> DataFrame:
+    """Decode the Kafka records of a subscription.
+
+    ``received_at`` is the time of the delivery, which Spark keeps for a retry. Within it, ``message_id`` orders the
+    messages by topic, partition and offset. A record that doesn't fit an id fails the job rather than colliding.
+    """
+    message_id = F.lit(0).cast("bigint")
+    place = F.array_position(F.lit([topic.strip() for topic in topics.split(",")]), F.col("topic")) - 1
+    for part, bits in ((place, _TOPIC_BITS), (F.col("partition"), _PARTITION_BITS), (F.col("offset"), _OFFSET_BITS)):
+        too_large = F.raise_error(F.lit("a record's topic, partition or offset doesn't fit a message id"))
+        message_id = F.shiftleft(message_id, bits) + F.when(part.between(0, 2**bits - 1), part).otherwise(too_large)
     return records.select(
-        F.xxhash64("topic", "partition", "offset").alias("message_id"),
+        message_id.alias("message_id"),
         "topic",
         F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("msg_value"),

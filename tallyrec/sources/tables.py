@@ -4,8 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrec import files
 from tallyrec.operators.ratings import as_ratings
-from tallyrec.scratch import materialize
 
 # Fixed schemas spare every job a look at the files. Orders and their lines list only the columns that are used.
 SCHEMAS = {
@@ -39,18 +39,23 @@ def read_ratings_table(spark: SparkSession, name: str) -> DataFrame:
 def publish_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Make ``rows`` the content of catalog table ``name``, and return that table.
 
-    The old content gives way only once the rows have been computed, so a failed job leaves it in place.
+    The rows go to a new folder, and one catalog update then points the table at it. Readers see the old content or the
+    new, and a failure at any point leaves the old in place. Earlier folders stay, for readers and for rolling back.
 
-    :param location: a folder in which each run adds a subfolder for its files. The default is a managed table.
+    :param location: a folder in which each run adds a subfolder for its files. The default lies in the warehouse.
     """
     spark = rows.sparkSession
-    if location is None:
-        materialize(rows).write.saveAsTable(name, format="parquet", mode="overwrite")
-        return spark.table(name)
-    path = f"{location}/run-{uuid.uuid4().hex}"
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.table(name).dtypes != rows.dtypes:
+        raise ValueError(f"table {name} has other columns than the rows to publish; drop it or choose another name")
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/published/{name}"
+    path = files.qualified(spark, f"{location}/run-{uuid.uuid4().hex}")
     rows.write.parquet(path)
-    drop_table(spark, name)
-    return spark.catalog.createTable(name, path, "parquet", rows.schema)
+    if not exists:
+        return spark.catalog.createTable(name, path, "parquet", rows.schema)
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": name, "path": path})
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -1,13 +1,18 @@
 from datetime import date
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyrec.session import session_settings
 from tallyrec.sources import streams
 from tallyrec.sources.lines import parse_duration_lines, parse_rating_lines, read_text_lines
-from tallyrec.sources.tables import SCHEMAS, read_ratings_table, run_sql
+from tallyrec.sources.tables import SCHEMAS, publish_table, read_ratings_table, run_sql
 from tests.support import assert_rows, at, numbered, table
 
+KAFKA_RECORDS = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
 
 def test_lines_are_numbered_through_the_files_however_they_are_split(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 201)]
@@ -56,14 +61,56 @@ def test_kafka_records_become_messages(spark):
     records = table(
         spark,
         [(b"k", "grün".encode(), "comments", 0, 5, at(1)), (None, b"a\xff", "comments", 1, 5, at(2))],
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
+        KAFKA_RECORDS,
     )
-    messages = streams.messages_from_kafka(records)
+    messages = streams.messages_from_kafka(records, "comments")
     assert messages.dtypes == table(spark, [], SCHEMAS["topic_messages"]).dtypes
     assert messages.select("message_id").distinct().count() == 2
     assert_rows(messages.select("msg_key", "msg_value", "created_at"), [("k", "grün", at(1)), (None, "a�", at(2))])
 
 
+def test_kafka_ids_follow_topic_partition_and_offset(spark):
+    places = [("b", 0, offset) for offset in (0, 1, 2, 3, 2**43 - 1)] + [("b", 1, 0), ("a", 0, 0)]
+    records = table(spark, [(None, b"%d" % n, *place, at(0)) for n, place in enumerate(places)], KAFKA_RECORDS)
+    ordered = streams.messages_from_kafka(records, "b,a").orderBy("message_id").collect()
+    assert [message.msg_value for message in ordered] == list("0123456")
+    with pytest.raises(PySparkException, match="doesn't fit"):
+        streams.messages_from_kafka(records.withColumn("offset", F.col("offset") + 1), "b,a").collect()
+
+
+def test_repeated_socket_lines_get_rising_ids_in_a_stream(spark, tmp_path):
+    schema = "value string, timestamp timestamp"
+    (tmp_path / "in").mkdir()
+    records = streams.lines_from_socket(streams.folder_stream(spark, f"{tmp_path}/in", schema))
+    for delivery in ("baa", "aac"):
+        table(spark, [(line, at(0)) for line in delivery], schema).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+        writer = records.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
+        writer.start(f"{tmp_path}/out").awaitTermination()
+    lines = spark.read.parquet(f"{tmp_path}/out").dropDuplicates(["line_id"]).orderBy("line_id").collect()
+    assert [row.line for row in lines] == list("baaaac")
+
+
+def test_reader_options_reach_kafka():
+    session, options = Mock(), {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "9"}
+    with patch.object(streams, "messages_from_kafka"):
+        streams.open_messages(session, "kafka://broker.invalid:9092", "a,b", **options)
+    where = {"kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "a,b"}
+    session.readStream.load.assert_called_once_with(format="kafka", **options, **where)
+
+
+def test_a_publish_that_fails_midway_leaves_the_last_table_readable(spark):
+    publish_table(spark.range(1), "published_numbers")
+    with pytest.raises(PySparkException):
+        publish_table(spark.range(5).selectExpr("id div (id - 3) AS id"), "published_numbers")
+    with patch.object(spark, "sql", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        publish_table(spark.range(2), "published_numbers")
+    with pytest.raises(ValueError, match="other columns"):
+        publish_table(spark.range(2).toDF("other"), "published_numbers")
+    assert_rows(spark.table("published_numbers"), [(0,)])
+    publish_table(spark.range(7, 8), "published_numbers")
+    assert_rows(spark.table("published_numbers"), [(7,)])
+
+
 def test_a_socket_has_the_shape_of_a_recorded_feed(spark):
     # The stream is only defined. Nothing connects until a query is started.
     lines = streams.open_lines(spark, "socket://feed.invalid:9999")
