@@ -59,10 +59,10 @@ class Expiry:
             "word", batch, n, (F.col("ever") - forgotten).alias("total"), first_batch.alias("first_batch"), "next_batch"
         )
 
-    def to_carry(self, timeline: DataFrame, batch: int) -> DataFrame:
-        """The rows that matter to ``batch`` and later ones. Words that expired before it are gone."""
+    def matters_to(self, batch: int) -> Column:
+        """Whether a row of the timeline matters to ``batch`` or a later one. Words that expired before it don't."""
         is_latest = F.coalesce(F.col("next_batch") >= batch, F.lit(True))
-        return timeline.where(is_latest & (F.col("batch") >= batch - self.idle_batches))
+        return is_latest & (F.col("batch") >= batch - self.idle_batches)
 
     def updates(self, timeline: DataFrame, first: int, last: int) -> DataFrame:
         """Each word's occurrences ``n`` and new ``total``, once per batch in which it occurs."""

@@ -66,6 +66,14 @@ def winning_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def merged_ratings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The winner among each pair's stored and arrived usable ratings, and whether it ``is_change``."""
+    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+    winners = rows.groupBy(*PAIR).agg(F.max(F.struct(version().alias("version"), "is_stored")).alias("winner"))
+    is_change = F.col("winner.is_stored").isNull().alias("is_change")
+    return winners.select(*PAIR, "winner.version.rating", "winner.version.rated_at", is_change)
+
+
 def profile(ratings: DataFrame) -> DataFrame:
     """One row of exact counts: all rows, usable ratings, and their distinct users, items and pairs."""
     pairs = ratings.groupBy(*[F.when(is_usable(), F.col(name)).alias(name) for name in PAIR]).count()
@@ -113,8 +121,11 @@ def _as_history() -> tuple[Column, Column]:
 
 
 def with_history(rows: DataFrame, histories: DataFrame, user: str = "user_id", name: str = "history") -> DataFrame:
-    """Attach the history of the user named in column ``user``. Rows of users without one are left out."""
-    return skew_join(rows, histories.select(F.col("user_id").alias(user), F.col("history").alias(name)), user)
+    """Attach the history of the user named in column ``user``. Rows of users without one are left out.
+
+    Given ``history_pages``, a row comes once per ``page``, and stays small however long the history is.
+    """
+    return skew_join(rows, histories.drop("n_items").withColumnsRenamed({"user_id": user, "history": name}), user)
 
 
 def purchases_as_ratings(orders: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyrec.functions.numeric import floor_div
 from tallyrec.limits import HOT_KEY_ROWS
 from tallyrec.operators.skew import MAX_WAYS, hot_keys, skew_join
 from tallyrec.scratch import materialize
@@ -21,6 +22,8 @@ from tallyrec.session import task_slots
 SEGMENT = "segment"
 LEAD_IN = "lead_in"
 
+_STEPS_PER_STRETCH = 1_000
+
 
 def _cool_and_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     hot = hot_keys(rows, [key])
@@ -100,6 +103,18 @@ def running_total_by_row(rows: DataFrame, key: str, order: Sequence[str], value:
     return _sum_over_segments(segmented, key, order, "_amount", Window.unboundedPreceding, name).drop("_amount")
 
 
+def overall_running_total(rows: DataFrame, step: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one, by ``step``, a column of distinct whole numbers.
+
+    Each stretch of steps is summed on its own, and only one total per stretch takes part in the overall sum.
+    """
+    rows = rows.withColumn("_stretch", floor_div(F.col(step), _STEPS_PER_STRETCH))
+    totals = rows.groupBy("_stretch").agg(F.sum(value).alias("_total"))
+    before = totals.select("_stretch", (F.sum("_total").over(Window.orderBy("_stretch")) - F.col("_total")).alias(name))
+    within = F.sum(value).over(Window.partitionBy("_stretch").orderBy(step))
+    return rows.join(before, "_stretch").withColumn(name, F.col(name) + within).drop("_stretch")
+
+
 def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the row's place among the rows of its key, from 1, as a 64-bit number."""
     return running_total_by_row(rows.withColumn("_one", F.lit(1)), key, order, "_one", name).drop("_one")

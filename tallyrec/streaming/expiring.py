@@ -13,7 +13,7 @@ from tallyrec.functions.text import Splitter, split_at_spaces
 from tallyrec.operators.expiry import TIMELINE, Expiry
 from tallyrec.operators.tokens import tokenize
 from tallyrec.session import side_by_side
-from tallyrec.sources.stored import StoredTable
+from tallyrec.sources.stored import KEY_BUCKETS, KeyedTable, StoredTable
 from tallyrec.streaming.job import StreamJob
 
 
@@ -42,7 +42,8 @@ class ExpiringWordCounter(StreamJob):
     """Keeps word totals over lines that come in ``received_at`` order, and forgets words idle for ``idle_seconds``.
 
     The latest batch is *open*, as the next delivery may add to it. Each of ``reports`` is appended to its table once
-    a batch has closed, so delivered rows are final. The state holds only the words still live at the open batch.
+    a batch has closed, so delivered rows are final. The state holds only the words still live at the open batch,
+    and a delivery writes only those of its rows that come, change or go.
     """
 
     def __init__(
@@ -54,9 +55,9 @@ class ExpiringWordCounter(StreamJob):
         idle_seconds: int = 60,
         split: Splitter = split_at_spaces,
     ):
-        super().__init__(spark, folder, batch_seconds=batch_seconds, idle_seconds=idle_seconds)
+        super().__init__(spark, folder, batch_seconds=batch_seconds, idle_seconds=idle_seconds, buckets=KEY_BUCKETS)
         self.expiry, self.split = Expiry(batch_seconds, math.ceil(idle_seconds / batch_seconds)), split
-        self.state = StoredTable(spark, f"{folder}/state", TIMELINE)
+        self.state = KeyedTable(spark, f"{folder}/state", TIMELINE, ["word", "batch"])
         self.outputs = {name: StoredTable(spark, f"{folder}/{name}", REPORTS[name].schema) for name in reports}
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -75,9 +76,12 @@ class ExpiringWordCounter(StreamJob):
         def report_closed_batches(name: str) -> None:
             self.outputs[name].append(REPORTS[name].rows(self.expiry, timeline, first, latest - 1), delivery)
 
+        matters = self.expiry.matters_to(latest)
+        changed = timeline.where(matters & (F.coalesce("next_batch", "batch") >= first))
+        gone = timeline.where(~matters & (F.col("batch") <= first))
         side_by_side(
             self.spark,
-            partial(self.state.replace, self.expiry.to_carry(timeline, latest), delivery),
+            partial(self.state.upsert, changed, delivery, delete=gone),
             *[partial(report_closed_batches, name) for name in self.outputs],
         )
 

@@ -7,76 +7,128 @@ from pyspark.sql import functions as F
 
 from tallyrec.functions.numeric import floor_div
 from tallyrec.operators import als
-from tallyrec.operators.factors import FactorModel
-from tallyrec.operators.ratings import PAIR, current_ratings, is_usable, winning_changes
+from tallyrec.operators.factors import MODEL_SCHEMA, FactorModel
+from tallyrec.operators.ratings import PAIR, current_ratings, is_usable, merged_ratings
+from tallyrec.operators.recommend import recommend_from
 from tallyrec.operators.similarity import ITEMS, nearest_neighbours
 from tallyrec.operators.skew import skew_join
 from tallyrec.scratch import materialize
 from tallyrec.session import side_by_side
-from tallyrec.sources.stored import KeyedTable, StoredTable, SummedTable
+from tallyrec.sources.stored import KEY_BUCKETS, KeyedTable, StoredTable, SummedTable
 from tallyrec.sources.tables import SCHEMAS
 from tallyrec.streaming.job import StreamJob
 
 SECONDS_PER_DAY = 24 * 60 * 60
 
+_NEIGHBOURS = "item_id bigint, item_v bigint, cosine double"
+
 
 class RatingsUpsert(StreamJob):
     """Keeps the current rating of each user and item, and each item's rater count, mean and norm.
 
-    An item's sums move by the difference that each change makes, so its ratings are never read again.
+    An item's sums are kept per bucket of users, and a delivery recomputes those that it touches from their current
+    ratings. A rating that has been replaced therefore leaves no trace, not even a rounding error.
     """
 
+    _CELL = ["item_id", "user_bucket"]
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, user_buckets=KEY_BUCKETS)
         self.ratings = KeyedTable(spark, f"{folder}/ratings", SCHEMAS["ratings"], PAIR)
-        schema = "item_id bigint, n_raters bigint, points double, squares double"
-        self.items = SummedTable(spark, f"{folder}/items", schema, ["item_id"])
+        schema = "item_id bigint, user_bucket int, n_raters bigint, points double, squares double"
+        self.subtotals = KeyedTable(spark, f"{folder}/subtotals", schema, self._CELL)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_usable())
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        stored = self.ratings.lookup(rows.select(*PAIR), before=delivery)
-        changes = self._computed_once(winning_changes(stored, current_ratings(rows)))
-        new, old = F.col("rating"), F.zeroifnull("old_rating")
-        moves = changes.select(
-            "item_id",
-            F.col("old_rating").isNull().cast("bigint").alias("n_raters"),
-            (new - old).alias("points"),
-            (new * new - old * old).alias("squares"),
+        bucket, rating = self.ratings.bucket, F.col("rating")
+        stored = self.ratings.lookup(rows.select("item_id", bucket.alias("bucket")), before=delivery)
+        now = self._computed_once(merged_ratings(stored, rows))
+        subtotals = now.groupBy("item_id", bucket.alias("user_bucket")).agg(
+            F.count("*").alias("n_raters"), F.sum(rating).alias("points"), F.sum(rating * rating).alias("squares")
         )
         side_by_side(
-            self.spark, lambda: self.ratings.upsert(changes, delivery), lambda: self.items.add(moves, delivery)
+            self.spark,
+            lambda: self.ratings.upsert(now.where("is_change"), delivery),
+            lambda: self.subtotals.upsert(subtotals, delivery),
         )
 
     def result(self) -> DataFrame:
         """``item_id``, ``n_raters``, ``mean_rating`` and ``norm``."""
-        mean, norm = F.col("points") / F.col("n_raters"), F.sqrt(F.greatest("squares", F.lit(0.0)))
-        return self.items.read().select("item_id", "n_raters", mean.alias("mean_rating"), norm.alias("norm"))
+        n_raters = F.sum("n_raters")
+        mean, norm = F.sum("points") / n_raters, F.sqrt(F.sum("squares"))
+        items = self.subtotals.read().groupBy("item_id")
+        return items.agg(n_raters.alias("n_raters"), mean.alias("mean_rating"), norm.alias("norm"))
+
+
+class RecommendationServing(StreamJob):
+    """Keeps every user's ``n`` item-based recommendations current, by the ``k`` neighbours of each item in the history.
+
+    A delivery ranks the lists of its own users anew, so an item leaves a list as soon as its user has rated it.
+    """
+
+    _PLACE = ["user_id", "rank"]
+
+    def __init__(self, spark: SparkSession, folder: str, k: int = 10, n: int = 10):
+        super().__init__(spark, folder, k=k, n=n)
+        self.k, self.n = k, n
+        self.ratings = KeyedTable(spark, f"{folder}/ratings", SCHEMAS["ratings"], PAIR)
+        self.neighbours = KeyedTable(spark, f"{folder}/neighbours", _NEIGHBOURS, [ITEMS.id, ITEMS.other])
+        schema = "user_id bigint, item_id bigint, score double, rank int"
+        self.lists = KeyedTable(spark, f"{folder}/recommendations", schema, self._PLACE)
+
+    def start_from(self, history: DataFrame) -> None:
+        """Store the history with its neighbours and recommendations, unless the job has them already."""
+        if self.lists.is_new:
+            kept = materialize(current_ratings(history))
+            neighbours = materialize(nearest_neighbours(kept, ITEMS, self.k))
+            self.ratings.replace(kept, "history")
+            self.neighbours.replace(neighbours, "history")
+            self.lists.replace(recommend_from(kept, neighbours, ITEMS, self.n), "history")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_usable())
+
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        if self.lists.is_new:
+            raise ValueError("there are no stored recommendations yet; call start_from first")
+        now = self._computed_once(merged_ratings(self.ratings.lookup(rows.select("user_id"), before=delivery), rows))
+        fresh = self._computed_once(recommend_from(now, self.neighbours.lookup(now.select("item_id")), ITEMS, self.n))
+        places = now.select("user_id").distinct().withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(self.n))))
+        side_by_side(
+            self.spark,
+            lambda: self.ratings.upsert(now.where("is_change"), delivery),
+            lambda: self.lists.upsert(fresh, delivery, delete=places.join(fresh, self._PLACE, "left_anti")),
+        )
+
+    def result(self) -> DataFrame:
+        return self.lists.read()
 
 
 class ItemSuggestions(StreamJob):
     """Answers each rating with the stored neighbours of its item that the user's history lacks."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.history = StoredTable(spark, f"{folder}/history", "user_id bigint, item_id bigint, rating double")
-        self.neighbours = StoredTable(spark, f"{folder}/neighbours", "item_id bigint, item_v bigint, cosine double")
+        super().__init__(spark, folder, user_buckets=KEY_BUCKETS)
+        self.history = KeyedTable(spark, f"{folder}/history", "user_id bigint, item_id bigint", PAIR)
+        self.neighbours = KeyedTable(spark, f"{folder}/neighbours", _NEIGHBOURS, [ITEMS.id, ITEMS.other])
         schema = "user_id bigint, item_id bigint, rated_at bigint, item_v bigint, score double"
         self.suggestions = StoredTable(spark, f"{folder}/suggestions", schema)
 
     def start_from(self, history: DataFrame, k: int = 10) -> None:
         """Store the history and each item's ``k`` neighbours in it, unless the job has them already."""
         if self.neighbours.is_new:
-            self.history.replace(current_ratings(history), "history")
-            self.neighbours.replace(nearest_neighbours(self.history.read(), ITEMS, k), "history")
+            kept = materialize(current_ratings(history))
+            self.history.replace(kept, "history")
+            self.neighbours.replace(nearest_neighbours(kept, ITEMS, k), "history")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_usable())
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        seen = skew_join(self.history.read(), rows.select("user_id").distinct(), "user_id", "left_semi")
-        near = skew_join(rows, self.neighbours.read(), "item_id")
+        seen = self.history.lookup(rows.select("user_id"))
+        near = skew_join(rows, self.neighbours.lookup(rows.select("item_id")), "item_id")
         unseen = near.join(seen.select("user_id", F.col("item_id").alias("item_v")), ["user_id", "item_v"], "left_anti")
         self.suggestions.append(unseen.withColumn("score", F.col("rating") * F.col("cosine")), delivery)
 
@@ -89,9 +141,8 @@ class ModelMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        vectors = "user_id bigint, item_id bigint, n_ratings bigint, features array<float>"
         days = "day_number bigint, n_ratings bigint, n_scored bigint, model_error double, baseline_error double"
-        self.vectors = StoredTable(spark, f"{folder}/model", vectors)
+        self.vectors = StoredTable(spark, f"{folder}/model", MODEL_SCHEMA)
         self.baseline = StoredTable(spark, f"{folder}/baseline", "mean_rating double")
         self.days = SummedTable(spark, f"{folder}/days", days, ["day_number"])
 

@@ -1,14 +1,15 @@
 """Counting visitors in a stream of ``line_id``, ``received_at`` and ``line``, where each word of a line is a name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrec.functions.clock import batch_number, batch_start
 from tallyrec.functions.text import split_at_whitespace
 from tallyrec.operators.sketches import distinct_sketch, distinct_to_date
 from tallyrec.operators.tokens import count_words, tokenize
-from tallyrec.operators.windows import running_total_by_row
-from tallyrec.sources.stored import KeyedTable, StoredTable
+from tallyrec.operators.windows import overall_running_total, running_total_by_row
+from tallyrec.session import side_by_side
+from tallyrec.sources.stored import KeyedTable, StoredTable, SummedTable
 from tallyrec.streaming.job import AggregationJob, StreamJob
 
 
@@ -56,7 +57,10 @@ class VisitorLabels(StreamJob):
 
 
 class AudiencePerBatch(StreamJob):
-    """Counts each batch's new and returning occurrences, and the distinct names known by its end."""
+    """Counts each batch's new and returning occurrences, and the distinct names known by its end.
+
+    Lines come in ``received_at`` order. Only the latest batch's row is carried from one delivery to the next.
+    """
 
     output_mode = "update"
 
@@ -64,36 +68,84 @@ class AudiencePerBatch(StreamJob):
         super().__init__(spark, folder, batch_seconds=batch_seconds)
         self.batch_seconds = batch_seconds
         schema = "batch_start timestamp, n_new bigint, n_returning bigint, n_known bigint"
-        self.batches = KeyedTable(spark, f"{folder}/batches", schema, ["batch_start"])
+        self.closed = StoredTable(spark, f"{folder}/closed", schema)
+        self.latest = StoredTable(spark, f"{folder}/latest", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         batch = batch_number(F.col("received_at"), self.batch_seconds)
         return _occurrences_and_totals(stream).select("word", "n", batch.alias("batch"))
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        rows = self._computed_once(rows)
+        rows, carried = self._computed_once(rows), self.latest.read(before=delivery)
+        carried = carried.withColumn("batch", batch_number(F.col("batch_start"), self.batch_seconds))
+        was_open, known_before = carried.select("batch", F.col("n_known") - F.col("n_new")).first() or (None, 0)
+
         # A name is new if this delivery holds all of its total. Its first occurrence then isn't a returning one.
         is_new = F.max("n") == F.count("batch")
         names = rows.groupBy("word").agg(is_new.alias("is_new"), F.min("batch").alias("batch"))
         firsts = names.where("is_new").select("batch", F.lit(1).alias("n_new"), F.lit(-1).alias("n_returning"))
         visits = rows.dropna(subset="batch").select("batch", F.lit(0).alias("n_new"), F.lit(1).alias("n_returning"))
-        batches = (
-            visits.unionByName(firsts)
-            .withColumn("batch_start", batch_start(F.col("batch"), self.batch_seconds))
-            .unionByName(self.batches.read(before=delivery), allowMissingColumns=True)
-            .groupBy("batch_start")
-            .agg(
-                F.sum("n_new").alias("n_new"),
-                F.sum("n_returning").alias("n_returning"),
-                F.when(F.count("batch") == 0, F.max("n_known")).alias("known_if_untouched"),
-                F.lit(0).alias("feed"),
-            )
+        # Should the feed's clock ever step back, such lines count in the open batch rather than being lost.
+        counts = self._computed_once(
+            visits.union(firsts)
+            .union(carried.select(visits.columns))
+            .groupBy(F.greatest("batch", F.lit(was_open).cast("bigint")).alias("batch"))
+            .agg(F.sum("n_new").alias("n_new"), F.sum("n_returning").alias("n_returning"))
         )
-        known = running_total_by_row(batches, "feed", ["batch_start"], "n_new", "n_known")
-        self.batches.upsert(known.where(~F.col("n_known").eqNullSafe(F.col("known_if_untouched"))), delivery)
+        is_open = F.col("batch") == F.lit(counts.agg(F.max("batch")).first()[0])
+        summed = overall_running_total(counts, "batch", "n_new", "n_known")
+        start = batch_start(F.col("batch"), self.batch_seconds)
+        batches = summed.withColumns({"batch_start": start, "n_known": F.col("n_known") + known_before})
+        side_by_side(
+            self.spark,
+            lambda: self.closed.append(batches.where(~is_open), delivery),
+            lambda: self.latest.replace(batches.where(is_open), delivery),
+        )
+
+    def result(self) -> DataFrame:
+        return self.closed.read().union(self.latest.read())
+
+
+class VisitorRetention(StreamJob):
+    """Groups names into cohorts by the minute in which they were new, and counts how many are back in each later one.
+
+    Lines come in ``received_at`` order. Spark's state store knows each name's cohort and the minutes counted for it.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = "cohort bigint, minutes_since bigint, n_active bigint"
+        self.active = SummedTable(spark, f"{folder}/active", schema, ["cohort", "minutes_since"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        visits = _names(stream).select("word", batch_number(F.col("received_at"), 60).alias("minute"))
+        # A name's row with a null minute stands for all its minutes. Counting, unlike dropping duplicates, adds up a
+        # frequent name before the shuffle.
+        keyed = visits.toDF("word", "seen").withColumn("minute", F.explode(F.array("seen", F.lit(None))))
+        totals = keyed.groupBy("word", "minute").agg(F.count("*").alias("n"), F.min("seen").alias("cohort"))
+        return visits.unionByName(totals, allowMissingColumns=True)
+
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        rows, is_overall = self._computed_once(rows), F.col("minute").isNull()
+        # A name is counted for a minute by the delivery that holds all of its total there.
+        is_first = (F.max("n") == F.count_if(F.col("n").isNull())).alias("is_first")
+        firsts = rows.where(~is_overall).groupBy("word", "minute").agg(is_first).where("is_first")
+        placed = firsts.join(rows.where(is_overall).select("word", "cohort"), "word")
+        amounts = {"minutes_since": F.col("minute") - F.col("cohort"), "n_active": F.lit(1)}
+        self.active.add(placed.withColumns(amounts), delivery)
 
     def result(self) -> DataFrame:
-        return self.batches.read()
+        """``cohort_start``, ``minutes_since``, ``n_active``, ``cohort_size`` and ``retention``."""
+        size = F.max("n_active").over(Window.partitionBy("cohort"))
+        return self.active.read().select(
+            batch_start(F.col("cohort"), 60).alias("cohort_start"),
+            "minutes_since",
+            "n_active",
+            size.alias("cohort_size"),
+            (F.col("n_active") / size).alias("retention"),
+        )
 
 
 class VisitorTotals(StreamJob):

@@ -9,14 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyrec.operators import als
 from tallyrec.session import session_settings
 from tallyrec.sources.streams import folder_stream, with_heartbeat
 from tallyrec.sources.tables import SCHEMAS
 from tallyrec.streaming.durations import TrailingDurations
 from tallyrec.streaming.expiring import REPORTS, EventTimeRuns, ExpiringWordCounter
 from tallyrec.streaming.landing import BlockedWordFilter, TopicLines
-from tallyrec.streaming.ratings import ItemSuggestions, RatingsUpsert
-from tallyrec.streaming.visitors import AudiencePerBatch, DistinctVisitors, VisitorLabels, VisitorTotals
+from tallyrec.streaming.ratings import ItemSuggestions, ModelMonitor, RatingsUpsert, RecommendationServing
+from tallyrec.streaming.visitors import (
+    AudiencePerBatch,
+    DistinctVisitors,
+    VisitorLabels,
+    VisitorRetention,
+    VisitorTotals,
+)
 from tallyrec.streaming.words import BatchWordCounts, HeavyWords, TrendingWords, WordTotals
 from tests import brute_force
 from tests.support import arrow_table, assert_rows, at, rows_of, table
@@ -121,6 +128,26 @@ def test_the_audience_grows_across_deliveries(feed):
     assert_rows(feed.run(AudiencePerBatch, deliveries).result(), [(at(0), 3, 2, 3), (at(2), 0, 1, 3), (at(8), 1, 1, 4)])
 
 
+def test_a_delivery_reads_no_closed_batch_of_the_audience(spark, feed, monkeypatch):
+    job = feed.run(AudiencePerBatch, [[(1, at(0), "a"), (2, at(9_000), "b")]])
+    pq.write_table(arrow_table([(3, at(9_001), "a c"), (4, at(20_000), "d")], LINES), feed.inbox / "later.parquet")
+    with monkeypatch.context() as patched:
+        patched.setattr(job.closed, "_scan", None)
+        job.start(folder_stream(spark, str(feed.inbox), LINES)).awaitTermination()
+    assert_rows(job.closed.read(), [(at(0), 1, 0, 1), (at(9_000), 2, 1, 3)])
+    assert_rows(job.latest.read(), [(at(20_000), 1, 0, 4)])
+
+
+def test_a_visitor_counts_once_per_minute_for_their_first_minute(feed):
+    deliveries = [
+        [(1, at(0), "a a b")],
+        [(2, at(59), "a c d"), (3, at(60), "a e")],
+        [(4, at(61), "a b"), (5, at(180), "e")],
+    ]
+    expected = [(at(0), 0, 4, 4, 1.0), (at(0), 1, 2, 4, 0.5), (at(60), 0, 1, 1, 1.0), (at(60), 2, 1, 1, 1.0)]
+    assert_rows(feed.run(VisitorRetention, deliveries).result(), expected)
+
+
 def test_visitor_totals_continue_from_history(spark, feed):
     VisitorTotals(spark, feed.folder).start_from(table(spark, [(1, at(-1), "old old back")], LINES))
     job = feed.run(VisitorTotals, [[(2, at(0), "back fresh")], [(3, at(1), "back")]])
@@ -214,3 +241,27 @@ def test_suggestions_leave_out_only_what_the_history_holds(spark, feed):
     deliveries = [[(1, 10, 5.0, 7), (3, 20, 5.0, 7)], [(3, 10, 1.0, 8), (3, 10, 1.0, 8), (3, 99, 1.0, 8)]]
     expected = [(3, 20, 7, 10, 3.0), (3, 10, 8, 20, 0.6), (3, 10, 8, 20, 0.6)]
     assert_rows(feed.run(ItemSuggestions, deliveries, SCHEMAS["ratings"]).result(), expected)
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["outliers first", "corrections first"])
+def test_a_corrected_outlier_leaves_no_trace(feed, order):
+    outliers = [(1, 8, 1e9, 10), (2, 8, 4.0, 10), (1, 9, 1e200, 10), (2, 9, 4.0, 10)]
+    job = feed.run(RatingsUpsert, [outliers, [(1, 8, 3.0, 11), (1, 9, 3.0, 11)]][::order], SCHEMAS["ratings"])
+    assert_rows(job.result(), [(8, 2, 3.5, 5.0), (9, 2, 3.5, 5.0)], tolerance=0)
+
+
+def test_served_lists_are_added_reranked_and_withdrawn(spark, feed):
+    history = table(spark, [(1, 10, 3.0, 0), (1, 20, 1.0, 0), (2, 10, 4.0, 0)], SCHEMAS["ratings"])
+    job = RecommendationServing(spark, feed.folder)
+    job.start_from(history)
+    assert_rows(job.result(), [(2, 20, 2.4, 1)])
+    deliveries = [[(3, 20, 5.0, 7), (4, 99, 1.0, 7)], [(2, 20, 0.0, 8), (3, 20, 1.0, 8), (3, 20, 2.0, 6)]]
+    assert_rows(feed.run(RecommendationServing, deliveries, SCHEMAS["ratings"]).result(), [(3, 10, 0.6, 1)])
+
+
+def test_the_model_monitor_counts_a_repeated_delivery_once(spark, feed):
+    history = table(spark, [(1, 10, 3.0, 0), (2, 10, 5.0, 0)], SCHEMAS["ratings"])
+    ModelMonitor(spark, feed.folder).start_from(history, als.Settings(rank=1, reg=1e-9, iterations=2))
+    deliveries = [[(1, 10, 5.0, 1)], [(2, 10, 3.0, 2), (9, 10, 1.0, 86_400)]]
+    job = feed.run(ModelMonitor, deliveries, SCHEMAS["ratings"])
+    assert_rows(job.result(), [(0, 2, 2, 2.0, 1.0), (1, 1, 0, None, None)], tolerance=1e-5)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyrec.jobs.trailing_report import trailing_sum_in_sql
 from tallyrec.limits import HOT_KEY_ROWS
-from tallyrec.operators import windows
+from tallyrec.operators import durations, windows
+from tallyrec.sources.tables import SCHEMAS
 from tests.support import assert_rows, table
 
 SCHEMA = "pcode bigint, day date, duration int"
@@ -88,3 +89,17 @@ def test_no_segment_is_large_even_among_identical_rows(spark, cramped):
     segments = windows.with_lead_in(table(spark, skewed_reports(), SCHEMA), "pcode", ORDER, 3)
     largest = segments.groupBy("pcode", windows.SEGMENT).count().agg(F.max("count")).first()[0]
     assert largest <= 2 * HOT_KEY_ROWS.of(spark)
+
+
+def test_a_rollup_tells_null_keys_from_subtotals(spark):
+    reports = table(spark, [(1, "a", 2), (1, "a", 3), (1, None, 10), (None, "a", None)], SCHEMAS["durations"])
+    dates = [("date", 1, "a", 2, 5), ("date", 1, None, 1, 10), ("date", None, "a", 1, None)]
+    totals = [("code", 1, None, 3, 15), ("code", None, None, 1, None), ("all", None, None, 4, 15)]
+    assert_rows(durations.rollup(reports), dates + totals)
+
+
+def test_each_day_ranks_the_codes_that_report_on_it_by_their_last_four_days(spark):
+    rows = [(1, "2020-01-01", 9), (1, "2020-01-04", 1), (2, "2020-01-04", 5), (1, "2020-01-05", 1)]
+    rows += [(3, "2020-01-05", 2), (4, "2020-01-05", 2), (5, "someday", 99)]
+    expected = [(day(0), 1, 1, 9), (day(3), 1, 1, 10), (day(3), 2, 2, 5), (day(4), 1, 1, 2), (day(4), 2, 3, 2)]
+    assert_rows(durations.top_codes_per_day(table(spark, rows, SCHEMAS["durations"]), n=2), expected)
