@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrec.jobs.loads import load_lines, write_folder
 from tallyrec.jobs.model_selection import select_model
+from tallyrec.jobs.promotion import PublishedModel
 from tallyrec.jobs.recommendations import fit_model, publish_model_recommendations, publish_recommendations
 from tallyrec.jobs.refresh import CurrentRatings, DurationTotals, ItemNeighbours
 from tallyrec.jobs.trailing_report import publish_trailing_report
 from tallyrec.operators import als
-from tallyrec.operators.ratings import rated_since
+from tallyrec.operators.backtest import backtest
+from tallyrec.operators.ratings import current_ratings, rated_since
 from tallyrec.operators.similarity import ITEMS, USERS
+from tallyrec.operators.splits import TEST, TRAIN, VALIDATION, only, time_split
 from tallyrec.operators.tokens import PUNCTUATION
 from tallyrec.plans import collaborative, durations, factors, feeds, rating_streams, ratings
+from tallyrec.scratch import materialize
 from tallyrec.session import session_builder
 from tallyrec.sources.lines import parse_duration_lines, parse_rating_lines, read_text_lines
 from tallyrec.sources.stored import StoredTable
@@ -26,8 +30,14 @@ from tallyrec.streaming.durations import TrailingDurations
 from tallyrec.streaming.expiring import REPORTS, EventTimeRuns, ExpiringWordCounter
 from tallyrec.streaming.job import StreamJob
 from tallyrec.streaming.landing import BlockedWordFilter, TopicLines
-from tallyrec.streaming.ratings import ItemSuggestions, ModelMonitor, RatingsUpsert
-from tallyrec.streaming.visitors import AudiencePerBatch, DistinctVisitors, VisitorLabels, VisitorTotals
+from tallyrec.streaming.ratings import ItemSuggestions, ModelMonitor, RatingsUpsert, RecommendationServing
+from tallyrec.streaming.visitors import (
+    AudiencePerBatch,
+    DistinctVisitors,
+    VisitorLabels,
+    VisitorRetention,
+    VisitorTotals,
+)
 from tallyrec.streaming.words import BatchWordCounts, HeavyWords, TrendingWords, WordTotals
 
 Options = argparse.Namespace
@@ -40,6 +50,7 @@ STREAM_JOBS = {
     "event-time-runs": (EventTimeRuns, None),
     "audience": (AudiencePerBatch, None),
     "visitor-totals": (VisitorTotals, None),
+    "visitor-retention": (VisitorRetention, None),
     "distinct-visitors": (DistinctVisitors, None),
     "trailing-durations": (TrailingDurations, "durations"),
     "ratings-upsert": (RatingsUpsert, "ratings"),
@@ -62,6 +73,17 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_text_lines(spark, path)
 
 
+def _open_lines(spark: SparkSession, options: Options) -> DataFrame:
+    return open_lines(spark, options.source, options.topics, **dict(options.option))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _follow(job: StreamJob, stream: DataFrame, output: StoredTable, every_seconds: float, options: Options) -> None:
     def show(delivery: int) -> None:
         output.written_by(delivery).show(options.show)
@@ -93,6 +115,32 @@ def _fit_model(spark: SparkSession, options: Options) -> DataFrame:
     return fit_model(spark, options.source, options.output, settings, options.seed).vectors()
 
 
+def _promote_model(spark: SparkSession, options: Options) -> DataFrame:
+    """Refit a factor model, and publish it if there is none yet or if it predicts held-out ratings better."""
+    split = materialize(time_split(current_ratings(read_ratings_table(spark, options.source))))
+    settings = als.Settings(options.rank, options.reg, options.iterations)
+    model = als.fit(only(split, TRAIN, VALIDATION), settings, options.seed)
+    published = PublishedModel(spark, options.folder)
+    if published.vectors.is_new:
+        published.publish(model)
+    else:
+        published.challenge(model, only(split, TEST))
+    return published.decisions.read()
+
+
+def _backtest(spark: SparkSession, options: Options) -> DataFrame:
+    """Replay past periods, and compare item-based lists with the most-rated items."""
+    return backtest(read_ratings_table(spark, options.source), options.bounds, options.neighbours, options.length)
+
+
+def _serve(spark: SparkSession, options: Options) -> None:
+    """Keep every user's stored recommendations current as ratings arrive in a folder."""
+    job = RecommendationServing(spark, options.folder, options.neighbours, options.length)
+    job.start_from(spark.read.parquet(options.start_from))
+    stream = folder_stream(spark, options.source, SCHEMAS["ratings"], **dict(options.option))
+    _follow(job, stream, job.lists, options.every_seconds, options)
+
+
 def _select_model(spark: SparkSession, options: Options) -> DataFrame:
     """Choose the best factor model for a file of rating lines."""
     all_settings = als.grid(options.ranks, options.regs, options.iterations)
@@ -129,19 +177,19 @@ def _refresh_neighbours(spark: SparkSession, options: Options) -> DataFrame:
 def _word_counts(spark: SparkSession, options: Options) -> None:
     """Count the words of a tab-separated line stream per batch, without the blacklisted ones."""
     job = BatchWordCounts(spark, options.folder, options.batch_seconds, options.blacklist)
-    _follow(job, open_lines(spark, options.source, options.topics), job.counts, options.batch_seconds, options)
+    _follow(job, _open_lines(spark, options), job.counts, options.batch_seconds, options)
 
 
 def _visitors(spark: SparkSession, options: Options) -> None:
     """Label every name in a line stream as new or returning."""
     job = VisitorLabels(spark, options.folder)
-    _follow(job, open_lines(spark, options.source, options.topics), job.visits, options.every_seconds, options)
+    _follow(job, _open_lines(spark, options), job.visits, options.every_seconds, options)
 
 
 def _expiring_counts(spark: SparkSession, options: Options) -> None:
     """Keep word totals over a stream, and forget idle words. Live sources go by the machine's clock."""
     job = ExpiringWordCounter(spark, options.folder, options.reports, options.batch_seconds, options.idle_seconds)
-    lines = open_lines(spark, options.source, options.topics)
+    lines = _open_lines(spark, options)
     stream = with_heartbeat(lines) if options.source.startswith(LIVE_SOURCES) else lines
     _follow(job, stream, job.outputs[options.reports[0]], options.batch_seconds, options)
 
@@ -155,9 +203,9 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
     if options.start_from:
         job.start_from(spark.read.parquet(options.start_from))
     if table is None:
-        stream = open_lines(spark, options.source, options.topics)
+        stream = _open_lines(spark, options)
     else:
-        stream = folder_stream(spark, options.source, SCHEMAS[table])
+        stream = folder_stream(spark, options.source, SCHEMAS[table], **dict(options.option))
     job.start(stream, None if options.once else options.every_seconds).awaitTermination()
     return job.result()
 
@@ -165,13 +213,14 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
 def _land_topics(spark: SparkSession, options: Options) -> None:
     """Land the message values of some topics as lines, exactly once."""
     job = TopicLines(spark, options.folder, options.topics)
-    _follow(job, open_messages(spark, options.source, options.topics), job.lines, options.every_seconds, options)
+    messages = open_messages(spark, options.source, options.topics, **dict(options.option))
+    _follow(job, messages, job.lines, options.every_seconds, options)
 
 
 def _filter_words(spark: SparkSession, options: Options) -> None:
     """Pass on the words of a tab-separated line stream, except those in a table."""
     job = BlockedWordFilter(spark, options.folder, spark.read.parquet(options.blocked))
-    _follow(job, open_lines(spark, options.source, options.topics), job.words, options.every_seconds, options)
+    _follow(job, _open_lines(spark, options), job.words, options.every_seconds, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -184,6 +233,15 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows to print, or 0 for none")
         return own.add_argument
 
+    def model_command(name: str, run: Callable) -> Callable:
+        option = command(name, run)
+        option("--source", required=True, help="the catalog table of ratings")
+        option("--seed", type=int, default=als.SEED)
+        option("--rank", type=int, default=als.Settings.rank)
+        option("--reg", type=float, default=als.Settings.reg)
+        option("--iterations", type=int, default=als.Settings.iterations)
+        return option
+
     def line_command(name: str, run: Callable) -> Callable:
         option = command(name, run)
         option("--input", required=True, help="text files, or a *.parquet table of line_id and line")
@@ -194,6 +252,14 @@ def _parser() -> argparse.ArgumentParser:
         option("--source", required=True, help="socket://HOST:PORT, kafka://BROKERS or a folder of Parquet files")
         option("--topics", required=needs_topics, help="comma-separated topics to subscribe to")
         option("--folder", required=True, help="where the job keeps its state and output, and resumes from")
+        option(
+            "--option",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="for Spark's reader, such as startingOffsets, maxOffsetsPerTrigger or maxBytesPerTrigger",
+        )
         option("--once", action="store_true", help="take what has arrived, then stop")
         return option
 
@@ -212,13 +278,17 @@ def _parser() -> argparse.ArgumentParser:
     option("--length", type=int, default=10, help="recommendations per user")
     option("--keep-fractions", action="store_true", help="compare users on exact ratings instead of whole points")
 
-    option = command("fit-model", _fit_model)
-    option("--source", required=True, help="the catalog table of ratings")
+    option = model_command("fit-model", _fit_model)
     option("--output", required=True, help="a new folder for the model")
-    option("--seed", type=int, default=als.SEED)
-    option("--rank", type=int, default=als.Settings.rank)
-    option("--reg", type=float, default=als.Settings.reg)
-    option("--iterations", type=int, default=als.Settings.iterations)
+
+    option = model_command("promote-model", _promote_model)
+    option("--folder", required=True, help="where the model is published and the decisions are recorded")
+
+    option = command("backtest", _backtest)
+    option("--source", required=True, help="the catalog table of ratings")
+    option("--bounds", type=int, nargs="+", required=True, help="epoch seconds of each period's start, then of the end")
+    option("--neighbours", type=int, default=10)
+    option("--length", type=int, default=10, help="recommendations per user")
 
     option = command("refresh-neighbours", _refresh_neighbours)
     option("--source", required=True, help="the catalog table of ratings")
@@ -266,6 +336,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--blocked", required=True, help="a Parquet table with a word column")
     option("--every-seconds", type=float, default=5, help="the time between deliveries")
 
+    option = stream_command("serve", _serve)
+    option("--start-from", required=True, help="a Parquet table of the ratings so far")
+    option("--neighbours", type=int, default=10)
+    option("--length", type=int, default=10, help="recommendations per user")
+    option("--every-seconds", type=float, default=10, help="the time between deliveries")
+
     option = stream_command("stream", _stream)
     option("job", choices=list(STREAM_JOBS))
     option("--start-from", help="a Parquet table of history, for the jobs that continue from one")

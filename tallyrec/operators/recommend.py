@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tallyrec.functions.numeric import is_finite, rank_value
 from tallyrec.operators.metrics import hit_report
 from tallyrec.operators.ranking import top_k, with_rank
-from tallyrec.operators.ratings import PAIR
+from tallyrec.operators.ratings import PAIR, history_pages, with_history
 from tallyrec.operators.similarity import USERS, Axis, nearest_neighbours
 from tallyrec.operators.skew import skew_join
 from tallyrec.operators.sparse_product import VETO, multiply
-from tallyrec.operators.windows import number_rows
+from tallyrec.operators.windows import number_rows, overall_running_total
 from tallyrec.scratch import materialize
 from tallyrec.session import side_by_side
 
@@ -84,6 +84,16 @@ def unseen_items_of_neighbours(ratings: DataFrame, neighbours: DataFrame) -> Dat
     return neighbours.join(listed, link, "left").select(*link, "cosine", unseen)
 
 
+def unseen_pages_of_neighbours(ratings: DataFrame, neighbours: DataFrame, size: int = 50) -> DataFrame:
+    """For each user, neighbour and ``page`` of their history: what the user has not rated, and ``n_seen``."""
+    link = [USERS.id, USERS.other, "page", "cosine"]
+    pages = materialize(history_pages(ratings, size).withColumn("page", F.col("page").cast("int")))
+    offered = with_history(neighbours, pages, USERS.other).select(*link, F.inline("history"))
+    marked = offered.join(ratings.select(*PAIR, F.lit(True).alias("seen")), PAIR, "left")
+    unseen = F.collect_list(F.when(F.col("seen").isNull(), F.struct("item_id", "rating")))
+    return marked.groupBy(*link).agg(F.count("seen").alias("n_seen"), F.sort_array(unseen).alias("unseen"))
+
+
 def predict_from_neighbours(pairs: DataFrame, ratings: DataFrame, neighbours: DataFrame, axis: Axis) -> DataFrame:
     """A ``prediction`` per pair: the cosine-weighted mean of its positive neighbours' ratings, if there are any."""
     near = skew_join(pairs.select(*PAIR), neighbours.where(F.col("cosine") > 0), axis.id)
@@ -114,29 +124,41 @@ def blend(item_based: DataFrame, user_based: DataFrame, n: int = 10) -> DataFram
     return with_rank(both, "user_id", [rank_sum, "item_id"])
 
 
+def popularity_chart(ratings: DataFrame) -> DataFrame:
+    """Each ``item_id`` with its ``place`` from 1: most raters first, then the smaller id.
+
+    Items are numbered among those with as many raters, and placed behind all that have more. A table of r ratings has
+    fewer than the square root of 2r distinct rater counts, which bounds what is broadcast.
+    """
+    items = materialize(ratings.groupBy("item_id").agg((-F.count("*")).alias("level")))
+    levels = overall_running_total(items.groupBy("level").count(), "level", "count", "up_to")
+    placed = number_rows(items, "level", ["item_id"], "place").join(F.broadcast(levels), "level")
+    return materialize(placed.select("item_id", (F.col("up_to") - F.col("count") + F.col("place")).alias("place")))
+
+
+def recommend_popular(taken: DataFrame, chart: DataFrame, n: int = 10) -> DataFrame:
+    """For each user in ``taken``, the first ``n`` items of the chart that they lack there, by ``rank``."""
+    # At worst a user's own items head the chart, so looking that many places further down always finds enough.
+    depth = F.col("count") + n
+    firsts = F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE)))
+    pages = taken.groupBy("user_id").count().withColumn("first", firsts).repartition("user_id", "first")
+    places = F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_PAGE - 1, depth))).alias("place")
+    popular = exclude_seen(skew_join(pages.select("user_id", places), chart, "place"), taken)
+    return top_k(popular, "user_id", ["place"], n).drop("place")
+
+
 def fill_with_popular(recommendations: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
     """Fill every user's list up to ``n`` with the most-rated items that they have neither rated nor been offered.
 
     ``source`` is 'neighbours' for the given rows and 'popular' for the added ones, which have no score.
     """
     offered = materialize(recommendations)
-    taken = offered.select(*PAIR, "rank").unionByName(ratings.select(*PAIR), allowMissingColumns=True)
-    raters = ratings.groupBy("item_id").agg((-F.count("*")).alias("fewer_raters")).withColumn("chart", F.lit(0))
-    chart = materialize(number_rows(raters, "chart", ["fewer_raters", "item_id"], "place").select("item_id", "place"))
-
-    # At worst a user's own items head the chart, so looking that many places further down always finds enough.
-    short = taken.groupBy("user_id").agg(F.count("*").alias("n_taken"), (n - F.count("rank")).alias("n_missing"))
-    depth = F.col("n_taken") + F.col("n_missing")
-    pages = short.where(F.col("n_missing") > 0).withColumn(
-        "first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE)))
-    )
-    places = pages.repartition("user_id", "first").select(
-        "user_id", F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_PAGE - 1, depth))).alias("place")
-    )
-    popular = exclude_seen(skew_join(places, chart, "place"), taken)
+    full = offered.where(F.col("rank") == n).select("user_id")
+    taken = skew_join(offered.select(*PAIR).union(ratings.select(*PAIR)), full, "user_id", "left_anti")
+    popular = recommend_popular(taken, popularity_chart(ratings), n)
 
     lists = offered.select(*PAIR, "score", F.lit("neighbours").alias("source"), F.col("rank").alias("place"))
-    fillers = popular.select(*PAIR, F.lit("popular").alias("source"), (F.col("place") + n).alias("place"))
+    fillers = popular.select(*PAIR, F.lit("popular").alias("source"), (F.col("rank") + n).alias("place"))
     return top_k(lists.unionByName(fillers, allowMissingColumns=True), "user_id", ["place"], n).drop("place")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrec.jobs.recommendations import publish_recommendations
 from tallyrec.jobs.refresh import ItemNeighbours
 from tallyrec.operators import approximate, metrics, recommend
+from tallyrec.operators.backtest import backtest
 from tallyrec.operators.components import connected_groups
 from tallyrec.operators.ratings import purchases_as_ratings, rated_since
 from tallyrec.operators.similarity import (
@@ -26,6 +27,9 @@ from tallyrec.sources.tables import drop_table, read_table
 # The start of the last week of 2024, in epoch seconds.
 LATEST_WEEK = 1_735_084_800
 
+# The starts of the quarters of 2024 and the end of the year, in epoch seconds.
+QUARTERS = (1_704_067_200, 1_711_929_600, 1_719_792_000, 1_727_740_800, 1_735_689_600)
+
 
 def _published(spark: SparkSession, data_dir: str, axis: Axis) -> DataFrame:
     """Run the publishing job between two passing catalog entries. The result's files outlive their entry."""
@@ -63,7 +67,7 @@ def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item pairs with an estimated cosine of 0.3 or more, found without most of the heavy raters' pairs."""
+    """Item pairs with a cosine of 0.3 or more, and all from 0.39, found without most of the heavy raters' pairs."""
     return approximate.similar_pairs(stored_ratings(spark, data_dir), ITEMS)
 
 
@@ -78,7 +82,7 @@ def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten near users per user, at a cost that doesn't depend on how popular their items are."""
+    """Ten near users per user, each at least nine tenths as similar as the true neighbour of that rank."""
     return approximate.near_neighbours(stored_ratings(spark, data_dir), USERS)
 
 
@@ -88,6 +92,12 @@ def user_neighbour_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame
     return recommend.unseen_items_of_neighbours(ratings, materialize(nearest_neighbours(ratings, USERS)))
 
 
+def user_neighbour_unseen_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histories of each user's ten nearest users in pages of fifty, without the items that the user has rated."""
+    ratings = stored_ratings(spark, data_dir)
+    return recommend.unseen_pages_of_neighbours(ratings, materialize(nearest_neighbours(ratings, USERS)))
+
+
 def item_cf_explained_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All item-based candidates of every user, each with the rated item that explains it best."""
     ratings = stored_ratings(spark, data_dir)
@@ -154,3 +164,8 @@ def item_cf_catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each item is recommended against how often it is rated, which shows popularity bias."""
     ratings = stored_ratings(spark, data_dir)
     return recommend.exposure(recommend.recommend(ratings, ITEMS), ratings)
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quarter of 2024, how well item-based lists and the most-rated items foresaw users' next ratings."""
+    return backtest(read_table(spark, data_dir, "ratings"), QUARTERS).withColumnRenamed("period", "quarter")

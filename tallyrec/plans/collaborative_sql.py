@@ -1,6 +1,6 @@
 """The collaborative-filtering queries in plain DuckDB SQL. They compare all pairs, so they suit only small tables."""
 
-from tallyrec.plans.ratings_sql import kept
+from tallyrec.plans.ratings_sql import USABLE, kept
 
 
 def _cosines(kind: str, source: str) -> str:
@@ -30,7 +30,7 @@ def neighbours(kind: str, source: str = "kept", k: int = 10) -> str:
 )"""
 
 
-def _recommended(kind: str, source: str = "kept", k: int = 10) -> str:
+def recommended(kind: str, source: str = "kept", k: int = 10) -> str:
     """Named subqueries ending in ``<kind>_scores`` and ``<kind>_based``, the ten best per user."""
     if kind == "item":
         proposal = "r.user_id, n.item_v AS item_id, r.item_id AS origin", "r.item_id = n.item_id"
@@ -58,7 +58,7 @@ _HOLDOUT = f"{kept()}, known AS (FROM kept WHERE split <> 'test'), held AS (FROM
 
 def _accuracy(kind: str, k: int) -> str:
     return f"""
-WITH {_HOLDOUT}, {_recommended(kind, "known", k)}
+WITH {_HOLDOUT}, {recommended(kind, "known", k)}
 SELECT *, n_hits / nullif(n_recommended, 0) AS "precision", n_hits / nullif(n_held, 0) AS recall
 FROM (
     SELECT (SELECT count(*) FROM held) AS n_held,
@@ -91,11 +91,11 @@ USER_SIMILARITY = f"WITH {kept()}, {_cosines('user', 'kept')} FROM kept_user_cos
 
 USER_NEIGHBOURS = f"WITH {kept()}, {neighbours('user')} FROM kept_user_neighbours"
 
-ITEM_CF_RECOMMENDATIONS = f"WITH {kept()}, {_recommended('item')} FROM item_based"
+ITEM_CF_RECOMMENDATIONS = f"WITH {kept()}, {recommended('item')} FROM item_based"
 
-USER_CF_RECOMMENDATIONS = f"WITH {kept()}, {_recommended('user')} FROM user_based"
+USER_CF_RECOMMENDATIONS = f"WITH {kept()}, {recommended('user')} FROM user_based"
 
-ITEM_CF_EXPLAINED_CANDIDATES = f"WITH {kept()}, {_recommended('item')} FROM item_scores"
+ITEM_CF_EXPLAINED_CANDIDATES = f"WITH {kept()}, {recommended('item')} FROM item_scores"
 
 ITEM_CF_NEIGHBOUR_TUNING = " UNION ALL ".join(f"SELECT {k} AS k, * FROM ({_accuracy('item', k)})" for k in (5, 10, 20))
 
@@ -111,7 +111,7 @@ WITH bought AS (
     FROM lineitem JOIN orders ON l_orderkey = o_orderkey
     WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND isfinite(l_quantity)
     GROUP BY o_custkey, l_partkey
-), {_recommended("item", "bought")}
+), {recommended("item", "bought")}
 FROM item_based
 """
 
@@ -156,7 +156,7 @@ FROM reached GROUP BY item_id
 """
 
 CF_BLENDED_RECOMMENDATIONS = f"""
-WITH {kept()}, {_recommended("item")}, {_recommended("user")}
+WITH {kept()}, {recommended("item")}, {recommended("user")}
 SELECT user_id, item_id, i.rank AS item_rank, u.rank AS user_rank,
     (row_number() OVER (PARTITION BY user_id ORDER BY coalesce(i.rank, 11) + coalesce(u.rank, 11), item_id))::INT
         AS rank
@@ -164,7 +164,7 @@ FROM item_based i FULL JOIN user_based u USING (user_id, item_id)
 """
 
 ITEM_CF_POPULAR_FALLBACK = f"""
-WITH {kept()}, {_recommended("item")},
+WITH {kept()}, {recommended("item")},
 unrated AS (
     FROM (FROM (SELECT DISTINCT user_id FROM kept), (SELECT item_id, count(*) AS n_raters FROM kept GROUP BY item_id))
     ANTI JOIN kept USING (user_id, item_id)
@@ -176,8 +176,52 @@ QUALIFY rank <= 10
 """
 
 ITEM_CF_CATALOG_EXPOSURE = f"""
-WITH {kept()}, {_recommended("item")}
+WITH {kept()}, {recommended("item")}
 SELECT item_id, n_raters, count(rank) AS n_recommended, count(*) FILTER (rank = 1) AS n_first
 FROM (SELECT item_id, count(*) AS n_raters FROM kept GROUP BY item_id) LEFT JOIN item_based USING (item_id)
 GROUP BY item_id, n_raters
 """
+
+USER_NEIGHBOUR_UNSEEN_PAGES = f"""
+WITH {kept()}, {neighbours("user")},
+paged AS (
+    SELECT user_id AS user_v, item_id, rating,
+        ((row_number() OVER (PARTITION BY user_id ORDER BY item_id) + 49) // 50)::INT AS page
+    FROM kept
+)
+SELECT user_id, user_v, page, cosine, count(seen) AS n_seen,
+    coalesce(list(struct_pack(item_id, rating) ORDER BY item_id) FILTER (seen IS NULL), []) AS unseen
+FROM kept_user_neighbours JOIN paged USING (user_v)
+LEFT JOIN (SELECT user_id, item_id, true AS seen FROM kept) USING (user_id, item_id)
+GROUP BY user_id, user_v, page, cosine
+"""
+
+
+def _backtest_of(quarter: int) -> str:
+    start, end = (f"epoch(DATE '2024-01-01' + INTERVAL {3 * passed} MONTH)" for passed in (quarter - 1, quarter))
+    return f"""
+WITH {kept("past", f"rated_at IS NULL OR rated_at < {start}")}, {recommended("item", "past")},
+targets AS (
+    SELECT DISTINCT user_id, item_id
+    FROM (FROM ratings WHERE {USABLE} AND rated_at >= {start} AND rated_at < {end})
+    SEMI JOIN past USING (user_id) ANTI JOIN past USING (user_id, item_id)
+),
+offered AS (
+    SELECT 'item_cf' AS method, user_id, item_id, rank FROM item_based
+    UNION ALL
+    SELECT 'popular', user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS rank
+    FROM (FROM (SELECT DISTINCT user_id FROM targets), (SELECT item_id, count(*) AS n FROM past GROUP BY item_id))
+    ANTI JOIN past USING (user_id, item_id) QUALIFY rank <= 10
+),
+methods(method) AS (VALUES ('item_cf'), ('popular')),
+users AS (
+    SELECT method, user_id, count(*) AS n, count(rank) AS hits, coalesce(sum(1 / log2(rank + 1)), 0) AS gain
+    FROM (FROM targets, methods) LEFT JOIN offered USING (method, user_id, item_id) GROUP BY method, user_id
+)
+SELECT {quarter} AS quarter, method, count(user_id) AS n_users, coalesce(sum(n), 0)::BIGINT AS n_targets,
+    coalesce(sum(hits), 0)::BIGINT AS n_hits,
+    avg(gain / list_sum([1 / log2(place + 2) FOR place IN range(least(n, 10))])) AS ndcg
+FROM methods LEFT JOIN users USING (method) GROUP BY method"""
+
+
+RECOMMENDER_BACKTEST = " UNION ALL ".join(f"FROM ({_backtest_of(quarter)})" for quarter in range(1, 5))

@@ -12,7 +12,13 @@ from tallyrec.sources.tables import read_table
 from tallyrec.streaming.expiring import EventTimeRuns, ExpiringWordCounter
 from tallyrec.streaming.landing import BlockedWordFilter, TopicLines
 from tallyrec.streaming.replay import in_scratch, replay
-from tallyrec.streaming.visitors import AudiencePerBatch, DistinctVisitors, VisitorLabels, VisitorTotals
+from tallyrec.streaming.visitors import (
+    AudiencePerBatch,
+    DistinctVisitors,
+    VisitorLabels,
+    VisitorRetention,
+    VisitorTotals,
+)
 from tallyrec.streaming.words import BatchWordCounts, HeavyWords, TrendingWords, WordTotals
 
 ARRIVAL = "received_at"
@@ -71,6 +77,11 @@ def stream_new_returning_per_batch(spark: SparkSession, data_dir: str) -> DataFr
     return replay(in_scratch(spark, AudiencePerBatch), read_table(spark, data_dir, "visitor_lines"), ARRIVAL)
 
 
+def stream_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors who were new in each minute, how many are back in each later minute."""
+    return replay(in_scratch(spark, VisitorRetention), read_table(spark, data_dir, "visitor_lines"), ARRIVAL)
+
+
 def stream_visitors_from_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor totals that start from a batch count of the history and continue on the stream."""
     lines, job = read_table(spark, data_dir, "visitor_lines"), in_scratch(spark, VisitorTotals)

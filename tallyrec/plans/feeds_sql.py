@@ -79,6 +79,15 @@ FROM (
 )
 """
 
+VISITOR_RETENTION = f"""
+WITH {_VISITOR},
+active AS (SELECT DISTINCT word, {_batch(60)} AS seen, min(seen) OVER (PARTITION BY word) AS cohort FROM visitor_words),
+sizes AS (SELECT cohort, count(DISTINCT word) AS cohort_size FROM active GROUP BY cohort)
+SELECT {_start("cohort", 60)} AS cohort_start, seen - cohort AS minutes_since, count(*) AS n_active, cohort_size,
+    n_active / cohort_size AS retention
+FROM active JOIN sizes USING (cohort) GROUP BY cohort, seen, cohort_size
+"""
+
 VISITOR_TOTALS = f"""
 WITH {_VISITOR}
 SELECT word, count(*) FILTER (received_at < TIMESTAMPTZ '2025-03-05 00:00:00+00') AS history_count, count(*) AS total,

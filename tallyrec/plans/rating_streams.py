@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrec.operators.ratings import rated_since
 from tallyrec.plans.inputs import END_OF_HISTORY
 from tallyrec.sources.tables import read_table
-from tallyrec.streaming.ratings import ItemSuggestions, ModelMonitor, RatingsUpsert
+from tallyrec.streaming.ratings import ItemSuggestions, ModelMonitor, RatingsUpsert, RecommendationServing
 from tallyrec.streaming.replay import in_scratch, replay
 
 
-def _after_history(spark: SparkSession, data_dir: str, job: type[ItemSuggestions | ModelMonitor]) -> DataFrame:
+def _after_history(
+    spark: SparkSession, data_dir: str, job: type[ItemSuggestions | ModelMonitor | RecommendationServing]
+) -> DataFrame:
     ratings, open_job = read_table(spark, data_dir, "ratings"), in_scratch(spark, job)
     open_job().start_from(ratings.where(~rated_since(END_OF_HISTORY)))
     return replay(open_job, ratings.where(rated_since(END_OF_HISTORY)))
@@ -28,3 +30,8 @@ def stream_item_cf_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_als_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily error and coverage of a model fitted on the history, which show when it needs refitting."""
     return _after_history(spark, data_dir, ModelMonitor)
+
+
+def stream_recommendation_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ten stored recommendations after the later ratings have streamed in and re-ranked them."""
+    return _after_history(spark, data_dir, RecommendationServing)

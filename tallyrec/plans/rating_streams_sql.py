@@ -30,3 +30,13 @@ FROM (
 )
 GROUP BY day_number
 """
+
+SERVED_RECOMMENDATIONS = f"""
+WITH {_HISTORY_AND_STREAM}, {neighbours("item", "history")}, {kept()},
+scores AS (
+    SELECT user_id, item_v AS item_id, sum(rating * cosine) AS score
+    FROM kept JOIN history_item_neighbours USING (item_id) GROUP BY user_id, item_v
+)
+SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id))::INT AS rank
+FROM scores ANTI JOIN kept USING (user_id, item_id) QUALIFY rank <= 10
+"""

@@ -84,6 +84,24 @@ def test_line_streams_run_from_a_folder(spark, run, tmp_path):
     assert VisitorLabels(spark, f"{tmp_path}/visitors").result().where("label = 'returning'").first().position == 4
 
 
+def test_a_rate_limit_defers_lines_and_drops_none(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(2):
+        pq.write_table(arrow_table([(number, at(0), "a")], SCHEMAS["tab_lines"]), tmp_path / "in" / f"{number}.parquet")
+    run(f"word-counts --source {tmp_path}/in --folder {tmp_path}/words --option maxBytesPerTrigger=1 --once")
+    job = BatchWordCounts(spark, f"{tmp_path}/words")
+    assert_rows(job.counts.written_by(1), [(at(0), "a", 1)])
+    assert_rows(job.result(), [(at(0), "a", 2)])
+
+
+def test_a_model_is_published_first_and_challenged_after(spark, run, tmp_path, capsys):
+    ratings = [(1, 10, 3.0, 5), (2, 10, 4.0, 5), (2, 20, 1.0, 5), (1, 20, 1.0, 9)]
+    table(spark, ratings, SCHEMAS["ratings"]).createTempView("books_rated")
+    for reg in (9, 0.01):
+        run(f"promote-model --source books_rated --folder {tmp_path} --rank 1 --iterations 5 --reg {reg}")
+    assert "true|" in capsys.readouterr().out
+
+
 def test_the_expiring_counter_subscribes_to_topics(spark, run, tmp_path):
     (tmp_path / "in").mkdir()
     messages = [(1, "news", "key", "a a", None, at(0)), (2, "other", None, "b", None, at(0))]

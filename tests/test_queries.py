@@ -25,6 +25,7 @@ QUERIES = {
     collaborative.item_neighbour_lists: collaborative_sql.ITEM_NEIGHBOUR_LISTS,
     collaborative.user_neighbours: collaborative_sql.USER_NEIGHBOURS,
     collaborative.user_neighbour_unseen_items: collaborative_sql.USER_NEIGHBOUR_UNSEEN_ITEMS,
+    collaborative.user_neighbour_unseen_pages: collaborative_sql.USER_NEIGHBOUR_UNSEEN_PAGES,
     collaborative.item_cf_explained_candidates: collaborative_sql.ITEM_CF_EXPLAINED_CANDIDATES,
     collaborative.item_neighbours_refresh: collaborative_sql.ITEM_NEIGHBOURS_REFRESH,
     collaborative.item_neighbour_groups: collaborative_sql.ITEM_NEIGHBOUR_GROUPS,
@@ -35,6 +36,7 @@ QUERIES = {
     collaborative.cf_blended_recommendations: collaborative_sql.CF_BLENDED_RECOMMENDATIONS,
     collaborative.item_cf_popular_fallback: collaborative_sql.ITEM_CF_POPULAR_FALLBACK,
     collaborative.item_cf_catalog_exposure: collaborative_sql.ITEM_CF_CATALOG_EXPOSURE,
+    collaborative.recommender_backtest: collaborative_sql.RECOMMENDER_BACKTEST,
     ratings.rating_lines_load: ratings_sql.RATING_LINES_LOAD,
     ratings.ratings_current: ratings_sql.RATINGS_CURRENT,
     ratings.rating_lines_merge: ratings_sql.RATING_LINES_MERGE,
@@ -47,6 +49,7 @@ QUERIES = {
     ratings.rating_norms: ratings_sql.RATING_NORMS,
     rating_streams.stream_ratings_upsert: rating_streams_sql.ITEM_FIGURES,
     rating_streams.stream_item_cf_suggestions: rating_streams_sql.ITEM_SUGGESTIONS,
+    rating_streams.stream_recommendation_serving: rating_streams_sql.SERVED_RECOMMENDATIONS,
     durations.duration_lines_load: durations_sql.DURATION_LINES_LOAD,
     durations.duration_trailing_sum_report: durations_sql.DURATION_TRAILING_SUM_REPORT,
     durations.duration_trailing_sum_sql: durations_sql.DURATION_TRAILING_SUM,
@@ -65,6 +68,7 @@ QUERIES = {
     feeds.stream_blocked_word_filter: feeds_sql.UNBLOCKED_WORDS,
     feeds.stream_new_or_returning_visitors: feeds_sql.VISITOR_LABELS,
     feeds.stream_new_returning_per_batch: feeds_sql.AUDIENCE_PER_BATCH,
+    feeds.stream_visitor_retention: feeds_sql.VISITOR_RETENTION,
     feeds.stream_visitors_from_backfill: feeds_sql.VISITOR_TOTALS,
     feeds.stream_topic_subscription: feeds_sql.SUBSCRIBED_LINES,
     feeds.stream_word_totals_upsert: feeds_sql.WORD_TOTALS,

@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyrec.limits import HOT_FEATURE_RATINGS
+from tallyrec.operators import als
 from tallyrec.plans import (
     collaborative,
     collaborative_sql,
@@ -17,7 +19,8 @@ from tallyrec.plans import (
     ratings,
     ratings_sql,
 )
-from tallyrec.plans.inputs import END_OF_HISTORY
+from tallyrec.plans.inputs import END_OF_HISTORY, known_and_held_out
+from tallyrec.session import session_settings
 from tests.support import assert_matches_sql, assert_rows, data_dir, duck
 
 PAIR = ["user_id", "item_id"]
@@ -25,11 +28,11 @@ PAIR = ["user_id", "item_id"]
 
 @pytest.fixture
 def run(spark):
-    return lambda query: query(spark, data_dir("sf0.01")).toArrow().to_pandas()
+    return lambda query, scale="sf0.01": query(spark, data_dir(scale)).toArrow().to_pandas()
 
 
-def exact(sql: str) -> pd.DataFrame:
-    return duck(data_dir("sf0.01"), sql).to_pandas()
+def exact(sql: str, scale: str = "sf0.01") -> pd.DataFrame:
+    return duck(data_dir(scale), sql).to_pandas()
 
 
 def rmse(errors) -> float:
@@ -79,16 +82,20 @@ def test_the_random_split_keeps_every_rating_and_its_shares(run, kept):
 
 
 def test_estimated_item_pairs_include_all_strong_ones(run):
-    true = exact(collaborative_sql.ITEM_SIMILARITY).query("item_id < item_v").set_index(["item_id", "item_v"]).cosine
-    found = run(collaborative.item_similarity_approx).set_index(["item_id", "item_v"]).cosine
+    true = exact(f"FROM ({collaborative_sql.ITEM_SIMILARITY}) WHERE item_id < item_v AND cosine >= 0.2", "sf0.1")
+    true = true.set_index(["item_id", "item_v"]).cosine
+    found = run(collaborative.item_similarity_approx, "sf0.1").set_index(["item_id", "item_v"]).cosine
     assert found.index.is_unique and set(true[true >= 0.4].index) <= set(found.index)
     assert found.min() >= 0.3 and abs(found - true[found.index]).max() <= 0.1
 
 
-def test_near_users_are_nearly_the_nearest(run):
-    found = run(collaborative.user_neighbours_approx)
-    best = exact(collaborative_sql.USER_NEIGHBOURS).query("cosine > 0")
-    true = found.merge(exact(collaborative_sql.USER_SIMILARITY), how="left", on=["user_id", "user_v"]).cosine_y
+def test_near_users_are_nearly_the_nearest_when_many_items_count_as_popular(spark, run):
+    with session_settings(spark, {HOT_FEATURE_RATINGS.key: 200}):
+        found = run(collaborative.user_neighbours_approx, "sf0.1")
+    best = exact(collaborative_sql.USER_NEIGHBOURS, "sf0.1").query("cosine > 0")
+    true = found.merge(exact(collaborative_sql.USER_SIMILARITY, "sf0.1"), how="left", on=["user_id", "user_v"]).cosine_y
+    by_rank = best.merge(found, how="left", on=["user_id", "rank"])
+    assert (by_rank.cosine_y >= 0.9 * by_rank.cosine_x - 1e-8).all()
     assert found.cosine.tolist() == pytest.approx(true.tolist()) and found.cosine.min() > 0
     assert found.cosine.sum() >= 0.9 * best.cosine.sum() and found.user_id.nunique() >= 0.95 * best.user_id.nunique()
     assert_ranked(found, "cosine")
@@ -150,11 +157,32 @@ def test_newcomers_get_well_liked_items_that_they_have_not_rated(run, kept):
     assert kept.groupby("item_id").rating.mean()[found.item_id].mean() >= kept.rating.mean() + 0.4
 
 
-def test_model_accuracy_counts_ten_recommendations_per_judged_user(run, kept):
+def test_model_accuracy_counts_ten_recommendations_per_judged_user(spark, run, kept):
     held, known = kept.query("split == 'test'"), kept.query("split != 'test'")
     (report,) = run(factors.als_holdout_accuracy).itertuples()
     assert (report.n_held, report.n_recommended) == (len(held), 10 * len(set(held.user_id) & set(known.user_id)))
     assert 0 < report.precision == report.n_hits / report.n_recommended
+    assert report.recall == report.n_hits / len(held)
+
+    model = als.fit(known_and_held_out(spark, data_dir("sf0.01"))[0])
+    users, items = (side.toArrow().to_pandas() for side in (model.users, model.items))
+    scores = np.stack(users.features).astype(float) @ np.stack(items.features).astype(float).T
+    scores = pd.DataFrame(scores, users.user_id, items.item_id).stack().drop(pd.MultiIndex.from_frame(known[PAIR]))
+    offered = scores.sort_index().sort_values(ascending=False, kind="stable").groupby("user_id").head(10)
+    assert report.n_hits == len(offered.reset_index().merge(held, on=PAIR))
+
+
+def test_the_better_of_two_good_models_is_served(run, kept):
+    found, known = run(factors.als_model_promotion), kept.query("split != 'test'")
+    assert len(found.merge(kept, on=[*PAIR, "rating"])) == len(found) == (kept.split == "test").sum()
+    for name, fitted in (("old_prediction", known[~(known.rated_at >= END_OF_HISTORY)]), ("new_prediction", known)):
+        scored = found[found.user_id.isin(fitted.user_id) & found.item_id.isin(fitted.item_id)]
+        assert found[name].dropna().index.equals(scored.index)
+        assert rmse(scored[name] - scored.rating) < 0.9 * rmse(fitted.rating.mean() - scored.rating)
+    both = found.dropna()
+    promoted = rmse(both.new_prediction - both.rating) < rmse(both.old_prediction - both.rating)
+    assert (found.promoted == promoted).all()
+    assert found.served_prediction.equals(found.new_prediction if promoted else found.old_prediction)
 
 
 def test_similar_items_follow_the_returned_features(run, kept):

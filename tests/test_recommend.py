@@ -1,15 +1,20 @@
+import math
+
 import pytest
 
 from tallyrec.limits import TILE_PRODUCTS
 from tallyrec.operators import recommend
+from tallyrec.operators.backtest import backtest
+from tallyrec.operators.metrics import prediction_report
 from tallyrec.operators.ratings import purchases_as_ratings
-from tallyrec.operators.similarity import ITEMS, USERS, nearest_neighbours
+from tallyrec.operators.similarity import ITEMS, USERS, mutual_links, nearest_neighbours, neighbour_lists
 from tallyrec.session import session_settings
 from tallyrec.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.support import RATINGS, assert_rows, odd_ratings, table
 
 SMALL = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 30, 2.0), (3, 20, 4.0), (3, 30, 4.0), (3, 40, 3.0)]
+NEIGHBOURS = "item_id bigint, item_v bigint, cosine double, rank int"
 LISTS = "user_id bigint, item_id bigint, score double, rank int"
 
 
@@ -64,3 +69,48 @@ def test_purchases_are_rated_by_their_largest_usable_quantity(spark):
     orders = table(spark, [(1, 7), (2, 7), (3, None)], SCHEMAS["orders"])
     lines = [(1, 5, 10.0), (2, 5, 10.5), (2, 5, float("nan")), (2, None, 1.0), (3, 5, 1.0), (4, 5, 1.0), (1, 6, None)]
     assert_rows(purchases_as_ratings(orders, table(spark, lines, SCHEMAS["lineitem"])), [(7, 5, 2.0)])
+
+
+def test_exposure_counts_raters_offers_and_first_places(spark):
+    offered = table(spark, [(1, 30, 2.0, 1), (1, 40, 1.0, 2), (2, 40, 3.0, 1)], LISTS)
+    found = recommend.exposure(offered, table(spark, SMALL, RATINGS))
+    assert_rows(found, [(10, 2, 0, 0), (20, 2, 0, 0), (30, 2, 1, 1), (40, 1, 2, 1)])
+
+
+def test_what_neighbours_have_seen_comes_whole_or_in_pages(spark):
+    ratings = table(spark, [*SMALL, (4, 10, 0.0)], RATINGS)
+    neighbours = table(spark, [(1, 3, 0.5, 1), (1, 4, 0.25, 2)], NEIGHBOURS.replace("item", "user"))
+    whole = [(1, 3, 0.5, [(30, 4.0), (40, 3.0)]), (1, 4, 0.25, [])]
+    assert_rows(recommend.unseen_items_of_neighbours(ratings, neighbours), whole)
+    pages = [(1, 3, 1, 0.5, 1, [(30, 4.0)]), (1, 3, 2, 0.5, 0, [(40, 3.0)]), (1, 4, 1, 0.25, 1, [])]
+    assert_rows(recommend.unseen_pages_of_neighbours(ratings, neighbours, size=2), pages)
+
+
+def test_predictions_weigh_positive_neighbours_and_are_measured_against_the_mean(spark):
+    ratings, held_out = table(spark, SMALL[:3], RATINGS), table(spark, [(1, 30, 5.0), (2, 40, 1.0)], RATINGS)
+    neighbours = table(spark, [(30, 10, 0.75, 1), (30, 20, 0.25, 2), (40, 10, -0.5, 1)], NEIGHBOURS)
+    predictions = recommend.predict_from_neighbours(held_out, ratings, neighbours, ITEMS)
+    assert_rows(predictions, [(1, 30, 4.5)])
+    assert_rows(prediction_report(predictions, held_out, ratings), [(2, 1, 0.5, 1.0, 50.0)])
+
+
+def test_more_neighbours_find_more_held_out_ratings(spark):
+    held_out = table(spark, [(1, 30, 1.0), (1, 99, 1.0)], RATINGS)
+    found = recommend.accuracy_by_neighbour_count(table(spark, SMALL, RATINGS), held_out, ITEMS, (1, 10))
+    assert_rows(found, [(1, 2, 1, 0, 0.0, 0.0), (10, 2, 2, 1, 0.5, 0.5)])
+
+
+def test_lists_keep_their_order_and_links_must_be_mutual_and_positive(spark):
+    rows = [(1, 2, 0.5, 2), (1, 3, 0.75, 1), (2, 1, 0.5, 1), (3, 4, 0.0, 1), (4, 3, 0.0, 1)]
+    neighbours = table(spark, rows, NEIGHBOURS)
+    assert_rows(neighbour_lists(neighbours, ITEMS).where("item_id < 3"), [(1, [(3, 0.75), (2, 0.5)]), (2, [(1, 0.5)])])
+    assert_rows(mutual_links(neighbours, ITEMS), [(1, 2)])
+
+
+def test_a_backtest_judges_only_first_ratings_by_known_users(spark):
+    later = [(1, 40, 1.0, 10), (1, 40, 2.0, 11), (1, 10, 1.0, 10), (3, 99, 1.0, 19), (9, 10, 1.0, 10)]
+    ratings = table(spark, [(*row, None) for row in SMALL] + later, SCHEMAS["ratings"])
+    second_place = 1 / math.log2(3)
+    expected = [(1, method, 2, 2, 1, second_place / 2) for method in ("item_cf", "popular")]
+    expected += [(2, method, 0, 0, 0, None) for method in ("item_cf", "popular")]
+    assert_rows(backtest(ratings, [10, 20, 30]), expected)
