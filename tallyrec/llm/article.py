@@ -65,7 +65,7 @@ def _furniture(page: Page) -> list[Element]:
 
 
 def _first_body(page: Page, left: list[int], prose: list[int]) -> list[int]:
-    """The first container with a good share of the prose, with those that continue it and the headline above."""
+    """The first container with a good share of the prose, with those that continue it, from the headline on."""
     container: dict[Element, Element] = {}
     for element in reversed(page.elements):
         gathers = element.tag in CONTAINER_TAGS and element.end - element.first > 1
@@ -78,12 +78,13 @@ def _first_body(page: Page, left: list[int], prose: list[int]) -> list[int]:
         weights[holder] += prose[number] / (4 if headline is not None and holder.end <= headline else 1)
     enough = max(weights.values()) / 3
     body = next(holder for holder, weight in weights.items() if weight >= enough)
+    has_headline = headline is not None and body.first <= headline < body.end
 
     def continues(other: Element) -> bool:
-        alike = (other.parent, other.tag, other.style) == (body.parent, body.tag, body.style)
-        around = other.first <= body.first and body.end <= other.end
-        return alike and bool(body.style or body.tag == "section") or (alike or around) and weights[other] >= enough
+        if (other.parent, other.tag, other.style) == (body.parent, body.tag, body.style) and other is not body:
+            return bool(body.style) or not has_headline and (body.tag == "section" or weights[other] >= enough)
+        return other.first <= body.first and body.end <= other.end and weights[other] >= enough
 
     parts = [holder for holder in weights if continues(holder)]
     first, end = min(part.first for part in parts), max(part.end for part in parts)
-    return [number for number in left if first <= number < end or number == headline and number < first]
+    return [number for number in left if min(first, first if headline is None else headline) <= number < end]

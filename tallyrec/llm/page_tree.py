@@ -7,10 +7,11 @@ from html import unescape
 import xxhash
 
 BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead
+    tr ul""".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Inline elements whose content is never part of the text.
@@ -25,8 +26,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog discussion disqus footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond share sharing sidebar social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    newsletter notice pager pagination popup promo recommended related replies reply respond share sharing sidebar
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -86,14 +87,18 @@ class Page:
             self._unseen[tag] += 1
             return
         style, cues = _read_attributes(attributes) if attributes else ("", set())
+        if tag in HEADING_TAGS or self._open["pre"]:
+            # A heading's id repeats its words, and classes in source code name its syntax.
+            cues &= {"hidden"}
         if tag in BLOCK_TAGS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in IMPLIED_ENDS.get(tag, ()):
                 self._close()
             cues |= {tag} & FURNITURE_TAGS
-            # The header of an article is its headline.
-            is_furniture = bool(cues - {"header"} if self._open["article"] else cues)
-            self._current = Element(tag, style, is_furniture, self._current, len(self.blocks))
+            # Within an article, a header is its headline and a further article is a comment or a teaser.
+            if self._open["article"]:
+                cues = (cues - {"header"}) | ({tag} & {"article"})
+            self._current = Element(tag, style, bool(cues), self._current, len(self.blocks))
             self._open[tag] += 1
         elif tag == "hr":
             self._end_block()

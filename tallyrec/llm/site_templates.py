@@ -1,7 +1,7 @@
 """Main text of web pages, by removal of each site's template.
 
 Every block element's subtree is hashed. Spark counts on how many distinct pages of its host each hash occurs, and the
-subtrees that recur are deleted. Only hashes are shuffled for the count, with partial sums, so a host may be of any size.
+subtrees that recur are deleted. Only hashes are shuffled, with partial sums, so a host may be of any size.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyrec.limits import Limit
 from tallyrec.llm.article import article_blocks, content_blocks
 from tallyrec.llm.columns import spare_name, text_cuts, whole_text, with_fields
-from tallyrec.llm.page_tree import Page
+from tallyrec.llm.page_tree import HEADING_TAGS, Page
 from tallyrec.operators.skew import skew_join
 from tallyrec.scratch import materialize
 
@@ -24,7 +24,7 @@ from tallyrec.scratch import materialize
 BROADCAST_TEMPLATES = Limit("spark.tallyrec.llm.broadcastTemplates", 4_000_000)
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 li p pre".split())
+_PROSE_TAGS = HEADING_TAGS | {"blockquote", "li", "p", "pre"}
 _OUTLINE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())})
 
 

@@ -42,6 +42,15 @@ def alone(html: str) -> list[str]:
             f'<div class="q3"><div class="q4"><p>ann</p><p>{OTHER}</p></div></div>',
             ["T", ONE, "short", TWO, "end"],
         ),
+        (
+            f"<table><tr><td><p>{OTHER}<p>more<td><h1>T</h1><p>{ONE}<td><p>{TWO}<p>{OTHER}</table>",
+            ["T", ONE],
+        ),
+        (
+            f'<article><h2 id="social-life">T</h2><pre><span class="comment"># x</span></pre><p>{ONE}</p>'
+            f"<article>{OTHER}</article></article>",
+            ["T", "# x", ONE],
+        ),
         ("<nav>only a menu</nav>", []),
     ],
 )
