@@ -3,6 +3,8 @@
 Each byte stands as one printable character, each token is a piece scored by its negative rank, and the normaliser is
 the identity. Sentencepiece then merges the best-scored neighbours first, leftmost on a tie, which is byte-level BPE.
 Nothing is trained, and nothing is shuffled: every task loads the model, about a megabyte, and works on its own rows.
+
+Which characters are letters or digits follows the Unicode version of the installed ``regex`` package.
 """
 
 import base64

@@ -52,7 +52,7 @@ def text_cuts(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return cuts(pc.binary_length(texts), limit)
 
 
-def map_texts(text: Column | str, returns: pa.DataType, prepare: Callable[[], Callable[[pa.Array], pa.Array]]) -> Column:
+def map_texts(text: str, returns: pa.DataType, prepare: Callable[[], Callable[[pa.Array], pa.Array]]) -> Column:
     """A column computed from whole texts, slice by slice. A null text is passed as empty.
 
     :param prepare: called once in each task. It returns the function that turns a slice into its results.

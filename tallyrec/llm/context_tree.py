@@ -114,7 +114,7 @@ def _parents(nodes: _Nodes, shift: int = 8) -> tuple[_Nodes, np.ndarray]:
 
 
 def _weight_subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, _Nodes]]:
-    """For each of the eight bits: every gram's decision, its bit, that bit's probability at depth 2, and those nodes."""
+    """For each bit of a byte: every gram's decision, its bit, that bit's probability at depth 2, and those nodes."""
     symbol, context = np.divmod(grams["gram"].to_numpy(), 256**depth)
     count = grams["count"].to_numpy()
     for later_bits in reversed(range(8)):
@@ -135,7 +135,7 @@ def _weight_subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray,
 
 
 def _weight_top(summaries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """By decision and nearest byte: what depths 0 and 1 add to each bit's probability, and the share left to depth 2."""
+    """By decision and nearest byte: what depths 0 and 1 add to each bit's probability, and the share of depth 2."""
     key, zeros, ones, log_sum = (column.to_numpy() for column in summaries.columns)
     seen, log_children = np.zeros((256, 256, 2)), np.zeros((256, 256))
     seen[np.divmod(key, 256)] = np.column_stack([zeros, ones])

@@ -8,6 +8,7 @@ by the same new value. Windows of the plain words are joined too, which finds co
 A Bloom filter of fixed size stops nearly all windows in the task that makes them, so the corpus is not shuffled.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +35,8 @@ UNITS = """
 
 # Words that open sentences, and so are capitalised without being names.
 SENTENCE_OPENERS = """
-    a after an and as at before but by calculate each find for from given he her his how if in it its of on she so suppose
-    that the their then there these they this to we what when where which while who why with you
+    a after an and as at before but by calculate each find for from given he her his how if in it its of on she so
+    suppose that the their then there these they this to we what when where which while who why with you
 """.split()
 
 # Tokens are handled as 64-bit hashes, among which these small numbers stand for the placeholders.
@@ -54,9 +55,10 @@ def find_leaks(
     if its template matches, its slots are consistent, and ``window`` of its words are the item's, or all that the item
     has outside its slots. An item shorter than the window must match whole.
 
-    Returns ``doc_id``, ``text_hash``, ``item_id`` and, for the longest such passage, its ``first_token`` in the document
-    from 0, ``n_tokens`` and ``n_changed``, the slots that hold another value. Null and empty texts match nothing, and
-    rows that repeat both id and text count once; null is an id like any other. Other columns are ignored.
+    Returns ``doc_id``, ``text_hash``, ``item_id`` and, for the longest such passage, its ``first_token`` from 0,
+    ``n_tokens`` and ``n_changed``, the slots that hold another value; of equal passages, the earliest. Null and empty
+    texts match nothing, and rows that repeat both id and text count once; null is an id like any other. Other columns
+    are ignored, and if either table is empty there are no leaks.
 
     :param benchmark: ``item_id`` and ``text``.
     :param min_item_tokens: items with fewer tokens, such as "Yes", identify nothing and are not searched for.
@@ -77,8 +79,9 @@ def find_leaks(
     enough_words = F.col("n_tokens") - F.col("n_changed") >= F.least("n_fixed", F.lit(window))
     leaks = _passages(hits).where(F.col("verbatim") | enough_words & (F.col("n_conflicts") <= max_conflicts))
     longest = F.min(F.struct(-F.col("n_tokens"), "n_changed", "first_token", "n_tokens")).alias("longest")
-    pairs = leaks.groupBy("doc_id", "text_hash", "item_id").agg(longest)
-    return pairs.select("doc_id", "text_hash", "item_id", "longest.first_token", "longest.n_tokens", "longest.n_changed")
+    pair = ["doc_id", "text_hash", "item_id"]
+    figures = ["longest.first_token", "longest.n_tokens", "longest.n_changed"]
+    return leaks.groupBy(pair).agg(longest).select(*pair, *figures)
 
 
 def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def _is_slot(token: Column) -> Column:
     return token.between(_NUMBER, _UNIT)
 
 
-def _count(values: Column, condition) -> Column:
+def _count(values: Column, condition: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(values, condition))
 
 
@@ -151,21 +154,24 @@ def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
 
     windows = reduce(DataFrame.union, map(of_width, widths))
     tokens = [_cut("words", F.col("width")).alias("expected"), _cut("template", F.col("width")).alias("kind")]
-    return windows.select("key", "item_id", "item_hash", "n_fixed", F.col("start").alias("item_start"), *tokens).distinct()
+    item_start = F.col("start").alias("item_start")
+    return windows.select("key", "item_id", "item_hash", "n_fixed", item_start, *tokens).distinct()
 
 
 def _probably_among(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The windows whose key is wanted, and a few others. Each key sets three bits of one cell of the filter."""
     cell = F.shiftrightunsigned("key", 18) % _FILTER_CELLS
-    bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key >> 6 & 63)) | shiftleft(1L, int(key >> 12 & 63))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {skipped} & 63))" for skipped in (0, 6, 12)))
     cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    return windows.join(F.broadcast(cells), (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits), "left_semi")
+    all_set = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return windows.join(F.broadcast(cells), all_set, "left_semi")
 
 
 def _passages(hits: DataFrame) -> DataFrame:
     """Merge the windows that align a document with an item at one offset. No group outgrows its item."""
     width = F.size("expected")
-    hits = hits.withColumns({"found": F.slice("found", 1, width), "place": F.sequence("start", F.col("start") + width - 1)})
+    places = F.sequence("start", F.col("start") + width - 1)
+    hits = hits.withColumns({"found": F.slice("found", 1, width), "place": places})
     aligned = hits.withColumns(
         {"offset": F.col("start") - F.col("item_start"), "verbatim": F.col("found") == F.col("expected")}
     ).withColumn("token", F.explode(F.arrays_zip("place", "kind", "expected", "found")))

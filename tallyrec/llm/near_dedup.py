@@ -61,7 +61,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, columns untouched. A row that repeats id and text stays once."""
+    """The rows that :func:`near_duplicate_groups` keeps, columns untouched. Rows of one id and text stay once."""
     name = spare_name(documents, "id")
     verdicts = near_duplicate_groups(documents, likeness).groupBy(F.col("doc_id").alias(name))
     verdicts = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
@@ -72,11 +72,12 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     repeated = surplus.where("kept").select(name)
     if repeated.isEmpty():
         return single
-    return single.union(documents.join(materialize(repeated), is_listed, "left_semi").dropDuplicates(["doc_id", "text"]))
+    copies = documents.join(materialize(repeated), is_listed, "left_semi")
+    return single.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The members of all buckets that have several: ``bucket``, ``id``, ``weight``, and the ``label`` of their group."""
+    """The members of all buckets that have several: ``bucket``, ``id``, ``weight``, and their group's ``label``."""
     weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
     members = originals.select(F.explode("buckets").alias("bucket"), "id", weight)
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))

@@ -2,7 +2,7 @@
 
 One Aho-Corasick pass over a text finds its anchors: at-signs, URL schemes, digits, and cues such as "IBAN". Each anchor
 names a small parser, which walks outwards to the boundaries of a value and validates it. No parser looks at text
-without an anchor, and none reads a stretch twice, so the cost is linear even on hostile input. Nothing is shuffled.
+without an anchor, and each takes up where its last match ended, so the cost is linear. Nothing is shuffled.
 """
 
 import ipaddress
@@ -79,6 +79,7 @@ def _cued(kind: str, cues: tuple[str, ...], value: str, valid: Callable[[str], b
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _MAILBOX = _ALPHANUMERIC + "._%+-"
+_PHONE_CUES = ("tel", "telephone", "phone", "mobile", "fax")
 _SECRET_CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "apiKey")
 
 PARSERS = (
@@ -94,7 +95,7 @@ PARSERS = (
     ),
     Parser("url_login", ("://",), r"[A-Za-z0-9]++://(?P<value>[^\s/:@]++:[^\s/@]++)@", leftwards=_ALPHANUMERIC),
     Parser("ipv6", (":",), r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)", _is_ipv6, string.hexdigits),
-    _cued("local_phone", ("tel", "telephone", "phone", "mobile", "fax"), r"[(0-9][ ().0-9-]{5,20}[0-9]", _has_digits(7, 15)),
+    _cued("local_phone", _PHONE_CUES, r"[(0-9][ ().0-9-]{5,20}[0-9]", _has_digits(7, 15)),
     _cued("iban", ("iban",), r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _is_iban),
     _cued("account", ("account", "acct"), r"[0-9](?:[ -]?[0-9]){5,19}"),
     _cued("ssn", ("ssn", "social security"), r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
@@ -170,7 +171,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace the ``spans`` of each text by tags such as ``[EMAIL]``. Overlapping spans share the first one's tag."""
+    """Replace each text's ``spans`` by tags such as ``[EMAIL]``. Overlaps take the first tag, and null stays null."""
 
     def replace(text: str, spans: list[dict]) -> str:
         pieces, done = [], 0

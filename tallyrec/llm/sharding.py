@@ -35,7 +35,7 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def shard_of(key: str, shards: int) -> Column:
-    """The shard, from 0, of each value of column ``key``. Keys count as text, so their type may widen. Null is a key."""
+    """The shard, from 0, of each value of column ``key``, null included. Keys count as text, so a type may widen."""
     if not 1 <= shards < 2**31:
         raise ValueError(f"the number of shards must be from 1 to 2**31 - 1, not {shards}")
 

@@ -93,6 +93,7 @@ def write_archives(
         for first in records:
             yield from _batches(_write_archive(chain([first], records), folder, archive_bytes, level), INDEX)
 
+    files.make_folder(pages.sparkSession, folder)
     index = skew_join(rows, originals, "sha1", "left", keys_like=digests).mapInArrow(write, from_arrow_schema(INDEX))
     index.write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
@@ -122,6 +123,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return names.repartition(partitions_for(spark, names.count())).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
+def _storage(folder: str) -> tuple[FileSystem, str]:
+    """Hadoop and Arrow have different names for the scheme of S3."""
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for row in rows:
@@ -150,8 +156,9 @@ def _record_id(page_id: int | None, digest: str) -> str:
 def _page_record(page: dict, date: str) -> bytes:
     digest = base64.b32encode(page["sha1"]).decode()
     is_revisit = page["original"] not in (None, page["page_id"])
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])})
-    block = http if is_revisit else http + page["payload"]
+    payload = page["payload"]
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    block = http if is_revisit else http + payload
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], digest),
@@ -186,7 +193,7 @@ def _write_archive(records: Iterator[tuple], folder: str, limit: int, level: int
     dictionary = _train([record for _, record in opening], level)
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
 
-    system, path = FileSystem.from_uri(folder)
+    system, path = _storage(folder)
     name = f"{uuid.uuid4().hex}.warc.zst"
     with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=SLICE_BYTES) as archive:
         offset = archive.write(DICTIONARY_FRAME + struct.pack("<I", len(dictionary)) + dictionary.as_bytes())
@@ -199,7 +206,7 @@ def _write_archive(records: Iterator[tuple], folder: str, limit: int, level: int
 
 
 def _read_archive(folder: str, name: str, size: int) -> Iterator[dict]:
-    system, path = FileSystem.from_uri(folder)
+    system, path = _storage(folder)
     with system.open_input_file(f"{path}/{name}") as archive:
         if archive.size() != size:
             raise ValueError(f"{name} has {archive.size()} bytes instead of {size}")

@@ -35,7 +35,7 @@ def prose(seed: int, n_words: int) -> str:
 def odd_documents() -> list[tuple]:
     """Null, empty, blank, foreign and very long texts, a repeated row, a 64-bit id, a negative one and a null one."""
     texts = [None, "", " \t\n\r\x0b\x0c", "one", "Two WORDS", "É é x y \x00 😀 中文\r\n\r\nend\n", prose(0, 200_000)]
-    return [*enumerate(texts), (7, prose(1, 70)), (7, prose(1, 70)), (2**40, prose(2, 60)), (-3, "neg"), (None, "no id")]
+    return [*enumerate(texts), *[(7, prose(1, 70))] * 2, (2**40, prose(2, 60)), (-3, "neg"), (None, "no id")]
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:
@@ -46,7 +46,7 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 def with_clutter(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns of these names, one with a dot in its name, one that can't be hashed, and likely working names."""
-    clutter = {name: F.lit("clutter") for name in (*names, "a.b", "count", "id", "key", "_record_0", "_id_0", "_page_0")}
+    clutter = dict.fromkeys([*names, "a.b", "count", "id", "key", "_record_0", "_id_0", "_page_0"], F.lit("clutter"))
     return rows.withColumns(clutter | {"tags": F.create_map(F.lit("k"), F.lit(1))})
 
 

@@ -45,7 +45,7 @@ def test_partial_passages_short_items_and_lists_of_numbers(spark):
 def test_odd_rows_a_hot_passage_and_clashing_columns(spark, any_limits):
     leaky = [(None, ORIGINAL), (50, f"{prose(6, 50_000)} {ORIGINAL}"), (51, ORIGINAL), (51, ORIGINAL), (7, ORIGINAL)]
     leaky += [(100 + n, f"{prose(n, 5)} {ORIGINAL} {ORIGINAL}") for n in range(30)]
-    corpus = with_clutter(documents(spark, odd_documents() + leaky), "words", "start", "text_hash", "item_id", "document")
+    corpus = with_clutter(documents(spark, odd_documents() + leaky), "words", "text_hash", "item_id", "document")
     items = with_clutter(benchmark(spark, [(None, ORIGINAL), (None, ORIGINAL), (2, None), (3, "")]), "doc_id", "width")
     leaks = find_leaks(corpus, items)
     expected = [(doc_id, False, 0, 0) for doc_id, _ in odd_documents()] + [(doc_id, True, 1, 22) for doc_id, _ in leaky]

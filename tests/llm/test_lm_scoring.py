@@ -63,8 +63,8 @@ def test_scores_equal_those_of_sequential_weighting_however_the_work_is_cut(spar
 
 
 def test_the_bytes_after_any_context_have_a_total_probability_of_one(spark):
-    draw = random.Random(1)
-    counts = [(byte << 24 | context, draw.choice([0, 0, 1, most])) for context, most in [(5, 9), (6, 10**13)] for byte in range(256)]
+    draw, most = random.Random(1), {5: 9, 6: 10**13}
+    counts = [(byte << 24 | context, draw.choice([0, 0, 1, most[context]])) for context in most for byte in range(256)]
     found = log10_probabilities(table(spark, counts, "gram long, count long"), 3)
     assert_rows(found.groupBy(F.col("gram") % 256).agg(F.sum(F.pow(10, "log10_p"))), [(5, 1.0), (6, 1.0)])
 

@@ -31,11 +31,11 @@ def scan_with_patterns(text: str) -> list[tuple]:
         (r"[0-9]([\x20-]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(value)),
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     ]
-    found = [(m.start(), n, m.end()) for n, (shape, ok) in enumerate(rules) for m in re.finditer(shape, text) if ok(m[0])]
+    found = [(m.start(), n, m.end()) for n, (r, ok) in enumerate(rules) for m in re.finditer(r, text) if ok(m[0])]
     return [(BASE_KINDS[number], start, end) for start, number, end in sorted(found)]
 
 
-PIECES = ["@", ".", "-", "+", " ", "(", ")", "a", "é", "😀", "0", "1", "25", "256", "0007", "4111", "1111", "1.2.3", "x.org"]
+PIECES = [*"@.-+ ()aé😀01", "25", "256", "0007", "4111", "1111", "1.2.3", "x.org"]
 
 
 @settings(max_examples=1500, deadline=None, database=None)

@@ -43,8 +43,8 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, fold
     docs = with_clutter(documents(spark, odd_documents()), "kept", "n_tokens", "decoded", "keep", "text_hash")
     docs = docs.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")})
     found = stage(spark, docs, folder)
-    survivors = {"quality_rules": 4, "line_dedup": len(odd_documents()) - 3, "minhash_near_dedup": len(odd_documents()) - 1}
-    assert found.count() == survivors.get(name, len(odd_documents()))
+    lost = {"quality_rules": 8, "line_dedup": 3, "minhash_near_dedup": 1}
+    assert found.count() == len(odd_documents()) - lost.get(name, 0)
     assert name == "byte_level_bpe" or found.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), folder).collect() == []
 

@@ -28,7 +28,8 @@ def ids(spark, values):
 
 def test_odd_rows_without_trusted_text_are_judged_by_the_plain_rules(spark):
     distinct = [f"w{n}" for n in range(50)]
-    edge_cases = [distinct, distinct[:49], ["a"] * 25 + distinct[:25], ["a"] * 26 + distinct[:25], ["#a|\n#a|\n \n \n#a| "]]
+    edge_cases = [distinct, distinct[:49], ["a"] * 25 + distinct[:25], ["a"] * 26 + distinct[:25]]
+    edge_cases.append(["#a|\n#a|\n \n \n#a| "])
     rows = odd_documents() + [(20 + n, " ".join(words)) for n, words in enumerate(edge_cases)]
     cluttered = with_clutter(documents(spark, rows), "kept", "n_words", "trusted")
     found = judge_quality(cluttered, fit_log_ratios(cluttered, ids(spark, [None, 12345])))

@@ -17,7 +17,7 @@ def digest(html: str | None) -> str:
 
 
 def site(n_pages: int) -> list[tuple]:
-    return [(n, f"https://site.example/{n}", f"<nav>{prose(0, 150)}</nav><p>{prose(n, 20)}</p>") for n in range(n_pages)]
+    return [(n, f"http://a.example/{n}", f"<nav>{prose(0, 150)}</nav><p>{prose(n, 20)}</p>") for n in range(n_pages)]
 
 
 def test_odd_pages_come_back_whole(spark, tmp_path, any_limits):
@@ -52,7 +52,8 @@ def test_each_record_is_one_frame_behind_a_dictionary_that_pays(spark, tmp_path)
 
 def test_archives_roll_over_and_leftovers_of_failed_tasks_are_ignored(spark, tmp_path):
     pages = [*site(40), (40, "http://x.example/a b\r\nWARC-Type: x", "tiny"), (41, "u", "tiny")]
-    index = write_archives(table(spark, pages, PAGES).coalesce(1), str(tmp_path), min_revisit_bytes=5, archive_bytes=4_000)
+    rows = table(spark, pages, PAGES).coalesce(1)
+    index = write_archives(rows, str(tmp_path), min_revisit_bytes=5, archive_bytes=4_000)
     (tmp_path / "abandoned.warc.zst").write_bytes(b"half a file")
     assert index.select("archive").distinct().count() > 2
     expected = [(n, url.replace(" ", "%20").replace("\r\n", "%0D%0A"), "response") for n, url, _ in pages]
