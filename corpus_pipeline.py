@@ -5,13 +5,17 @@ the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last
 whatever those are named and whichever hold nulls, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrec.jobs.loads import write_folder
 from tallyrec.llm import bpe, decontamination, line_dedup, near_dedup, quality
 from tallyrec.llm.columns import whole_text
 from tallyrec.llm.tables import public_vocabulary, read_table, spread, trusted_ids
-from tallyrec.scratch import materialize
+from tallyrec.scratch import scratch_path, scratch_scope
+from tallyrec.session import session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +61,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_folder(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder that holds the tables")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    session = session_builder("corpus-pipeline").config("spark.ui.enabled", False).getOrCreate()
+    run(session, options.data).write.parquet(options.output)
