@@ -42,6 +42,9 @@ SENTENCE_OPENERS = """
 # Tokens are handled as 64-bit hashes, among which these small numbers stand for the placeholders.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 
+_VIEWS = ("words", "template")
+_STRETCH = 128
+
 # The Bloom filter has at most this many 64-bit cells. It passes about 1% of the windows at ten million keys.
 _FILTER_CELLS = 1 << 21
 
@@ -112,7 +115,7 @@ def _count(values: Column, condition: Callable[[Column], Column]) -> Column:
 
 
 def _cut(tokens: str, width: Column) -> Column:
-    return F.slice(tokens, F.col("start") + 1, width)
+    return F.slice(tokens, F.col("at") + 1, width)
 
 
 def _canonical(rows: DataFrame, id_column: str, hash_column: str) -> DataFrame:
@@ -134,14 +137,26 @@ def _canonical(rows: DataFrame, id_column: str, hash_column: str) -> DataFrame:
 
 
 def _window_hash(tokens: str, width: int) -> Column:
-    return F.xxhash64(*(F.get(tokens, F.col("start") + step) for step in range(width)))
+    return F.xxhash64(*(F.get(tokens, F.col("at") + step) for step in range(width)))
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Two rows for each ``start`` and width: the ``key`` of the window's words, and that of its template."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - widths[0], F.lit(0)))
-    keys = [_window_hash(tokens, width) for width in widths for tokens in ("words", "template")]
-    return texts.withColumn("start", F.explode(starts)).withColumn("key", F.explode(F.array(*keys)))
+    """Two rows for each ``start`` and width: the ``key`` of the window's words, and that of its template.
+
+    Texts are first cut into overlapping stretches, so that no window's row holds a whole text. Within its stretch, a
+    window begins ``at`` that many tokens.
+    """
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - widths[0], F.lit(0)), F.lit(_STRETCH))
+
+    def stretch(first: Column) -> Column:
+        views = [F.slice(view, first + 1, _STRETCH + widths[-1]).alias(view) for view in _VIEWS]
+        return F.struct(first.alias("first"), *views)
+
+    stretches = texts.select(*texts.drop(*_VIEWS).columns, F.inline(F.transform(firsts, stretch)))
+    places = F.sequence(F.lit(0), F.least(F.greatest(F.size("words") - widths[0], F.lit(0)), F.lit(_STRETCH - 1)))
+    keys = [_window_hash(view, width) for width in widths for view in _VIEWS]
+    windows = stretches.withColumn("at", F.explode(places)).withColumn("key", F.explode(F.array(*keys)))
+    return windows.withColumn("start", F.col("first") + F.col("at"))
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
