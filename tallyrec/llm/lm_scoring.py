@@ -3,17 +3,18 @@
 Both models are tables that grow with the corpus, so neither is collected or broadcast. Instead the texts are cut into
 blocks. Each block lists its distinct grams and words once, with their training counts; the lists are summed into the
 models and joined with them; and each block is scored with just the entries that it asked for. However frequent a word
-is, it makes one row per block.
+is, it makes one row per block. Texts travel compressed, and are unpacked only a piece at a time.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,16 +23,24 @@ from tallyrec.llm import context_tree, words
 from tallyrec.llm.columns import text_cuts, whole_text
 from tallyrec.scratch import materialize
 
-# The text in one block. Larger blocks repeat fewer model entries, and need about eight times their size in memory.
-BLOCK_BYTES = Limit("spark.tallyrec.llm.blockBytes", 32 << 20)
+# The most text in one block. Larger blocks repeat fewer model entries. None spans two partitions of the input.
+BLOCK_BYTES = Limit("spark.tallyrec.llm.blockBytes", 128 << 20)
 
-# A block is stored as rows of three kinds, which fill different columns: texts, gram counts and word counts.
+# A block also ends once it lists this many grams and words, so that text without repeats can't fill a task's memory.
+BLOCK_ENTRIES = Limit("spark.tallyrec.llm.blockEntries", 2_000_000)
+
+_PIECE_BYTES = 2 << 20
+_TALLIES_PER_SUM = 8
+
+# A block is named by the task that cut it, and its number there.
+_BLOCK = ["task", "block"]
+
+# It is stored as rows of three kinds, which fill different columns: packed texts, gram counts and word counts.
 _BLOCKS = pa.schema(
     {
-        "block": pa.int64(),
-        "doc_id": pa.int64(),
-        "learned": pa.bool_(),
-        "text": pa.string(),
+        "task": pa.int32(),
+        "block": pa.int32(),
+        "texts": pa.binary(),
         "gram": pa.int64(),
         "word": pa.binary(),
         "count": pa.int64(),
@@ -52,7 +61,8 @@ def score_texts(documents: DataFrame, learn_from: Column | None = None, depth: i
     - ``n_tokens``, its words and its end; ``n_known``, those of them seen in training; and ``train_tokens``.
 
     A null or empty text is only its end. A repeated row is learned and scored each time, and the integer ids may be
-    null. With nothing to learn from, every byte costs eight bits. Other columns are ignored.
+    null. With nothing to learn from, every byte costs eight bits. Other columns are ignored, and an empty table gives
+    no rows.
 
     :param learn_from: the condition for training rows, where null is false. The default is all rows.
     :param depth: the most preceding bytes that a prediction can use.
@@ -64,7 +74,7 @@ def score_texts(documents: DataFrame, learn_from: Column | None = None, depth: i
     blocks = materialize(_cut_into_blocks(texts, depth))
 
     def part(*columns: str) -> DataFrame:
-        return blocks.where(F.col(columns[0]).isNotNull()).select("block", *columns)
+        return blocks.where(F.col(columns[0]).isNotNull()).select(*_BLOCK, *columns)
 
     gram_counts, word_counts = (
         materialize(part(key, "count").groupBy(key).agg(F.sum("count").alias("count"))) for key in ("gram", "word")
@@ -73,9 +83,13 @@ def score_texts(documents: DataFrame, learn_from: Column | None = None, depth: i
     train_tokens, vocabulary = known_words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     gram_entries = part("gram").join(context_tree.log10_probabilities(gram_counts, depth), "gram")
     entries = gram_entries.unionByName(part("word").join(known_words, "word"), allowMissingColumns=True)
-    entries = entries.select(F.col("block").alias("asked_by"), "gram", "log10_p", "word", "count")
+    tasks = (blocks.agg(F.max("task")).first()[0] or 0) + 1
 
-    paired = part("text", "doc_id", "learned").groupBy("block").cogroup(entries.groupBy("asked_by"))
+    def by_block(rows: DataFrame) -> GroupedData:
+        # Both sides come from one table, and a cogroup tells their columns apart only once they are renamed.
+        return rows.toDF(*rows.columns).repartitionById(tasks, "task").groupBy(*_BLOCK)
+
+    paired = by_block(part("texts")).cogroup(by_block(entries))
     scored = paired.applyInArrow(
         lambda block, found: _score_block(block, found, depth),
         "doc_id long, learned boolean, n_symbols long, score double, n_tokens long, n_known long, log10_counts double",
@@ -92,31 +106,46 @@ def score_texts(documents: DataFrame, learn_from: Column | None = None, depth: i
 
 def _cut_into_blocks(texts: DataFrame, depth: int) -> DataFrame:
     """A task writes its blocks together with their lists, so the two agree even if a repeated task cuts elsewhere."""
-    block_bytes = BLOCK_BYTES.of(texts.sparkSession)
-
-    def stored(block: int, rows: pa.Table) -> list[pa.RecordBatch]:
-        rows = rows.append_column("block", pa.repeat(block, len(rows)))
-        columns = [rows[name] if name in rows.column_names else pa.nulls(len(rows)) for name in _BLOCKS.names]
-        return pa.table(columns, names=_BLOCKS.names).cast(_BLOCKS).to_batches(max_chunksize=65_536)
+    most_bytes, most_entries = BLOCK_BYTES.of(texts.sparkSession), BLOCK_ENTRIES.of(texts.sparkSession)
+
+    def fill_block(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        size, lists = 0, []
+        for piece in pieces:
+            yield pa.table({"texts": [_pack(piece)]})
+            for learned in (True, False):
+                lists.append(_tally(piece["text"].filter(pc.equal(piece["learned"], learned)), depth, learned))
+            if len(lists) > _TALLIES_PER_SUM or _entries(lists) >= most_entries:
+                lists = [_totals(lists)]
+            size += piece.nbytes
+            if size >= most_bytes or _entries(lists) >= most_entries:
+                break
+        yield from _totals(lists)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, lists = TaskContext.get().partitionId() << 32, 0, []
-        for batch in batches:
-            for run in text_cuts(batch["text"], min(block_bytes, 2 << 20)):
-                piece = batch[run].set_column(2, "text", pc.ascii_lower(batch["text"][run]))
-                yield from stored(block, pa.table(piece))
-                lists += [_tally(piece.filter(pc.equal(piece["learned"], flag))["text"], depth, flag) for flag in (True, False)]
-                size += piece.nbytes
-                if size >= block_bytes:
-                    yield from (rows for totals in _totals(lists) for rows in stored(block, totals))
-                    block, size, lists = block + 1, 0, []
-                elif len(lists) > 8:
-                    lists = [_totals(lists)]
-        yield from (rows for totals in _totals(lists) for rows in stored(block, totals))
+        pieces = (batch[run] for batch in batches for run in text_cuts(batch["text"], min(most_bytes, _PIECE_BYTES)))
+        lowered = (piece.set_column(2, "text", pc.ascii_lower(piece["text"])) for piece in pieces)
+        for block, first in enumerate(lowered):
+            for rows in fill_block(chain([first], lowered)):
+                yield from _stored(rows, task=TaskContext.get().partitionId(), block=block)
 
     return texts.mapInArrow(cut, from_arrow_schema(_BLOCKS))
 
 
+def _stored(rows: pa.Table, **name: int) -> list[pa.RecordBatch]:
+    """Rows of one kind under their block's name, with nulls in the columns of the other kinds."""
+    columns = dict.fromkeys(_BLOCKS.names, pa.nulls(len(rows))) | dict(zip(rows.column_names, rows.columns))
+    columns |= {column: pa.repeat(number, len(rows)) for column, number in name.items()}
+    return pa.table(columns).cast(_BLOCKS).to_batches(max_chunksize=65_536)
+
+
+def _pack(piece: pa.RecordBatch) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, piece.schema, options=options) as stream:
+        stream.write_batch(piece)
+    return packed.getvalue().to_pybytes()
+
+
 def _tally(texts: pa.Array, depth: int, learned: bool) -> list[pa.Table]:
     """The distinct grams and the distinct words of some texts, counted as 0 unless the texts are learned from."""
     grams, gram_counts = np.unique(context_tree.text_grams(texts, depth)[0], return_counts=True)
@@ -129,6 +158,10 @@ def _tally(texts: pa.Array, depth: int, learned: bool) -> list[pa.Table]:
     ]
 
 
+def _entries(lists: list[list[pa.Table]]) -> int:
+    return sum(map(len, chain.from_iterable(lists)))
+
+
 def _totals(lists: list[list[pa.Table]]) -> list[pa.Table]:
     """Several results of :func:`_tally` as one."""
     totals = []
@@ -166,5 +199,5 @@ def _score_block(block: pa.Table, entries: pa.Table, depth: int) -> pa.Table:
             }
         )
 
-    pieces = (batch[run] for batch in block.to_batches() for run in text_cuts(batch["text"], 2 << 20))
+    pieces = (piece for packed in block["texts"] for piece in pa.ipc.open_stream(packed.as_buffer()))
     return pa.concat_tables(map(score, pieces))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrec.llm import queries
 from tallyrec.llm.context_tree import GROUP_GRAMS, log10_probabilities
-from tallyrec.llm.lm_scoring import BLOCK_BYTES, score_texts
+from tallyrec.llm.lm_scoring import BLOCK_BYTES, BLOCK_ENTRIES, score_texts
 from tallyrec.session import session_settings
 from tests.llm.support import ascii_lower, by_id, documents, odd_documents, prose, stored, with_clutter, words_of
 from tests.support import assert_rows, data_dir, table
@@ -62,6 +62,13 @@ def test_scores_equal_those_of_sequential_weighting_however_the_work_is_cut(spar
         assert_rows(found.select("doc_id", "learned", "score"), expected)
 
 
+def test_a_block_that_ends_for_its_long_list_changes_no_score(spark):
+    corpus = documents(spark, [prose(n, 25) for n in range(40)]).coalesce(1)
+    expected = score_texts(corpus).toArrow()
+    with session_settings(spark, {BLOCK_ENTRIES.key: 900, "spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        assert_rows(score_texts(corpus), expected)
+
+
 def test_the_bytes_after_any_context_have_a_total_probability_of_one(spark):
     draw, most = random.Random(1), {5: 9, 6: 10**13}
     counts = [(byte << 24 | context, draw.choice([0, 0, 1, most[context]])) for context in most for byte in range(256)]
