@@ -12,19 +12,26 @@ from tallyrec.session import side_by_side
 from tallyrec.sources.stored import KeyedTable, StoredTable, SummedTable
 from tallyrec.streaming.job import AggregationJob, StreamJob
 
+_LINE = ["line_id", "received_at", "line"]
+
 
 def _names(lines: DataFrame) -> DataFrame:
-    return tokenize(lines.select("line_id", "received_at", "line"), split_at_whitespace)
+    return tokenize(lines.select(*_LINE), split_at_whitespace)
 
 
-def _occurrences_and_totals(lines: DataFrame) -> DataFrame:
-    """Each delivery's occurrences, and for each of their names one more row with ``n``, its total after the delivery.
+def _lines_and_totals(lines: DataFrame) -> DataFrame:
+    """Each delivery's lines, and for each of their names one more row with ``n``, its total after the delivery.
 
     The totals are an ordinary streaming aggregation. Spark's state store keeps them, and they are added up before
     the shuffle, so a name that fills a third of the feed costs no more than any other.
     """
-    names = _names(lines)
-    return names.unionByName(count_words(names), allowMissingColumns=True)
+    return lines.select(*_LINE).unionByName(count_words(_names(lines)), allowMissingColumns=True)
+
+
+def _occurrences_and_totals(stored: DataFrame) -> DataFrame:
+    """The same rows with each line cut into its occurrences, which is cheaper done again than stored."""
+    totals = stored.where(F.col("n").isNotNull()).select("word", "n")
+    return _names(stored.where(F.col("n").isNull())).unionByName(totals, allowMissingColumns=True)
 
 
 class VisitorLabels(StreamJob):
@@ -38,7 +45,7 @@ class VisitorLabels(StreamJob):
         self.visits = StoredTable(spark, f"{folder}/visits", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _occurrences_and_totals(stream)
+        return _lines_and_totals(stream)
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         # Count down from each name's total, whose row sorts first, through its occurrences from last to first.
@@ -47,7 +54,8 @@ class VisitorLabels(StreamJob):
             "back_line": F.bitwise_not("line_id"),
             "back_position": -F.col("position"),
         }
-        steps = self._computed_once(rows).withColumns({**backwards, "step": F.coalesce(F.col("n") + 1, F.lit(-1))})
+        rows = _occurrences_and_totals(self._computed_once(rows))
+        steps = rows.withColumns({**backwards, "step": F.coalesce(F.col("n") + 1, F.lit(-1))})
         counted = running_total_by_row(steps, "word", list(backwards), "step", "running_count")
         label = F.when(F.col("running_count") == 1, "new").otherwise("returning")
         self.visits.append(counted.where(F.col("n").isNull()).withColumn("label", label), delivery)
@@ -72,11 +80,11 @@ class AudiencePerBatch(StreamJob):
         self.latest = StoredTable(spark, f"{folder}/latest", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        batch = batch_number(F.col("received_at"), self.batch_seconds)
-        return _occurrences_and_totals(stream).select("word", "n", batch.alias("batch"))
+        return _lines_and_totals(stream)
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        rows, carried = self._computed_once(rows), self.latest.read(before=delivery)
+        rows, carried = _occurrences_and_totals(self._computed_once(rows)), self.latest.read(before=delivery)
+        rows = rows.withColumn("batch", batch_number(F.col("received_at"), self.batch_seconds))
         carried = carried.withColumn("batch", batch_number(F.col("batch_start"), self.batch_seconds))
         was_open, known_before = carried.select("batch", F.col("n_known") - F.col("n_new")).first() or (None, 0)
 
