@@ -24,7 +24,7 @@ from tallyrec.limits import Limit
 from tallyrec.session import task_slots
 
 # The grams that one task weights at a time. A single subtree has at most 256 ** (depth - 1).
-GROUP_GRAMS = Limit("spark.tallyrec.llm.groupGrams", 500_000)
+GROUP_GRAMS = Limit("spark.tallyrec.llm.groupGrams", 200_000)
 
 DEPTHS = range(2, 7)
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyrec.limits import Limit
 from tallyrec.llm import context_tree, words
-from tallyrec.llm.columns import text_cuts, whole_text
+from tallyrec.llm.columns import SLICE_BYTES, text_cuts, whole_text
 from tallyrec.scratch import materialize
 
 # The most text in one block. Larger blocks repeat fewer model entries. None spans two partitions of the input.
@@ -29,7 +29,6 @@ BLOCK_BYTES = Limit("spark.tallyrec.llm.blockBytes", 128 << 20)
 # A block also ends once it lists this many grams and words, so that text without repeats can't fill a task's memory.
 BLOCK_ENTRIES = Limit("spark.tallyrec.llm.blockEntries", 2_000_000)
 
-_PIECE_BYTES = 2 << 20
 _TALLIES_PER_SUM = 8
 
 # A block is named by the task that cut it, and its number there.
@@ -122,7 +121,7 @@ def _cut_into_blocks(texts: DataFrame, depth: int) -> DataFrame:
         yield from _totals(lists)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch[run] for batch in batches for run in text_cuts(batch["text"], min(most_bytes, _PIECE_BYTES)))
+        pieces = (batch[run] for batch in batches for run in text_cuts(batch["text"], min(most_bytes, SLICE_BYTES)))
         lowered = (piece.set_column(2, "text", pc.ascii_lower(piece["text"])) for piece in pieces)
         for block, first in enumerate(lowered):
             for rows in fill_block(chain([first], lowered)):
