@@ -11,10 +11,17 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrec.limits import Limit
 from tallyrec.llm.columns import WHITE_SPACE, once, spare_name, whole_text
 from tallyrec.operators.skew import skew_join
 from tallyrec.scratch import materialize
 
+# Bitmaps that take up to this much memory are sent to the texts. Beyond it, the texts are shuffled to meet them.
+BITMAP_BROADCAST_BYTES = Limit("spark.tallyrec.llm.bitmapBroadcastBytes", 64 << 20)
+
+# What a bitmap takes in a join's hash table, and what each of its runs adds.
+_BITMAP_BYTES, _RUN_BYTES = 192, 32
+
 # The hash of the text tells apart documents whose ids are equal or null.
 _DOCUMENT = ["doc_id", "text_hash"]
 _LINE = ["hash_high", "hash_low"]
@@ -86,9 +93,14 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, counts: bool = False
 
 
 def drop_shared_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
-    """The documents without their shared lines, by the rules of :func:`keep_bitmaps` and :func:`apply_bitmaps`."""
-    bitmaps = keep_bitmaps(documents, min_documents, keep_first)
-    return apply_bitmaps(documents, materialize(bitmaps.where(F.col("n_dropped") > 0)))
+    """The documents without their shared lines, by the rules of :func:`keep_bitmaps` and :func:`apply_bitmaps`.
+
+    Texts are far larger than their bitmaps, so they stay in place while the bitmaps fit ``BITMAP_BROADCAST_BYTES``.
+    """
+    bitmaps = materialize(keep_bitmaps(documents, min_documents, keep_first).where(F.col("n_dropped") > 0))
+    size = bitmaps.agg(F.sum(_BITMAP_BYTES + _RUN_BYTES * F.size("keep").cast("long"))).first()[0] or 0
+    fits = size <= BITMAP_BROADCAST_BYTES.of(documents.sparkSession)
+    return apply_bitmaps(documents, F.broadcast(bitmaps) if fits else bitmaps)
 
 
 def _split_lines() -> Column:

@@ -5,8 +5,9 @@ import pytest
 
 from tallyrec.llm import queries, queries_sql
 from tallyrec.llm.columns import WHITE_SPACE
-from tallyrec.llm.line_dedup import drop_shared_lines, keep_bitmaps
-from tests.llm.support import ascii_lower, assert_matches_corpus_sql, documents, odd_documents, with_clutter
+from tallyrec.llm.line_dedup import BITMAP_BROADCAST_BYTES, drop_shared_lines, keep_bitmaps
+from tallyrec.session import session_settings
+from tests.llm.support import ascii_lower, assert_matches_corpus_sql, documents, odd_documents, plan_of, with_clutter
 from tests.support import assert_rows, data_dir
 
 
@@ -48,6 +49,15 @@ def test_odd_rows_a_hot_line_and_clashing_columns(spark, any_limits):
     assert_rows(found.where("keep = 'clutter'").select("doc_id", "text"), without_shared_lines(rows, 4))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
+def test_bitmaps_are_broadcast_only_while_their_runs_fit_the_limit(spark, limit, join):
+    rows = [(1, "\n".join(f"shared\nown {n}" for n in range(100))), (None, "shared\nnameless"), (3, None)]
+    with session_settings(spark, {BITMAP_BROADCAST_BYTES.key: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = drop_shared_lines(documents(spark, rows), min_documents=2)
+        assert join in plan_of(found)
+        assert_rows(found, without_shared_lines(rows, 2))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_shared_lines(documents(spark, [])).collect() == []
 
