@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyrec.jobs.loads import write_folder
 from tallyrec.llm import bpe, decontamination, line_dedup, near_dedup, quality
-from tallyrec.llm.columns import whole_text
+from tallyrec.llm.columns import limit_batches, whole_text
 from tallyrec.llm.tables import public_vocabulary, read_table, spread, trusted_ids
 from tallyrec.scratch import scratch_path, scratch_scope
 from tallyrec.session import session_builder
@@ -20,6 +20,7 @@ from tallyrec.session import session_builder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive, or unlike those labelled as good. Equal texts fare alike."""
+    limit_batches(spark)
     docs = spread(docs)
     return quality.drop_low_quality(docs, quality.fit_log_ratios(docs, trusted_ids(spark, sf_dir)))
 
@@ -34,6 +35,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id, once, of each group that five-word shingles link at 0.8. Rows without words or id stay."""
+    limit_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -44,6 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, and whether they decode to its text. A null text has no tokens."""
+    limit_batches(spark)
     encoded = bpe.encode_and_decode(docs, public_vocabulary())
     round_trip = F.col("decoded") == whole_text("text").cast("binary")
     return encoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))

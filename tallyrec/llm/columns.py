@@ -6,7 +6,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -15,6 +15,17 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # The working arrays of a slice are some tens of times its size.
 SLICE_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python two slices at a time, unless the session has been given a size of its own.
+
+    A task holds several copies of a batch outside the heap, and Spark's default lets a batch of texts reach 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
+
 
 def whole_text(column: Column | str) -> Column:
     """The text of a column, with null as empty and malformed UTF-8 replaced by U+FFFD."""

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyrec.llm import bpe, decontamination, line_dedup
+from tallyrec.llm.columns import BATCH_SETTING
 from tallyrec.llm.tables import public_vocabulary
 from tallyrec.scratch import materialize
+from tallyrec.session import session_settings
 from tests.llm.support import DOCUMENTS, documents, odd_documents, plan_of, prose, with_clutter
 from tests.support import arrow_table, assert_rows
 
@@ -49,6 +51,15 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, fold
     assert stage(spark, docs.limit(0), folder).collect() == []
 
 
+def test_a_stage_limits_its_batches_unless_the_session_has_a_size(spark, folder):
+    with session_settings(spark, {BATCH_SETTING: "8m"}):
+        corpus_pipeline.tokenize(spark, documents(spark, CLEAN), folder)
+        assert spark.conf.get(BATCH_SETTING) == "8m"
+        spark.conf.unset(BATCH_SETTING)
+        corpus_pipeline.tokenize(spark, documents(spark, CLEAN), folder)
+        assert int(spark.conf.get(BATCH_SETTING)) == 2 << 20
+
+
 def test_the_length_of_a_text_follows_its_lost_lines(spark, folder):
     docs = documents(spark, [f"é{n}\n{FOOTER}" for n in range(10)]).withColumn("n_chars", F.length("text"))
     assert_rows(corpus_pipeline.remove_shared_lines(spark, docs, folder), [(n, f"é{n}", 2) for n in range(10)])
