@@ -15,6 +15,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # The working arrays of a slice are some tens of times its size.
 SLICE_BYTES = 1 << 20
 
+# Work that treats each text alone is no faster in larger slices than these, so it takes the smaller working set.
+_TEXT_BY_TEXT_BYTES = SLICE_BYTES // 4
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -27,6 +30,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """End a task by returning Arrow's free pages, which its idle worker would otherwise hold through later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def whole_text(column: Column | str) -> Column:
     """The text of a column, with null as empty and malformed UTF-8 replaced by U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -72,8 +80,9 @@ def map_texts(text: str, returns: pa.DataType, prepare: Callable[[], Callable[[p
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of_slice = prepare()
         for texts in batches:
-            for cut in text_cuts(texts):
+            for cut in text_cuts(texts, _TEXT_BY_TEXT_BYTES):
                 yield of_slice(texts[cut])
+        release_memory()
 
     # The mark stops the optimizer from repeating the call in each filter on its result.
     return F.arrow_udf(compute, from_arrow_type(returns)).asNondeterministic()(whole_text(text))
