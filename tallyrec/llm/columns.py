@@ -1,6 +1,7 @@
 """Column helpers, and the bridge that hands texts to Python in slices of bounded size."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import count, pairwise
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyrec.session import session_settings
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # The working arrays of a slice are some tens of times its size.
@@ -26,8 +29,16 @@ def limit_batches(spark: SparkSession) -> None:
 
     A task holds several copies of a batch outside the heap, and Spark's default lets a batch of texts reach 64 MB.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
+    spark.conf.set(BATCH_SETTING, _batch_size(spark))
+
+
+def limited_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """:func:`limit_batches` for just the jobs that run within a ``with`` block."""
+    return session_settings(spark, {BATCH_SETTING: _batch_size(spark)})
+
+
+def _batch_size(spark: SparkSession) -> str:
+    return spark.conf.get(BATCH_SETTING, None) or str(2 * SLICE_BYTES)
 
 
 def release_memory() -> None:
