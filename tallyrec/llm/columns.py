@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyrec import files
+from tallyrec.scratch import checkpoint_folder
 from tallyrec.session import session_settings
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -23,6 +25,8 @@ _TEXT_BY_TEXT_BYTES = SLICE_BYTES // 4
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+SMALL_READS = {"parquet.hadoop.vectored.io.enabled": "false", "parquet.read.allocation.size": str(256 << 10)}
+
 
 def limit_batches(spark: SparkSession) -> None:
     """From now on, hand rows to Python two slices at a time, unless the session has been given a size of its own.
@@ -41,6 +45,17 @@ def _batch_size(spark: SparkSession) -> str:
     return spark.conf.get(BATCH_SETTING, None) or str(2 * SLICE_BYTES)
 
 
+def limited_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, read Parquet in small steps if scratch tables are on a mounted file system.
+
+    There, each thread of a vectored read keeps a buffer outside the heap as large as the column chunk that it fetched.
+    Other stores keep their vectored reads, and so does a session that has been given these settings.
+    """
+    mounted = files.qualified(spark, checkpoint_folder(spark)).startswith("file:")
+    given = {key.removeprefix("spark.hadoop.") for key in spark.conf.getAll}
+    return session_settings(spark, {key: value for key, value in SMALL_READS.items() if mounted and key not in given})
+
+
 def release_memory() -> None:
     """End a task by returning Arrow's free pages, which its idle worker would otherwise hold through later stages."""
     pa.default_memory_pool().release_unused()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyrec.functions.numeric import bucket_of
 from tallyrec.limits import Limit
 from tallyrec.llm import minmax
-from tallyrec.llm.columns import map_texts, spare_name
+from tallyrec.llm.columns import limited_batches, limited_reads, map_texts, spare_name
 from tallyrec.llm.minmax import Likeness
 from tallyrec.operators.components import component_roots, follow
 from tallyrec.operators.skew import skew_join
@@ -41,6 +41,11 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     A text that is null or has no words links with nothing. Neither does a row without an id, which is kept and has a
     null component. Repeated rows get the same answer each. Other columns are ignored; an empty table gives no rows.
     """
+    with limited_batches(documents.sparkSession), limited_reads(documents.sparkSession):
+        return _find_groups(documents, likeness)
+
+
+def _find_groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
     sketch = map_texts("text", minmax.SKETCH, lambda: lambda texts: minmax.sketch(texts, likeness))
     sketches = materialize(documents.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
