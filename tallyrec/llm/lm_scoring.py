@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyrec.limits import Limit
 from tallyrec.llm import context_tree, words
-from tallyrec.llm.columns import SLICE_BYTES, limited_batches, release_memory, text_cuts, whole_text
+from tallyrec.llm.columns import SLICE_BYTES, limited_batches, limited_reads, release_memory, text_cuts, whole_text
 from tallyrec.scratch import materialize
 
 # The most text in one block. Larger blocks repeat fewer model entries. None spans two partitions of the input.
@@ -70,8 +70,12 @@ def score_texts(documents: DataFrame, learn_from: Column | None = None, depth: i
         raise ValueError(f"the depth must be in {context_tree.DEPTHS}, not {depth}")
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = documents.select(F.col("doc_id").cast("long"), learned.alias("learned"), whole_text("text").alias("text"))
-    with limited_batches(documents.sparkSession):
-        blocks = materialize(_cut_into_blocks(texts, depth))
+    with limited_batches(documents.sparkSession), limited_reads(documents.sparkSession):
+        return materialize(_learn_and_score(texts, depth))
+
+
+def _learn_and_score(texts: DataFrame, depth: int) -> DataFrame:
+    blocks = materialize(_cut_into_blocks(texts, depth))
 
     def part(*columns: str) -> DataFrame:
         return blocks.where(F.col(columns[0]).isNotNull()).select(*_BLOCK, *columns)
