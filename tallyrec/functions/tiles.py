@@ -10,12 +10,16 @@ import pyarrow.compute as pc
 
 from tallyrec.functions.arrays import best_of_each, encode, number_keys, run_starts
 from tallyrec.functions.numeric import RANK_SCALE
+from tallyrec.functions.parcels import LIST, Lists
 
 CARRIED = "carried"
 
 # Few enough products for the working arrays to stay in the processor's cache.
 _PRODUCTS_PER_STEP = 50_000
 
+# An unpacked entry takes several times the memory of a packed one, so only about this many are unpacked at once.
+_ENTRIES_PER_PART = 1_000_000
+
 
 class Pairs(NamedTuple):
     """Pairs of vectors by their numbers in the tile, sorted, with the count and the sum of their products."""
@@ -42,31 +46,51 @@ class _Side:
             self.carried = pa.RecordBatch.from_struct_array(lists.flatten()).append_column("vector", owners)
 
 
+def _whole_probes(probe: np.ndarray, products_before: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut entries that are sorted by probe into stretches of about ``size`` products, never within a probe."""
+    probe_starts = run_starts(probe)
+    steps = probe_starts[run_starts(products_before[probe_starts] // size)]
+    return map(slice, steps, [*steps[1:], len(probe)])
+
+
 class Tile:
-    """Probe entries, one per row, and the index lists that they meet, one per ``feature`` and ``chunk``."""
+    """Probe entries, and the entries of the index lists that they meet, list after list.
+
+    :param length: the length of each list.
+    :param met: the position of each probe entry's list.
+    """
 
-    def __init__(self, entries: pa.Table, lists: pa.Table, same_ids: bool):
-        self.probes, self.index = _Side(entries), _Side(pa.Table.from_struct_array(pc.list_flatten(lists["entries"])))
+    def __init__(self, entries: pa.Table, listed: pa.Table, length: np.ndarray, met: np.ndarray, same_ids: bool):
+        self.probes, self.index = _Side(entries), _Side(listed)
         self._itself = pc.index_in(self.probes.ids, self.index.ids).fill_null(-1).to_numpy() if same_ids else None
+        self._list_start, self._list_length = (np.cumsum(length) - length)[met], length[met].astype(np.int64)
 
-        keys = [side.select(["feature", "chunk"]).flatten() for side in (entries, lists)]
+    @classmethod
+    def in_parts(cls, entries: pa.Table, lists: Lists, same_ids: bool) -> Iterator["Tile"]:
+        """Smaller tiles of whole probes, each with only its own lists unpacked."""
+        keys = [side.select(LIST).flatten() for side in (entries, lists.keys)]
         key = number_keys(pa.concat_tables(keys, promote_options="permissive"))
-        length = pc.list_value_length(lists["entries"]).to_numpy()
-        spans = np.zeros((2, key.max() + 1), dtype=np.int64)
-        spans[:, key[len(entries) :]] = np.cumsum(length) - length, length
-        self._list_start, self._list_length = spans[:, key[: len(entries)]]
+        position = np.full(key.max() + 1, -1)
+        position[key[len(entries) :]] = np.arange(len(lists.length))
+        met = position[key[: len(entries)]]
+
+        probe = encode(entries["id"].combine_chunks())[1]
+        order = np.argsort(probe)
+        order = order[met[order] >= 0]
+        products = lists.length[met[order]]
+        size = _ENTRIES_PER_PART if lists.length.sum() > _ENTRIES_PER_PART else products.sum()
+        for part in _whole_probes(probe[order], np.cumsum(products) - products, size):
+            wanted, own = np.unique(met[order[part]], return_inverse=True)
+            yield cls(entries.take(order[part]), lists.entries(wanted), lists.length[wanted], own, same_ids)
 
     def sums(self) -> Iterator[Pairs]:
         """All pairs that share a feature, a few whole probes at a time."""
         order = np.argsort(self.probes.vector)
-        order = order[self._list_length[order] > 0]
         probe, value = self.probes.vector[order], self.probes.value[order]
         list_start, list_length = self._list_start[order], self._list_length[order]
         products_before = np.cumsum(list_length) - list_length
 
-        probe_starts = run_starts(probe)
-        steps = probe_starts[run_starts(products_before[probe_starts] // _PRODUCTS_PER_STEP)]
-        for step in map(slice, steps, [*steps[1:], len(probe)]):
+        for step in _whole_probes(probe, products_before, _PRODUCTS_PER_STEP):
             repeats = list_length[step]
             entry = np.repeat(list_start[step] - products_before[step] + products_before[step.start], repeats)
             entry += np.arange(len(entry))

@@ -8,20 +8,23 @@ tiles of equal work, each tile receives the packed index lists of the features t
 summed inside the task. Only wanted pairs, such as each probe's ten best, become rows.
 
 No tile grows with the data. Long index lists are cut into chunks, and a probe with too many products for one tile is
-cut into shares, with Spark adding up their partial sums.
+cut into shares, with Spark adding up their partial sums. In a large index the probes of a tile hardly share lists, so
+nearly every product brings an entry of its own. Lists therefore travel compressed, and are unpacked a part at a time.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from tallyrec.functions.numeric import bucket_of, each_below, is_finite
+from tallyrec.functions.parcels import LIST, Lists, pack
 from tallyrec.functions.tiles import CARRIED, Tile, best_scores
 from tallyrec.limits import TILE_PRODUCTS
 from tallyrec.operators.ranking import best_first, top_k
@@ -36,9 +39,10 @@ VETO = float("nan")
 MAX_CARRIED = 16
 
 _PROBES_PER_TILE = 4
+_PRODUCTS_PER_ROW = 16
 _CHUNKS_PER_TILE = 1_000
 _SMALLEST_TILE = 200_000
-_LIST = ["feature", "chunk"]
+_GROUPS_PER_TASK = 4
 
 _TileWork = Callable[[Tile], Iterator[pa.RecordBatch]]
 
@@ -93,13 +97,20 @@ def multiply(
     spark = probes.sparkSession
     load = load or workload(probes, index)
     budget, slots = TILE_PRODUCTS.of(spark), task_slots(spark)
-    tiles = light_tiles = max(load.products // budget + 1, min(slots, load.products // _SMALLEST_TILE))
-    if tiles > slots and k is not None and index.count() <= budget:
+    room, index_entries = budget // _PRODUCTS_PER_ROW + 1, index.count()
+    fewest = max(load.probe_entries // room + 1, min(slots, load.products // _SMALLEST_TILE))
+    # A tile that cuts no lists also holds a row for every pair, so it gets half the products.
+    tiles = light_tiles = max(2 * load.products // budget + 1, fewest)
+    if k is not None:
         # A tile holds each list once, so with a small index it can take more probes and the lists travel less often.
-        light_tiles = max(slots, _PROBES_PER_TILE * load.probe_entries // budget)
-
-    chunked_probes, chunked_index = _cut_long_lists(probes, index, budget // _CHUNKS_PER_TILE + 1, load)
-    product = _TiledProduct(_pack(chunked_index), k, at_least, same_ids)
+        is_small = index_entries <= budget // _PROBES_PER_TILE
+        light_tiles = fewest if is_small else max(load.products // budget + 1, fewest)
+
+    chunk_size = budget // _CHUNKS_PER_TILE + 1
+    chunked_probes, chunked_index = _cut_long_lists(probes, index, chunk_size, load)
+    requests = load.probe_entries + load.products // chunk_size
+    packers = max((index_entries + requests) // room + 1, min(slots, tiles))
+    product = _TiledProduct(chunked_index.select(*LIST, *_fields(index)), packers, k, at_least, same_ids)
     probe_budget = budget // _PROBES_PER_TILE + 1
     if load.heaviest_probe <= probe_budget:
         return product.of_light(chunked_probes, light_tiles)
@@ -150,14 +161,32 @@ def _fields(entries: DataFrame) -> list[str]:
     return [name for name in ("id", "value", "norm", CARRIED) if name in entries.columns]
 
 
-def _pack(index: DataFrame) -> DataFrame:
-    """One row per chunk of a feature's list, holding its ``entries``."""
-    return index.groupBy(*_LIST).agg(F.collect_list(F.struct(*_fields(index))).alias("entries"))
+def _parcels(index: DataFrame, needed: DataFrame, packers: int) -> DataFrame:
+    """The lists ``needed`` by each ``tile``, compressed. The lists are shared out among ``packers`` groups for that."""
+    rows = index.unionByName(needed, allowMissingColumns=True).withColumn("packer", bucket_of(packers, *LIST))
+    schema = StructType.fromDDL("tile int, planes bigint, numbers binary, length array<int>")
+    for field in rows.schema:
+        if field.name in (*LIST, CARRIED) or field.name == "id" and not isinstance(field.dataType, IntegralType):
+            schema.add(field.name, ArrayType(field.dataType))
+    schema = schema.toNullable()
+
+    def pack_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pack(pa.Table.from_batches(batches), to_arrow_schema(schema))
+
+    return _grouped(rows, "packer", packers).applyInArrow(pack_group, schema)
+
+
+def _grouped(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Rows by their group's ``number``, with so few groups to a task that it can sort them in memory."""
+    tasks = max(partitions_for(rows.sparkSession, groups), groups // _GROUPS_PER_TASK)
+    # Both sides of a cogroup may come from one table, and it tells their columns apart only once they are renamed.
+    return rows.toDF(*rows.columns).repartitionById(tasks, number).groupBy(number)
 
 
 @dataclass(frozen=True)
 class _TiledProduct:
-    lists: DataFrame
+    index: DataFrame
+    packers: int
     k: int | None
     at_least: float
     same_ids: bool
@@ -189,7 +218,7 @@ class _TiledProduct:
                 carried_dot, norms = tile.carried_dot(pairs)[keep], tile.norms(pairs)[keep]
                 yield tile.rows(pairs, keep, carried_dot=carried_dot, norms=norms)
 
-        share = bucket_of(F.col("shares"), *_LIST)
+        share = bucket_of(F.col("shares"), *LIST)
         dot = F.sum("dot") + F.max("carried_dot")
         pairs = (
             self._run(probes, tiles, ["id", share], partial_sums, "carried_dot double, norms double")
@@ -201,19 +230,16 @@ class _TiledProduct:
 
     def _run(self, probes: DataFrame, tiles: int, unit: list[Column | str], work: _TileWork, columns: str) -> DataFrame:
         """Deal the probes into tiles by ``unit``, and bring each tile and the lists that it needs to one task."""
-        entry = self.lists.schema["entries"].dataType.elementType
+        entry = self.index.drop(*LIST).schema
         id_type, other_type = probes.schema["id"].dataType, entry["id"].dataType
         ids = f"id {id_type.simpleString()}, other {other_type.simpleString()}"
         schema, same_ids = StructType.fromDDL(f"{ids}, n_common bigint, dot double, {columns}"), self.same_ids
 
-        def run_tile(entries: pa.Table, lists: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(work(Tile(entries, lists, same_ids)) if lists else [], to_arrow_schema(schema))
-
-        def by_tile(rows: DataFrame) -> GroupedData:
-            # Both sides may come from one table, and a cogroup tells their columns apart only once they are renamed.
-            renamed = rows.toDF(*rows.columns)
-            return renamed.repartitionById(partitions_for(rows.sparkSession, tiles), "tile").groupBy("tile")
+        def run_tile(entries: pa.Table, parcels: pa.Table) -> pa.Table:
+            parts = Tile.in_parts(entries, Lists(parcels, to_arrow_schema(entry)), same_ids) if parcels else []
+            return pa.Table.from_batches(chain.from_iterable(map(work, parts)), to_arrow_schema(schema))
 
-        entries = probes.select(bucket_of(tiles, *unit).alias("tile"), *_LIST, *_fields(probes))
-        needed = probes.select(bucket_of(tiles, *unit).alias("tile"), *_LIST).distinct()
-        return by_tile(entries).cogroup(by_tile(self.lists.join(needed, _LIST))).applyInArrow(run_tile, schema)
+        entries = probes.select(bucket_of(tiles, *unit).alias("tile"), *LIST, *_fields(probes))
+        needed = entries.select("tile", *LIST).where(F.col("feature").isNotNull()).distinct()
+        parcels = _grouped(_parcels(self.index, needed, self.packers), "tile", tiles)
+        return _grouped(entries, "tile", tiles).cogroup(parcels).applyInArrow(run_tile, schema)
