@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyrec.functions.numeric import is_finite, rank_value
 from tallyrec.operators.metrics import hit_report
 from tallyrec.operators.ranking import top_k, with_rank
-from tallyrec.operators.ratings import PAIR, history_pages, with_history
+from tallyrec.operators.ratings import PAIR, history_pages, user_histories, with_history
 from tallyrec.operators.similarity import USERS, Axis, nearest_neighbours
 from tallyrec.operators.skew import skew_join
 from tallyrec.operators.sparse_product import VETO, multiply
@@ -23,6 +23,7 @@ from tallyrec.scratch import materialize
 from tallyrec.session import side_by_side
 
 _PLACES_PER_PAGE = 10_000
+_ITEMS_PER_ROW = 1_000
 
 
 def _factors(ratings: DataFrame, neighbours: DataFrame, axis: Axis) -> tuple[DataFrame, DataFrame]:
@@ -76,22 +77,44 @@ def exclude_seen(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def unseen_items_of_neighbours(ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
     """For each user and neighbouring user, ``unseen``: what the neighbour rated and the user has not."""
-    link = [USERS.id, USERS.other]
-    theirs = ratings.select(F.col("user_id").alias(USERS.other), "item_id", "rating")
-    offered = exclude_seen(skew_join(theirs, neighbours.select(*link), USERS.other, both_sides=True), ratings)
-    listed = offered.groupBy(*link).agg(F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("unseen"))
-    unseen = F.coalesce("unseen", F.array()).alias("unseen")
-    return neighbours.join(listed, link, "left").select(*link, "cosine", unseen)
+    histories = materialize(user_histories(ratings).withColumn("page", F.lit(1)))
+    raters = histories.select(F.col("user_id").alias(USERS.other))
+    empty = skew_join(neighbours, raters, USERS.other, "left_anti").withColumn("unseen", F.array())
+    listed = _unseen(ratings, neighbours, histories).drop("page", "n_seen")
+    return listed.unionByName(empty.select(listed.columns))
 
 
 def unseen_pages_of_neighbours(ratings: DataFrame, neighbours: DataFrame, size: int = 50) -> DataFrame:
     """For each user, neighbour and ``page`` of their history: what the user has not rated, and ``n_seen``."""
-    link = [USERS.id, USERS.other, "page", "cosine"]
     pages = materialize(history_pages(ratings, size).withColumn("page", F.col("page").cast("int")))
-    offered = with_history(neighbours, pages, USERS.other).select(*link, F.inline("history"))
-    marked = offered.join(ratings.select(*PAIR, F.lit(True).alias("seen")), PAIR, "left")
-    unseen = F.collect_list(F.when(F.col("seen").isNull(), F.struct("item_id", "rating")))
-    return marked.groupBy(*link).agg(F.count("seen").alias("n_seen"), F.sort_array(unseen).alias("unseen"))
+    return _unseen(ratings, neighbours, pages)
+
+
+def _unseen(ratings: DataFrame, neighbours: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each page of each neighbour as ``n_seen`` and ``unseen``.
+
+    A page travels whole, and is filtered by an array of the user's own items. Only for users with too many items for
+    that is it taken apart and joined item by item.
+    """
+    link = [USERS.id, USERS.other, "page", "cosine"]
+    heavy = materialize(ratings.groupBy("user_id").count().where(F.col("count") > _ITEMS_PER_ROW).drop("count"))
+
+    def own_and_offered(how: str) -> tuple[DataFrame, DataFrame]:
+        own, links = (skew_join(rows, heavy, "user_id", how) for rows in (ratings, neighbours))
+        return own, with_history(links, pages, USERS.other).select(*link, "history")
+
+    own, offered = own_and_offered("left_anti")
+    offered = offered.join(own.groupBy("user_id").agg(F.collect_list("item_id").alias("own")), "user_id", "left")
+    kept = F.filter("history", lambda entry: ~F.array_contains("own", entry["item_id"]).eqNullSafe(True))
+    n_seen = (F.size("history") - F.size("unseen")).cast("bigint").alias("n_seen")
+    filtered = offered.withColumn("unseen", kept).select(*link, n_seen, "unseen")
+    if heavy.isEmpty():
+        return filtered
+
+    own, offered = own_and_offered("left_semi")
+    marked = offered.select(*link, F.inline("history")).join(own.select(*PAIR, F.lit(True).alias("seen")), PAIR, "left")
+    unseen = F.sort_array(F.collect_list(F.when(F.col("seen").isNull(), F.struct("item_id", "rating"))))
+    return filtered.unionByName(marked.groupBy(*link).agg(F.count("seen").alias("n_seen"), unseen.alias("unseen")))
 
 
 def predict_from_neighbours(pairs: DataFrame, ratings: DataFrame, neighbours: DataFrame, axis: Axis) -> DataFrame:

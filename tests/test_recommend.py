@@ -86,6 +86,25 @@ def test_what_neighbours_have_seen_comes_whole_or_in_pages(spark):
     assert_rows(recommend.unseen_pages_of_neighbours(ratings, neighbours, size=2), pages)
 
 
+def test_pages_of_neighbours_are_filtered_without_being_taken_apart(spark, capsys):
+    neighbours = table(spark, [(1, 3, 0.5)], "user_id bigint, user_v bigint, cosine double")
+    for operator in (recommend.unseen_items_of_neighbours, recommend.unseen_pages_of_neighbours):
+        operator(table(spark, SMALL, RATINGS), neighbours).explain()
+        assert "Generate" not in (plan := capsys.readouterr().out) and "sort_array" not in plan
+
+
+def test_unseen_items_for_users_with_very_many_ratings_or_none(spark):
+    rows = [(1, item, 1.0) for item in range(1_500)] + [(2, 7, 2.0), (2, 2_000, 3.0)]
+    ratings, links = table(spark, rows, RATINGS), [(1, 2, 0.5), (2, 1, 0.5), (8, 2, 0.1), (2, 9, 0.1)]
+    neighbours = table(spark, links, "user_id bigint, user_v bigint, cosine double")
+    unseen = [[(2_000, 3.0)], [(item, 1.0) for item in range(1_500) if item != 7], [(7, 2.0), (2_000, 3.0)], []]
+    whole = [(*link, items) for link, items in zip(links, unseen)]
+    assert_rows(recommend.unseen_items_of_neighbours(ratings, neighbours), whole)
+    pages = [(1, 2, 1, 0.5, 1, unseen[0]), (8, 2, 1, 0.1, 0, unseen[2])]
+    pages += [(2, 1, 1, 0.5, 1, unseen[1][:999]), (2, 1, 2, 0.5, 0, unseen[1][999:])]
+    assert_rows(recommend.unseen_pages_of_neighbours(ratings, neighbours, size=1_000), pages)
+
+
 def test_predictions_weigh_positive_neighbours_and_are_measured_against_the_mean(spark):
     ratings, held_out = table(spark, SMALL[:3], RATINGS), table(spark, [(1, 30, 5.0), (2, 40, 1.0)], RATINGS)
     neighbours = table(spark, [(30, 10, 0.75, 1), (30, 20, 0.25, 2), (40, 10, -0.5, 1)], NEIGHBOURS)
