@@ -11,6 +11,7 @@ from tallyrec.operators.durations import CODE_AND_DAY, changed_totals, daily_tot
 from tallyrec.operators.ratings import PAIR, current_ratings, is_usable, winning_changes
 from tallyrec.operators.similarity import ITEMS, nearest_neighbours, updated_neighbours
 from tallyrec.scratch import materialize
+from tallyrec.session import small_tasks
 from tallyrec.sources.lines import OK, accepted, parse_duration_lines, parse_rating_lines, rejected
 from tallyrec.sources.stored import KeyedTable, StoredTable
 from tallyrec.sources.tables import SCHEMAS
@@ -65,7 +66,8 @@ class DurationTotals:
         self.rejected = StoredTable(spark, f"{folder}/rejected", _REJECTED)
 
     def start_from(self, reports: DataFrame) -> None:
-        _start_from(self.table, with_running_duration(daily_totals(reports)))
+        with small_tasks(self.table.spark, reports.count()):
+            _start_from(self.table, with_running_duration(daily_totals(reports)))
 
     def merge(self, lines: DataFrame, label: str | None = None) -> DataFrame:
         """Add duration lines to the totals. Returns the changed rows, with ``outcome`` 'inserted' or 'updated'."""
@@ -73,9 +75,10 @@ class DurationTotals:
         undated = (F.col("status") == OK) & F.col("event_day").isNull()
         status = F.when(undated, "bad_date").otherwise(F.col("status"))
         parsed = parse_duration_lines(lines).withColumn("status", status)
-        changes = materialize(changed_totals(self.table.read(before=label), daily_totals(accepted(parsed))))
-        self.rejected.append(rejected(parsed), label)
-        self.table.upsert(changes, label)
+        with small_tasks(self.table.spark, self.table.stored_rows() + lines.count()):
+            changes = materialize(changed_totals(self.table.read(before=label), daily_totals(accepted(parsed))))
+            self.rejected.append(rejected(parsed), label)
+            self.table.upsert(changes, label)
         return changes
 
 

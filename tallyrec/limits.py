@@ -25,6 +25,9 @@ class Limit:
 # A join or window key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.tallyrec.hotKeyRows", 1_000_000)
 
+# Compressed bytes that one task reads where it keeps all its rows in memory, which takes some twenty times as much.
+TASK_BYTES = Limit("spark.tallyrec.taskBytes", 8 * 2**20)
+
 # Rating products that one tile of a similarity search works through.
 TILE_PRODUCTS = Limit("spark.tallyrec.tileProducts", 8_000_000)
 

@@ -8,6 +8,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tallyrec.limits import TASK_BYTES
+
 # Settings that suit these jobs on any cluster: split skewed join partitions even at the price of a shuffle, and keep
 # the fixed cost of a short step low. Class isolation would recompile a stream's code at every start.
 RECOMMENDED = {
@@ -19,6 +21,13 @@ RECOMMENDED = {
 }
 
 _STEPS_AT_ONCE = 8
+_SHUFFLED_ROW_BYTES = 16
+_FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 
 
 def session_builder(name: str) -> SparkSession.Builder:
@@ -42,6 +51,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Cut the scans and shuffles of a ``with`` block over so many narrow ``rows`` into tasks of a fixed size.
+
+    Spark sizes tasks by compressed bytes, and by default fits millions of narrow rows into each.
+    """
+    size, as_bytes = TASK_BYTES.of(spark), spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {key: min(size, as_bytes(spark.conf.get(key))) for key in _TASK_SIZES}
+    width = int(spark.conf.get(_FIRST_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    with session_settings(spark, settings | {_FIRST_WIDTH: max(width, rows * _SHUFFLED_ROW_BYTES // size + 1)}):
+        yield
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -70,6 +70,10 @@ class StoredTable:
         """The table's rows: now, or just before the commit labelled ``before`` if there is one."""
         return self._scan([commit.path for commit in self._visible(before)])
 
+    def stored_rows(self) -> int:
+        """How many rows a read goes through, outdated versions included."""
+        return self._scan([commit.path for commit in self._visible()]).count()
+
     def written_by(self, label: Label) -> DataFrame:
         """The rows that a load or the latest delivery wrote."""
         return self._scan([commit.path for commit in self._labelled(label)])
