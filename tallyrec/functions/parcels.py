@@ -6,6 +6,7 @@ all first bytes, all second bytes, and so on. Other columns, such as ids that ar
 """
 
 from collections.abc import Iterator
+from copy import copy
 from itertools import pairwise
 
 import numpy as np
@@ -54,34 +55,53 @@ def pack(rows: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 
 
 class Lists:
-    """The lists in some parcels: their ``keys`` and each one's ``length``. Entries stay in planes until asked for."""
+    """The lists in some parcels: their ``keys`` and each one's ``length``. They stay compressed until asked for."""
 
     def __init__(self, parcels: pa.Table, fields: pa.Schema):
         self.keys = pa.table({name: pc.list_flatten(parcels[name]) for name in LIST})
         self.length = pc.list_flatten(parcels["length"]).to_numpy()
-        self._fields, self._before = fields, _offsets(self.length)
+        self._fields, self._numbers, self._planes = fields, parcels["numbers"], None
         plain = [name for name in fields.names if name in parcels.column_names]
         self._plain = {name: pc.list_flatten(parcels[name]).combine_chunks() for name in plain}
 
         used = parcels["planes"].to_numpy()[:, None] >> np.arange(_WORDS * _WORD_BYTES) & 1 == 1
         self._places = np.flatnonzero(used.any(axis=0))
-        self._planes = np.zeros((len(self._places), self._before[-1]), dtype=np.uint8)
-        cuts = self._before[_offsets(pc.list_value_length(parcels["length"]).to_numpy())]
-        for (first, end), own, numbers in zip(pairwise(cuts), used[:, self._places], parcels["numbers"]):
-            planes = pa.decompress(numbers.as_buffer(), own.sum() * (end - first), "zstd")
-            self._planes[own, first:end] = np.frombuffer(planes, np.uint8).reshape(own.sum(), end - first)
+        self._used, before = used[:, self._places], _offsets(self.length)
+        self._start, self._cuts = before[:-1], before[_offsets(pc.list_value_length(parcels["length"]).to_numpy())]
+
+    def only(self, wanted: np.ndarray) -> "Lists":
+        """The lists at the ascending positions ``wanted``. Opening them takes no memory for the others."""
+        some = copy(self)
+        some.keys, some.length = self.keys.take(wanted), self.length[wanted]
+        some._start, some._planes = self._start[wanted], None
+        return some
 
     def entries(self, wanted: np.ndarray) -> pa.Table:
-        """The entries of the lists at the positions ``wanted``, list after list."""
-        entry = _positions(self._before[wanted], self.length[wanted])
+        """The entries of the lists at the positions ``wanted``, list after list. The first call opens all lists."""
+        if self._planes is None:
+            self._planes = self._open()
+        length = self.length[wanted]
+        entry = _positions(_offsets(self.length)[wanted], length)
         words = np.zeros((_WORDS, len(entry), _WORD_BYTES), dtype=np.uint8)
         for place, plane in zip(self._places, self._planes):
             words[place // _WORD_BYTES, :, place % _WORD_BYTES] = plane.take(entry)
-        numbers = _from_words(words.view(np.int64)[:, :, 0], self.length[wanted])
-        columns = numbers | {name: values.take(entry) for name, values in self._plain.items()}
+        columns = _from_words(words.view(np.int64)[:, :, 0], length)
+        columns |= {name: values.take(_positions(self._start[wanted], length)) for name, values in self._plain.items()}
         columns["id"] = pa.array(columns["id"], self._fields.field("id").type)
         return pa.table(columns).select(self._fields.names)
 
+    def _open(self) -> np.ndarray:
+        """The planes of these lists, picked out of one decompressed parcel after the other."""
+        before, firsts = _offsets(self.length), np.searchsorted(self._start, self._cuts)
+        planes = np.zeros((len(self._places), before[-1]), dtype=np.uint8)
+        for parcel in np.flatnonzero(np.diff(firsts)):
+            first, end, own = firsts[parcel], firsts[parcel + 1], self._used[parcel]
+            size = self._cuts[parcel + 1] - self._cuts[parcel]
+            whole = np.frombuffer(pa.decompress(self._numbers[parcel].as_buffer(), own.sum() * size, "zstd"), np.uint8)
+            entry = _positions(self._start[first:end] - self._cuts[parcel], self.length[first:end])
+            planes[own, before[first] : before[end]] = whole.reshape(own.sum(), size).take(entry, axis=1)
+        return planes
+
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])

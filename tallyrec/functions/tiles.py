@@ -18,7 +18,13 @@ CARRIED = "carried"
 _PRODUCTS_PER_STEP = 50_000
 
 # An unpacked entry takes several times the memory of a packed one, so only about this many are unpacked at once.
-_ENTRIES_PER_PART = 1_000_000
+_ENTRIES_PER_PART = 125_000
+
+# Lists that fill no more than this many parts are unpacked together, rather than again for each part that meets them.
+_PARTS_AT_ONCE = 8
+
+# The entries that are held decompressed, for several parts. Each section costs a pass over the tile's parcels.
+_ENTRIES_PER_SECTION = 4_000_000
 
 
 class Pairs(NamedTuple):
@@ -53,6 +59,27 @@ def _whole_probes(probe: np.ndarray, products_before: np.ndarray, size: int) ->
     return map(slice, steps, [*steps[1:], len(probe)])
 
 
+def _lists_met(entries: pa.Table, lists: Lists) -> np.ndarray:
+    """The position of each probe entry's list, or -1 if there is none."""
+    keys = [side.select(LIST).flatten() for side in (entries, lists.keys)]
+    key = number_keys(pa.concat_tables(keys, promote_options="permissive"))
+    position = np.full(key.max() + 1, -1)
+    position[key[len(entries) :]] = np.arange(len(lists.length))
+    return position[key[: len(entries)]]
+
+
+def _stretches(
+    rows: np.ndarray, probe: np.ndarray, met: np.ndarray, length: np.ndarray, size: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cut ``rows``, which are sorted by probe, into stretches of about ``size`` products with the lists ``met``.
+
+    Gives each stretch's rows, the positions of its lists, and each row's place among those.
+    """
+    products = length[met]
+    for stretch in _whole_probes(probe[rows], np.cumsum(products) - products, size):
+        yield rows[stretch], *np.unique(met[stretch], return_inverse=True)
+
+
 class Tile:
     """Probe entries, and the entries of the index lists that they meet, list after list.
 
@@ -68,20 +95,15 @@ class Tile:
     @classmethod
     def in_parts(cls, entries: pa.Table, lists: Lists, same_ids: bool) -> Iterator["Tile"]:
         """Smaller tiles of whole probes, each with only its own lists unpacked."""
-        keys = [side.select(LIST).flatten() for side in (entries, lists.keys)]
-        key = number_keys(pa.concat_tables(keys, promote_options="permissive"))
-        position = np.full(key.max() + 1, -1)
-        position[key[len(entries) :]] = np.arange(len(lists.length))
-        met = position[key[: len(entries)]]
-
-        probe = encode(entries["id"].combine_chunks())[1]
+        met, probe = _lists_met(entries, lists), encode(entries["id"].combine_chunks())[1]
         order = np.argsort(probe)
         order = order[met[order] >= 0]
-        products = lists.length[met[order]]
-        size = _ENTRIES_PER_PART if lists.length.sum() > _ENTRIES_PER_PART else products.sum()
-        for part in _whole_probes(probe[order], np.cumsum(products) - products, size):
-            wanted, own = np.unique(met[order[part]], return_inverse=True)
-            yield cls(entries.take(order[part]), lists.entries(wanted), lists.length[wanted], own, same_ids)
+        section_size = _ENTRIES_PER_SECTION if lists.length.sum() > _ENTRIES_PER_SECTION else np.inf
+        for section, opened, met_there in _stretches(order, probe, met[order], lists.length, section_size):
+            some = lists.only(opened)
+            part_size = _ENTRIES_PER_PART if some.length.sum() > _PARTS_AT_ONCE * _ENTRIES_PER_PART else np.inf
+            for part, wanted, own in _stretches(section, probe, met_there, some.length, part_size):
+                yield cls(entries.take(part), some.entries(wanted), some.length[wanted], own, same_ids)
 
     def sums(self) -> Iterator[Pairs]:
         """All pairs that share a feature, a few whole probes at a time."""

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -84,3 +86,40 @@ def test_an_index_that_would_fill_a_tile_is_not_sent_whole_to_each(spark, monkey
         assert sparse_product.multiply(vectors, vectors, k=1).count() == n
     held = sent[0].selectExpr("tile", "explode(length) AS length").groupBy("tile").sum("length").collect()
     assert max(entries for _, entries in held) < 0.75 * n
+
+
+def many_parcels(n: int) -> tuple[pa.Table, pa.Table]:
+    """``n`` parcels of 20,000 entries, and one probe entry for each of their lists."""
+    index = star_ratings(20_000)
+    feature, probe = index["feature"].to_numpy(), np.arange(400 * n)
+    parcels = [parcels_of(index.set_column(0, "feature", pa.array(feature * n + i))) for i in range(n)]
+    return pa.concat_tables(parcels), index_of(probe, probe // 4, np.ones(len(probe)), np.ones(len(probe)))
+
+
+def test_a_tile_holds_only_a_section_of_its_lists_decompressed(monkeypatch):
+    def sums_and_peak_bytes():
+        sums = np.zeros(len(probes))
+        tracemalloc.start()
+        try:
+            for part in Tile.in_parts(probes, Lists(parcels, FIELDS), False):
+                for pairs in part.sums():
+                    weighted = pairs.dot * part.index.ids.to_numpy()[pairs.partner]
+                    np.add.at(sums, part.probes.ids.to_numpy()[pairs.probe], weighted)
+            return sums, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    parcels, probes = many_parcels(50)
+    whole, _ = sums_and_peak_bytes()
+    monkeypatch.setattr(tiles, "_ENTRIES_PER_PART", 5_000)
+    monkeypatch.setattr(tiles, "_ENTRIES_PER_SECTION", 50_000, raising=False)
+    in_sections, peak = sums_and_peak_bytes()
+    assert np.array_equal(in_sections, whole) and np.count_nonzero(whole) == len(probes) // 4
+    assert peak < 4 * 50 * 20_000
+
+
+def test_some_lists_are_picked_out_of_parcels_bit_for_bit():
+    lists = Lists(many_parcels(3)[0], FIELDS)
+    wanted = np.array([0, 7, 399, 800, 1_199])
+    assert lists.only(wanted).entries(np.array([4, 0, 3])) == lists.entries(wanted[[4, 0, 3]])
+    assert lists.only(wanted).entries(np.arange(5)) == lists.entries(wanted)
