@@ -28,8 +28,8 @@ HOT_KEY_ROWS = Limit("spark.tallyrec.hotKeyRows", 1_000_000)
 # Compressed bytes that one task reads where it keeps all its rows in memory, which takes some twenty times as much.
 TASK_BYTES = Limit("spark.tallyrec.taskBytes", 8 * 2**20)
 
-# Rating products that one tile of a similarity search works through.
-TILE_PRODUCTS = Limit("spark.tallyrec.tileProducts", 8_000_000)
+# Rating products that one tile of a similarity search works through. It holds at most one compressed entry for each.
+TILE_PRODUCTS = Limit("spark.tallyrec.tileProducts", 32_000_000)
 
 # An item (or user) with more ratings than this is searched through shortlists instead of pair by pair.
 HOT_FEATURE_RATINGS = Limit("spark.tallyrec.hotFeatureRatings", 10_000)

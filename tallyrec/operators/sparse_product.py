@@ -38,6 +38,9 @@ VETO = float("nan")
 # The most entries that a vector may carry, as they are copied onto each of its rows.
 MAX_CARRIED = 16
 
+# What a task holds uncompressed is sized for a tile of at most this many products: its rows, and lists of plain arrays.
+_PLAIN_TILE = 8_000_000
+
 _PROBES_PER_TILE = 4
 _PRODUCTS_PER_ROW = 16
 _CHUNKS_PER_TILE = 1_000
@@ -96,7 +99,8 @@ def multiply(
     """
     spark = probes.sparkSession
     load = load or workload(probes, index)
-    budget, slots = TILE_PRODUCTS.of(spark), task_slots(spark)
+    budget, slots = min(TILE_PRODUCTS.of(spark), _PLAIN_TILE), task_slots(spark)
+    tile_products = budget if _plain_fields(index) else TILE_PRODUCTS.of(spark)
     room, index_entries = budget // _PRODUCTS_PER_ROW + 1, index.count()
     fewest = max(load.probe_entries // room + 1, min(slots, load.products // _SMALLEST_TILE))
     # A tile that cuts no lists also holds a row for every pair, so it gets half the products.
@@ -104,7 +108,7 @@ def multiply(
     if k is not None:
         # A tile holds each list once, so with a small index it can take more probes and the lists travel less often.
         is_small = index_entries <= budget // _PROBES_PER_TILE
-        light_tiles = fewest if is_small else max(load.products // budget + 1, fewest)
+        light_tiles = fewest if is_small else max(load.products // tile_products + 1, fewest)
 
     chunk_size = budget // _CHUNKS_PER_TILE + 1
     chunked_probes, chunked_index = _cut_long_lists(probes, index, chunk_size, load)
@@ -161,13 +165,18 @@ def _fields(entries: DataFrame) -> list[str]:
     return [name for name in ("id", "value", "norm", CARRIED) if name in entries.columns]
 
 
+def _plain_fields(index: DataFrame) -> list[str]:
+    """The fields that parcels can't compress."""
+    has_plain_ids = not isinstance(index.schema["id"].dataType, IntegralType)
+    return [name for name in _fields(index) if name == CARRIED or name == "id" and has_plain_ids]
+
+
 def _parcels(index: DataFrame, needed: DataFrame, packers: int) -> DataFrame:
     """The lists ``needed`` by each ``tile``, compressed. The lists are shared out among ``packers`` groups for that."""
     rows = index.unionByName(needed, allowMissingColumns=True).withColumn("packer", bucket_of(packers, *LIST))
     schema = StructType.fromDDL("tile int, planes bigint, numbers binary, length array<int>")
-    for field in rows.schema:
-        if field.name in (*LIST, CARRIED) or field.name == "id" and not isinstance(field.dataType, IntegralType):
-            schema.add(field.name, ArrayType(field.dataType))
+    for name in (*LIST, *_plain_fields(index)):
+        schema.add(name, ArrayType(rows.schema[name].dataType))
     schema = schema.toNullable()
 
     def pack_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

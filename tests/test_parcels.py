@@ -123,3 +123,27 @@ def test_some_lists_are_picked_out_of_parcels_bit_for_bit():
     wanted = np.array([0, 7, 399, 800, 1_199])
     assert lists.only(wanted).entries(np.array([4, 0, 3])) == lists.entries(wanted[[4, 0, 3]])
     assert lists.only(wanted).entries(np.arange(5)) == lists.entries(wanted)
+
+
+@pytest.fixture
+def tiles_planned(spark, monkeypatch):
+    """The tiles for a search with 64 million products per task slot, in an index too large to send whole."""
+
+    def planned(id_type: str, k: int | None) -> int:
+        vectors = spark.range(3_000_000).selectExpr(f"{id_type}(id) AS id", "id % 1000 AS feature", "1d AS value")
+        load = sparse_product.Workload(1_000, 64_000_000 * task_slots(spark) - 1, 1_000_000, 3_000)
+        sparse_product.multiply(vectors, vectors, k, load=load)
+        return groups["tile"]
+
+    def noting(rows, number, count):
+        groups[number] = count
+        return grouped(rows, number, count)
+
+    groups, grouped = {}, sparse_product._grouped
+    monkeypatch.setattr(sparse_product, "_grouped", noting)
+    return planned
+
+
+def test_compressed_lists_go_to_fewer_tiles_than_lists_with_text_ids(spark, tiles_planned):
+    assert tiles_planned("bigint", 10) == 2 * task_slots(spark)
+    assert tiles_planned("string", 10) == 8 * task_slots(spark)
