@@ -147,3 +147,7 @@ def tiles_planned(spark, monkeypatch):
 def test_compressed_lists_go_to_fewer_tiles_than_lists_with_text_ids(spark, tiles_planned):
     assert tiles_planned("bigint", 10) == 2 * task_slots(spark)
     assert tiles_planned("string", 10) == 8 * task_slots(spark)
+
+
+def test_all_pairs_take_no_more_copies_of_the_lists_than_the_best_few(tiles_planned):
+    assert tiles_planned("bigint", None) == tiles_planned("bigint", 10)
