@@ -58,6 +58,7 @@ class Workload:
     products: int
     heaviest_probe: int
     longest_list: int
+    probes: int = 0
 
 
 def list_lengths(index: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def _work_per_probe(probes: DataFrame, index: DataFrame) -> DataFrame:
 
 def workload(probes: DataFrame, index: DataFrame) -> Workload:
     """Measure a product without computing it."""
-    totals = _work_per_probe(probes, index).agg(F.sum("entries"), F.sum("products"), F.max("products"), F.max("length"))
+    figures = F.sum("entries"), F.sum("products"), F.max("products"), F.max("length"), F.count("*")
+    totals = _work_per_probe(probes, index).agg(*figures)
     return Workload(*(total or 0 for total in totals.first()))
 
 
@@ -102,7 +104,9 @@ def multiply(
     budget, slots = min(TILE_PRODUCTS.of(spark), _PLAIN_TILE), task_slots(spark)
     tile_products = budget if _plain_fields(index) else TILE_PRODUCTS.of(spark)
     room, index_entries = budget // _PRODUCTS_PER_ROW + 1, index.count()
-    fewest = max(load.probe_entries // room + 1, min(slots, load.products // _SMALLEST_TILE))
+    # A tile holds its ranked pairs until it ends, and short probes have more of those than entries.
+    ranked = min(load.products, load.probes * (k or 0))
+    fewest = max(max(load.probe_entries, ranked) // room + 1, min(slots, load.products // _SMALLEST_TILE))
     tiles = max(load.products // tile_products + 1, fewest)
     # A tile holds each list once, so with a small index it can take more probes and the lists travel less often.
     light_tiles = fewest if k is not None and index_entries <= budget // _PROBES_PER_TILE else tiles
