@@ -52,7 +52,7 @@ _TileWork = Callable[[Tile], Iterator[pa.RecordBatch]]
 
 @dataclass(frozen=True)
 class Workload:
-    """The size of a product: in all, for its heaviest probe, and of the longest index list that it meets."""
+    """The size of a product: in all, at most for its heaviest probe, and of the longest index list that it meets."""
 
     probe_entries: int
     products: int
@@ -66,19 +66,21 @@ def list_lengths(index: DataFrame) -> DataFrame:
     return index.groupBy("feature").agg(F.count("*").alias("length"))
 
 
-def _work_per_probe(probes: DataFrame, index: DataFrame) -> DataFrame:
-    return (
-        skew_join(probes.select("id", "feature"), list_lengths(index), "feature")
-        .groupBy("id")
-        .agg(F.count("*").alias("entries"), F.sum("length").alias("products"), F.max("length").alias("length"))
-    )
+def _probe_sizes(probes: DataFrame) -> DataFrame:
+    return probes.groupBy("id").agg(F.count("*").alias("entries"))
 
 
 def workload(probes: DataFrame, index: DataFrame) -> Workload:
-    """Measure a product without computing it."""
-    figures = F.sum("entries"), F.sum("products"), F.max("products"), F.max("length"), F.count("*")
-    totals = _work_per_probe(probes, index).agg(*figures)
-    return Workload(*(total or 0 for total in totals.first()))
+    """Measure a product without computing it. Only counts per feature and per probe are shuffled, not the entries."""
+
+    def totals(rows: DataFrame, *figures: Column) -> list[int]:
+        return [total or 0 for total in rows.agg(*figures).first()]
+
+    asked, length = F.col("asked"), F.col("length")
+    lists = list_lengths(probes).toDF("feature", "asked").join(list_lengths(index), "feature")
+    entries, products, longest = totals(lists, F.sum(asked), F.sum(asked * length), F.max(length))
+    count, largest = totals(_probe_sizes(probes), F.count("*"), F.max("entries"))
+    return Workload(entries, products, min(products, largest * longest), longest, count)
 
 
 def multiply(
@@ -116,11 +118,9 @@ def multiply(
     requests = load.probe_entries + load.products // chunk_size
     packers = max((index_entries + requests) // room + 1, min(slots, tiles))
     product = _TiledProduct(chunked_index.select(*LIST, *_fields(index)), packers, k, at_least, same_ids)
-    probe_budget = budget // _PROBES_PER_TILE + 1
-    if load.heaviest_probe <= probe_budget:
+    heavy = _heavy_probes(probes, index, budget // _PROBES_PER_TILE + 1, load)
+    if heavy is None:
         return product.of_light(chunked_probes, light_tiles)
-    shares = _work_per_probe(probes, index).select("id", F.ceil(F.col("products") / probe_budget).alias("shares"))
-    heavy = materialize(shares.where(F.col("shares") > 1))
     light_pairs = product.of_light(skew_join(chunked_probes, heavy, "id", "left_anti"), light_tiles)
     return light_pairs.unionByName(product.of_heavy(skew_join(chunked_probes, heavy, "id"), tiles))
 
@@ -149,6 +149,18 @@ def meeting(vectors: DataFrame, place: Column) -> DataFrame:
     return entries.select("feature", *_fields(entries))
 
 
+def _heavy_probes(probes: DataFrame, index: DataFrame, size: int, load: Workload) -> DataFrame | None:
+    """The probes with more than ``size`` products, each with its number of ``shares``; None if there are none."""
+    if load.heaviest_probe <= size:
+        return None
+    large = materialize(_probe_sizes(probes).where(F.col("entries") * load.longest_list > size).select("id"))
+    entries = skew_join(probes.select("id", "feature"), large, "id", "left_semi")
+    met = skew_join(entries, list_lengths(index), "feature")
+    shares = met.groupBy("id").agg(F.ceil(F.sum("length") / size).alias("shares"))
+    heavy = materialize(shares.where(F.col("shares") > 1))
+    return None if heavy.isEmpty() else heavy
+
+
 def _cut_long_lists(probes: DataFrame, index: DataFrame, size: int, load: Workload) -> tuple[DataFrame, DataFrame]:
     """Put each index entry in one ``chunk`` of its feature's list, and each probe entry in all of them."""
     if load.longest_list <= size:

@@ -1,5 +1,6 @@
 """What a sparse product holds in a task, and what it shuffles."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrec.limits import TILE_PRODUCTS
@@ -14,3 +15,37 @@ def test_longer_neighbour_lists_are_shared_among_more_tiles(spark):
         held = [rows for _, rows in found.groupBy("task").count().collect()]
     assert sum(held) == 2_100 * 20
     assert max(held) <= 10_000
+
+
+def rows_shuffled_by(plan) -> int:
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return rows_shuffled_by(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return rows_shuffled_by(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(rows_shuffled_by(children.apply(child)) for child in range(children.size()))
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """The number of rows shuffled for each result that is collected, where no table is small enough to broadcast."""
+    frame = type(spark.range(1))
+    counts, collect = [], frame.collect
+
+    def noting(rows):
+        result = collect(rows)
+        counts.append(rows_shuffled_by(rows._jdf.queryExecution().executedPlan()))
+        return result
+
+    monkeypatch.setattr(frame, "collect", noting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield counts
+
+
+def test_a_product_is_measured_without_shuffling_its_entries(spark, shuffled):
+    vectors = spark.range(0, 20_000, 1, 2).selectExpr("id div 100 AS id", "id % 200 AS feature", "1d AS value")
+    load = sparse_product.workload(vectors, vectors)
+    assert 0 < sum(shuffled) < 2_000
+    assert (load.probe_entries, load.products) == (20_000, 2_000_000)
+    assert (load.heaviest_probe, load.longest_list) == (10_000, 100)
