@@ -5,8 +5,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def sort_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers in ascending order, and the position from which each came."""
+    numbers, bits = numbers.astype(np.int64, copy=False), len(numbers).bit_length()
+    if (int(numbers.max(initial=0)) - int(numbers.min(initial=0))).bit_length() + bits > 63:
+        order = np.argsort(numbers)
+        return numbers[order], order
+    # Where its position fits into each number's low bits, one sort in place gives both.
+    packed = numbers << bits
+    packed |= np.arange(len(packed))
+    packed.sort()
+    order = packed & (1 << bits) - 1
+    packed >>= bits
+    return packed, order
+
+
 def encode(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct ids in ascending order, and each entry's place among them."""
+    if pa.types.is_signed_integer(ids.type):
+        # Where most ids differ, a hash table takes several times the memory of a sort.
+        ascending, order = sort_numbers(ids.to_numpy())
+        starts, places = run_starts(ascending), np.empty(len(order), dtype=np.int64)
+        places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+        return pa.array(ascending[starts], ids.type), places
     encoded = ids.dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
     places = np.empty(len(order), dtype=np.int64)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyrec.functions.arrays import best_of_each, encode, number_keys, run_starts
+from tallyrec.functions.arrays import best_of_each, encode, number_keys, run_starts, sort_numbers
 from tallyrec.functions.numeric import RANK_SCALE
 from tallyrec.functions.parcels import LIST, Lists
 
@@ -89,7 +89,7 @@ class Tile:
 
     def __init__(self, entries: pa.Table, listed: pa.Table, length: np.ndarray, met: np.ndarray, same_ids: bool):
         self.probes, self.index = _Side(entries), _Side(listed)
-        self._itself = pc.index_in(self.probes.ids, self.index.ids).fill_null(-1).to_numpy() if same_ids else None
+        self._itself = pc.index_in(self.index.ids, self.probes.ids).fill_null(-1).to_numpy() if same_ids else None
         self._list_start, self._list_length = (np.cumsum(length) - length)[met], length[met].astype(np.int64)
 
     @classmethod
@@ -111,21 +111,27 @@ class Tile:
         probe, value = self.probes.vector[order], self.probes.value[order]
         list_start, list_length = self._list_start[order], self._list_length[order]
         products_before = np.cumsum(list_length) - list_length
+        bits = len(self.index.ids).bit_length()
 
-        for step in _whole_probes(probe, products_before, _PRODUCTS_PER_STEP):
+        def products(step: slice) -> tuple[np.ndarray, np.ndarray]:
             repeats = list_length[step]
             entry = np.repeat(list_start[step] - products_before[step] + products_before[step.start], repeats)
             entry += np.arange(len(entry))
-            pair = np.repeat(probe[step] << 32, repeats) | self.index.vector[entry]
-            product = np.repeat(value[step], repeats) * self.index.value[entry]
-            by_pair = np.argsort(pair)
-            pair = pair[by_pair]
+            own = (probe[step] - probe[step.start]) << bits
+            pair, by_pair = sort_numbers(np.repeat(own, repeats) | self.index.vector[entry])
+            return pair, (np.repeat(value[step], repeats) * self.index.value[entry])[by_pair]
+
+        def summed(step: slice) -> Pairs:
+            pair, product = products(step)
             firsts = run_starts(pair)
-            pair, dot = pair[firsts], np.add.reduceat(product[by_pair], firsts)
-            yield Pairs(pair >> 32, pair & 0xFFFFFFFF, np.diff(firsts, append=len(product)), dot)
+            pair, n_common = pair[firsts], np.diff(firsts, append=len(product))
+            own, partner = (pair >> bits) + probe[step.start], pair & (1 << bits) - 1
+            return Pairs(own, partner, n_common, np.add.reduceat(product, firsts))
+
+        return map(summed, _whole_probes(probe, products_before, _PRODUCTS_PER_STEP))
 
     def are_different(self, pairs: Pairs) -> np.ndarray:
-        return np.full(len(pairs.dot), True) if self._itself is None else pairs.partner != self._itself[pairs.probe]
+        return np.full(len(pairs.dot), True) if self._itself is None else pairs.probe != self._itself[pairs.partner]
 
     def carried_dot(self, pairs: Pairs) -> np.ndarray:
         """Each pair's sum of products over the features that both of its vectors carry."""

@@ -1,11 +1,22 @@
 """What a sparse product holds in a task, and what it shuffles."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrec.functions.arrays import encode
+from tallyrec.functions.parcels import Lists
+from tallyrec.functions.tiles import Tile
 from tallyrec.limits import TILE_PRODUCTS
 from tallyrec.operators import sparse_product
 from tallyrec.session import session_settings
+from tests.test_parcels import FIELDS, index_of, parcels_of, star_ratings
+
+# A pool must outlive every buffer that came from it.
+COUNTING_POOLS = []
 
 
 def test_longer_neighbour_lists_are_shared_among_more_tiles(spark):
@@ -49,3 +60,45 @@ def test_a_product_is_measured_without_shuffling_its_entries(spark, shuffled):
     assert 0 < sum(shuffled) < 2_000
     assert (load.probe_entries, load.products) == (20_000, 2_000_000)
     assert (load.heaviest_probe, load.longest_list) == (10_000, 100)
+
+
+def with_peak_bytes(work):
+    """The result of ``work``, and the most bytes that it took from NumPy plus the most that it took from Arrow."""
+    usual = pa.default_memory_pool()
+    COUNTING_POOLS.append(pool := pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(pool)
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] + pool.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+
+
+def count_products(probes: pa.Table, lists: Lists) -> int:
+    return sum(pairs.n_common.sum() for part in Tile.in_parts(probes, lists, True) for pairs in part.sums())
+
+
+def test_the_partners_of_a_heavy_rater_are_numbered_in_little_memory():
+    lists, ones = Lists(parcels_of(star_ratings(300_000)), FIELDS), np.ones(6_000)
+    rater = index_of(np.arange(6_000), [7] * 6_000, ones, ones)
+    products, peak = with_peak_bytes(lambda: count_products(rater, lists))
+    assert products == 300_000
+    assert peak < 160 * products
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        pa.array([], pa.int64()),
+        pa.array([5, -3, 5, 0, 127, -128], pa.int8()),
+        pa.array([7_000_000_001, 4, -9, 4]),
+        pa.array([2**61 - 1, 0, 2**61 - 1]),
+        pa.array([2**63 - 1, -(2**63), 0, 2**63 - 1]),
+        pa.array(["b", "a", "b"]),
+    ],
+)
+def test_ids_of_any_width_are_numbered_in_ascending_order(ids):
+    distinct, places = encode(ids)
+    assert distinct == pa.array(sorted(set(ids.to_pylist())), ids.type)
+    assert distinct.take(places) == ids
