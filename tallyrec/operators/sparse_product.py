@@ -45,7 +45,9 @@ _PROBES_PER_TILE = 4
 _PRODUCTS_PER_ROW = 16
 _CHUNKS_PER_TILE = 1_000
 _SMALLEST_TILE = 200_000
-_GROUPS_PER_TASK = 4
+
+# A worker still holds a tile while it reads the next, so each tile gets a task of its own.
+_GROUPS_PER_TASK = {"packer": 4, "tile": 1}
 
 _TileWork = Callable[[Tile], Iterator[pa.RecordBatch]]
 
@@ -209,7 +211,7 @@ def _with_parcels(entries: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def _grouped(rows: DataFrame, number: str, groups: int) -> GroupedData:
     """Rows by their group's ``number``, with so few groups to a task that it can sort them in memory."""
-    tasks = max(partitions_for(rows.sparkSession, groups), groups // _GROUPS_PER_TASK)
+    tasks = max(partitions_for(rows.sparkSession, groups), groups // _GROUPS_PER_TASK[number])
     # Both sides of a cogroup may come from one table, and it tells their columns apart only once they are renamed.
     return rows.toDF(*rows.columns).repartitionById(tasks, number).groupBy(number)
 

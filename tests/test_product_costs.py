@@ -102,3 +102,9 @@ def test_ids_of_any_width_are_numbered_in_ascending_order(ids):
     distinct, places = encode(ids)
     assert distinct == pa.array(sorted(set(ids.to_pylist())), ids.type)
     assert distinct.take(places) == ids
+
+
+def test_no_task_takes_a_second_tile_however_many_there_are(spark):
+    vectors = spark.range(10).selectExpr("id", "id % 2 AS feature", "1d AS value")
+    load = sparse_product.Workload(10, 1_000 * TILE_PRODUCTS.default - 1, 5, 5)
+    assert sparse_product.multiply(vectors, vectors, load=load).rdd.getNumPartitions() == 1_000
