@@ -31,6 +31,9 @@ TASK_BYTES = Limit("spark.tallyrec.taskBytes", 8 * 2**20)
 # Rating products that one tile of a similarity search works through. It holds at most one compressed entry for each.
 TILE_PRODUCTS = Limit("spark.tallyrec.tileProducts", 32_000_000)
 
+# About the most bytes that those entries take. Where they compress badly, a tile works through fewer products.
+TILE_BYTES = Limit("spark.tallyrec.tileBytes", 256 * 2**20)
+
 # An item (or user) with more ratings than this is searched through shortlists instead of pair by pair.
 HOT_FEATURE_RATINGS = Limit("spark.tallyrec.hotFeatureRatings", 10_000)
 

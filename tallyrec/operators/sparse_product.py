@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegralType, StructType
 from tallyrec.functions.numeric import bucket_of, each_below, is_finite
 from tallyrec.functions.parcels import LIST, PARCEL, Lists, entries_and_parcels, pack
 from tallyrec.functions.tiles import CARRIED, Tile, best_scores
-from tallyrec.limits import TILE_PRODUCTS
+from tallyrec.limits import TILE_BYTES, TILE_PRODUCTS
 from tallyrec.operators.ranking import best_first, top_k
 from tallyrec.operators.skew import skew_join
 from tallyrec.scratch import materialize
@@ -105,9 +105,11 @@ def multiply(
     """
     spark = probes.sparkSession
     load = load or workload(probes, index)
-    budget, slots = min(TILE_PRODUCTS.of(spark), _PLAIN_TILE), task_slots(spark)
-    tile_products = budget if _plain_fields(index) else TILE_PRODUCTS.of(spark)
-    room, index_entries = budget // _PRODUCTS_PER_ROW + 1, index.count()
+    index_entries, entry_bytes = index.agg(F.count("*"), _entry_bytes(index)).first()
+    fitting = min(TILE_PRODUCTS.of(spark), int(TILE_BYTES.of(spark) / (entry_bytes or 1)) + 1)
+    budget, slots = min(fitting, _PLAIN_TILE), task_slots(spark)
+    tile_products = budget if _plain_fields(index) else fitting
+    room = budget // _PRODUCTS_PER_ROW + 1
     # A tile holds its ranked pairs until it ends, and short probes have more of those than entries.
     ranked = min(load.products, load.probes * (k or 0))
     fewest = max(max(load.probe_entries, ranked) // room + 1, min(slots, load.products // _SMALLEST_TILE))
@@ -186,6 +188,14 @@ def _plain_fields(index: DataFrame) -> list[str]:
     return [name for name in _fields(index) if name == CARRIED or name == "id" and has_plain_ids]
 
 
+def _entry_bytes(index: DataFrame) -> Column:
+    """An aggregate over the index: about how many bytes an entry takes in a parcel."""
+    size = F.lit(7)
+    if CARRIED in index.columns:
+        size += 4 + 16 * F.avg(F.zeroifnull(F.array_size(CARRIED)))
+    return size
+
+
 def _parcels(index: DataFrame, needed: DataFrame, packers: int) -> DataFrame:
     """The lists ``needed`` by each ``tile``, compressed. The lists are shared out among ``packers`` groups for that."""
     rows = index.unionByName(needed, allowMissingColumns=True).withColumn("packer", bucket_of(packers, *LIST))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrec.functions.arrays import encode
 from tallyrec.functions.parcels import Lists
-from tallyrec.functions.tiles import Tile
+from tallyrec.functions.tiles import CARRIED, Tile
 from tallyrec.limits import TILE_PRODUCTS
 from tallyrec.operators import sparse_product
 from tallyrec.session import session_settings
@@ -108,3 +108,29 @@ def test_no_task_takes_a_second_tile_however_many_there_are(spark):
     vectors = spark.range(10).selectExpr("id", "id % 2 AS feature", "1d AS value")
     load = sparse_product.Workload(10, 1_000 * TILE_PRODUCTS.default - 1, 5, 5)
     assert sparse_product.multiply(vectors, vectors, load=load).rdd.getNumPartitions() == 1_000
+
+
+@pytest.fixture
+def tiles_dealt(monkeypatch):
+    """Each table that is dealt into tiles, with the number of tiles. A product's probe entries come first."""
+    dealt, grouped = [], sparse_product._grouped
+
+    def noting(rows, number, count):
+        if number == "tile":
+            dealt.append((rows, count))
+        return grouped(rows, number, count)
+
+    monkeypatch.setattr(sparse_product, "_grouped", noting)
+    return dealt
+
+
+def products_per_tile(vectors, tiles_dealt) -> float:
+    sparse_product.multiply(vectors, vectors, load=sparse_product.Workload(1_000, 10**10, 50, 50))
+    return 10**10 / tiles_dealt[-1][1]
+
+
+def test_tiles_are_smaller_where_vectors_carry_many_popular_entries(spark, tiles_dealt):
+    popular = "transform(sequence(1L, 16L), feature -> struct(feature, 1d AS value))"
+    vectors = spark.range(100).selectExpr("id", "id % 2 AS feature", "1d AS value", f"{popular} AS {CARRIED}")
+    carried_bytes = vectors.toArrow()[CARRIED].nbytes / 100
+    assert 2**27 < carried_bytes * products_per_tile(vectors, tiles_dealt) < 1.1 * 2**28
