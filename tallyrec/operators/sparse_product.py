@@ -190,7 +190,11 @@ def _plain_fields(index: DataFrame) -> list[str]:
 
 def _entry_bytes(index: DataFrame) -> Column:
     """An aggregate over the index: about how many bytes an entry takes in a parcel."""
-    size = F.lit(7)
+    # A value with few binary digits, such as half a star, leaves most planes empty, and so does a norm of such values.
+    short, full = (3, 16) if "norm" in index.columns else (1, 8)
+    size = F.avg(F.when(F.col("value").cast("float") == F.col("value"), short).otherwise(full))
+    if "id" not in _plain_fields(index):
+        size += F.log2(F.max("id").cast("double") - F.min("id") + 1) / 8
     if CARRIED in index.columns:
         size += 4 + 16 * F.avg(F.zeroifnull(F.array_size(CARRIED)))
     return size

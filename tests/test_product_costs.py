@@ -134,3 +134,11 @@ def test_tiles_are_smaller_where_vectors_carry_many_popular_entries(spark, tiles
     vectors = spark.range(100).selectExpr("id", "id % 2 AS feature", "1d AS value", f"{popular} AS {CARRIED}")
     carried_bytes = vectors.toArrow()[CARRIED].nbytes / 100
     assert 2**27 < carried_bytes * products_per_tile(vectors, tiles_dealt) < 1.1 * 2**28
+
+
+@pytest.mark.parametrize("ids", ["id * 199", "xxhash64(id)"])
+def test_tiles_are_smaller_where_values_do_not_compress(spark, tiles_dealt, ids):
+    numbers = f"{ids} AS id", "rand(1) AS value", "1 + rand(99) AS norm"
+    vectors = spark.range(20_000).selectExpr("id % 400 AS feature", *numbers)
+    entry_bytes = parcels_of(index_of(*vectors.toArrow().columns)).nbytes / 20_000
+    assert 2**27 < entry_bytes * products_per_tile(vectors, tiles_dealt) < 1.1 * 2**28
