@@ -62,7 +62,7 @@ def entries_and_parcels(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa
         numbers = batch[PARCEL].field("numbers")
         entries.append(batch.drop_columns(["tile", PARCEL]).filter(numbers.is_null()))
         parcels.append(pa.RecordBatch.from_struct_array(batch[PARCEL].filter(numbers.is_valid())))
-    return pa.Table.from_batches(entries).combine_chunks(), pa.Table.from_batches(parcels)
+    return pa.Table.from_batches(entries), pa.Table.from_batches(parcels)
 
 
 class Lists:

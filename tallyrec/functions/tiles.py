@@ -68,20 +68,30 @@ def _lists_met(entries: pa.Table, lists: Lists) -> np.ndarray:
     return position[key[: len(entries)]]
 
 
+def _by_probe(entries: pa.Table, lists: Lists) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The entries that meet a list, sorted by probe and without their keys, with each one's probe and list."""
+    met = _lists_met(entries, lists)
+    probe, order = sort_numbers(encode(entries["id"].combine_chunks())[1])
+    meets = met[order] >= 0
+    probe, order = probe[meets], order[meets]
+    fields = [name for name in entries.column_names if name not in ("tile", *LIST)]
+    return entries.select(fields).take(order), probe, met[order]
+
+
 def _stretches(
-    rows: np.ndarray, probe: np.ndarray, met: np.ndarray, length: np.ndarray, size: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Cut ``rows``, which are sorted by probe, into stretches of about ``size`` products with the lists ``met``.
+    probe: np.ndarray, met: np.ndarray, length: np.ndarray, size: float
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Cut entries that are sorted by probe into stretches of about ``size`` products with the lists ``met``.
 
-    Gives each stretch's rows, the positions of its lists, and each row's place among those.
+    Gives each stretch, the positions of its lists, and each entry's place among those.
     """
-    products = length[met]
-    for stretch in _whole_probes(probe[rows], np.cumsum(products) - products, size):
-        yield rows[stretch], *np.unique(met[stretch], return_inverse=True)
+    for stretch in _whole_probes(probe, np.cumsum(length[met]) - length[met], size):
+        positions, places = encode(pa.array(met[stretch]))
+        yield stretch, positions.to_numpy(), places
 
 
 class Tile:
-    """Probe entries, and the entries of the index lists that they meet, list after list.
+    """Probe entries in id order, and the entries of the index lists that they meet, list after list.
 
     :param length: the length of each list.
     :param met: the position of each probe entry's list.
@@ -95,21 +105,18 @@ class Tile:
     @classmethod
     def in_parts(cls, entries: pa.Table, lists: Lists, same_ids: bool) -> Iterator["Tile"]:
         """Smaller tiles of whole probes, each with only its own lists unpacked."""
-        met, probe = _lists_met(entries, lists), encode(entries["id"].combine_chunks())[1]
-        order = np.argsort(probe)
-        order = order[met[order] >= 0]
+        entries, probe, met = _by_probe(entries, lists)
         section_size = _ENTRIES_PER_SECTION if lists.length.sum() > _ENTRIES_PER_SECTION else np.inf
-        for section, opened, met_there in _stretches(order, probe, met[order], lists.length, section_size):
+        for section, opened, met_there in _stretches(probe, met, lists.length, section_size):
             some = lists.only(opened)
             part_size = _ENTRIES_PER_PART if some.length.sum() > _PARTS_AT_ONCE * _ENTRIES_PER_PART else np.inf
-            for part, wanted, own in _stretches(section, probe, met_there, some.length, part_size):
-                yield cls(entries.take(part), some.entries(wanted), some.length[wanted], own, same_ids)
+            for part, wanted, own in _stretches(probe[section], met_there, some.length, part_size):
+                yield cls(entries[section][part], some.entries(wanted), some.length[wanted], own, same_ids)
 
     def sums(self) -> Iterator[Pairs]:
         """All pairs that share a feature, a few whole probes at a time."""
-        order = np.argsort(self.probes.vector)
-        probe, value = self.probes.vector[order], self.probes.value[order]
-        list_start, list_length = self._list_start[order], self._list_length[order]
+        probe, value = self.probes.vector, self.probes.value
+        list_start, list_length = self._list_start, self._list_length
         products_before = np.cumsum(list_length) - list_length
         bits = len(self.index.ids).bit_length()
 

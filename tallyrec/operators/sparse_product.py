@@ -287,7 +287,7 @@ class _TiledProduct:
             return filter(len, chain.from_iterable(map(work, parts)))
 
         def run_tile(entries: pa.Table, parcels: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(pairs(entries.combine_chunks(), parcels), to_arrow_schema(schema))
+            return pa.Table.from_batches(pairs(entries, parcels), to_arrow_schema(schema))
 
         def stream_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pairs(*entries_and_parcels(batches))

@@ -142,3 +142,13 @@ def test_tiles_are_smaller_where_values_do_not_compress(spark, tiles_dealt, ids)
     vectors = spark.range(20_000).selectExpr("id % 400 AS feature", *numbers)
     entry_bytes = parcels_of(index_of(*vectors.toArrow().columns)).nbytes / 20_000
     assert 2**27 < entry_bytes * products_per_tile(vectors, tiles_dealt) < 1.1 * 2**28
+
+
+def test_a_tile_of_many_ratings_and_short_lists_copies_its_ratings_once():
+    index, n = star_ratings(500), 200_000
+    index = index.set_column(0, "feature", pa.array(np.arange(500) % 100))
+    ratings = index_of(np.arange(n) % 100, np.arange(n) % 9_973, np.ones(n), np.ones(n))
+    ratings, lists = pa.Table.from_batches(ratings.to_batches(10_000)), Lists(parcels_of(index), FIELDS)
+    products, peak = with_peak_bytes(lambda: count_products(ratings, lists))
+    assert products == 5 * n
+    assert peak < 135 * n
