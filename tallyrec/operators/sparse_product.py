@@ -80,8 +80,9 @@ def workload(probes: DataFrame, index: DataFrame) -> Workload:
 
     asked, length = F.col("asked"), F.col("length")
     lists = list_lengths(probes).toDF("feature", "asked").join(list_lengths(index), "feature")
-    entries, products, longest = totals(lists, F.sum(asked), F.sum(asked * length), F.max(length))
-    count, largest = totals(_probe_sizes(probes), F.count("*"), F.max("entries"))
+    products, longest = totals(lists, F.sum(asked * length), F.max(length))
+    # Entries that meet no list count too, as they reach a tile all the same.
+    entries, count, largest = totals(_probe_sizes(probes), F.sum("entries"), F.count("*"), F.max("entries"))
     return Workload(entries, products, min(products, largest * longest), longest, count)
 
 

@@ -152,3 +152,11 @@ def test_a_tile_of_many_ratings_and_short_lists_copies_its_ratings_once():
     products, peak = with_peak_bytes(lambda: count_products(ratings, lists))
     assert products == 5 * n
     assert peak < 135 * n
+
+
+def test_comparing_all_vectors_with_one_changed_one_does_not_gather_them_in_one_tile(spark, tiles_dealt):
+    vectors = spark.range(10_000).selectExpr("id", "id div 2 AS feature", "1d AS value")
+    with session_settings(spark, {TILE_PRODUCTS.key: 32_000}):
+        found = sparse_product.multiply(vectors.where("id > 0"), vectors.where("id = 0"), k=3)
+        assert found.select("id", "other").collect() == [(1, 0)]
+    assert max(entries for _, entries in tiles_dealt[0][0].groupBy("tile").count().collect()) < 2_200
