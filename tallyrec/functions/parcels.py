@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyrec.functions.arrays import number_keys, run_starts
+from tallyrec.functions.arrays import number_keys, run_starts, sort_numbers
 
 LIST = ["feature", "chunk"]
 PARCEL = "parcel"
@@ -32,9 +32,11 @@ def pack(rows: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     length = np.bincount(key[is_entry], minlength=key.max() + 1)
     start = np.cumsum(length) - length
     rows = rows.append_column("list", pa.array(key))
-    requests = rows.select(["tile", "list", *LIST]).filter(~is_entry & (length[key] > 0)).sort_by("tile")
+    requests = rows.select(["tile", "list", *LIST]).filter(~is_entry & (length[key] > 0))
     if not requests:
         return
+    asked, order = sort_numbers(requests["tile"].to_numpy() * np.int64(len(length)) + requests["list"].to_numpy())
+    requests = requests.take(order[run_starts(asked)])
     rows = rows.drop_columns(["tile", *LIST]).filter(is_entry).sort_by([("list", "ascending"), ("id", "ascending")])
     used, planes = _to_planes(_to_words(rows, start[length > 0]))
     plain = rows.select([name for name in rows.column_names if name in schema.names])

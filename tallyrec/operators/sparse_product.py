@@ -45,6 +45,7 @@ _PROBES_PER_TILE = 4
 _PRODUCTS_PER_ROW = 16
 _CHUNKS_PER_TILE = 1_000
 _SMALLEST_TILE = 200_000
+_LISTS_PER_PACKER = 10
 
 # A worker still holds a tile while it reads the next, so each tile gets a task of its own.
 _GROUPS_PER_TASK = {"packer": 4, "tile": 1}
@@ -54,13 +55,17 @@ _TileWork = Callable[[Tile], Iterator[pa.RecordBatch]]
 
 @dataclass(frozen=True)
 class Workload:
-    """The size of a product: in all, at most for its heaviest probe, and of the longest index list that it meets."""
+    """The size of a product: in all, at most for its heaviest probe, and of the longest index list that it meets.
+
+    ``most_requests`` is the largest number of probe entries that meet one list.
+    """
 
     probe_entries: int
     products: int
     heaviest_probe: int
     longest_list: int
     probes: int = 0
+    most_requests: int = 0
 
 
 def list_lengths(index: DataFrame) -> DataFrame:
@@ -80,10 +85,10 @@ def workload(probes: DataFrame, index: DataFrame) -> Workload:
 
     asked, length = F.col("asked"), F.col("length")
     lists = list_lengths(probes).toDF("feature", "asked").join(list_lengths(index), "feature")
-    products, longest = totals(lists, F.sum(asked * length), F.max(length))
+    products, longest, most_requests = totals(lists, F.sum(asked * length), F.max(length), F.max(asked))
     # Entries that meet no list count too, as they reach a tile all the same.
     entries, count, largest = totals(_probe_sizes(probes), F.sum("entries"), F.count("*"), F.max("entries"))
-    return Workload(entries, products, min(products, largest * longest), longest, count)
+    return Workload(entries, products, min(products, largest * longest), longest, count, most_requests)
 
 
 def multiply(
@@ -122,7 +127,8 @@ def multiply(
     chunked_probes, chunked_index = _cut_long_lists(probes, index, chunk_size, load)
     requests = load.probe_entries + load.products // chunk_size
     packers = max((index_entries + requests) // room + 1, min(slots, tiles))
-    product = _TiledProduct(chunked_index.select(*LIST, *_fields(index)), packers, k, at_least, same_ids)
+    crowded = load.most_requests > room // _LISTS_PER_PACKER
+    product = _TiledProduct(chunked_index.select(*LIST, *_fields(index)), packers, crowded, k, at_least, same_ids)
     heavy = _heavy_probes(probes, index, budget // _PROBES_PER_TILE + 1, load)
     if heavy is None:
         return product.of_light(chunked_probes, light_tiles)
@@ -235,6 +241,7 @@ def _grouped(rows: DataFrame, number: str, groups: int) -> GroupedData:
 class _TiledProduct:
     index: DataFrame
     packers: int
+    crowded: bool
     k: int | None
     at_least: float
     same_ids: bool
@@ -294,8 +301,9 @@ class _TiledProduct:
             yield from pairs(*entries_and_parcels(batches))
 
         entries = probes.select(bucket_of(tiles, *unit).alias("tile"), *LIST, *_fields(probes))
-        needed = entries.select("tile", *LIST).where(F.col("feature").isNotNull()).distinct()
-        parcels = _parcels(self.index, needed, self.packers)
+        needed = entries.select("tile", *LIST).where(F.col("feature").isNotNull())
+        # Packers drop repeated requests. That takes a shuffle of its own only where those for one list would crowd one.
+        parcels = _parcels(self.index, needed.distinct() if self.crowded else needed, self.packers)
         # A cogroup returns a tile's pairs all at once, which only ranked ones are few enough for.
         if "rank" not in schema.names:
             return _grouped(_with_parcels(entries, parcels), "tile", tiles).applyInArrow(stream_tile, schema)

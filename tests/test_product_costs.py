@@ -160,3 +160,19 @@ def test_comparing_all_vectors_with_one_changed_one_does_not_gather_them_in_one_
         found = sparse_product.multiply(vectors.where("id > 0"), vectors.where("id = 0"), k=3)
         assert found.select("id", "other").collect() == [(1, 0)]
     assert max(entries for _, entries in tiles_dealt[0][0].groupBy("tile").count().collect()) < 2_200
+
+
+def test_requests_for_lists_are_shuffled_once(spark, shuffled):
+    vectors = spark.range(0, 4_000, 1, 2).selectExpr("id", "id % 2000 AS feature", "1d AS value")
+    found = sparse_product.multiply(vectors.where("id > 0"), vectors, k=1).select("id", "other", "n_common").collect()
+    assert sorted(found) == [(own, (own + 2_000) % 4_000, 1) for own in range(1, 4_000)]
+    assert shuffled[-1] < 3.1 * 4_000
+
+
+def test_a_list_that_everyone_asks_for_does_not_crowd_its_packer(spark, monkeypatch):
+    needed, parcels = [], sparse_product._parcels
+    monkeypatch.setattr(sparse_product, "_parcels", lambda *given: needed.append(given[1]) or parcels(*given))
+    vectors = spark.range(4_000).selectExpr("id", "0L AS feature", "1d AS value")
+    with session_settings(spark, {TILE_PRODUCTS.key: 32_000}):
+        sparse_product.multiply(vectors, vectors.where("id < 2"), k=1)
+    assert needed[0].count() == 2
