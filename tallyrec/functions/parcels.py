@@ -5,8 +5,9 @@ with lists for one tile. Their numbers are rewritten without loss so that most b
 all first bytes, all second bytes, and so on. Other columns, such as ids that are text, travel as plain arrays.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from copy import copy
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -95,14 +96,18 @@ class Lists:
             self._planes = self._open()
         length = self.length[wanted]
         entry = _positions(_offsets(self.length)[wanted], length)
-        words = np.zeros((_WORDS, len(entry), _WORD_BYTES), dtype=np.uint8)
-        for place, plane in zip(self._places, self._planes):
-            words[place // _WORD_BYTES, :, place % _WORD_BYTES] = plane.take(entry)
-        columns = _from_words(words.view(np.int64)[:, :, 0], length)
+        columns = _from_words(partial(self._word, entry), length, "norm" in self._fields.names)
         columns |= {name: values.take(_positions(self._start[wanted], length)) for name, values in self._plain.items()}
         columns["id"] = pa.array(columns["id"], self._fields.field("id").type)
         return pa.table(columns).select(self._fields.names)
 
+    def _word(self, entry: np.ndarray, number: int) -> np.ndarray:
+        """One word of each of the opened entries at the positions ``entry``."""
+        word = np.zeros((len(entry), _WORD_BYTES), dtype=np.uint8)
+        for plane in np.flatnonzero(self._places // _WORD_BYTES == number):
+            word[:, self._places[plane] % _WORD_BYTES] = self._planes[plane].take(entry)
+        return word.view(np.int64)[:, 0]
+
     def _open(self) -> np.ndarray:
         """The planes of these lists, picked out of one decompressed parcel after the other."""
         before, firsts = _offsets(self.length), np.searchsorted(self._start, self._cuts)
@@ -142,13 +147,13 @@ def _to_words(entries: pa.Table, starts: np.ndarray) -> np.ndarray:
     return words
 
 
-def _from_words(words: np.ndarray, length: np.ndarray) -> dict[str, np.ndarray]:
-    ids, value, square, norm = words
-    starts = np.cumsum(length) - length
+def _from_words(word: Callable[[int], np.ndarray], length: np.ndarray, with_norm: bool) -> dict[str, np.ndarray]:
+    """The columns of some lists. Words are fetched one by one, so that no more are held than the columns need."""
+    columns = {"norm": (_root_bits(word(2)) ^ word(3)).view(np.float64)} if with_norm else {}
+    ids, starts = word(0), np.cumsum(length) - length
     # Taking each list's last id off the next list's first lets one running sum restore all lists.
     ids[starts[1:]] -= np.add.reduceat(ids, starts)[:-1]
-    norm ^= _root_bits(square)
-    return {"id": np.cumsum(ids, out=ids), "value": value.view(np.float64), "norm": norm.view(np.float64)}
+    return columns | {"id": np.cumsum(ids, out=ids), "value": word(1).view(np.float64)}
 
 
 def _root_bits(square: np.ndarray) -> np.ndarray:

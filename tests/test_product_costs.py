@@ -176,3 +176,11 @@ def test_a_list_that_everyone_asks_for_does_not_crowd_its_packer(spark, monkeypa
     with session_settings(spark, {TILE_PRODUCTS.key: 32_000}):
         sparse_product.multiply(vectors, vectors.where("id < 2"), k=1)
     assert needed[0].count() == 2
+
+
+def test_unpacking_lists_takes_little_more_memory_than_their_columns():
+    lists = Lists(parcels_of(star_ratings(200_000)), FIELDS)
+    lists.entries(np.arange(1))
+    entries, peak = with_peak_bytes(lambda: lists.entries(np.arange(len(lists.length))))
+    assert len(entries) == 200_000
+    assert peak < 1.5 * entries.nbytes
