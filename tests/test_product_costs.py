@@ -1,4 +1,4 @@
-"""What a sparse product holds in a task, and what it shuffles."""
+"""What a sparse product holds in a task, and what it and a fit beside it shuffle."""
 
 import tracemalloc
 
@@ -11,8 +11,9 @@ from tallyrec.functions.arrays import encode
 from tallyrec.functions.parcels import Lists
 from tallyrec.functions.tiles import CARRIED, Tile
 from tallyrec.limits import TILE_PRODUCTS
-from tallyrec.operators import sparse_product
+from tallyrec.operators import als, sparse_product
 from tallyrec.session import session_settings
+from tests.support import RATINGS, assert_rows, odd_ratings, table
 from tests.test_parcels import FIELDS, index_of, parcels_of, star_ratings
 
 # A pool must outlive every buffer that came from it.
@@ -184,3 +185,14 @@ def test_unpacking_lists_takes_little_more_memory_than_their_columns():
     entries, peak = with_peak_bytes(lambda: lists.entries(np.arange(len(lists.length))))
     assert len(entries) == 200_000
     assert peak < 1.5 * entries.nbytes
+
+
+def test_a_fit_beside_a_search_sends_user_vectors_to_half_the_blocks_and_gives_the_same_model(spark, monkeypatch):
+    blocks, fit = [], als.TrainingSet._fit
+    monkeypatch.setattr(als.TrainingSet, "_fit", lambda *given: blocks.append(given[-2:]) or fit(*given))
+    monkeypatch.setattr(als, "_SMALLEST_BLOCK", 10)
+    monkeypatch.setattr(als, "task_slots", lambda _: 4)
+    ratings, settings = table(spark, odd_ratings(), RATINGS), als.Settings(iterations=2)
+    alone, beside = als.fit(ratings, settings), als.fit(ratings, settings, alongside=1)
+    assert blocks == [(4, 4), (4, 2)]
+    assert_rows(beside.to_table(), alone.to_table(), 1e-5)
