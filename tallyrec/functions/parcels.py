@@ -27,13 +27,13 @@ _SHORTEST_PLANE = 500
 
 
 def pack(rows: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The parcels for some lists. A row with a ``tile`` asks for a list, and a row without is an entry of one."""
+    """The parcels for some lists. A row with a ``tile`` asks for its list, and a row with an ``id`` belongs to it."""
     key = number_keys(rows.select(LIST).flatten())
-    is_entry = rows["tile"].is_null().to_numpy()
+    is_request, is_entry = rows["tile"].is_valid().to_numpy(), rows["id"].is_valid().to_numpy()
     length = np.bincount(key[is_entry], minlength=key.max() + 1)
     start = np.cumsum(length) - length
     rows = rows.append_column("list", pa.array(key))
-    requests = rows.select(["tile", "list", *LIST]).filter(~is_entry & (length[key] > 0))
+    requests = rows.select(["tile", "list", *LIST]).filter(is_request & (length[key] > 0))
     if not requests:
         return
     asked, order = sort_numbers(requests["tile"].to_numpy() * np.int64(len(length)) + requests["list"].to_numpy())

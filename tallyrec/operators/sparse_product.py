@@ -13,7 +13,7 @@ nearly every product brings an entry of its own. Lists therefore travel compress
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -131,7 +131,7 @@ def multiply(
     product = _TiledProduct(chunked_index.select(*LIST, *_fields(index)), packers, crowded, k, at_least, same_ids)
     heavy = _heavy_probes(probes, index, budget // _PROBES_PER_TILE + 1, load)
     if heavy is None:
-        return product.of_light(chunked_probes, light_tiles)
+        return replace(product, with_itself=probes is index).of_light(chunked_probes, light_tiles)
     light_pairs = product.of_light(skew_join(chunked_probes, heavy, "id", "left_anti"), light_tiles)
     return light_pairs.unionByName(product.of_heavy(skew_join(chunked_probes, heavy, "id"), tiles))
 
@@ -173,14 +173,14 @@ def _heavy_probes(probes: DataFrame, index: DataFrame, size: int, load: Workload
 
 
 def _cut_long_lists(probes: DataFrame, index: DataFrame, size: int, load: Workload) -> tuple[DataFrame, DataFrame]:
-    """Put each index entry in one ``chunk`` of its feature's list, and each probe entry in all of them."""
+    """Put each index entry in one ``chunk`` of its feature's list, and each probe entry in all its ``chunks``."""
     if load.longest_list <= size:
-        return probes.withColumn("chunk", F.lit(0)), index.withColumn("chunk", F.lit(0))
+        return probes.withColumns({"chunk": F.lit(0), "chunks": F.lit(1)}), index.withColumn("chunk", F.lit(0))
     long_lists = list_lengths(index).where(F.col("length") > size)
     long_lists = materialize(long_lists.select("feature", F.ceil(F.col("length") / size).cast("int").alias("chunks")))
     chunks = F.coalesce("chunks", F.lit(1))
     return (
-        skew_join(probes, long_lists, "feature", "left").withColumn("chunk", each_below(chunks)).drop("chunks"),
+        skew_join(probes, long_lists, "feature", "left").withColumn("chunk", each_below(chunks)),
         skew_join(index, long_lists, "feature", "left").withColumn("chunk", bucket_of(chunks, "id")),
     )
 
@@ -245,6 +245,7 @@ class _TiledProduct:
     k: int | None
     at_least: float
     same_ids: bool
+    with_itself: bool = False
 
     def of_light(self, probes: DataFrame, tiles: int) -> DataFrame:
         """Each probe lies in one tile, which finishes its scores and cuts its list."""
@@ -300,10 +301,14 @@ class _TiledProduct:
         def stream_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pairs(*entries_and_parcels(batches))
 
-        entries = probes.select(bucket_of(tiles, *unit).alias("tile"), *LIST, *_fields(probes))
-        needed = entries.select("tile", *LIST).where(F.col("feature").isNotNull())
+        tile, has_list = bucket_of(tiles, *unit), F.col("feature").isNotNull()
+        entries, index, asking = probes.select(tile.alias("tile"), *LIST, *_fields(probes)), self.index, probes
+        if self.with_itself:
+            # Each index entry then asks for its own list, and only lists in several chunks need further requests.
+            index, asking = index.withColumn("tile", F.when(has_list, tile)), probes.where(F.col("chunks") > 1)
+        needed = asking.where(has_list).select(tile.alias("tile"), *LIST)
         # Packers drop repeated requests. That takes a shuffle of its own only where those for one list would crowd one.
-        parcels = _parcels(self.index, needed.distinct() if self.crowded else needed, self.packers)
+        parcels = _parcels(index, needed.distinct() if self.crowded else needed, self.packers)
         # A cogroup returns a tile's pairs all at once, which only ranked ones are few enough for.
         if "rank" not in schema.names:
             return _grouped(_with_parcels(entries, parcels), "tile", tiles).applyInArrow(stream_tile, schema)

@@ -196,3 +196,18 @@ def test_a_fit_beside_a_search_sends_user_vectors_to_half_the_blocks_and_gives_t
     alone, beside = als.fit(ratings, settings), als.fit(ratings, settings, alongside=1)
     assert blocks == [(4, 4), (4, 2)]
     assert_rows(beside.to_table(), alone.to_table(), 1e-5)
+
+
+def test_vectors_that_are_compared_with_each_other_ask_for_their_lists_without_further_rows(spark, shuffled):
+    vectors = spark.range(0, 4_000, 1, 2).selectExpr("id", "nullif(id % 2000, 0) AS feature", "1d AS value")
+    found = sparse_product.multiply(vectors, vectors).select("id", "other", "n_common").collect()
+    assert sorted(found) == [(own, (own + 2_000) % 4_000, 1) for own in range(4_000) if own % 2_000]
+    assert shuffled[-1] < 2.1 * 4_000
+
+
+def test_vectors_that_are_compared_with_each_other_meet_every_chunk_of_a_long_list(spark):
+    vectors = spark.range(2_000).selectExpr("id", "if(id < 40, -1, id div 2) AS feature", "1d AS value")
+    expected = [(own, other, 1) for own in range(40) for other in range(40) if own != other]
+    expected += [(own, own ^ 1, 1) for own in range(40, 2_000)]
+    with session_settings(spark, {TILE_PRODUCTS.key: 4_000}):
+        assert_rows(sparse_product.multiply(vectors, vectors).select("id", "other", "n_common"), expected)
