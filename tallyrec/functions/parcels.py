@@ -76,7 +76,7 @@ class Lists:
         self.length = pc.list_flatten(parcels["length"]).to_numpy()
         self._fields, self._numbers, self._planes = fields, parcels["numbers"], None
         plain = [name for name in fields.names if name in parcels.column_names]
-        self._plain = {name: pc.list_flatten(parcels[name]).combine_chunks() for name in plain}
+        self._plain = {name: pc.list_flatten(parcels[name]) for name in plain}
 
         used = parcels["planes"].to_numpy()[:, None] >> np.arange(_WORDS * _WORD_BYTES) & 1 == 1
         self._places = np.flatnonzero(used.any(axis=0))
@@ -97,7 +97,8 @@ class Lists:
         length = self.length[wanted]
         entry = _positions(_offsets(self.length)[wanted], length)
         columns = _from_words(partial(self._word, entry), length, "norm" in self._fields.names)
-        columns |= {name: values.take(_positions(self._start[wanted], length)) for name, values in self._plain.items()}
+        for name, values in self._plain.items():
+            columns[name] = _pick(values, _positions(self._start[wanted], length))
         columns["id"] = pa.array(columns["id"], self._fields.field("id").type)
         return pa.table(columns).select(self._fields.names)
 
@@ -131,6 +132,15 @@ def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])
 
 
+def _pick(values: pa.ChunkedArray, positions: np.ndarray) -> pa.Array:
+    """The values at some positions. Arrow's own ``take`` would first copy all chunks into one."""
+    ascending, order = sort_numbers(positions)
+    before = _offsets([len(chunk) for chunk in values.chunks])
+    shares = np.split(ascending, np.searchsorted(ascending, before[1:-1]))
+    picked = pa.concat_arrays([chunk.take(own - first) for chunk, own, first in zip(values.chunks, shares, before)])
+    return picked.take(sort_numbers(order)[1])
+
+
 def _to_words(entries: pa.Table, starts: np.ndarray) -> np.ndarray:
     """Per entry: the gap to the id before it, its value, its squared norm as a float, and the bits that this misses."""
     words = np.zeros((_WORDS, len(entries)), dtype=np.int64)

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyrec.functions.arrays import encode
-from tallyrec.functions.parcels import Lists
+from tallyrec.functions.parcels import Lists, pack
 from tallyrec.functions.tiles import CARRIED, Tile
 from tallyrec.limits import TILE_PRODUCTS
 from tallyrec.operators import als, sparse_product
 from tallyrec.session import session_settings
 from tests.support import RATINGS, assert_rows, odd_ratings, table
-from tests.test_parcels import FIELDS, index_of, parcels_of, star_ratings
+from tests.test_parcels import FIELDS, PARCEL, index_of, parcels_of, star_ratings
 
 # A pool must outlive every buffer that came from it.
 COUNTING_POOLS = []
@@ -211,3 +211,20 @@ def test_vectors_that_are_compared_with_each_other_meet_every_chunk_of_a_long_li
     expected += [(own, own ^ 1, 1) for own in range(40, 2_000)]
     with session_settings(spark, {TILE_PRODUCTS.key: 4_000}):
         assert_rows(sparse_product.multiply(vectors, vectors).select("id", "other", "n_common"), expected)
+
+
+def test_carried_entries_are_picked_out_of_parcels_without_copying_all():
+    def parcel(feature: int) -> pa.Table:
+        popular = [[{"feature": feature, "value": float(item)}] * 8 for item in range(500)]
+        index = index_of([feature] * 500, np.arange(500), ones, ones).append_column(carried, [popular])
+        request = pa.table({"tile": [0], "feature": [feature], "chunk": [0]})
+        schema = PARCEL.append(carried.with_type(pa.list_(carried.type)))
+        return pa.Table.from_batches(pack(pa.concat_tables([index, request], promote_options="default"), schema))
+
+    carried = pa.field(CARRIED, pa.list_(pa.struct({"feature": pa.int64(), "value": pa.float64()})))
+    ones, wanted = np.ones(500), np.array([39, 0, 17])
+    parcels = pa.concat_tables(map(parcel, range(40)))
+    entries, peak = with_peak_bytes(lambda: Lists(parcels, FIELDS.append(carried)).entries(wanted))
+    expected = [[{"feature": feature, "value": item}] * 8 for feature in wanted for item in range(500)]
+    assert entries[CARRIED].to_pylist() == expected
+    assert peak < parcels.nbytes / 2
